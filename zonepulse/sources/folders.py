@@ -1,0 +1,41 @@
+"""Folder operations on whatever file system Spark uses for a path (local, HDFS or an object store)."""
+
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+
+def source_file_name() -> Column:
+    """The plain name of the file that a row is read from. Spark gives it percent-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
+class Folder:
+    """A folder as the cluster sees it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def create(self) -> None:
+        """Make the folder and its parents, unless it is there."""
+        if not self.exists():
+            self._files.mkdirs(self._path)
+
+    def create_temporary(self) -> None:
+        """Make the folder for the life of the application. One that is already there is left as it is."""
+        if not self.exists():
+            self._files.mkdirs(self._path)
+            self._files.deleteOnExit(self._path)
+
+    def modified_at_ms(self) -> int:
+        return self._files.getFileStatus(self._path).getModificationTime()
+
+    def partition_values(self, column: str) -> list[str]:
+        """The values of the ``column=value`` folders directly inside; none if the folder is missing."""
+        if not self.exists():
+            return []
+        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]

@@ -1,0 +1,38 @@
+"""Working files of the running application, kept on storage that outlives any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from zonepulse.sources.folders import Folder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master == "local" or context.master.startswith("local["):
+        return f"file://{tempfile.gettempdir()}"
+    raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can read and write.")
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the application's own subfolder of ``spark.checkpoint.dir``.
+
+    Only a local session may leave that setting out. The subfolder goes away when the application ends.
+    """
+    home = f"{_shared_root(spark).rstrip('/')}/zonepulse-{spark.sparkContext.applicationId}"
+    Folder(spark, home).create_temporary()
+    return f"{home}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, so that later steps neither repeat the work nor lose it."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
