@@ -1,0 +1,102 @@
+"""A run's statistics as they stood at each of many moments, from one pass along its timeline."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from zonepulse.functions.events import (
+    BY_RUN,
+    DLQ,
+    RETRY,
+    has_id,
+    is_ok,
+    is_recovery,
+    is_timed,
+    ok_latency,
+    outcome_is,
+)
+from zonepulse.functions.times import epoch_seconds
+from zonepulse.operators.run_stats import LATENCY_PERCENTILES, run_rates
+from zonepulse.parallel.hot_groups import HotGroups
+from zonepulse.parallel.running import count, highest, lowest, running
+from zonepulse.parallel.running_percentiles import running_percentiles
+from zonepulse.sources.workspace import materialize
+
+RUNNING_FIGURES = (
+    "throughput_ok_per_s",
+    "p50_ms",
+    "p95_ms",
+    "retry_rate_pct",
+    "dlq_rate_pct",
+    "recovery_rate_pct",
+    "ok_total",
+    "total_events",
+)
+
+# What can happen to a request for the first time. Each is reached once, so counting them counts requests.
+_SEEN, _TROUBLED, _DEAD, _REVIVED, _REVIVED_AND_DEAD = range(5)
+
+
+def _milestones(events: DataFrame) -> DataFrame:
+    """When each request first reached each milestone. This turns running distinct counts into running sums."""
+
+    def first(condition: Column) -> Column:
+        return F.min(F.when(condition, F.col("ts")))
+
+    dead, revived = first(outcome_is(DLQ)), first(is_recovery())
+    times = {
+        _SEEN: first(has_id()),
+        _TROUBLED: first(outcome_is(RETRY) | is_recovery()),
+        _DEAD: dead,
+        _REVIVED: revived,
+        _REVIVED_AND_DEAD: F.when(dead.isNotNull() & revived.isNotNull(), F.greatest(dead, revived)),
+    }
+    per_request = events.groupBy("run_id", "id").agg(F.array(*times.values()).alias("times"))
+    return per_request.select("run_id", F.posexplode("times").alias("milestone", "time")).dropna(subset="time")
+
+
+def running_stats(events: DataFrame, polls: DataFrame) -> DataFrame:
+    """Add ``RUNNING_FIGURES`` to ``polls``, each over its run's events with ``0 < ts <= sampled_at``.
+
+    ``polls`` has one row per ``run_id`` and ``sampled_at``. The figures are exactly those of ``run_stats``
+    on the events so far, and 0 where these are undefined.
+    """
+    events = events.where(is_timed())
+    hot = HotGroups.find(events.select("run_id").union(polls.select("run_id")), BY_RUN)
+    traits = F.struct(is_ok().alias("ok"), outcome_is(RETRY).alias("retry"), ok_latency().isNotNull().alias("timed"))
+    timeline = (
+        events.select("run_id", F.col("ts").alias("time"), traits.alias("event"))
+        .unionByName(_milestones(events), allowMissingColumns=True)
+        .unionByName(
+            polls.select("run_id", epoch_seconds("sampled_at").alias("time"), F.struct("*").alias("poll")),
+            allowMissingColumns=True,
+        )
+        .withColumn("is_poll", F.col("poll").isNotNull())
+    )
+    is_event, milestone = F.col("event").isNotNull(), F.col("milestone")
+    counted = running(
+        materialize(timeline, "timeline") if hot else timeline,
+        BY_RUN,
+        ["time", "is_poll"],
+        hot,
+        total_events=count(is_event),
+        ok_events=count(F.col("event.ok")),
+        retry_events=count(F.col("event.retry")),
+        seen=count(F.col("event.timed")),
+        first_ts=lowest(F.when(is_event, F.col("time"))),
+        last_ts=highest(F.when(is_event, F.col("time"))),
+        unique_requests=count(milestone == _SEEN),
+        troubled_count=count(milestone == _TROUBLED),
+        dlq_count=count(milestone == _DEAD),
+        revived=count(milestone == _REVIVED),
+        revived_and_dead=count(milestone == _REVIVED_AND_DEAD),
+    )
+    moments = materialize(counted.where("is_poll"), "moments")
+    latencies = events.select("run_id", F.col("ts").alias("time"), ok_latency().alias("value")).dropna()
+    percentiles = running_percentiles(latencies, moments, BY_RUN, LATENCY_PERCENTILES, hot)
+    return (
+        moments.join(percentiles, ["run_id", "time"], "left")
+        .fillna(0.0, list(LATENCY_PERCENTILES))
+        .withColumn("recovered_count", F.col("revived") - F.col("revived_and_dead"))
+        .withColumns({**run_rates(), "ok_total": F.col("ok_events")})
+        .select("poll.*", *RUNNING_FIGURES)
+    )

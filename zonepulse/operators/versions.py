@@ -1,0 +1,15 @@
+"""Reducing rows that supersede each other to the one that counts."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[Column | str]) -> DataFrame:
+    """The whole row with the highest ``version`` of each key; a null version is the lowest.
+
+    Spark applies the limit of one before the shuffle as well, so a key with many versions does no harm.
+    """
+    newest_first = Window.partitionBy(*key).orderBy(*map(F.desc, version))
+    return rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1).drop("_age")
