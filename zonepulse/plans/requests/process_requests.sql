@@ -1,0 +1,68 @@
+WITH RECURSIVE checked AS MATERIALIZED (
+    SELECT *, arrived_at AS handled_at,
+           coalesce(
+               query_type IN ('Q1', 'Q2', 'Q3', 'Q4', 'Q5') AND zone_id IN (SELECT zone_id FROM zones)
+               AND (query_type <> 'Q4' OR zone_id_b IN (SELECT zone_id FROM zones))
+               AND (query_type <> 'Q5' OR coalesce(bins, 0) >= 0), false) AS is_valid,
+           dense_rank() OVER (ORDER BY
+               {'run': run_id, 'type': query_type, 'zone': zone_id,
+                'threshold': CASE WHEN query_type IS DISTINCT FROM 'Q5' THEN confidence_min END,
+                'zone_b': CASE WHEN query_type = 'Q4' THEN zone_id_b END,
+                'bins': CASE WHEN query_type = 'Q5' THEN bins END}) AS cache_key
+    FROM requests
+    WHERE topic = 'queries.main'
+),
+misses AS (
+    SELECT cache_key, min({'at': handled_at, 'msg_id': msg_id}) AS miss FROM checked WHERE is_valid GROUP BY cache_key
+    UNION ALL
+    SELECT cache_key, min({'at': handled_at, 'msg_id': msg_id})
+    FROM misses
+    JOIN checked USING (cache_key)
+    WHERE handled_at >= miss['at'] + INTERVAL 3600 SECOND
+    GROUP BY cache_key
+),
+served AS (
+    SELECT checked.*, miss['msg_id'] AS source_msg_id, miss['at'] + INTERVAL 3600 SECOND AS expires_at,
+           CASE WHEN miss['msg_id'] = msg_id THEN 'miss_ok' ELSE 'hit' END AS outcome
+    FROM checked
+    JOIN misses USING (cache_key)
+    WHERE handled_at >= miss['at'] AND handled_at < miss['at'] + INTERVAL 3600 SECOND
+),
+failed AS (
+    SELECT *, coalesce(retry_count, 0) + attempt AS failures,
+           arrived_at + to_milliseconds(500 * (attempt - 1)) AS attempted_at
+    FROM (
+        SELECT *, unnest(generate_series(1, greatest(1, 3 - coalesce(retry_count, 0))))::INTEGER AS attempt
+        FROM checked
+        WHERE NOT is_valid
+    )
+),
+clean AS (
+    SELECT latitude, longitude, CASE WHEN NOT isnan(area_in_meters) THEN area_in_meters END AS area_in_meters,
+           CASE WHEN NOT isnan(confidence) THEN confidence END AS confidence
+    FROM buildings
+),
+assigned AS MATERIALIZED (
+    SELECT zone_id AS home, area_in_meters, confidence
+    FROM clean
+    JOIN zones ON latitude BETWEEN lat_min AND lat_max AND longitude BETWEEN lon_min AND lon_max
+),
+answered AS (
+    SELECT *,
+           (SELECT count(*) FROM assigned WHERE home = zone_id AND confidence >= coalesce(confidence_min, 0)) AS n,
+           (SELECT count(*) FROM assigned WHERE home = zone_id AND confidence >= coalesce(confidence_min, 0))
+               / (SELECT area_km2 FROM zones AS z WHERE z.zone_id = r.zone_id) AS dens_a,
+           (SELECT count(*) FROM assigned WHERE home = zone_id_b AND confidence >= coalesce(confidence_min, 0))
+               / (SELECT area_km2 FROM zones AS z WHERE z.zone_id = r.zone_id_b) AS dens_b
+    FROM served AS r
+)
+SELECT msg_id, 1 AS attempt, topic, arrived_at AS attempted_at, outcome, coalesce(retry_count, 0) AS retry_count,
+       NULL AS next_topic, CASE WHEN query_type IN ('Q1', 'Q2') THEN n END AS n,
+       CASE WHEN query_type IN ('Q3', 'Q4') THEN dens_a END AS density,
+       CASE WHEN query_type = 'Q4' THEN CASE WHEN dens_a > dens_b THEN zone_id ELSE zone_id_b END END AS winner
+FROM answered
+UNION ALL
+SELECT msg_id, attempt, CASE WHEN attempt = 1 THEN topic ELSE 'queries.retry' END, attempted_at,
+       CASE WHEN failures >= 3 THEN 'dlq' ELSE 'retry' END, failures,
+       CASE WHEN failures >= 3 THEN 'queries.dlq' ELSE 'queries.retry' END, NULL, NULL, NULL
+FROM failed
