@@ -67,20 +67,6 @@ def message_key() -> Column:
     return F.when(F.col("id") != "", F.col("id"))
 
 
-def cache_key_parts() -> dict[str, Column]:
-    """The parameters under which an answer is stored, by name; those outside the type's key are null.
-
-    They are taken as sent, before defaults. A histogram's key leaves out its threshold.
-    """
-    return {
-        "query_type": F.col("query_type"),
-        "zone_id": F.col("zone_id"),
-        "confidence_min": F.when(~type_is(HISTOGRAM), F.col("confidence_min")),
-        "zone_id_b": F.when(type_is(COMPARISON), F.col("zone_id_b")),
-        "bins": F.when(type_is(HISTOGRAM), F.col("bins")),
-    }
-
-
 def _fill(template: str, *columns: str) -> Column:
     # format_string would parse the template again for every row.
     pieces = []

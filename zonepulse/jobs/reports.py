@@ -147,7 +147,9 @@ def evaluate_runs(
     windows = materialize(exact_window_metrics(events, rounded=False), "windows")
     export_windows(window_rates(windows), report_dir)
     series = sample_backlog(offsets, events, report_dir, every_topic=True)
-    summaries = write_summaries(scenario_summary(windows, series).where(F.col("windows") > 0), report_dir)
-    on_file = SUMMARIES.read(runs.sparkSession, report_dir)
-    RUN_COMPARISON.write(materialize(on_file.join(labels, "run_id", "left"), "comparison"), report_dir)
-    return summaries.join(labels, "run_id", "left").select("run_id", "scenario", *schemas.SUMMARY_FIGURES.names)
+    summaries = scenario_summary(windows, series).where(F.col("windows") > 0)
+    summaries = materialize(summaries.join(labels, "run_id", "left"), "summaries")
+    earlier = SUMMARIES.read(runs.sparkSession, report_dir).join(summaries, "run_id", "left_anti")
+    RUN_COMPARISON.write(earlier.join(labels, "run_id", "left").unionByName(round_summaries(summaries)), report_dir)
+    SUMMARIES.write(round_summaries(summaries), report_dir)
+    return summaries.select("run_id", "scenario", *schemas.SUMMARY_FIGURES.names)

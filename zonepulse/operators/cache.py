@@ -6,71 +6,73 @@ not extend it. Requests are taken in the order of ``arrived_at``, then ``msg_id`
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonepulse.functions.events import HIT, MISS_OK, count_outcome, has_id, is_ok, is_timed, outcome_is
+from zonepulse.functions.events import BY_RUN, HIT, MISS_OK, count_outcome, has_id, is_ok, is_timed, outcome_is
 from zonepulse.functions.requests import (
+    COMPARISON,
     DEFAULT_TTL_S,
     HISTOGRAM,
     MAIN_TOPIC,
     PARAMETERS,
-    cache_key_parts,
     effective_threshold,
     on_topic,
     type_is,
 )
-from zonepulse.functions.times import MICROS_PER_SECOND, add_seconds, epoch_seconds, to_micros
+from zonepulse.functions.times import MICROS_PER_SECOND, epoch_seconds, to_micros
 from zonepulse.operators.answers import confidence_profile, with_answers
 from zonepulse.operators.requests import valid_main_requests
-from zonepulse.parallel.expiry import with_source
+from zonepulse.operators.versions import latest_per_key
+from zonepulse.parallel.expiry import count_stores, with_source
 from zonepulse.parallel.hot_groups import HotGroups
-from zonepulse.parallel.joins import join_as_of
+from zonepulse.parallel.joins import join_as_of, join_salted
 from zonepulse.parallel.recency import recency_hits
 from zonepulse.parallel.running import count, running, total
+from zonepulse.schemas import DOUBLE, INT, LONG, TEXT, record
 from zonepulse.sources.workspace import materialize
 
-KEY = ("run_id", "cache_key")
-ARRIVAL_ORDER = ("arrived_at", "msg_id")
+CACHE_KEY = record(run_id=LONG, query_type=TEXT, zone_id=TEXT, key_threshold=DOUBLE, key_zone_b=TEXT, key_bins=INT)
+KEY = tuple(CACHE_KEY.names)
 
 SWEPT_TTLS_S = (10, 60, 300, 900, 3600)
 SWEPT_CAPACITIES = (8, 32, 128, 512)
 
 
-def cache_key(strict: bool = False) -> Column:
-    """The cache key as one text that is equal exactly when all its parts are.
+def with_cache_key(requests: DataFrame, strict: bool = False) -> DataFrame:
+    """Complete the ``KEY`` columns: the parameters as sent, before defaults, and null where the type has none.
 
-    With ``strict``, a histogram's threshold is part of its key too, so a hit is always the right answer.
+    A histogram's key leaves out its threshold unless ``strict``, so a hit can be another threshold's answer.
     """
-    parts = cache_key_parts()
-    # Adding zero makes -0.0 print as 0.0.
-    parts["confidence_min"] = (F.col("confidence_min") if strict else parts["confidence_min"]) + 0.0
-    texts = [part.cast("string") for part in parts.values()]
-    return F.concat(*[F.coalesce(F.concat(F.octet_length(text), F.lit(":"), text), F.lit("-")) for text in texts])
+    return requests.withColumns(
+        {
+            # Adding zero turns -0.0 into 0.0, which not every operator takes for the same key.
+            "key_threshold": F.when(F.lit(strict) | ~type_is(HISTOGRAM), F.col("confidence_min") + 0.0),
+            "key_zone_b": F.when(type_is(COMPARISON), F.col("zone_id_b")),
+            "key_bins": F.when(type_is(HISTOGRAM), F.col("bins")),
+        }
+    )
 
 
 def stored_answer_writes(requests: DataFrame, events: DataFrame) -> DataFrame:
-    """When answers were stored, going by the event log: ``cache_key``, ``written_ts`` and ``event_seq``.
+    """When answers were stored, going by the event log: the ``KEY``, ``written_ts`` and ``event_seq``.
 
     Events do not carry the key, so it is taken from the request's first message on the main topic.
     """
-    first_messages = (
-        requests.where(on_topic(MAIN_TOPIC) & has_id())
-        .groupBy("run_id", "id")
-        .agg(F.min_by(cache_key(), "msg_id").alias("cache_key"))
-    )
+    named = with_cache_key(requests.where(on_topic(MAIN_TOPIC) & has_id()))
+    first_messages = latest_per_key(named, ["run_id", "id"], [-F.col("msg_id")])
     computed = events.where(outcome_is(MISS_OK) & is_timed() & has_id())
     # Of the copies of an event only the last can be the newest write.
     writes = computed.groupBy("run_id", "id", F.col("ts").alias("written_ts")).agg(F.max("seq").alias("event_seq"))
-    return writes.join(first_messages, ["run_id", "id"]).select(*KEY, "written_ts", "event_seq")
+    keyed = join_salted(writes, first_messages, HotGroups.find(computed, ["run_id", "id"]), ["event_seq"])
+    return keyed.select(*KEY, "written_ts", "event_seq")
 
 
 def lookup_results(requests: DataFrame, writes: DataFrame, ttl_s: float = DEFAULT_TTL_S) -> DataFrame:
     """Add ``found``, and the ``event_seq`` and ``written_ts`` of the newest write still valid on arrival."""
-    keyed = requests.withColumn("cache_key", cache_key())
     arrival = epoch_seconds("arrived_at")
     matched = join_as_of(
-        keyed,
+        with_cache_key(requests),
         materialize(writes, "writes"),
         KEY,
         (arrival, F.col("msg_id")),
@@ -82,32 +84,32 @@ def lookup_results(requests: DataFrame, writes: DataFrame, ttl_s: float = DEFAUL
 
 
 def label_repeats(
-    requests: DataFrame, ttl_s: float = DEFAULT_TTL_S, key: Column | None = None, time: str = "arrived_at"
+    requests: DataFrame,
+    ttl_s: float = DEFAULT_TTL_S,
+    strict: bool = False,
+    time: str = "arrived_at",
+    keep: Sequence[str] = ("msg_id", "run_id"),
 ) -> DataFrame:
     """Label valid requests as computed (``miss_ok``) or reused (``hit``), starting from an empty cache.
 
-    Adds ``outcome``, the ``source_msg_id`` of the request that stored the answer, and its ``expires_at``.
+    After the ``keep`` columns, which must include ``msg_id``, come ``outcome``, the ``source_msg_id`` of the
+    request that stored the answer, and when that answer ``expires_at``.
     """
     if ttl_s <= 0:
         raise ValueError("ttl_s must be positive")
-    keyed = requests.withColumn("cache_key", cache_key() if key is None else key)
-    labelled = with_source(keyed, KEY, time, "msg_id", F.lit(to_micros(ttl_s)))
+    labelled = with_source(with_cache_key(requests, strict), KEY, time, "msg_id", to_micros(ttl_s), keep)
     return labelled.select(
-        *requests.columns,
-        F.when(_is_own_source(), MISS_OK).otherwise(HIT).alias("outcome"),
+        *keep,
+        F.when(F.col("source.msg_id") == F.col("msg_id"), MISS_OK).otherwise(HIT).alias("outcome"),
         F.col("source.msg_id").alias("source_msg_id"),
-        add_seconds(F.col("source")[time], ttl_s).alias("expires_at"),
+        F.timestamp_micros("source.expires_us").alias("expires_at"),
     )
 
 
-def _is_own_source() -> Column:
-    return F.col("source.msg_id") == F.col("msg_id")
-
-
 def hot_request_keys(requests: DataFrame, zones: DataFrame, top: int = 10) -> DataFrame:
     """Each run's most requested cache keys with their share of its valid requests: what to compute ahead."""
-    parts = [part.alias(name) for name, part in cache_key_parts().items()]
-    counts = valid_main_requests(requests, zones).groupBy("run_id", *parts).agg(F.count("*").alias("messages"))
+    keyed = with_cache_key(valid_main_requests(requests, zones))
+    counts = keyed.groupBy(*KEY).count().toDF("run_id", *PARAMETERS, "messages")
     totals = counts.groupBy("run_id").agg(F.sum("messages").alias("run_messages"))
     by_demand = Window.partitionBy("run_id").orderBy(F.desc("messages"), *PARAMETERS)
     share = (F.col("messages") / F.col("run_messages")).alias("share")
@@ -121,24 +123,26 @@ def hot_request_keys(requests: DataFrame, zones: DataFrame, top: int = 10) -> Da
 
 def ttl_sweep(requests: DataFrame, zones: DataFrame, ttls_s: Sequence[int] = SWEPT_TTLS_S) -> DataFrame:
     """The hits and misses that each run's valid requests would have under each expiry time."""
-    uses = valid_main_requests(requests, zones).select("run_id", cache_key().alias("cache_key"), *ARRIVAL_ORDER)
-    trials = uses.withColumn("ttl_s", F.explode(F.lit(sorted(set(ttls_s)))))
-    ttl_micros = F.col("ttl_s").cast("long") * MICROS_PER_SECOND
-    outcomes = (
-        with_source(trials, [*KEY, "ttl_s"], *ARRIVAL_ORDER, ttl_micros, hot=HotGroups.find(uses, KEY))
-        .groupBy("run_id", "ttl_s")
-        .agg(F.count_if(~_is_own_source()).alias("hits"), F.count_if(_is_own_source()).alias("misses"))
+    if min(ttls_s) <= 0:
+        raise ValueError("every expiry time must be positive")
+    keyed = with_cache_key(valid_main_requests(requests, zones))
+    hits = F.col("uses") - F.col("stores")
+    return count_stores(keyed, KEY, "arrived_at", sorted(set(map(to_micros, ttls_s))), BY_RUN).select(
+        "run_id",
+        (F.col("ttl_us") / MICROS_PER_SECOND).cast("int").alias("ttl_s"),
+        hits.alias("hits"),
+        F.col("stores").alias("misses"),
+        F.col("keys").alias("distinct_keys"),
+        (hits / F.col("uses")).alias("hit_rate"),
     )
-    keys = uses.groupBy("run_id").agg(F.count_distinct("cache_key").alias("distinct_keys"))
-    return outcomes.join(keys, "run_id").withColumn("hit_rate", F.col("hits") / (F.col("hits") + F.col("misses")))
 
 
 def capacity_curve(
     requests: DataFrame, zones: DataFrame, capacities: Sequence[int] = SWEPT_CAPACITIES
 ) -> DataFrame:
     """Each run's hit rate if only the most recently used keys are kept, ignoring expiry."""
-    valid = valid_main_requests(requests, zones)
-    counted = recency_hits(valid, ["run_id"], cache_key(), ARRIVAL_ORDER, sorted(set(capacities)))
+    keyed = with_cache_key(valid_main_requests(requests, zones)).withColumn("at", F.unix_micros("arrived_at"))
+    counted = recency_hits(keyed, BY_RUN, KEY[1:], ["at", "msg_id"], sorted(set(capacities)))
     return counted.withColumnRenamed("uses", "messages").withColumn("hit_rate", F.col("hits") / F.col("messages"))
 
 
@@ -149,24 +153,30 @@ def stale_histogram_hits(
 
     ``asked_total`` and ``served_total`` are the buildings in the histogram they wanted and in the one they got.
     """
-    histograms = valid_main_requests(requests.where(type_is(HISTOGRAM)), zones).select(
-        "run_id", cache_key().alias("cache_key"), *ARRIVAL_ORDER, "zone_id", effective_threshold().alias("asked_min")
+    histograms = with_cache_key(valid_main_requests(requests.where(type_is(HISTOGRAM)), zones))
+    sourced = with_source(
+        histograms.withColumn("asked_min", effective_threshold()),
+        KEY,
+        "arrived_at",
+        "msg_id",
+        to_micros(ttl_s),
+        keep=["msg_id", "run_id", "zone_id", "asked_min"],
+        carry=["asked_min"],
     )
     stale = (
-        with_source(histograms, KEY, *ARRIVAL_ORDER, F.lit(to_micros(ttl_s)), carry=["asked_min"])
-        .withColumns({"source_msg_id": F.col("source.msg_id"), "served_min": F.col("source.asked_min")})
+        sourced.withColumns({"source_msg_id": F.col("source.msg_id"), "served_min": F.col("source.asked_min")})
         .where(F.col("asked_min") != F.col("served_min"))
         .select("msg_id", "run_id", "source_msg_id", "zone_id", "asked_min", "served_min")
     )
-    # A histogram with a single bucket gives the total.
-    both_sides = materialize(stale, "stale").withColumns({"query_type": F.lit(HISTOGRAM), "bins": F.lit(1)})
-    both_sides = both_sides.withColumn("zone_id_b", F.lit(None).cast("string")).withColumn(
-        "confidence_min", F.explode(F.array("asked_min", "served_min"))
+    # Each total is the answer to a histogram request with a single bucket.
+    both_sides = (
+        materialize(stale, "stale")
+        .withColumns({"query_type": F.lit(HISTOGRAM), "bins": F.lit(1), "zone_id_b": F.lit(None).cast(TEXT)})
+        .withColumn("confidence_min", F.explode(F.array("asked_min", "served_min")))
     )
+    in_bucket = F.get("histogram", 0)["count"]
     totals = [
-        F.max(F.when(F.col("confidence_min") == F.col(f"{side}_min"), F.get("histogram", 0)["count"])).alias(
-            f"{side}_total"
-        )
+        F.max(F.when(F.col("confidence_min") == F.col(f"{side}_min"), in_bucket)).alias(f"{side}_total")
         for side in ("asked", "served")
     ]
     return with_answers(both_sides, confidence_profile(buildings, zones)).groupBy(*stale.columns).agg(*totals)

@@ -13,7 +13,6 @@ from zonepulse.functions.requests import (
     DEFAULT_MAX_ATTEMPTS,
     DEFAULT_TTL_S,
     DLQ_TOPIC,
-    PARAMETERS,
     RETRY_TOPIC,
     on_topic,
     request_key,
@@ -21,7 +20,7 @@ from zonepulse.functions.requests import (
 )
 from zonepulse.functions.times import add_seconds, epoch_seconds
 from zonepulse.operators.answers import ANSWER, confidence_profile, with_answers
-from zonepulse.operators.cache import KEY, cache_key, label_repeats
+from zonepulse.operators.cache import CACHE_KEY, KEY, label_repeats, with_cache_key
 from zonepulse.operators.requests import is_valid, validate_requests
 from zonepulse.operators.versions import latest_per_key
 from zonepulse.parallel.joins import look_up
@@ -34,10 +33,7 @@ ATTEMPT = schemas.record(
 )
 
 STORED_ANSWER = schemas.record(
-    schemas.record(
-        run_id=LONG, cache_key=TEXT, request_key=TEXT, msg_id=LONG, written_at=INSTANT, expires_at=INSTANT
-    ),
-    ANSWER,
+    CACHE_KEY, schemas.record(request_key=TEXT, msg_id=LONG, written_at=INSTANT, expires_at=INSTANT), ANSWER
 )
 
 MAX_ERROR_CHARS = 200
@@ -85,20 +81,20 @@ def serve_valid(scheduled: DataFrame, settings: ConsumerSettings, stored: DataFr
 
     ``stored`` holds the answers from before these requests, one per key.
     """
-    key = cache_key(settings.strict_keys)
     valid = scheduled.where(is_valid()).withColumns(
         {"retried": F.col("retry_count") > 0, "next_topic": F.lit(None).cast(TEXT), "outcome": F.lit(HIT)}
     )
     valid = valid.select(*ATTEMPT.names)
 
     def from_empty_cache(requests: DataFrame) -> DataFrame:
-        labelled = label_repeats(requests.drop("outcome"), settings.ttl_s, key, "attempted_at")
+        undecided = requests.drop("outcome")
+        labelled = label_repeats(undecided, settings.ttl_s, settings.strict_keys, "attempted_at", undecided.columns)
         return labelled.select(*ATTEMPT.names)
 
     if stored is None:
         return from_empty_cache(valid)
     expiries = stored.select(*KEY, F.col("expires_at").alias("_stored_until"))
-    checked = look_up(valid.withColumn("cache_key", key), expiries, KEY, ["msg_id"], "left")
+    checked = look_up(with_cache_key(valid, settings.strict_keys), expiries, KEY, ["msg_id"], "left")
     is_stored = (F.col("attempted_at") < F.col("_stored_until")).eqNullSafe(True)
     hits, others = (checked.where(test).select(*ATTEMPT.names) for test in (is_stored, ~is_stored))
     return hits.unionByName(from_empty_cache(others))
@@ -144,16 +140,15 @@ def follow_up_requests(attempts: DataFrame) -> DataFrame:
 
 def answers_to_store(attempts: DataFrame, profile: DataFrame, settings: ConsumerSettings) -> DataFrame:
     """The answer of each key's last ``miss_ok``, computed from a ``confidence_profile``."""
-    misses = attempts.where(outcome_is(MISS_OK)).select(
-        "run_id",
-        "msg_id",
-        *PARAMETERS,
-        cache_key(settings.strict_keys).alias("cache_key"),
-        (result_key() if settings.strict_keys else request_key()).alias("request_key"),
-        F.col("attempted_at").alias("written_at"),
-        add_seconds("attempted_at", settings.ttl_s).alias("expires_at"),
+    misses = with_cache_key(attempts.where(outcome_is(MISS_OK)), settings.strict_keys)
+    stored = latest_per_key(with_answers(misses, profile), KEY, ["attempted_at"]).withColumns(
+        {
+            "request_key": result_key() if settings.strict_keys else request_key(),
+            "written_at": F.col("attempted_at"),
+            "expires_at": add_seconds("attempted_at", settings.ttl_s),
+        }
     )
-    return latest_per_key(with_answers(misses, profile), KEY, ["written_at"]).select(*STORED_ANSWER.names)
+    return stored.select(*STORED_ANSWER.names)
 
 
 def to_metric_events(attempts: DataFrame, settings: ConsumerSettings, latency_ms: Column) -> DataFrame:

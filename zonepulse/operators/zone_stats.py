@@ -4,7 +4,7 @@ Each takes one pass over the buildings, aggregated before the shuffle. Zones wit
 For requests that bring their own parameters, see ``answers``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,6 +36,15 @@ def _doubles(thresholds: Sequence[float]) -> list[float]:
     return sorted({float(threshold) for threshold in thresholds})
 
 
+def _per_zone_and_threshold(
+    buildings: DataFrame, zones: DataFrame, thresholds: Sequence[float], figures: Callable[[float], Column]
+) -> DataFrame:
+    """Aggregate all thresholds side by side and only then make rows of them, so no building is repeated."""
+    per_threshold = F.array(*map(figures, _doubles(thresholds))).alias("figures")
+    per_zone = assign_zones(buildings, zones).groupBy("zone_id").agg(per_threshold)
+    return per_zone.select("zone_id", F.inline("figures"))
+
+
 def partial_totals(
     buildings: DataFrame, zones: DataFrame, thresholds: Sequence[float] = USUAL_THRESHOLDS
 ) -> DataFrame:
@@ -54,9 +63,7 @@ def partial_totals(
             or_zero(F.sum(area)).alias("total_area"),
         )
 
-    per_threshold = F.array(*map(at, _doubles(thresholds))).alias("totals")
-    per_zone = assign_zones(buildings, zones).groupBy("zone_id").agg(per_threshold)
-    return per_zone.select("zone_id", F.inline("totals"))
+    return _per_zone_and_threshold(buildings, zones, thresholds, at)
 
 
 def complete_totals(
@@ -173,20 +180,16 @@ def approx_area_quantiles(
     buildings: DataFrame, zones: DataFrame, thresholds: Sequence[float] = USUAL_THRESHOLDS, accuracy: int = 1000
 ) -> DataFrame:
     """Median, p95 and p99 of building area from mergeable summaries, each within ``n / accuracy`` ranks."""
-    wanted = _each(_doubles(thresholds))
-    summarised = (
-        assign_zones(buildings, zones)
-        .withColumn("confidence_min", wanted)
-        .where(F.col("confidence") >= F.col("confidence_min"))
-        .groupBy("zone_id", "confidence_min")
-        .agg(
-            F.count("area_in_meters").alias("n"),
-            F.percentile_approx("area_in_meters", [0.5, 0.95, 0.99], accuracy).alias("areas"),
-        )
-    )
+
+    def at(threshold: float) -> Column:
+        area = F.when(F.col("confidence") >= threshold, F.col("area_in_meters"))
+        summary = F.percentile_approx(area, [0.5, 0.95, 0.99], accuracy)
+        return F.struct(F.lit(threshold).alias("confidence_min"), F.count(area).alias("n"), summary.alias("areas"))
+
+    summarised = _per_zone_and_threshold(buildings, zones, thresholds, at)
     quantiles = [F.get("areas", i).alias(name) for i, name in enumerate(("area_p50", "area_p95", "area_p99"))]
     return (
-        zones.withColumn("confidence_min", wanted)
+        zones.withColumn("confidence_min", _each(_doubles(thresholds)))
         .join(summarised, ["zone_id", "confidence_min"], "left")
         .select("zone_id", "confidence_min", or_zero("n").alias("n"), *quantiles)
     )

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zonepulse import schemas
 from zonepulse.parallel.hot_groups import SLICE, HotGroups
 from zonepulse.parallel.joins import look_up
 from zonepulse.parallel.shipping import ship_with_tasks
@@ -25,83 +26,116 @@ def with_source(
     key: Sequence[str],
     time: str,
     tie: str,
-    ttl_micros: Column,
+    ttl_us: int,
+    keep: Sequence[str],
     carry: Sequence[str] = (),
-    hot: HotGroups | None = None,
 ) -> DataFrame:
-    """Add ``source``: the ``tie``, ``time`` and ``carry`` columns of the row whose value this row uses.
+    """The ``keep`` columns of each row and its ``source``, the row whose value it uses.
 
-    A row that stores is its own source. ``time`` is a timestamp, and ``ttl_micros`` must be positive and
-    the same throughout a key. Reuse never extends the expiry.
+    ``source`` has that row's ``tie`` and ``carry`` columns and ``expires_us``, in epoch microseconds. A row
+    that stores is its own source. Rows are taken in the order of the timestamp ``time``, then ``tie``.
     """
-    hot = HotGroups.find(rows, key) if hot is None else hot
-    timed = rows.withColumns(
-        {
-            "_at": F.unix_micros(time),
-            "_until": F.unix_micros(time) + ttl_micros,
-            "source": F.struct(tie, time, *carry),
-        }
+    hot = HotGroups.find(rows, key)
+    timed = rows.withColumns({"_at": F.unix_micros(time), "_until": F.unix_micros(time) + ttl_us})
+    source = F.struct(tie, F.col("_until").alias("expires_us"), *carry)
+    labelled = _walk(timed.where(~hot.holds_row()).withColumn("source", source), key, [tie], keep)
+    if not hot:
+        return labelled.select(*keep, "source")
+
+    # A hot key's few storing rows are found first and then handed out by a join. A period of one TTL has at
+    # most one of them, and a row's source lies in its own period or the one before.
+    hot_rows = timed.where(hot.holds_row())
+    firsts = hot_rows.groupBy(*key, "_at", "_until").agg(*[F.min_by(name, tie).alias(name) for name in (tie, *carry)])
+    stores = _storing_instants(materialize(firsts, "instants"), key, hot).select(
+        *key,
+        F.explode(F.array("_period", F.col("_period") + 1)).alias("_period"),
+        F.col("_at").alias("_stored_at"),
+        source.alias("source"),
     )
-    labelled = _walk(timed.where(~hot.holds_row()), key, ["_at", tie])
-    if hot:
-        labelled = labelled.unionByName(_label_hot_keys(timed.where(hot.holds_row()), key, tie, hot))
-    return labelled.drop("_at", "_until")
+    offered = look_up(hot_rows.withColumn("_period", _period()), materialize(stores, "stores"), [*key, "_period"], [tie])
+    in_force = (F.col("_stored_at") <= F.col("_at")) & (F.col("_at") < F.col("source.expires_us"))
+    return labelled.select(*keep, "source").unionByName(offered.where(in_force).select(*keep, "source"))
 
 
-def _walk(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def count_stores(
+    rows: DataFrame, key: Sequence[str], time: str, ttls_us: Sequence[int], by: Sequence[str]
+) -> DataFrame:
+    """Per ``by`` (a part of the key) and ``ttl_us``: the ``uses`` (rows), distinct ``keys`` and ``stores``.
+
+    The rows are shuffled and sorted once for all the TTLs.
+    """
+    figures = ("uses", "keys", "stores")
+
+    def count_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expiries = dict.fromkeys(ttls_us, 0)
+        for batch in batches:
+            is_first, at = np.asarray(batch["_is_first"]), np.asarray(batch["_at"])
+            starts, every = np.union1d([0], np.flatnonzero(is_first)), np.ones_like(is_first)
+            for ttl in ttls_us:
+                stores, expiries[ttl] = _mark_stores(is_first, at, at + ttl, expiries[ttl])
+                counts = [np.add.reduceat(flags, starts, dtype=np.int64) for flags in (every, is_first, stores)]
+                groups = [batch[name].take(starts) for name in by]
+                yield pa.record_batch([*groups, np.full(len(starts), ttl), *counts], [*by, "ttl_us", *figures])
+
+    hot = HotGroups.find(rows, key)
+    timed = rows.withColumn("_at", F.unix_micros(time))
+    counted = schemas.record(schemas.subset(rows.schema, *by), **dict.fromkeys(("ttl_us", *figures), schemas.LONG))
+    counts = _in_order(timed.where(~hot.holds_row()), key, [], by).mapInArrow(count_sorted, counted)
+    if hot:
+        instants = timed.where(hot.holds_row()).groupBy(*key, "_at").agg(F.count("*").alias("uses"))
+        instants = materialize(instants, "instants")
+        each_ttl = F.explode(F.lit(list(ttls_us)).cast("array<long>"))
+        trials = instants.withColumn("ttl_us", each_ttl).withColumn("_until", F.col("_at") + F.col("ttl_us"))
+        stores = _storing_instants(trials, [*key, "ttl_us"], hot).select(*by, "ttl_us", F.lit(1).alias("stores"))
+        keys = instants.groupBy(*key).agg(F.sum("uses").alias("uses"), F.lit(1).alias("keys"))
+        for part in (stores, keys.select(*by, "uses", "keys", each_ttl.alias("ttl_us"))):
+            counts = counts.unionByName(part, allowMissingColumns=True)
+    return counts.groupBy(*by, "ttl_us").agg(*[F.sum(name).alias(name) for name in figures])
+
+
+def _in_order(rows: DataFrame, key: Sequence[str], ties: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Bring each key's rows together in time order. A flag on its first row stands in for the key itself."""
+    is_first = F.row_number().over(Window.partitionBy(*key).orderBy("_at", *ties)) == 1
+    ordered = rows.withColumn("_is_first", is_first).sortWithinPartitions(*key, "_at", *ties)
+    return ordered.select(*keep, "_is_first", "_at")
+
+
+def _mark_stores(is_first: np.ndarray, at: np.ndarray, until: np.ndarray, expiry: int) -> tuple[np.ndarray, int]:
+    """Which of these sorted rows store, given the expiry in force before them; and the one after them."""
+    stores = np.zeros(len(at), dtype=bool)
+    for place, (first, start, end) in enumerate(zip(is_first.tolist(), at.tolist(), until.tolist())):
+        if first or start >= expiry:
+            stores[place], expiry = True, end
+    return stores, expiry
+
+
+def _walk(rows: DataFrame, key: Sequence[str], ties: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Stream each key's rows in order, replacing ``source`` by that of the last row that stored."""
-    is_first = F.row_number().over(Window.partitionBy(*key).orderBy(*order)) == 1
-    ordered = rows.withColumn("_is_first", is_first).sortWithinPartitions(*key, *order)
-    return ordered.mapInArrow(_propagate_sources, ordered.schema).drop("_is_first")
+    ordered = _in_order(rows, key, ties, [*keep, "source", "_until"])
+    return ordered.mapInArrow(_propagate_sources, ordered.schema)
 
 
 def _propagate_sources(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     expiry, carried = 0, None
     for batch in batches:
-        own = batch["source"]
+        stores, expiry = _mark_stores(*(np.asarray(batch[name]) for name in ("_is_first", "_at", "_until")), expiry)
         # Place 0 holds the source that is still in force from the previous batch.
-        candidates = pa.concat_arrays([own[:1] if carried is None else carried, own])
-        chosen, places = 0, []
-        columns = [np.asarray(batch[name]).tolist() for name in ("_is_first", "_at", "_until")]
-        for place, (is_first, at, until) in enumerate(zip(*columns), start=1):
-            if is_first or at >= expiry:
-                chosen, expiry = place, until
-            places.append(chosen)
-        sources = candidates.take(np.array(places))
+        candidates = pa.concat_arrays([batch["source"][:1] if carried is None else carried, batch["source"]])
+        sources = candidates.take(np.maximum.accumulate(stores * np.arange(1, len(batch) + 1)))
         carried = sources[-1:]
         yield batch.set_column(batch.schema.get_field_index("source"), batch.field("source"), sources)
 
 
-def _label_hot_keys(rows: DataFrame, key: Sequence[str], tie: str, hot: HotGroups) -> DataFrame:
-    """Find the few storing rows of the hot keys, then hand them to all rows by a join.
+def _ttl() -> Column:
+    return F.col("_until") - F.col("_at")
 
-    Time is cut into periods of one TTL. A period has at most one storing row, and a row's source lies in
-    its own period or the one before.
-    """
-    ttl = F.col("_until") - F.col("_at")
-    phase = F.pmod("_at", ttl)
-    rows = rows.withColumn("_period", F.call_function("div", F.col("_at") - phase, ttl))
-    instants = (
-        rows.groupBy(*key, "_period", "_at", "_until")
-        .agg(F.min("source").alias("source"))
-        .withColumn("_phase", phase / ttl)
-    )
-    bands = hot.slice(materialize(instants, "instants"), ["_phase"]).drop("_phase")
-    stores = _storing_instants(bands, key).select(
-        *key,
-        F.explode(F.array("_period", F.col("_period") + 1)).alias("_period"),
-        F.struct("_at", "_until", "source").alias("_store"),
-    )
-    return (
-        look_up(rows, materialize(stores, "stores"), [*key, "_period"], spread_by=[tie])
-        .where((F.col("_store._at") <= F.col("_at")) & (F.col("_at") < F.col("_store._until")))
-        .withColumn("source", F.col("_store.source"))
-        .drop("_store", "_period")
-    )
+
+def _period() -> Column:
+    return F.call_function("div", F.col("_at") - F.pmod("_at", _ttl()), _ttl())
 
 
-def _storing_instants(bands: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Follow the chain of each key without any task seeing more than one band of its instants.
+def _storing_instants(instants: DataFrame, key: Sequence[str], hot: HotGroups) -> DataFrame:
+    """Follow the chain through each key's distinct instants, no task seeing more than one band of them.
 
     A band holds the instants whose phase (time modulo the TTL) lies in one range. An expiry has the phase
     of the row that set it, so the chain stays in a band until the band has nothing left in the next period,
@@ -109,9 +143,11 @@ def _storing_instants(bands: DataFrame, key: Sequence[str]) -> DataFrame:
     chain would leave it from each such entry, a walk over the entries alone picks those really taken, and
     the bands expand these.
     """
+    phased = instants.withColumns({"_period": _period(), "_phase": F.pmod("_at", _ttl()) / _ttl()})
+    bands = hot.slice(phased, ["_phase"]).drop("_phase")
     by_band = bands.groupBy(*key, SLICE)
     entries = by_band.applyInArrow(_entries_with_exit, bands.schema).withColumn("source", F.col("_at"))
-    taken = _walk(entries, key, ["_at"]).where(F.col("source") == F.col("_at"))
+    taken = _walk(entries, key, [], [*key, SLICE]).where(F.col("source") == F.col("_at"))
     return by_band.cogroup(taken.groupBy(*key, SLICE)).applyInArrow(_expand_entries, bands.schema)
 
 

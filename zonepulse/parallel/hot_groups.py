@@ -16,6 +16,7 @@ DEFAULT_HOT_ROWS = 50_000
 SLICE = "_slice"
 
 _PIECES_PER_PARTITION = 8
+_DRAWS_AT_LIMIT = 500
 _DRAWS_PER_SLICE = 32
 
 
@@ -27,8 +28,9 @@ def _fingerprint(by: Sequence[str]) -> Column:
 class HotGroups:
     """The largest groups of a table, known by the hashes of their keys. False if there are none.
 
-    The choice only spreads work: results are the same whichever groups are taken for hot. It can therefore
-    be made on any table with about the same keys, such as the input of a costly step.
+    The choice only spreads work: every row is processed, and results are the same, whichever groups are
+    taken for hot. It can therefore rest on an estimate, and be made on any table with about the same keys,
+    such as the input of a costly step.
     """
 
     by: tuple[str, ...]
@@ -38,7 +40,7 @@ class HotGroups:
 
     @classmethod
     def find(cls, rows: DataFrame, by: Sequence[str]) -> "HotGroups":
-        """Count the groups, reading only the key columns, and keep the largest above the size limit.
+        """Estimate the groups' sizes from the key columns, and keep the largest above the size limit.
 
         The limit is the session's ``spark.zonepulse.hotGroupRows``. At most eight groups per shuffle
         partition are kept, so one that is passed over is below an eighth of an average partition.
@@ -46,11 +48,12 @@ class HotGroups:
         spark = rows.sparkSession
         limit = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
         most = _PIECES_PER_PARTITION * shuffle_partitions(spark)
-        sizes = rows.groupBy(_fingerprint(by).alias("fingerprint")).agg(F.count("*").alias("size"))
-        largest = sizes.where(F.col("size") > limit).orderBy(F.desc("size")).take(most)
-        hot_rows = sum(group.size for group in largest)
-        fingerprints = tuple(group.fingerprint for group in largest)
-        return cls(tuple(by), fingerprints, hot_rows, min(most, math.ceil(hot_rows / limit)))
+        # A group at the limit is met often enough to know its size within a few per cent.
+        rate = min(1.0, _DRAWS_AT_LIMIT / limit)
+        sizes = rows.select(_fingerprint(by).alias("key")).sample(rate, seed=0).groupBy("key").count()
+        largest = dict(sizes.where(F.col("count") > limit * rate).orderBy(F.desc("count")).take(most))
+        hot_rows = math.ceil(sum(largest.values()) / rate)
+        return cls(tuple(by), tuple(largest), hot_rows, min(most, math.ceil(hot_rows / limit)))
 
     def __bool__(self) -> bool:
         return bool(self.fingerprints)
@@ -69,7 +72,7 @@ class HotGroups:
         if not self:
             return rows.withColumn(SLICE, F.lit(0))
         placed = rows.withColumns({"_place": F.when(self.holds_row(), F.struct(*order)), SLICE: F.lit(0)})
-        cuts = self._cut_points(placed.select("_place").dropna())
+        cuts = self._cut_points(placed.select("_place"))
         # A binary search, one projection per bit of the slice number.
         for bit in reversed(range((self.pieces - 1).bit_length())):
             ahead = F.col(SLICE) + (1 << bit)
@@ -78,9 +81,9 @@ class HotGroups:
         return placed.drop("_place")
 
     def _cut_points(self, places: DataFrame) -> Column:
-        draws = min(self.rows, _DRAWS_PER_SLICE * self.pieces)
-        step = draws // self.pieces
-        drawn = F.sort_array(F.collect_list("_place"))
-        spaced = F.slice(F.filter(drawn, lambda _, index: index % step == step - 1), 1, self.pieces - 1)
-        text = places.sample(draws / self.rows, seed=0).agg(F.to_json(spaced)).first()[0]
+        rate = min(1.0, _DRAWS_PER_SLICE * self.pieces / self.rows)
+        drawn = places.sample(rate, seed=1).agg(F.sort_array(F.collect_list("_place")).alias("drawn"))
+        shares = F.sequence(F.lit(1), F.lit(self.pieces))
+        spaced = F.transform(shares, lambda n: F.get("drawn", (n / self.pieces * F.size("drawn")).cast("int")))
+        text = drawn.select(F.to_json(F.array_compact(spaced))).first()[0]
         return F.from_json(F.lit(text), ArrayType(places.schema["_place"].dataType))

@@ -28,23 +28,33 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_salted(
+    rows: DataFrame, table: DataFrame, hot: HotGroups, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A shuffle join on the keys of ``hot`` that spreads each hot key of ``rows`` over many tasks.
+
+    Those rows are salted with a hash of ``spread_by``, and the table's rows for them repeated for every salt.
+    """
+    if not hot:
+        return join_null_safe(rows, table, hot.by, how)
+    salts = F.when(hot.holds_row(), hot.pieces).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    # Equal keys have equal fingerprints only if their types are equal too.
+    alike = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in hot.by})
+    repeated = alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_null_safe(salted, repeated, [*hot.by, "_salt"], how).drop("_salt")
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has few rows per key. Null keys match each other.
 
-    The table is counted and broadcast if it is small. Otherwise the rows of hot keys are salted with a hash
-    of their ``spread_by`` columns, and the table's rows for those keys are repeated for every salt.
+    The table is counted and broadcast if it is small; otherwise this is a ``join_salted``.
     """
     if fits_broadcast(table):
         return join_null_safe(rows, F.broadcast(table), on, how)
-    hot = None if rows.isStreaming else HotGroups.find(rows, on)
-    if not hot:
-        return join_null_safe(rows, table, on, how)
-    salts = F.when(hot.holds_row(), hot.pieces).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_null_safe(salted, repeated, [*on, "_salt"], how).drop("_salt")
+    return join_salted(rows, table, HotGroups.find(rows, on), spread_by, how)
 
 
 def join_as_of(

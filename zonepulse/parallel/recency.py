@@ -5,8 +5,10 @@ from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonepulse import schemas
@@ -17,23 +19,23 @@ ship_with_tasks(__name__)
 
 
 def recency_hits(
-    rows: DataFrame, by: Sequence[str], key: Column, order: Sequence[str], capacities: Sequence[int]
+    rows: DataFrame, by: Sequence[str], key: Sequence[str], order: Sequence[str], capacities: Sequence[int]
 ) -> DataFrame:
-    """Per group and ``capacity``: its ``uses`` (rows), and the ``hits`` among them.
+    """Per group and ``capacity``: its ``uses`` (rows), and the ``hits`` among them, in numeric ``order``.
 
-    A row is a hit if fewer than ``capacity`` distinct other keys were used since its text ``key`` last was.
+    A row is a hit if fewer than ``capacity`` distinct other keys were used since its ``key`` last was.
     Slices of a hot group are counted independently, each after being primed with the most recent keys of
     the slices before it, which is all that the past contributes.
     """
     hot = HotGroups.find(rows, by)
-    uses = hot.slice(rows.select(*by, *order, key.alias("_key")), order)
+    uses = hot.slice(rows.select(*by, *order, *key), order)
     primed = uses.withColumn("_counts", F.lit(True))
     if hot:
-        primers = _recent_keys_before_slice(uses.where(hot.holds_row()), by, order, max(capacities))
+        primers = _recent_keys_before_slice(uses.where(hot.holds_row()), by, key, order, max(capacities))
         primed = primed.unionByName(primers.withColumn("_counts", F.lit(False)))
 
     def count_hits(piece: pa.Table) -> pa.Table:
-        keys = piece.sort_by([(name, "ascending") for name in order])["_key"].to_numpy()
+        keys = _key_codes(piece.sort_by([(name, "ascending") for name in order]), key)
         figures = {
             "capacity": pa.array(capacities, pa.int32()),
             "uses": np.full(len(capacities), piece["_counts"].to_numpy().sum()),
@@ -52,29 +54,40 @@ def recency_hits(
     )
 
 
-def _hits(keys: np.ndarray, capacity: int) -> int:
-    use = lru_cache(maxsize=capacity)(len)
+def _key_codes(rows: pa.Table, key: Sequence[str]) -> list[int]:
+    """One number per row, equal exactly where the key columns are; nulls equal each other."""
+    codes = np.zeros(len(rows), dtype=np.int64)
+    for name in key:
+        # Adding zero makes -0.0 the same key as 0.0.
+        column = pc.add(rows[name], 0.0) if pa.types.is_floating(rows[name].type) else rows[name]
+        part = column.combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+        codes = pd.factorize(codes * len(rows) + part)[0]
+    return codes.tolist()
+
+
+def _hits(keys: list[int], capacity: int) -> int:
+    use = lru_cache(maxsize=capacity)(abs)
     for key in keys:
         use(key)
     return use.cache_info().hits
 
 
 def _recent_keys_before_slice(
-    uses: DataFrame, by: Sequence[str], order: Sequence[str], depth: int
+    uses: DataFrame, by: Sequence[str], key: Sequence[str], order: Sequence[str], depth: int
 ) -> DataFrame:
     """For every slice, the last use of each of the ``depth`` keys used most recently before it."""
     recency = F.row_number().over(Window.partitionBy(*by, SLICE).orderBy(F.desc("_last")))
     last_uses = (
-        uses.groupBy(*by, SLICE, "_key")
+        uses.groupBy(*by, SLICE, *key)
         .agg(F.max(F.struct(*order)).alias("_last"))
         .withColumn("_recency", recency)
         .where(F.col("_recency") <= depth)
-        .select(*by, "_last.*", "_key", SLICE)
+        .select(*by, "_last.*", *key, SLICE)
     )
 
     def hand_over(group: pa.Table) -> pa.Table:
         group = group.sort_by([(name, "ascending") for name in order])
-        keys, slices = group["_key"].to_pylist(), group[SLICE].to_pylist()
+        keys, slices = _key_codes(group, key), group[SLICE].to_pylist()
         recent, places, receivers = [], [], []
         for number, members in groupby(range(len(keys)), slices.__getitem__):
             places += recent

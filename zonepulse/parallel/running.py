@@ -1,7 +1,9 @@
 """Running aggregates along an order within groups, without a whole hot group in one window partition."""
 
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -86,13 +88,17 @@ def running(
         return accumulate(values, Window.partitionBy(*by).orderBy(*order))
 
     sliced = hot.slice(values, order)
-    earlier_slices = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = {inputs[name]: fold.combine(inputs[name]).over(earlier_slices) for name, fold in folds.items()}
+    along_slices = Window.partitionBy(*by).orderBy(SLICE)
+    carried = {inputs[name]: fold.combine(inputs[name]).over(along_slices) for name, fold in folds.items()}
+    has_value = reduce(operator.or_, [F.col(name).isNotNull() for name in inputs.values()])
+    # What a slice ends with is the carry of all slices up to the next one that has values of its own.
     carries = (
-        sliced.where(hot.holds_row())
+        sliced.where(hot.holds_row() & has_value)
         .groupBy(*by, SLICE)
         .agg(*[fold.of_slice(inputs[name], order).alias(inputs[name]) for name, fold in folds.items()])
-        .withColumns({**carried, _IS_ROW: F.lit(False)})
+        .withColumns({**carried, "_next": F.lead(SLICE, 1, hot.pieces).over(along_slices), _IS_ROW: F.lit(False)})
+        .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + 1, "_next")))
+        .drop("_next")
     )
     seeded = sliced.withColumn(_IS_ROW, F.lit(True)).unionByName(carries, allowMissingColumns=True)
     within_slice = Window.partitionBy(*by, SLICE).orderBy(_IS_ROW, *order)

@@ -23,9 +23,7 @@ def lookup_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid main messages as computed or reused under the one-hour expiry, each linked to its source."""
-    valid = checks.valid_main_requests(*read_tables(spark, data_dir, "requests", "zones"))
-    labelled = cache.label_repeats(valid.drop("topic", "id", "retry_count", "created_at", "last_error"))
-    return labelled.select("msg_id", "run_id", "outcome", "source_msg_id", "expires_at")
+    return cache.label_repeats(checks.valid_main_requests(*read_tables(spark, data_dir, "requests", "zones")))
 
 
 def hot_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ located AS (
                SELECT 1 FROM zones WHERE latitude BETWEEN lat_min AND lat_max AND longitude BETWEEN lon_min AND lon_max
            ) AS uncovered
     FROM clean
-    WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+    WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND NOT isnan(latitude + longitude)
 )
 SELECT cell_lat, cell_lon, count(*) AS n, count(*) FILTER (uncovered) AS n_uncovered,
        coalesce(sum(area_in_meters), 0) AS total_area, avg(confidence) AS avg_confidence

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit the jobs. Every job also runs in a caller's own session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,3 +30,22 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change a session setting for the length of a ``with`` block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """While a table with many folders is opened, list them in a few tasks instead of one task each."""
+    return session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", shuffle_partitions(spark))

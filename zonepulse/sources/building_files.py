@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from zonepulse import schemas
 from zonepulse.functions.numbers import parse_decimal
 from zonepulse.parallel.joins import look_up
-from zonepulse.session import shuffle_partitions
+from zonepulse.session import batched_listing, shuffle_partitions
 from zonepulse.sources.folders import Folder, source_file_name
 from zonepulse.sources.workspace import materialize
 
@@ -33,7 +33,8 @@ class BuildingFiles:
 
     def __init__(self, spark: SparkSession, folder: str):
         in_parts = bool(Folder(spark, folder).partition_values("file_name"))
-        lines = spark.read.schema("value string, file_name string" if in_parts else "value string").text(folder)
+        with batched_listing(spark):
+            lines = spark.read.schema("value string, file_name string" if in_parts else "value string").text(folder)
         self._lines = lines.select(
             (F.coalesce("file_name", F.lit("")) if in_parts else source_file_name()).alias("file_name"),
             F.col("_metadata.file_path").alias("path"),

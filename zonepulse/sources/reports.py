@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zonepulse import schemas
-from zonepulse.session import shuffle_partitions
+from zonepulse.session import batched_listing, shuffle_partitions
 from zonepulse.sources.batch_tables import conform, no_rows
 from zonepulse.sources.folders import Folder, source_file_name
 
@@ -57,7 +57,8 @@ class RunReport:
         path = f"{report_dir}/{self.name}"
         schema = schemas.record(self.schema, run_id=schemas.LONG)
         if Folder(spark, path).partition_values("run_id"):
-            rows = spark.read.options(**_OPTIONS).load(path, self.file_format, schema)
+            with batched_listing(spark):
+                rows = spark.read.options(**_OPTIONS).load(path, self.file_format, schema)
         else:
             rows = no_rows(spark, schema)
         return rows.select("run_id", *self.schema.names).withColumnsRenamed(schemas.API_NAMES)

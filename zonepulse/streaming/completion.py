@@ -8,7 +8,7 @@ from zonepulse import schemas
 from zonepulse.functions.events import has_id, is_final
 from zonepulse.functions.requests import MAIN_TOPIC, on_topic
 from zonepulse.functions.times import epoch_seconds
-from zonepulse.parallel.joins import join_as_of
+from zonepulse.parallel.running import latest, running
 from zonepulse.schemas import DOUBLE, LONG, TEXT
 from zonepulse.sources.batch_tables import BatchLog, KeyedTable
 from zonepulse.streaming.runner import start_batches
@@ -47,14 +47,15 @@ class CompletionTracker:
     def _match(self, batch: DataFrame, batch_id: int) -> None:
         if not self._sightings.append(batch, batch_id):
             return
-        sightings = self._with_related_history(batch_id)
-        matched = join_as_of(
-            sightings.dropna(subset="msg_id").select(*_REQUEST, "time", "msg_id"),
-            sightings.dropna(subset="seq").select(*_REQUEST, "time", "seq", "outcome"),
-            _REQUEST,
-            (-F.col("time"), F.col("msg_id")),
-            (-F.col("time"), -F.col("seq")),
-        )
+        # Going backwards in time, the event seen last before a message is the first at or after its arrival.
+        backwards = {
+            "countdown": -F.col("time"),
+            "is_message": F.col("msg_id").isNotNull(),
+            "tie": -F.coalesce("seq", "msg_id"),
+        }
+        as_event = F.when(~F.col("is_message"), F.struct("time", "seq", "outcome"))
+        timeline = self._with_related_history(batch_id).withColumns(backwards)
+        matched = running(timeline, _REQUEST, list(backwards), match=latest(as_event)).where("is_message")
         event = F.when(F.col("match.time") <= F.col("time") + self._deadline_s, F.col("match"))
         states = matched.withColumns(
             {

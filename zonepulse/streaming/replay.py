@@ -52,7 +52,8 @@ class MetricsReplay:
             for block in blocks:
                 start, end = (F.timestamp_seconds(F.lit(second)) for second in (block, block + self._delivery_s))
                 self._deliveries.append(_Delivery())
-                self._topics.publish(self._messages.where((arrived_at >= start) & (arrived_at < end)), f"from-{block}")
+                delivery = self._messages.where((arrived_at >= start) & (arrived_at < end))
+                self._topics.publish(delivery.repartition("msg_id"), f"from-{block}")
                 self._deliveries[-1].published_at = time.time()
                 query.processAllAvailable()
         finally:
