@@ -9,18 +9,23 @@ from zonepulse import schemas
 from zonepulse.operators.zone_stats import USUAL_THRESHOLDS, complete_totals, partial_totals
 from zonepulse.operators.zones import assign_zones, filter_any_zone
 from zonepulse.schemas import DOUBLE, LONG, TEXT
-from zonepulse.sources.batch_tables import BATCH, BatchLog, ReplaceableTable
+from zonepulse.sources.batch_tables import BATCH, BatchLog
 from zonepulse.sources.building_files import DELIVERED_BUILDING, BuildingFiles, read_buildings
 from zonepulse.sources.tables import zone_table
+from zonepulse.sources.versioned_tables import ReplaceableTable
 
 ASSIGNED_BUILDING = schemas.record(schemas.record(zone_id=TEXT), schemas.BUILDING)
 
 
 def load_buildings(spark: SparkSession, folder: str, zones: DataFrame, target: str) -> DataFrame:
     """Store the buildings of a folder's CSV files that lie in any zone, in place of an earlier load."""
-    table = ReplaceableTable(spark, target, DELIVERED_BUILDING)
-    table.replace(filter_any_zone(read_buildings(spark, folder), zones))
-    return table.read()
+    ReplaceableTable(spark, target, DELIVERED_BUILDING).replace(filter_any_zone(read_buildings(spark, folder), zones))
+    return loaded_buildings(spark, target)
+
+
+def loaded_buildings(spark: SparkSession, target: str) -> DataFrame:
+    """The table that ``load_buildings`` wrote."""
+    return ReplaceableTable(spark, target, DELIVERED_BUILDING).read()
 
 
 def store_by_zone(buildings: DataFrame, target: str, zones: DataFrame | None = None) -> DataFrame:

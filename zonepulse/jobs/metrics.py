@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from zonepulse import schemas
 from zonepulse.operators.demand import request_sketches
-from zonepulse.operators.messages import EVENT, decode_metric_events
+from zonepulse.operators.messages import decode_metric_events
 from zonepulse.operators.requests import is_valid
 from zonepulse.operators.windows import SLIDE, WINDOW, exact_window_metrics
 from zonepulse.schemas import INSTANT, LONG, TEXT
-from zonepulse.sources.batch_tables import ReplaceableTable, RunTable
+from zonepulse.sources.versioned_tables import ReplaceableTable, RunTable
 
 DECODED_MESSAGE = schemas.record(
-    schemas.record(msg_id=LONG, run_id=LONG, verdict=TEXT), EVENT, event_time=INSTANT, payload=TEXT
+    schemas.record(msg_id=LONG, run_id=LONG, verdict=TEXT), schemas.EVENT, event_time=INSTANT, payload=TEXT
 )
 
 
@@ -43,7 +43,7 @@ class DecodedMessages:
 def backfill_windows(events: DataFrame, target: str, window: str = WINDOW, slide: str = SLIDE) -> DataFrame:
     """Rebuild the windows of the runs in ``events`` exactly, and return the stored windows of all runs."""
     table = RunTable(events.sparkSession, target, schemas.WINDOW)
-    table.replace_runs(exact_window_metrics(events, window, slide))
+    table.replace(exact_window_metrics(events, window, slide))
     return table.read()
 
 

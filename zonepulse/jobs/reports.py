@@ -1,12 +1,12 @@
 """The files of a report folder: statistics, backlog series, windows, freshness, summaries and comparisons.
 
-Every job writes the runs that it is given and leaves the files of other runs alone. Files are rounded for
+Every job replaces the reports of the runs that it is given and leaves other runs alone. Files are rounded for
 reading; the rows that the jobs return are not, unless they are read from the files.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
@@ -14,18 +14,17 @@ from zonepulse import schemas
 from zonepulse.functions.times import epoch_seconds
 from zonepulse.operators.freshness import freshness_summary, window_freshness
 from zonepulse.operators.offsets import backlog_series
+from zonepulse.operators.run_history import running_stats
 from zonepulse.operators.run_stats import run_stats
-from zonepulse.operators.running_stats import running_stats
 from zonepulse.operators.summaries import round_summaries, scenario_comparison, scenario_summary
 from zonepulse.operators.windows import exact_window_metrics, window_rates
 from zonepulse.parallel.joins import look_up
 from zonepulse.schemas import DOUBLE, INSTANT, LONG, TEXT, record
-from zonepulse.sources.reports import RunReport, TableReport
-from zonepulse.sources.workspace import materialize
+from zonepulse.sources.reports import RunDocuments, RunSeries, TableReport, read_scenario_files
+from zonepulse.workspace import materialize
 
-RUN_STATS = RunReport(
+RUN_STATS = RunDocuments(
     "stats",
-    "json",
     record(
         total_events=LONG,
         unique_requests=LONG,
@@ -44,12 +43,13 @@ RUN_STATS = RunReport(
         ),
     ),
 )
-BACKLOG = RunReport("backlog", "csv", schemas.BACKLOG_FIELDS, order=["t_rel", "ts"])
-WINDOWS = RunReport("windows", "csv", record(schemas.WINDOW_BOUNDS, schemas.WINDOW_MEASURES), order=["window_end"])
-FRESHNESS = RunReport(
-    "freshness", "csv", record(window_end=INSTANT, ingested_at=INSTANT, viz_latency_s=DOUBLE), order=["window_end"]
+SUMMARIES = RunDocuments("summaries", schemas.SUMMARY_FIGURES)
+
+BACKLOG = RunSeries("backlog", schemas.BACKLOG_FIELDS, order=["t_rel", "ts"])
+WINDOWS = RunSeries("windows", record(schemas.WINDOW_BOUNDS, schemas.WINDOW_MEASURES), order=["window_end"])
+FRESHNESS = RunSeries(
+    "freshness", record(window_end=INSTANT, ingested_at=INSTANT, viz_latency_s=DOUBLE), order=["window_end"]
 )
-SUMMARIES = RunReport("summaries", "json", schemas.SUMMARY_FIGURES)
 
 FRESHNESS_SUMMARY = TableReport(
     "freshness_summary",
@@ -81,7 +81,7 @@ def report_run_stats(events: DataFrame, report_dir: str, runs: DataFrame | None
 
 def export_backlog(series: DataFrame, report_dir: str) -> None:
     """Write each run's backlog samples as CSV in time order."""
-    BACKLOG.write(series.withColumnRenamed("total_events", "total_eventos"), report_dir)
+    BACKLOG.write(series, report_dir)
 
 
 def sample_backlog(offsets: DataFrame, events: DataFrame, report_dir: str, every_topic: bool = False) -> DataFrame:
@@ -130,6 +130,15 @@ def compare_scenarios(runs: DataFrame, report_dir: str) -> DataFrame:
     return comparison
 
 
+def compare_scenario_files(spark: SparkSession, folder: str, report_dir: str) -> DataFrame:
+    """The same table from a folder of ``SCENARIO_aggregated.csv`` (windows) and ``SCENARIO_backlog.csv`` files."""
+    windows = read_scenario_files(spark, folder, "_aggregated.csv", WINDOWS.schema)
+    series = read_scenario_files(spark, folder, "_backlog.csv", BACKLOG.schema)
+    comparison = materialize(round_summaries(scenario_summary(windows, series, ["scenario"])), "comparison")
+    SCENARIO_COMPARISON.write(comparison, report_dir)
+    return comparison
+
+
 def evaluate_runs(
     events: DataFrame, offsets: DataFrame, runs: DataFrame, report_dir: str, scenarios: Sequence[str] | None = None
 ) -> DataFrame:
@@ -148,8 +157,6 @@ def evaluate_runs(
     export_windows(window_rates(windows), report_dir)
     series = sample_backlog(offsets, events, report_dir, every_topic=True)
     summaries = scenario_summary(windows, series).where(F.col("windows") > 0)
-    summaries = materialize(summaries.join(labels, "run_id", "left"), "summaries")
-    earlier = SUMMARIES.read(runs.sparkSession, report_dir).join(summaries, "run_id", "left_anti")
-    RUN_COMPARISON.write(earlier.join(labels, "run_id", "left").unionByName(round_summaries(summaries)), report_dir)
-    SUMMARIES.write(round_summaries(summaries), report_dir)
+    summaries = write_summaries(summaries.join(labels, "run_id", "left"), report_dir)
+    RUN_COMPARISON.write(SUMMARIES.read(runs.sparkSession, report_dir).join(labels, "run_id", "left"), report_dir)
     return summaries.select("run_id", "scenario", *schemas.SUMMARY_FIGURES.names)

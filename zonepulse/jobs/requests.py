@@ -5,13 +5,14 @@ import uuid
 from pyspark.sql import DataFrame
 
 from zonepulse import schemas
+from zonepulse.folders import Folder
 from zonepulse.functions.requests import MAIN_TOPIC, PARAMETERS, RETRY_TOPIC, on_topic
 from zonepulse.operators.answers import ANSWER, answer_requests
 from zonepulse.operators.dead_letters import replayable_requests
 from zonepulse.operators.messages import encode_requests
-from zonepulse.sources.batch_tables import BatchLog, ReplaceableTable
-from zonepulse.sources.folders import Folder
+from zonepulse.sources.batch_tables import BatchLog
 from zonepulse.sources.topics import Topics
+from zonepulse.sources.versioned_tables import ReplaceableTable
 
 ANSWERED_REQUEST = schemas.record(
     schemas.subset(schemas.REQUEST, "msg_id", "run_id", *PARAMETERS),

@@ -15,7 +15,7 @@ from zonepulse.functions.events import BY_RUN
 from zonepulse.functions.numbers import or_zero
 from zonepulse.models.holdout import split_by_run
 from zonepulse.parallel.running import over_neighbours
-from zonepulse.sources.workspace import materialize
+from zonepulse.workspace import materialize
 
 HORIZON = 5
 

@@ -11,19 +11,11 @@ from pyspark.sql import functions as F
 
 from zonepulse.functions.events import has_id
 from zonepulse.functions.numbers import or_zero
-from zonepulse.functions.requests import (
-    COMPARISON,
-    DLQ_TOPIC,
-    HISTOGRAM,
-    QUERY_TYPES,
-    RETRY_TOPIC,
-    on_topic,
-    type_is,
-)
+from zonepulse.functions.requests import COMPARISON, DLQ_TOPIC, HISTOGRAM, QUERY_TYPES, RETRY_TOPIC, on_topic, type_is
 from zonepulse.models.holdout import split_by_run
 from zonepulse.operators.dead_letters import failure_cause
 from zonepulse.parallel.joins import look_up
-from zonepulse.sources.workspace import materialize
+from zonepulse.workspace import materialize
 
 
 def _features() -> dict[str, Column]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from zonepulse.functions.events import BY_RUN
 from zonepulse.parallel.joins import look_up
 from zonepulse.parallel.running import count, running
-from zonepulse.sources.workspace import materialize
+from zonepulse.workspace import materialize
 
 
 def split_by_run(examples: DataFrame, runs: DataFrame, spread_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:

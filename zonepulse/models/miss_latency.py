@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from zonepulse.functions.events import MISS_OK, outcome_is
 from zonepulse.models.holdout import split_by_run
-from zonepulse.sources.workspace import materialize
+from zonepulse.workspace import materialize
 
 _FEATURES = ["query_type", "zone_id"]
 _LEAST_WORK_MS = 1.0

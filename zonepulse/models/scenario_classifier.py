@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from zonepulse.functions.events import MISS_OK, count_outcome, is_failure, is_ok, is_recovery
 from zonepulse.functions.numbers import ratio
 from zonepulse.models.holdout import split_by_run
-from zonepulse.sources.workspace import materialize
+from zonepulse.workspace import materialize
 
 RUN_FEATURES = (
     "main_consumers",

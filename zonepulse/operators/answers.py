@@ -29,7 +29,7 @@ from zonepulse.operators.zones import assign_zones
 from zonepulse.parallel.joins import look_up
 from zonepulse.parallel.running import highest, running, total
 from zonepulse.schemas import DOUBLE, INT, LONG, TEXT, record
-from zonepulse.sources.workspace import materialize
+from zonepulse.workspace import materialize
 
 # The answer columns. Those that a query type does not have are null.
 ANSWER = record(

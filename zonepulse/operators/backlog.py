@@ -1,5 +1,7 @@
 """How high a run's backlog rose and how long it took to come down. Zeros from failed polls count as real."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ RECOVERED_FRACTION = 0.05
 RECOVERED_MESSAGES = 1
 
 
-def backlog_summary(series: DataFrame, fraction: float = RECOVERED_FRACTION) -> DataFrame:
+def backlog_summary(series: DataFrame, by: Sequence[str] = BY_RUN, fraction: float = RECOVERED_FRACTION) -> DataFrame:
     """Per run: the size of the backlog, the recovery of ``lag_total`` and the draining of ``lag_main``.
 
     Each time runs from that lag's first peak to the first sample at which it has recovered or, for the main
@@ -23,7 +25,7 @@ def backlog_summary(series: DataFrame, fraction: float = RECOVERED_FRACTION) ->
     def first_peak(lag: str) -> Column:
         return F.min_by(t_rel, F.struct(-F.col(lag), t_rel))
 
-    peaks = series.groupBy("run_id").agg(
+    peaks = series.groupBy(*by).agg(
         F.max("lag_total").alias("peak_total"),
         first_peak("lag_total").alias("peak_at_s"),
         F.max("lag_main").alias("peak_main"),
@@ -33,7 +35,7 @@ def backlog_summary(series: DataFrame, fraction: float = RECOVERED_FRACTION) ->
     recovered_at = F.min(F.when((t_rel >= F.col("peak_at_s")) & (F.col("lag_total") <= low_enough), t_rel))
     drained_at = F.min(F.when((t_rel >= F.col("main_peak_at_s")) & (F.col("lag_main") == 0), t_rel))
     return (
-        look_up(series, peaks, BY_RUN, ["t_rel"])
+        look_up(series, peaks, by, ["t_rel"])
         .groupBy(*peaks.columns)
         .agg(
             F.max("lag_total").cast("double").alias("backlog_max"),
@@ -46,10 +48,10 @@ def backlog_summary(series: DataFrame, fraction: float = RECOVERED_FRACTION) ->
     )
 
 
-def backlog_recovery(series: DataFrame, fraction: float = RECOVERED_FRACTION) -> DataFrame:
+def backlog_recovery(series: DataFrame, by: Sequence[str] = BY_RUN, fraction: float = RECOVERED_FRACTION) -> DataFrame:
     """Recovery and drain time to two decimals, each with whether it really ended or sampling merely stopped."""
-    return backlog_summary(series, fraction).select(
-        "run_id",
+    return backlog_summary(series, by, fraction).select(
+        *by,
         "peak_total",
         "peak_at_s",
         "recovered",

@@ -23,14 +23,14 @@ from zonepulse.functions.requests import (
 from zonepulse.functions.times import MICROS_PER_SECOND, epoch_seconds, to_micros
 from zonepulse.operators.answers import confidence_profile, with_answers
 from zonepulse.operators.requests import valid_main_requests
-from zonepulse.operators.versions import latest_per_key
 from zonepulse.parallel.expiry import count_stores, with_source
 from zonepulse.parallel.hot_groups import HotGroups
 from zonepulse.parallel.joins import join_as_of, join_salted
+from zonepulse.parallel.ordering import latest_per_key
 from zonepulse.parallel.recency import recency_hits
 from zonepulse.parallel.running import count, running, total
 from zonepulse.schemas import DOUBLE, INT, LONG, TEXT, record
-from zonepulse.sources.workspace import materialize
+from zonepulse.workspace import materialize
 
 CACHE_KEY = record(run_id=LONG, query_type=TEXT, zone_id=TEXT, key_threshold=DOUBLE, key_zone_b=TEXT, key_bins=INT)
 KEY = tuple(CACHE_KEY.names)

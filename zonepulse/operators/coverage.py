@@ -7,7 +7,7 @@ from zonepulse import schemas
 from zonepulse.functions.numbers import nan_to_null, or_zero, ratio
 from zonepulse.operators.zones import BOX, ZoneGrid, clean_buildings, is_located
 from zonepulse.parallel.components import label_touching_cells
-from zonepulse.sources.workspace import materialize
+from zonepulse.workspace import materialize
 
 
 def zone_intersections(zones: DataFrame) -> DataFrame:

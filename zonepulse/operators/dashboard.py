@@ -24,6 +24,7 @@ PANELS = {
 }
 
 LOOKBACK_S = 30 * 60
+BUCKET_S = 60
 ZOOM_LEVELS_S = (60, 600, 3600)
 
 
@@ -43,14 +44,14 @@ def recent_windows(windows: DataFrame, as_of: datetime | None = None, lookback_s
 
 
 def panel_series(
-    windows: DataFrame, bucket_s: int = 60, panels: Sequence[str] = tuple(PANELS), by: Sequence[str] = BY_RUN
+    windows: DataFrame, bucket_s: int = BUCKET_S, panels: Sequence[str] = tuple(PANELS), by: Sequence[str] = BY_RUN
 ) -> DataFrame:
     """The series of the chosen panels per non-empty bucket. Null measures are skipped."""
     return windows.groupBy(*by, bucket_start("window_end", bucket_s).alias("bucket_start")).agg(*_series(panels))
 
 
 def dashboard(
-    windows: DataFrame, as_of: datetime | None = None, lookback_s: int = LOOKBACK_S, bucket_s: int = 60
+    windows: DataFrame, as_of: datetime | None = None, lookback_s: int = LOOKBACK_S, bucket_s: int = BUCKET_S
 ) -> DataFrame:
     """All five panels of every run over its recent windows."""
     return panel_series(recent_windows(windows, as_of, lookback_s), bucket_s)

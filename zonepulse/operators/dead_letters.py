@@ -7,7 +7,9 @@ from zonepulse import schemas
 from zonepulse.functions.events import has_id, is_ok, or_unknown
 from zonepulse.functions.requests import DLQ_TOPIC, MAIN_TOPIC, on_topic
 from zonepulse.operators.requests import is_valid, validate_requests
-from zonepulse.operators.versions import latest_per_key
+from zonepulse.parallel.joins import look_up
+from zonepulse.parallel.ordering import latest_per_key
+from zonepulse.workspace import materialize
 
 
 def failure_cause() -> Column:
@@ -38,17 +40,15 @@ def triage(requests: DataFrame, zones: DataFrame) -> DataFrame:
 
 def replayable_requests(requests: DataFrame, events: DataFrame, zones: DataFrame) -> DataFrame:
     """Valid dead letters that were never answered, as fresh main-topic requests under their old ``msg_id``."""
-    answered = events.where(is_ok() & has_id()).select("run_id", "id").distinct()
+    request = ["run_id", "id"]
+    valid = validate_requests(dead_letters(requests.where(has_id())), zones).where(is_valid())
+    letters = materialize(valid.select(schemas.REQUEST.names), "letters")
+    # Dead letters are few as a rule, so they are looked up in place of shuffling every answered id.
+    answered = look_up(events.where(is_ok()), letters.select(request), request, ["seq"]).select(request).distinct()
     fresh = {
         "topic": F.lit(MAIN_TOPIC),
         "arrived_at": F.current_timestamp(),
         "retry_count": F.lit(0),
         "last_error": F.lit(None).cast(schemas.LAST_ERROR),
     }
-    return (
-        validate_requests(dead_letters(requests.where(has_id())), zones)
-        .where(is_valid())
-        .join(answered, ["run_id", "id"], "left_anti")
-        .withColumns(fresh)
-        .select(*schemas.REQUEST.names)
-    )
+    return letters.join(answered, request, "left_anti").withColumns(fresh).select(schemas.REQUEST.names)

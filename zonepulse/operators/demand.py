@@ -141,7 +141,8 @@ def heavy_requests(requests: DataFrame, min_share: float = 0.002) -> DataFrame:
     error = min_share / 4
     # Adding zero makes -0.0 the same item as 0.0.
     parameters = F.struct("query_type", "zone_id", (effective_threshold() + 0.0).alias("confidence_min"))
-    items = requests.where(on_topic(MAIN_TOPIC)).dropna(subset=["query_type", "zone_id"]).select(parameters.alias("item"))
+    complete = requests.where(on_topic(MAIN_TOPIC)).dropna(subset=["query_type", "zone_id"])
+    items = complete.select(parameters.alias("item"))
     most_reported, counters = math.ceil(2 / min_share), math.ceil(3.5 / error)
     frequent = F.call_function("approx_top_k", F.to_json("item"), F.lit(most_reported), F.lit(counters))
     return (

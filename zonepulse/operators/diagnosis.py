@@ -38,7 +38,7 @@ from zonepulse.operators.offsets import main_backlog
 from zonepulse.operators.requests import STATUS_REJECTED
 from zonepulse.parallel.joins import look_up
 from zonepulse.parallel.running import count, previous, running
-from zonepulse.sources.workspace import materialize
+from zonepulse.workspace import materialize
 
 TRAFFIC_SPIKE = "traffic_spike"
 FAILING_SERVICE = "failing_service"

@@ -22,7 +22,7 @@ from zonepulse.functions.requests import MAIN_TOPIC, on_topic
 from zonepulse.functions.times import add_seconds, bucket_start, epoch_seconds, seconds_between
 from zonepulse.parallel.joins import look_up
 from zonepulse.parallel.percentiles import aggregate_with_percentiles, interpolated
-from zonepulse.parallel.running import count, running
+from zonepulse.parallel.running import count, previous, running
 
 PHASES = ("before", "during", "after")
 
@@ -79,17 +79,19 @@ def failure_episodes(events: DataFrame, min_failures: int = 10) -> DataFrame:
         "run_id", "ts", "seq", "outcome", F.when(is_failure() & has_id(), F.col("id")).alias("failed_id")
     )
     succeeded = outcome_is(MISS_OK)
-    failure = F.when(is_failure(), F.struct("ts", "seq"))
+    failed_at = F.when(is_failure(), F.col("ts"))
+    so_far = {"call_no": count(), "successes": count(succeeded), "follows_failure": previous(is_failure())}
     return (
-        running(calls, BY_RUN, ["ts", "seq"], successes=count(succeeded))
+        running(calls, BY_RUN, ["ts", "seq"], **so_far)
+        .where(is_failure() | F.col("follows_failure"))
         # A success is put with the failures that it ends.
         .groupBy("run_id", (F.col("successes") - succeeded.cast("int")).alias("episode"))
         .agg(
-            F.min(failure)["seq"].alias("first_seq"),
-            F.min(failure)["ts"].alias("first_ts"),
-            F.max(failure["ts"]).alias("last_ts"),
+            F.min_by("seq", "call_no").alias("first_seq"),
+            F.min(failed_at).alias("first_ts"),
+            F.max(failed_at).alias("last_ts"),
             F.max(F.when(succeeded, F.col("ts"))).alias("restored_ts"),
-            F.count(failure).alias("failures"),
+            F.count(failed_at).alias("failures"),
             count_outcome(DLQ).alias("dlq_events"),
             F.count_distinct("failed_id").alias("failed_requests"),
         )

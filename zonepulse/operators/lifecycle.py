@@ -20,7 +20,7 @@ from zonepulse.functions.numbers import or_zero
 from zonepulse.functions.requests import DLQ_TOPIC, MAIN_TOPIC, on_topic
 from zonepulse.parallel.hot_groups import HotGroups
 from zonepulse.parallel.running import running, total
-from zonepulse.sources.workspace import materialize
+from zonepulse.workspace import materialize
 
 
 def request_lifecycle(events: DataFrame) -> DataFrame:

@@ -68,7 +68,9 @@ def interpret_requests(messages: DataFrame) -> DataFrame:
     Parameters may be numbers or numeric text, and defaults stand in for absent ones. A threshold given as
     JSON null is not absent. A parameter that is no number is null, with the verdict ``bad_parameter``.
     """
-    loosely_typed = schemas.record(REQUEST_PAYLOAD, confidence_min=VariantType(), bins=VariantType())
+    loosely_typed = schemas.record(
+        REQUEST_PAYLOAD, confidence_min=VariantType(), bins=VariantType(), retry_count=VariantType()
+    )
     readable = F.col("_fields").isNotNull()
     threshold, bins = _field("confidence_min"), _field("bins")
     bins_text = bins.try_cast("string")
@@ -80,7 +82,7 @@ def interpret_requests(messages: DataFrame) -> DataFrame:
         "bins": F.when(bins_text.isNull() | (bins_text == "") | (bins_number == 0), DEFAULT_BINS).otherwise(
             bins_number
         ),
-        "retry_count": or_zero(_field("retry_count")),
+        "retry_count": or_zero(_field("retry_count").try_cast("int")),
     }
     not_numeric = F.col("confidence_min").isNull() | F.col("bins").isNull()
     return (
@@ -91,29 +93,16 @@ def interpret_requests(messages: DataFrame) -> DataFrame:
     )
 
 
-def _api_name(wire_name: str) -> str:
-    return schemas.API_NAMES.get(wire_name, wire_name)
-
-
-# The ten event fields under the names that the operators use.
-EVENT = schemas.record(**{_api_name(field.name): field.dataType for field in schemas.EVENT_FIELDS})
-
-
-def with_event_wire_names(events: DataFrame) -> DataFrame:
-    """Give an event's fields the names that they have in messages and in the stored log."""
-    return events.withColumnsRenamed(dict(zip(EVENT.names, schemas.EVENT_FIELDS.names)))
-
-
 def with_event_time(events: DataFrame, clock: datetime | None = None) -> DataFrame:
     """Drop wholly empty events and add ``event_time``: ``ts`` as an instant, or else the clock's time."""
     now = F.current_timestamp() if clock is None else F.lit(clock)
-    reported = events.dropna(how="all", subset=EVENT.names)
+    reported = events.dropna(how="all", subset=schemas.EVENT.names)
     return reported.withColumn("event_time", F.coalesce(from_epoch_seconds("ts"), now))
 
 
 def encode_metric_events(events: DataFrame) -> DataFrame:
     """Logged events that have an ``event_time`` as messages for the metrics topic."""
-    fields = [F.col(_api_name(name)).alias(name) for name in schemas.EVENT_FIELDS.names]
+    fields = [F.col(schemas.api_name(name)).alias(name) for name in schemas.EVENT_FIELDS.names]
     payload = F.struct(*fields, iso_text("event_time").alias("event_time"))
     return events.select(
         F.col("seq").alias("msg_id"),
@@ -131,7 +120,7 @@ def decode_metric_events(messages: DataFrame) -> DataFrame:
     The verdict is ``unreadable`` for a broken payload, ``bad_time`` without an ISO-8601 ``event_time``
     (``ts`` never stands in), and otherwise ``ok``.
     """
-    fields = {_api_name(name): _field(name) for name in schemas.EVENT_FIELDS.names}
+    fields = {schemas.api_name(name): _field(name) for name in schemas.EVENT_FIELDS.names}
     verdict = (
         F.when(F.col("_fields").isNull(), UNREADABLE).when(F.col("event_time").isNull(), BAD_TIME).otherwise(OK)
     )

@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonepulse import schemas
-from zonepulse.functions.events import DLQ, HIT, MISS_OK, RETRY, is_ok, outcome_is
+from zonepulse.frames import conform
+from zonepulse.functions.events import DLQ, HIT, MISS_OK, RETRY, has_id, is_ok, outcome_is
 from zonepulse.functions.numbers import or_zero
 from zonepulse.functions.requests import (
     DEFAULT_BACKOFF_MS,
     DEFAULT_MAX_ATTEMPTS,
     DEFAULT_TTL_S,
     DLQ_TOPIC,
+    MAIN_TOPIC,
     RETRY_TOPIC,
     on_topic,
     request_key,
@@ -22,10 +24,10 @@ from zonepulse.functions.times import add_seconds, epoch_seconds
 from zonepulse.operators.answers import ANSWER, confidence_profile, with_answers
 from zonepulse.operators.cache import CACHE_KEY, KEY, label_repeats, with_cache_key
 from zonepulse.operators.requests import is_valid, validate_requests
-from zonepulse.operators.versions import latest_per_key
-from zonepulse.parallel.joins import look_up
+from zonepulse.parallel.joins import join_as_of, look_up
+from zonepulse.parallel.ordering import latest_per_key
 from zonepulse.schemas import FLAG, INSTANT, INT, LONG, TEXT
-from zonepulse.sources.workspace import materialize
+from zonepulse.workspace import materialize
 
 # One attempt at one message. retry_count and last_error are as the attempt left them.
 ATTEMPT = schemas.record(
@@ -36,6 +38,9 @@ STORED_ANSWER = schemas.record(
     CACHE_KEY, schemas.record(request_key=TEXT, msg_id=LONG, written_at=INSTANT, expires_at=INSTANT), ANSWER
 )
 
+# An optional column of requests, typed like last_error: how the service fails if this request calls it.
+SERVICE_ERROR = "service_error"
+
 MAX_ERROR_CHARS = 200
 
 
@@ -79,25 +84,58 @@ def schedule_attempts(requests: DataFrame, zones: DataFrame, settings: ConsumerS
 def serve_valid(scheduled: DataFrame, settings: ConsumerSettings, stored: DataFrame | None = None) -> DataFrame:
     """The attempts at valid requests: a ``hit`` while their key has an unexpired answer, else ``miss_ok``.
 
-    ``stored`` holds the answers from before these requests, one per key.
+    ``stored`` holds the answers from before these requests, one per key. If the requests have a
+    ``service_error`` column, those with a value in it fail with that error unless they are hits.
     """
-    valid = scheduled.where(is_valid()).withColumns(
-        {"retried": F.col("retry_count") > 0, "next_topic": F.lit(None).cast(TEXT), "outcome": F.lit(HIT)}
+    valid = scheduled.where(is_valid()).withColumn("retried", F.col("retry_count") > 0)
+    if stored is None:
+        return _serve_from_empty_cache(valid, settings)
+    expiries = stored.select(*KEY, F.col("expires_at").alias("_stored_until"))
+    hits, others = _split_off_hits(
+        look_up(with_cache_key(valid, settings.strict_keys), expiries, KEY, ["msg_id"], "left")
     )
-    valid = valid.select(*ATTEMPT.names)
+    return hits.unionByName(_serve_from_empty_cache(others.select(valid.columns), settings))
 
-    def from_empty_cache(requests: DataFrame) -> DataFrame:
-        undecided = requests.drop("outcome")
-        labelled = label_repeats(undecided, settings.ttl_s, settings.strict_keys, "attempted_at", undecided.columns)
-        return labelled.select(*ATTEMPT.names)
 
-    if stored is None:
-        return from_empty_cache(valid)
-    expiries = stored.select(*KEY, F.col("expires_at").alias("_stored_until"))
-    checked = look_up(with_cache_key(valid, settings.strict_keys), expiries, KEY, ["msg_id"], "left")
+def _split_off_hits(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The attempts at the requests that come before their ``_stored_until``, and the other requests."""
     is_stored = (F.col("attempted_at") < F.col("_stored_until")).eqNullSafe(True)
-    hits, others = (checked.where(test).select(*ATTEMPT.names) for test in (is_stored, ~is_stored))
-    return hits.unionByName(from_empty_cache(others))
+    return conform(requests.where(is_stored).withColumn("outcome", F.lit(HIT)), ATTEMPT), requests.where(~is_stored)
+
+
+def _serve_from_empty_cache(valid: DataFrame, settings: ConsumerSettings) -> DataFrame:
+    def serve(requests: DataFrame) -> DataFrame:
+        known = [name for name in ATTEMPT.names if name not in ("outcome", "next_topic")]
+        return conform(label_repeats(requests, settings.ttl_s, settings.strict_keys, "attempted_at", known), ATTEMPT)
+
+    if SERVICE_ERROR not in valid.columns:
+        return serve(valid)
+    # A failed call stores nothing, so the others are served as if it had not been made. It is then looked up
+    # among their writes: a hit never calls the service, and so cannot fail.
+    served = materialize(serve(valid.where(F.col(SERVICE_ERROR).isNull())), "served")
+    writes, endangered = (
+        with_cache_key(requests, settings.strict_keys)
+        for requests in (served.where(outcome_is(MISS_OK)), valid.dropna(subset=SERVICE_ERROR))
+    )
+    turn = (F.struct("attempted_at", "msg_id"), F.lit(0))
+    matched = join_as_of(endangered, writes.select(*KEY, "attempted_at", "msg_id"), KEY, turn, turn)
+    expiry = add_seconds("match.attempted_at", settings.ttl_s)
+    hits, failed = _split_off_hits(materialize(matched.withColumn("_stored_until", expiry), "endangered"))
+    routed = route_failures(failed.withColumn("last_error", F.col(SERVICE_ERROR)), settings.max_attempts)
+    return served.unionByName(hits).unionByName(conform(routed, ATTEMPT))
+
+
+def with_logged_errors(requests: DataFrame) -> DataFrame:
+    """The main and retry messages of a log, each with the ``service_error`` that it met, if any.
+
+    A failed attempt shows as a later retry or dead letter of the same request with one failure more.
+    """
+    attempt = ["run_id", "id", "_failures"]
+    follow_ups = requests.where(on_topic(RETRY_TOPIC, DLQ_TOPIC) & has_id() & F.col("last_error").isNotNull())
+    errors = latest_per_key(follow_ups.withColumn("_failures", F.col("retry_count") - 1), attempt, ["msg_id"])
+    errors = materialize(errors.select(*attempt, F.col("last_error").alias(SERVICE_ERROR)), "errors")
+    handled = requests.where(on_topic(MAIN_TOPIC, RETRY_TOPIC)).withColumn("_failures", or_zero("retry_count"))
+    return look_up(handled, errors, attempt, ["msg_id"], "left").drop("_failures")
 
 
 def route_failures(failed: DataFrame, max_attempts: int = DEFAULT_MAX_ATTEMPTS) -> DataFrame:
@@ -129,6 +167,12 @@ def reject_invalid(scheduled: DataFrame, settings: ConsumerSettings) -> DataFram
     return route_failures(failed, settings.max_attempts).select(*ATTEMPT.names)
 
 
+def attempt_once(requests: DataFrame, zones: DataFrame, settings: ConsumerSettings = ConsumerSettings()) -> DataFrame:
+    """One attempt at every message, starting from an empty cache."""
+    scheduled = schedule_attempts(requests, zones, settings)
+    return serve_valid(scheduled, settings).unionByName(reject_invalid(scheduled, settings))
+
+
 def follow_up_requests(attempts: DataFrame) -> DataFrame:
     """Failed attempts as the requests that go to the retry and dead-letter topics."""
     return (
@@ -152,9 +196,10 @@ def answers_to_store(attempts: DataFrame, profile: DataFrame, settings: Consumer
 
 
 def to_metric_events(attempts: DataFrame, settings: ConsumerSettings, latency_ms: Column) -> DataFrame:
-    """One ten-field metric event per attempt, after its ``run_id``."""
+    """One ten-field metric event per attempt, ready for the log. Its ``seq`` is its time in microseconds."""
     consumer = F.when(on_topic(RETRY_TOPIC), settings.retry_consumer_id).otherwise(settings.consumer_id)
     return attempts.select(
+        F.unix_micros("attempted_at").alias("seq"),
         "run_id",
         "id",
         consumer.alias("consumer_id"),
@@ -174,10 +219,11 @@ def process_requests(
 ) -> DataFrame:
     """The whole flow for a finished table of requests: every attempt, with the answer if it has one.
 
-    An invalid request fails the same way each time, so its retries are laid out at once and not looped over.
-    A hit shows the answer to its own parameters, even where the cache would serve another threshold's.
+    The service is taken to be healthy. An invalid request fails the same way each time, so its retries are
+    laid out at once and not looped over. A hit shows the answer to its own parameters, even where the cache
+    would serve another threshold's.
     """
-    scheduled = schedule_attempts(requests, zones, settings)
+    scheduled = schedule_attempts(requests.drop(SERVICE_ERROR), zones, settings)
     retries_left = F.greatest(settings.max_attempts - 1 - F.col("retry_count"), F.lit(0))
     earlier = F.col("_earlier")
     every_try = (

@@ -3,23 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonepulse.functions.events import (
-    BY_RUN,
-    DLQ,
-    RETRY,
-    has_id,
-    is_ok,
-    is_recovery,
-    is_timed,
-    ok_latency,
-    outcome_is,
-)
+from zonepulse.functions.events import BY_RUN, DLQ, RETRY, has_id, is_ok, is_recovery, is_timed, ok_latency, outcome_is
 from zonepulse.functions.times import epoch_seconds
 from zonepulse.operators.run_stats import LATENCY_PERCENTILES, run_rates
 from zonepulse.parallel.hot_groups import HotGroups
 from zonepulse.parallel.running import count, highest, lowest, running
 from zonepulse.parallel.running_percentiles import running_percentiles
-from zonepulse.sources.workspace import materialize
+from zonepulse.workspace import materialize
 
 RUNNING_FIGURES = (
     "throughput_ok_per_s",
@@ -54,6 +44,12 @@ def _milestones(events: DataFrame) -> DataFrame:
     return per_request.select("run_id", F.posexplode("times").alias("milestone", "time")).dropna(subset="time")
 
 
+def event_ticks(events: DataFrame, interval_s: int = 10) -> DataFrame:
+    """Stand-ins for ``polls`` where nothing was sampled: the end of every interval in which a run has events."""
+    tick = F.timestamp_seconds(F.ceil(F.ceil("ts") / interval_s) * interval_s)
+    return events.where(is_timed()).select("run_id", tick.alias("sampled_at")).distinct()
+
+
 def running_stats(events: DataFrame, polls: DataFrame) -> DataFrame:
     """Add ``RUNNING_FIGURES`` to ``polls``, each over its run's events with ``0 < ts <= sampled_at``.
 

@@ -28,7 +28,7 @@ from zonepulse.operators.zones import blank_unknown_zones
 from zonepulse.parallel.hot_groups import HotGroups
 from zonepulse.parallel.joins import join_as_of, look_up
 from zonepulse.parallel.percentiles import aggregate_with_percentiles, interpolated
-from zonepulse.sources.workspace import materialize
+from zonepulse.workspace import materialize
 
 # Backlog bands and the smallest backlog in each.
 BACKLOG_BANDS = {"0": 0, "1-9": 1, "10-99": 10, "100+": 100}

@@ -1,12 +1,15 @@
 """One line per run from its windows and its backlog series, and the comparison of scenarios."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonepulse import schemas
+from zonepulse.functions.events import BY_RUN
 from zonepulse.functions.numbers import or_zero
 from zonepulse.operators.backlog import backlog_summary
-from zonepulse.operators.versions import latest_per_key
+from zonepulse.parallel.ordering import latest_per_key
 from zonepulse.parallel.running import count, running
 
 # Decimals of each fractional figure in written reports.
@@ -24,12 +27,12 @@ REPORT_DECIMALS = {
 }
 
 
-def window_summary(windows: DataFrame) -> DataFrame:
+def window_summary(windows: DataFrame, by: Sequence[str] = BY_RUN) -> DataFrame:
     """Maxima and plain means over each run's windows, a null measure counting as 0.
 
     ``dlq_total`` adds up windows that overlap, so with the default windows it is twice the number of events.
     """
-    return windows.groupBy("run_id").agg(
+    return windows.groupBy(*by).agg(
         F.count("*").alias("windows"),
         F.max(or_zero("throughput_per_min")).alias("throughput_max_per_min"),
         F.avg(or_zero("throughput_per_min")).alias("throughput_avg_per_min"),
@@ -41,16 +44,16 @@ def window_summary(windows: DataFrame) -> DataFrame:
     )
 
 
-def scenario_summary(windows: DataFrame, series: DataFrame) -> DataFrame:
+def scenario_summary(windows: DataFrame, series: DataFrame, by: Sequence[str] = BY_RUN) -> DataFrame:
     """The twelve summary figures, unrounded, of every run that has windows or backlog samples.
 
     Without windows their figures are 0; without samples the backlog figures are null.
     """
-    of_windows = window_summary(windows)
+    of_windows = window_summary(windows, by)
     return (
-        of_windows.join(backlog_summary(series), "run_id", "full")
-        .fillna(0, of_windows.columns)
-        .select("run_id", *schemas.SUMMARY_FIGURES.names)
+        of_windows.join(backlog_summary(series, by), list(by), "full")
+        .fillna(0, of_windows.drop(*by).columns)
+        .select(*by, *schemas.SUMMARY_FIGURES.names)
     )
 
 

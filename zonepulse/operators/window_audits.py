@@ -12,7 +12,7 @@ from zonepulse.parallel.hot_groups import HotGroups
 from zonepulse.parallel.joins import look_up
 from zonepulse.parallel.percentiles import aggregate_with_percentiles, interpolated
 from zonepulse.parallel.running import highest, previous, running
-from zonepulse.sources.workspace import materialize
+from zonepulse.workspace import materialize
 
 SCORED_MEASURES = ("throughput_per_min", "latency_p95_ms", "retry_rate")
 AUDITED_ALLOWANCES_S = (0, 30, 120, 600, 3600)

@@ -9,21 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonepulse import schemas
-from zonepulse.functions.events import (
-    BY_RUN,
-    DLQ,
-    HIT,
-    MISS_OK,
-    RETRY,
-    count_outcome,
-    is_ok,
-    is_timed,
-    or_unknown,
-)
+from zonepulse.functions.events import BY_RUN, DLQ, HIT, MISS_OK, RETRY, count_outcome, is_ok, is_timed, or_unknown
 from zonepulse.functions.numbers import ratio, rounded_ratio
 from zonepulse.functions.times import seconds_between, utc_text
-from zonepulse.operators.versions import latest_per_key
 from zonepulse.operators.zones import blank_unknown_zones
+from zonepulse.parallel.ordering import latest_per_key
 from zonepulse.parallel.percentiles import aggregate_with_percentiles, nearest_rank
 
 # Default window length, slide and allowed lateness.

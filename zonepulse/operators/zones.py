@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from zonepulse import schemas
 from zonepulse.functions.numbers import nan_to_null, or_zero
-from zonepulse.parallel.joins import fits_broadcast
+from zonepulse.parallel.joins import broadcast_limit, fits_broadcast, row_bytes
 
 BOX = ("lat_min", "lat_max", "lon_min", "lon_max")
 
@@ -47,6 +47,7 @@ class ZoneGrid:
         height, width = F.col("lat_max") - F.col("lat_min"), F.col("lon_max") - F.col("lon_min")
         measures = {
             "boxes": F.count("*"),
+            "widest_row": F.max(row_bytes(zones)),
             "areas": F.sum(height * width),
             "sides": F.sum(height + width),
             "lat_min": F.min("lat_min"),
@@ -70,7 +71,8 @@ class ZoneGrid:
             .drop("_y", "_x")
         )
         most_cells = shape.areas / self._side**2 + 2 * shape.sides / self._side + 4 * shape.boxes
-        self.cells = F.broadcast(cells) if fits_broadcast(cells, most_cells) else cells
+        is_small = most_cells * shape.widest_row <= broadcast_limit(zones.sparkSession)
+        self.cells = F.broadcast(cells) if is_small else cells
 
     def _step(self, degrees: Column) -> Column:
         return F.floor(degrees / self._side)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from zonepulse import schemas
 from zonepulse.parallel.shipping import ship_with_tasks
-from zonepulse.sources.workspace import materialize
+from zonepulse.workspace import materialize
 
 ship_with_tasks(__name__)
 

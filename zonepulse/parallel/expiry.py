@@ -16,7 +16,7 @@ from zonepulse import schemas
 from zonepulse.parallel.hot_groups import SLICE, HotGroups
 from zonepulse.parallel.joins import look_up
 from zonepulse.parallel.shipping import ship_with_tasks
-from zonepulse.sources.workspace import materialize
+from zonepulse.workspace import materialize
 
 ship_with_tasks(__name__)
 
@@ -52,7 +52,8 @@ def with_source(
         F.col("_at").alias("_stored_at"),
         source.alias("source"),
     )
-    offered = look_up(hot_rows.withColumn("_period", _period()), materialize(stores, "stores"), [*key, "_period"], [tie])
+    in_periods = hot_rows.withColumn("_period", _period())
+    offered = look_up(in_periods, materialize(stores, "stores"), [*key, "_period"], [tie])
     in_force = (F.col("_stored_at") <= F.col("_at")) & (F.col("_at") < F.col("source.expires_us"))
     return labelled.select(*keep, "source").unionByName(offered.where(in_force).select(*keep, "source"))
 
@@ -95,9 +96,13 @@ def count_stores(
 
 def _in_order(rows: DataFrame, key: Sequence[str], ties: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Bring each key's rows together in time order. A flag on its first row stands in for the key itself."""
-    is_first = F.row_number().over(Window.partitionBy(*key).orderBy("_at", *ties)) == 1
-    ordered = rows.withColumn("_is_first", is_first).sortWithinPartitions(*key, "_at", *ties)
-    return ordered.select(*keep, "_is_first", "_at")
+    hashed_key, order = ["_key_hash", *key], ["_at", *ties]
+    return (
+        rows.withColumn("_key_hash", F.xxhash64(*key))
+        .withColumn("_is_first", F.row_number().over(Window.partitionBy(*hashed_key).orderBy(*order)) == 1)
+        .sortWithinPartitions(*hashed_key, *order)
+        .select(*keep, "_is_first", "_at")
+    )
 
 
 def _mark_stores(is_first: np.ndarray, at: np.ndarray, until: np.ndarray, expiry: int) -> tuple[np.ndarray, int]:

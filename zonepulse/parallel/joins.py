@@ -4,20 +4,34 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, TimestampType
 
 from zonepulse.parallel.hot_groups import HotGroups
 from zonepulse.parallel.running import latest, running
 
-BROADCAST_ROWS_SETTING = "spark.zonepulse.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 200_000
+BROADCAST_BYTES_SETTING = "spark.zonepulse.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
+_FIXED_WIDTH_TYPES = (BooleanType, NumericType, TimestampType)
 
-def fits_broadcast(table: DataFrame, row_bound: float | None = None) -> bool:
-    """Whether the table has at most ``spark.zonepulse.broadcastRows`` rows. Counts them unless told."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return (table.count() if row_bound is None else row_bound) <= limit
+
+def row_bytes(table: DataFrame) -> Column:
+    """About how large each row is in memory: a word per column, plus its texts and nested values."""
+    variable = [field.name for field in table.schema if not isinstance(field.dataType, _FIXED_WIDTH_TYPES)]
+    lengths = [f"coalesce(octet_length(string(`{name}`)), 0)" for name in variable]
+    return F.expr(" + ".join([f"{8 * (len(table.schema) + 1)}L", *lengths]))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a table may have to be broadcast: the session's ``spark.zonepulse.broadcastBytes``."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure the table against the limit. Spark's own estimate goes by compressed files and can be far off."""
+    return (table.agg(F.sum(row_bytes(table))).first()[0] or 0) <= broadcast_limit(table.sparkSession)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -50,7 +64,7 @@ def look_up(
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has few rows per key. Null keys match each other.
 
-    The table is counted and broadcast if it is small; otherwise this is a ``join_salted``.
+    The table is measured and broadcast if it is small; otherwise this is a ``join_salted``.
     """
     if fits_broadcast(table):
         return join_null_safe(rows, F.broadcast(table), on, how)

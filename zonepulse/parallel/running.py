@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from zonepulse.functions.numbers import as_column
 from zonepulse.parallel.hot_groups import SLICE, HotGroups
-from zonepulse.sources.workspace import materialize
+from zonepulse.parallel.ordering import per_key
+from zonepulse.workspace import materialize
 
 _IS_ROW = "_is_row"
 
@@ -85,7 +86,7 @@ def running(
         return frame.withColumns(results).drop(*inputs.values())
 
     if not hot:
-        return accumulate(values, Window.partitionBy(*by).orderBy(*order))
+        return accumulate(values, per_key(by).orderBy(*order))
 
     sliced = hot.slice(values, order)
     along_slices = Window.partitionBy(*by).orderBy(SLICE)

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from zonepulse.jobs.reports import sample_backlog
 from zonepulse.operators import backlog, offsets, service_levels
 from zonepulse.sources.tables import read_table, read_tables, stream_table
-from zonepulse.sources.workspace import scratch_path
 from zonepulse.streaming.alerts import BacklogAlerts
+from zonepulse.workspace import scratch_path
 
 
 def topic_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:

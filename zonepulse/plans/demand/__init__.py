@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from zonepulse.jobs.metrics import store_request_sketches
 from zonepulse.operators import demand
 from zonepulse.sources.tables import read_table, read_tables, stream_table
-from zonepulse.sources.workspace import scratch_path
 from zonepulse.streaming.zones import LiveTopZones
+from zonepulse.workspace import scratch_path
 
 
 def zone_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from zonepulse.operators.summaries import latest_of_scenario, scenario_summary
 from zonepulse.operators.windows import current_windows
 from zonepulse.parallel.running import count, running
 from zonepulse.sources.tables import read_table, read_tables
-from zonepulse.sources.workspace import materialize, scratch_path
+from zonepulse.workspace import materialize, scratch_path
 
 
 def _windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonepulse.functions.events import is_failure
 from zonepulse.functions.requests import MAIN_TOPIC, RETRY_TOPIC, on_topic
 from zonepulse.jobs.requests import publish_requests, replay_dead_letters, write_answers
 from zonepulse.operators import dead_letters, request_flow
@@ -11,10 +12,10 @@ from zonepulse.operators.answers import ANSWER
 from zonepulse.operators.messages import decode_requests
 from zonepulse.sources.tables import read_table, read_tables, stream_table
 from zonepulse.sources.topics import FileTopics
-from zonepulse.sources.workspace import scratch_path
 from zonepulse.streaming.completion import CompletionTracker
 from zonepulse.streaming.consumer import RequestConsumer
 from zonepulse.streaming.intake import RequestIntake
+from zonepulse.workspace import scratch_path
 
 _SHOWN_PARAMETERS = ("query_type", "zone_id", "zone_id_b", "confidence_min", "bins", "retry_count")
 
@@ -91,6 +92,14 @@ def process_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def route_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the log with the service errors that it met: which a stored answer absorbs, and where the rest go."""
+    requests, zones = read_tables(spark, data_dir, "requests", "zones")
+    attempts = request_flow.attempt_once(request_flow.with_logged_errors(requests), zones)
+    cause = F.when(is_failure(), dead_letters.failure_cause()).alias("cause")
+    return attempts.select("msg_id", "run_id", "topic", "outcome", "retry_count", "next_topic", cause)
+
+
 def stream_request_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the request stream with the event stream and flag requests not finished within a minute."""
     tracker = CompletionTracker(spark, scratch_path(spark, "completion"))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from zonepulse.jobs.reports import report_run_stats
-from zonepulse.operators import lifecycle, run_stats, service_levels
+from zonepulse.operators import lifecycle, run_history, run_stats, service_levels
 from zonepulse.sources.tables import read_table, read_tables, stream_table
-from zonepulse.sources.workspace import scratch_path
 from zonepulse.streaming.run_counters import RunCounters
+from zonepulse.workspace import materialize, scratch_path
 
 
 def run_stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +22,12 @@ def stream_run_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return counters.read()
 
 
+def running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's statistics as they stood every ten seconds, for runs whose backlog was never sampled."""
+    events = read_table(spark, data_dir, "metric_events")
+    return run_history.running_stats(events, materialize(run_history.event_ticks(events), "ticks"))
+
+
 def outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's events by outcome, unexpected outcomes included."""
     return run_stats.outcome_counts(read_table(spark, data_dir, "metric_events"))

@@ -10,11 +10,11 @@ from zonepulse.functions.requests import METRICS_TOPIC
 from zonepulse.jobs.metrics import DecodedMessages, backfill_windows
 from zonepulse.operators import messages, window_audits, windows
 from zonepulse.sources.tables import read_table, read_tables, stream_table
-from zonepulse.sources.workspace import scratch_path
 from zonepulse.streaming.dedup import ATTEMPT_IDENTITY, EventDeduplicator
 from zonepulse.streaming.recording import MetricRecorder
 from zonepulse.streaming.replay import MetricsReplay
 from zonepulse.streaming.windows import MetricsStream, WindowStore
+from zonepulse.workspace import scratch_path
 
 # A fixed time for events that have none, so that recording the same log twice gives the same messages.
 RECORDING_CLOCK = datetime(2025, 3, 4, 6, tzinfo=UTC)
@@ -24,9 +24,9 @@ def metric_recording_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the event stream in the log, publish it as keyed JSON, and show what a subscriber decodes."""
     recorder = MetricRecorder(spark, scratch_path(spark, "recorder"), clock=RECORDING_CLOCK)
     recorder.start(stream_table(spark, data_dir, "metric_events")).awaitTermination()
-    published = messages.with_event_wire_names(messages.decode_metric_events(recorder.topics.read(METRICS_TOPIC)))
-    seq = F.col("msg_id").alias("seq")
-    return published.select(seq, "run_id", "msg_key", *schemas.EVENT_FIELDS.names, "event_time")
+    published = messages.decode_metric_events(recorder.topics.read(METRICS_TOPIC))
+    fields = [F.col(schemas.api_name(name)).alias(name) for name in schemas.EVENT_FIELDS.names]
+    return published.select(F.col("msg_id").alias("seq"), "run_id", "msg_key", *fields, "event_time")
 
 
 def decode_metric_events(spark: SparkSession, data_dir: str) -> DataFrame:

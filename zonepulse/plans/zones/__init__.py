@@ -7,8 +7,8 @@ from zonepulse.operators import coverage, zone_stats
 from zonepulse.operators import zones as matching
 from zonepulse.sources.building_files import restore_files
 from zonepulse.sources.tables import read_table, read_tables, stream_table
-from zonepulse.sources.workspace import scratch_path
 from zonepulse.streaming.zones import LiveZoneTotals
+from zonepulse.workspace import scratch_path
 
 
 def _delivered_files(spark: SparkSession, data_dir: str) -> str:

@@ -103,8 +103,17 @@ API_NAMES = {
     "zona": "zone_id",
     "latencia_ms": "latency_ms",
     "total_eventos": "total_events",
+    "ventanas": "windows",
 }
 
+
+def api_name(stored_name: str) -> str:
+    """The name that the operators use for a field of a message or file."""
+    return API_NAMES.get(stored_name, stored_name)
+
+
+EVENT = record(**{api_name(field.name): field.dataType for field in EVENT_FIELDS})
+
 OFFSET_SNAPSHOT = record(
     run_id=LONG,
     sampled_at=INSTANT,

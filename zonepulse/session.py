@@ -32,20 +32,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs inside one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
-def session_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    """Change a session setting for the length of a ``with`` block."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, str(value))
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change settings for the length of a ``with`` block. A stream that is started inside keeps them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, str(value))
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """While a table with many folders is opened, list them in a few tasks instead of one task each."""
-    return session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", shuffle_partitions(spark))
+    tasks = shuffle_partitions(spark)
+    return session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})

@@ -1,8 +1,8 @@
 """Parquet tables that grow by numbered batches, so that writing a batch again changes nothing.
 
 ``foreachBatch`` may hand a stream's batch over twice. These tables make that harmless without needing a
-table format: each batch is a partition, which Spark stages out of sight and then moves into place. They only
-ever add files.
+table format: each batch is a partition, which Spark stages out of sight and then moves into place. A
+partition that is already there is never written again, so they only ever add files.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,27 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zonepulse import schemas
-from zonepulse.operators.versions import latest_per_key
-from zonepulse.parallel.joins import look_up
-from zonepulse.sources.folders import Folder
+from zonepulse.folders import Folder
+from zonepulse.frames import conform, no_rows
+from zonepulse.parallel.ordering import latest_per_key
 
 BATCH = "batch"
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The schema's columns in its order and types: others are dropped, and missing ones are null."""
-    present = set(rows.columns)
-    values = {name: f"`{name}`" if name in present else "NULL" for name in schema.names}
-    return rows.selectExpr(
-        [f"CAST({values[field.name]} AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
-    )
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table, which the optimizer removes from any plan."""
-    return conform(spark.range(0).drop("id").limit(0), schema)
-
-
 class BatchLog:
     """An append-only table, partitioned by ``batch``."""
 
@@ -45,11 +31,7 @@ class BatchLog:
     def create(self) -> None:
         """If the table is missing, make it with its schema and no rows, so that any reader can open it."""
         if not Folder(self.spark, self.path).partition_values(BATCH):
-            self.append_empty(-1)
-
-    def append_empty(self, batch_id: int) -> None:
-        """Record a batch that has no rows."""
-        no_rows(self.spark, self.schema).write.parquet(self._folder_of(batch_id))
+            no_rows(self.spark, self.schema).write.parquet(self._folder_of(-1))
 
     def batch_ids(self) -> list[int]:
         """The batches written so far, ascending."""
@@ -140,41 +122,3 @@ class KeyedTable:
         if len(snapshot + changes) > 1:
             rows = latest_per_key(rows, self.key, [*self.version, BATCH])
         return rows.select(*self.changes.schema.names)
-
-
-class RunTable:
-    """A table in which each write replaces the runs that it covers and leaves the others alone.
-
-    Most runs are small, so a folder per run would mean a great many tiny files. Each write is one batch
-    instead, and a run's rows are those of the last batch that has any.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self._log = BatchLog(spark, path, schema)
-
-    def replace_runs(self, rows: DataFrame) -> DataFrame:
-        """Store the rows as their runs' new content, and return them as stored."""
-        batch_id = self._log.next_batch_id()
-        return self._log.read([batch_id] if self._log.append(rows, batch_id) else []).drop(BATCH)
-
-    def read(self) -> DataFrame:
-        rows, columns = self._log.read(), self._log.schema.names
-        if len(self._log.batch_ids()) > 1:
-            newest = rows.groupBy("run_id").agg(F.max(BATCH).alias(BATCH))
-            rows = look_up(rows, newest, ["run_id", BATCH], spread_by=columns)
-        return rows.select(*columns)
-
-
-class ReplaceableTable:
-    """A table that is loaded whole. Readers see the previous load until the next is complete."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self._log = BatchLog(spark, path, schema)
-
-    def replace(self, rows: DataFrame) -> None:
-        batch_id = self._log.next_batch_id()
-        if not self._log.append(rows, batch_id):
-            self._log.append_empty(batch_id)
-
-    def read(self) -> DataFrame:
-        return self._log.read(self._log.batch_ids()[-1:]).drop(BATCH)

@@ -4,29 +4,19 @@ Spark's CSV reader binds all files of a folder to one column order. So the files
 headers are gathered into a table with one row per file, and each line picks its fields by its file's row.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonepulse import schemas
+from zonepulse.folders import Folder
+from zonepulse.functions.files import csv_fields, source_file_name, unquoted
 from zonepulse.functions.numbers import parse_decimal
 from zonepulse.parallel.joins import look_up
 from zonepulse.session import batched_listing, shuffle_partitions
-from zonepulse.sources.folders import Folder, source_file_name
-from zonepulse.sources.workspace import materialize
+from zonepulse.workspace import materialize
 
 DELIVERED_BUILDING = schemas.record(schemas.record(file_name=schemas.TEXT), schemas.BUILDING)
 
-# A comma and the field after it, in which commas may stand between double quotes.
-_FIELD = r',((?:[^,"]++|"[^"]*+"?)*+)'
-
-
-def _fields(line: str) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
-
-
-def _unquoted(field: Column) -> Column:
-    return F.btrim(field, F.lit(' "'))
-
 
 class BuildingFiles:
     """The CSV files in a folder: either directly in it, or as parts in ``file_name=NAME`` subfolders."""
@@ -52,7 +42,7 @@ class BuildingFiles:
             .groupBy("path", "file_name")
             .agg(F.min_by("line", "number").alias("line"))
         )
-        names = F.transform(_fields("line"), _unquoted)
+        names = F.transform(csv_fields("line"), unquoted)
         positions = [F.array_position(names, name).cast("int").alias(name) for name in schemas.BUILDING.names]
         return first_lines.select("path", "file_name", *positions)
 
@@ -69,10 +59,11 @@ class BuildingFiles:
         headers = self._headers if only is None else self._headers.join(only, "file_name", "left_semi")
         lines = look_up(self._lines.select("path", "line"), headers, ["path"], spread_by=["line"])
         values = [
-            parse_decimal(_unquoted(F.get("fields", F.col(name) - 1))).alias(name) for name in schemas.BUILDING.names
+            parse_decimal(unquoted(F.get("fields", F.col(name) - 1))).alias(name) for name in schemas.BUILDING.names
         ]
         # Behind a generator a line is parsed once; a projection would be copied into every later filter.
-        parsed = lines.withColumn("fields", _fields("line")).select("file_name", F.inline(F.array(F.struct(*values))))
+        parsed_once = F.inline(F.array(F.struct(*values)))
+        parsed = lines.withColumn("fields", csv_fields("line")).select("file_name", parsed_once)
         return parsed.dropna(how="all", subset=schemas.BUILDING.names)
 
 
@@ -95,5 +86,6 @@ def restore_files(lines: DataFrame, folder: str, lines_per_part: int = 250_000)
         .sortWithinPartitions("file_name", "part", "line_no")
         .select("line_text", "file_name", "part")
         .write.partitionBy("file_name", "part")
+        .option("zlib.compress.level", "BEST_SPEED")
         .text(folder, compression="gzip")
     )

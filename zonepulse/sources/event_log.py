@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonepulse import schemas
-from zonepulse.operators.messages import with_event_wire_names
+from zonepulse.frames import with_api_names
 from zonepulse.parallel.joins import look_up
 from zonepulse.sources.batch_tables import BATCH, BatchLog
 
@@ -19,7 +19,7 @@ class EventLog:
 
     def append(self, events: DataFrame, batch_id: int) -> bool:
         """Add a batch of events, once however often it is offered, and say whether it has any."""
-        return self.batches.append(with_event_wire_names(events), batch_id)
+        return self.batches.append(events, batch_id)
 
     def reset(self, run_id: int) -> None:
         """Empty one run's log. Other runs, and events that are appended afterwards, are not affected.
@@ -36,9 +36,15 @@ class EventLog:
             resets = self._resets.read().groupBy("run_id").agg(F.max("kept_from").alias("kept_from"))
             marked = look_up(events, resets, ["run_id"], ["seq"], "left")
             events = marked.where(F.col(BATCH) >= F.coalesce("kept_from", F.lit(0)))
-        return events.select(*schemas.LOGGED_EVENT.names).withColumnsRenamed(schemas.API_NAMES)
+        return with_api_names(events.select(schemas.LOGGED_EVENT.names))
 
     def scan(self, run_id: int | None = None) -> DataFrame:
         """The events of one run, or of all, in arrival order."""
         events = self.read()
         return (events if run_id is None else events.where(F.col("run_id") == run_id)).orderBy("seq")
+
+    def stream(self) -> DataFrame:
+        """Every event as it is appended, from the first on, whatever has been reset since."""
+        self.batches.create()
+        reader = self._spark.readStream.schema(schemas.LOGGED_EVENT).option("recursiveFileLookup", True)
+        return with_api_names(reader.parquet(self.batches.path))

@@ -1,4 +1,7 @@
-"""Reports for people and spreadsheets: CSV and JSON files with fixed columns, inside a report folder."""
+"""Reports for people and spreadsheets: CSV and JSON files with fixed columns, inside a report folder.
+
+A report lies at ``REPORT_DIR/NAME/version=N/``; see ``versioned_tables`` for how a rerun replaces it.
+"""
 
 import math
 import re
@@ -10,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zonepulse import schemas
-from zonepulse.session import batched_listing, shuffle_partitions
-from zonepulse.sources.batch_tables import conform, no_rows
-from zonepulse.sources.folders import Folder, source_file_name
+from zonepulse.frames import conform, with_api_names
+from zonepulse.functions.files import source_file_name
+from zonepulse.session import shuffle_partitions
+from zonepulse.sources.versioned_tables import ReplaceableTable, RunTable
 
-_OPTIONS = {
+_TEXT_FORMAT = {
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -26,14 +30,17 @@ _OPTIONS = {
 _ROWS_PER_TABLE_FILE = 1_000_000
 
 
+def _per_run(schema: StructType) -> StructType:
+    return schemas.record(schemas.record(run_id=schemas.LONG), schema)
+
+
 @dataclass(frozen=True)
-class RunReport:
-    """A report with its own files for every run, at ``REPORT_DIR/NAME/run_id=N/``."""
+class RunSeries:
+    """A CSV report with its own ordered files for every run, in a folder ``run_id=N``."""
 
     name: str
-    file_format: str
     schema: StructType
-    order: Sequence[str] = ()
+    order: Sequence[str]
 
     def write(self, rows: DataFrame, report_dir: str) -> None:
         """Write the runs in ``rows``, replacing their earlier reports and leaving other runs alone.
@@ -42,31 +49,44 @@ class RunReport:
         whose names follow its order. Choosing the ranges reads ``rows`` once more; pass a stored table if
         they are costly.
         """
-        place = ["run_id", *self.order]
-        (
-            conform(rows, schemas.record(self.schema, run_id=schemas.LONG))
-            .repartitionByRange(shuffle_partitions(rows.sparkSession), *place)
-            .sortWithinPartitions(*place)
-            .write.partitionBy("run_id")
-            .options(partitionOverwriteMode="dynamic", **_OPTIONS)
-            .save(f"{report_dir}/{self.name}", self.file_format, "overwrite")
-        )
+        spark, place = rows.sparkSession, ["run_id", *self.order]
+        ranges = conform(rows, _per_run(self.schema)).repartitionByRange(shuffle_partitions(spark), *place)
+        self._table(spark, report_dir).replace(ranges.sortWithinPartitions(*place))
 
     def read(self, spark: SparkSession, report_dir: str) -> DataFrame:
-        """The reports of all runs, with ``run_id`` taken from the path; no rows if none has been written."""
-        path = f"{report_dir}/{self.name}"
-        schema = schemas.record(self.schema, run_id=schemas.LONG)
-        if Folder(spark, path).partition_values("run_id"):
-            with batched_listing(spark):
-                rows = spark.read.options(**_OPTIONS).load(path, self.file_format, schema)
-        else:
-            rows = no_rows(spark, schema)
-        return rows.select("run_id", *self.schema.names).withColumnsRenamed(schemas.API_NAMES)
+        """The current reports of all runs, with ``run_id`` taken from the path; no rows if there are none."""
+        return with_api_names(self._table(spark, report_dir).read())
+
+    def _table(self, spark: SparkSession, report_dir: str) -> RunTable:
+        return RunTable(spark, f"{report_dir}/{self.name}", _per_run(self.schema), "csv", _TEXT_FORMAT, ["run_id"])
+
+
+@dataclass(frozen=True)
+class RunDocuments:
+    """A report of one JSON document per run.
+
+    Each document is a line of its own that starts with the ``run_id``. Runs share files, since a file for
+    every few hundred bytes would cost far more to write and to list than the figures cost to compute.
+    """
+
+    name: str
+    schema: StructType
+
+    def write(self, rows: DataFrame, report_dir: str) -> None:
+        """Write the runs in ``rows``, replacing their earlier documents and leaving other runs alone."""
+        self._table(rows.sparkSession, report_dir).replace(rows)
+
+    def read(self, spark: SparkSession, report_dir: str) -> DataFrame:
+        """The current document of every run; no rows if there are none."""
+        return self._table(spark, report_dir).read()
+
+    def _table(self, spark: SparkSession, report_dir: str) -> RunTable:
+        return RunTable(spark, f"{report_dir}/{self.name}", _per_run(self.schema), "json", _TEXT_FORMAT)
 
 
 @dataclass(frozen=True)
 class TableReport:
-    """One ordered CSV table across runs, at ``REPORT_DIR/NAME/``; a single file up to a million lines."""
+    """One ordered CSV table across runs; a single file up to a million lines."""
 
     name: str
     schema: StructType
@@ -76,12 +96,14 @@ class TableReport:
         """Write the table in place of the previous one. Without rows, nothing is written."""
         files = math.ceil(rows.count() / _ROWS_PER_TABLE_FILE)
         if files:
-            table = conform(rows, self.schema).repartitionByRange(files, *self.order)
-            writer = table.sortWithinPartitions(*self.order).write.options(**_OPTIONS)
-            writer.mode("overwrite").csv(f"{report_dir}/{self.name}")
+            ranges = conform(rows, self.schema).repartitionByRange(files, *self.order)
+            self._table(rows.sparkSession, report_dir).replace(ranges.sortWithinPartitions(*self.order))
 
     def read(self, spark: SparkSession, report_dir: str) -> DataFrame:
-        return spark.read.options(**_OPTIONS).schema(self.schema).csv(f"{report_dir}/{self.name}")
+        return self._table(spark, report_dir).read()
+
+    def _table(self, spark: SparkSession, report_dir: str) -> ReplaceableTable:
+        return ReplaceableTable(spark, f"{report_dir}/{self.name}", self.schema, "csv", _TEXT_FORMAT)
 
 
 def read_scenario_files(spark: SparkSession, folder: str, suffix: str, schema: StructType) -> DataFrame:
@@ -89,7 +111,7 @@ def read_scenario_files(spark: SparkSession, folder: str, suffix: str, schema: S
 
     ``suffix`` is what follows the scenario in the file name; its extension says whether it is CSV or JSON.
     """
-    reader = spark.read.options(multiLine="true", pathGlobFilter=f"*{suffix}", **_OPTIONS)
+    reader = spark.read.options(multiLine="true", pathGlobFilter=f"*{suffix}", **_TEXT_FORMAT)
     rows = reader.load(folder, suffix.rpartition(".")[2], schema)
     scenario = F.regexp_replace(source_file_name(), f"{re.escape(suffix)}$", "")
-    return rows.select(scenario.alias("scenario"), *schema.names).withColumnsRenamed(schemas.API_NAMES)
+    return with_api_names(rows.select(scenario.alias("scenario"), *schema.names))

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from zonepulse import schemas
+from zonepulse.frames import with_api_names
 
 TABLES = {
     "zones": schemas.ZONE,
@@ -37,8 +38,7 @@ def zone_table(spark: SparkSession, zones: Iterable[tuple] = DEFAULT_ZONES) -> D
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, under the column names that the operators use."""
-    stored = spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
-    return stored.withColumnsRenamed(schemas.API_NAMES)
+    return with_api_names(spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet"))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -54,4 +54,4 @@ def stream_table(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}").withColumnsRenamed(schemas.API_NAMES)
+    return with_api_names(reader.parquet(f"{data_dir}/{{{name}.parquet}}"))

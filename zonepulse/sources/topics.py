@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from zonepulse import schemas
-from zonepulse.sources.batch_tables import conform, no_rows
-from zonepulse.sources.folders import Folder
+from zonepulse.folders import Folder
+from zonepulse.frames import conform, no_rows
 
 EARLIEST = "earliest"
 LATEST = "latest"

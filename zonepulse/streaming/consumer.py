@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from zonepulse import schemas
 from zonepulse.functions.requests import MAIN_TOPIC, RETRY_TOPIC, on_topic
 from zonepulse.operators.answers import confidence_profile
 from zonepulse.operators.cache import KEY
-from zonepulse.operators.messages import decode_requests, encode_requests, with_event_wire_names
+from zonepulse.operators.messages import decode_requests, encode_requests, interpret_requests
 from zonepulse.operators.request_flow import (
     ATTEMPT,
     STORED_ANSWER,
@@ -25,8 +24,17 @@ from zonepulse.operators.request_flow import (
 )
 from zonepulse.operators.requests import is_valid, merge_requests
 from zonepulse.sources.batch_tables import BatchLog, KeyedTable
+from zonepulse.sources.event_log import EventLog
 from zonepulse.sources.topics import FileTopics, Topics
-from zonepulse.streaming.runner import delivery_name, start_batches
+from zonepulse.streaming.runner import TRIGGER, delivery_name, start_batches
+
+
+def read_request_stream(topics: Topics, *names: str) -> DataFrame:
+    """The requests on some topics from their earliest message on, read as the answer service reads them.
+
+    A message that is no JSON object or has a parameter that is no number is left to ``RequestIntake``.
+    """
+    return interpret_requests(topics.subscribe(*names)).where(is_valid()).drop("msg_key", "payload", "verdict")
 
 
 class RequestConsumer:
@@ -54,15 +62,14 @@ class RequestConsumer:
         self.topics = topics or FileTopics(spark, f"{target}/topics")
         self.attempts = BatchLog(spark, f"{target}/attempts", ATTEMPT)
         self.answers = KeyedTable(spark, f"{target}/answers", STORED_ANSWER, KEY, version=["written_at"])
-        reported_event = schemas.record(schemas.record(run_id=schemas.LONG), schemas.EVENT_FIELDS)
-        self.events = BatchLog(spark, f"{target}/events", reported_event)
+        self.events = EventLog(spark, f"{target}/log")
 
     def start(self, requests: DataFrame, trigger: str | None = None) -> StreamingQuery:
         """Handle each main and retry message of a stream once."""
         handled = requests.where(on_topic(MAIN_TOPIC, RETRY_TOPIC))
         return start_batches(handled, self._handle, self.attempts, self._checkpoint, trigger)
 
-    def start_with_own_retries(self, requests: DataFrame, trigger: str = "10 seconds") -> StreamingQuery:
+    def start_with_own_retries(self, requests: DataFrame, trigger: str = TRIGGER) -> StreamingQuery:
         """Handle a stream's main messages, and the retries that this consumer publishes for them."""
         retries = decode_requests(self.topics.subscribe(RETRY_TOPIC)).drop("msg_key", "payload")
         return self.start(merge_requests(requests.where(on_topic(MAIN_TOPIC)), retries), trigger)
@@ -78,21 +85,27 @@ class RequestConsumer:
     def _handle(self, requests: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
         scheduled = schedule_attempts(requests, self._zones, self._settings)
-        first_valid = scheduled.where(is_valid()).agg(F.min(F.unix_micros("attempted_at"))).first()[0]
+        first_valid_us = scheduled.where(is_valid()).agg(F.min(F.unix_micros("attempted_at"))).first()[0]
+        any_valid = first_valid_us is not None
         decided = reject_invalid(scheduled, self._settings)
-        if first_valid is not None:
-            unexpired = F.col("expires_at") > F.timestamp_micros(F.lit(first_valid))
-            stored = self.answers.read(before=batch_id, only=lambda answers: answers.where(unexpired))
-            served = serve_valid(scheduled, self._settings, stored if self.answers.batch_ids() else None)
-            decided = served.unionByName(decided)
+        if any_valid:
+            stored = self._answers_in_force(batch_id, first_valid_us)
+            decided = serve_valid(scheduled, self._settings, stored).unionByName(decided)
         if not self.attempts.append(decided, batch_id):
             return
 
         attempts = self.attempts.read([batch_id])
-        if first_valid is not None:
+        if any_valid:
             self.answers.upsert(answers_to_store(attempts, self._profile, self._settings), batch_id)
         reported = attempts.where(on_topic(*self._reported))
         self.topics.publish(encode_requests(follow_up_requests(reported)), delivery_name(requests, batch_id))
         # Requests are handled together, so each has waited for as long as its batch has taken.
         latency_ms = F.lit((time.monotonic() - started) * 1000)
-        self.events.append(with_event_wire_names(to_metric_events(reported, self._settings, latency_ms)), batch_id)
+        self.events.append(to_metric_events(reported, self._settings, latency_ms), batch_id)
+
+    def _answers_in_force(self, batch_id: int, at_us: int) -> DataFrame | None:
+        """The answers of earlier batches that have not expired at this time; None while there are none at all."""
+        if not self.answers.batch_ids():
+            return None
+        unexpired = F.col("expires_at") > F.timestamp_micros(F.lit(at_us))
+        return self.answers.read(before=batch_id, only=lambda answers: answers.where(unexpired))

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from zonepulse.functions.events import has_id
 from zonepulse.sources.event_log import EventLog
-from zonepulse.streaming.runner import first_batch, last_batch, stamp_batch, start_batches
+from zonepulse.streaming.runner import first_batch, large_state, last_batch, stamp_batch, start_batches
 
 # Events that agree in these fields report the same attempt.
 ATTEMPT_IDENTITY = ("run_id", "id", "outcome", "retry_count", "ts")
@@ -16,7 +16,7 @@ class EventDeduplicator:
     """Appends each attempt's event once to the ``clean`` log, however late its copies come.
 
     Events without an id cannot be matched and go to the ``anonymous`` log. No copy is ever too late, so
-    the state has a row per attempt and belongs in the RocksDB state store.
+    the state has a row per attempt.
     """
 
     def __init__(self, spark: SparkSession, target: str):
@@ -37,7 +37,8 @@ class EventDeduplicator:
             "clean": (attempts.where("is_new").select(*ATTEMPT_IDENTITY, "details.*"), self.clean),
             "anonymous": (events.where(~has_id()), self.anonymous),
         }
-        return [
-            start_batches(stream, log.append, log.batches, f"{self._target}/checkpoint/{name}", trigger)
-            for name, (stream, log) in lanes.items()
-        ]
+        with large_state(events.sparkSession):
+            return [
+                start_batches(stream, log.append, log.batches, f"{self._target}/checkpoint/{name}", trigger)
+                for name, (stream, log) in lanes.items()
+            ]

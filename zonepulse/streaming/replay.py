@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from zonepulse.functions.requests import METRICS_TOPIC
 from zonepulse.functions.times import bucket_start, from_epoch_seconds, seconds_between
+from zonepulse.session import session_settings
 from zonepulse.sources.batch_tables import BATCH
 from zonepulse.sources.topics import EARLIEST, FileTopics
 from zonepulse.streaming.windows import MetricsStream
@@ -42,13 +43,14 @@ class MetricsReplay:
             self._deliveries[-1].visible_at[batch_id] = time.time()
 
     def run(self) -> None:
-        """Publish the deliveries in order, each once the stream has caught up and moved its cut-off."""
+        """Publish the deliveries in order, each once the stream has caught up with the one before."""
         arrived_at = F.col("arrived_at")
         block_starts = F.collect_set(F.unix_seconds(bucket_start(arrived_at, self._delivery_s)))
         blocks = sorted(self._messages.agg(block_starts).first()[0])
-        query = self.stream.subscribe(self._topics, EARLIEST, trigger="0 seconds")
+        # The stream is never idle for long, so closed windows can wait for the next delivery to be dropped.
+        with session_settings(self._spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+            query = self.stream.subscribe(self._topics, EARLIEST, trigger="0 seconds")
         try:
-            query.processAllAvailable()
             for block in blocks:
                 start, end = (F.timestamp_seconds(F.lit(second)) for second in (block, block + self._delivery_s))
                 self._deliveries.append(_Delivery())

@@ -6,9 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from zonepulse import schemas
 from zonepulse.functions.events import DLQ, HIT, MISS_OK, RETRY, count_outcome, has_id, is_recovery, outcome_is
+from zonepulse.functions.numbers import or_zero
 from zonepulse.operators.run_stats import recovery_rate_pct
 from zonepulse.sources.batch_tables import KeyedTable
-from zonepulse.streaming.runner import first_batch, last_batch, stamp_batch, start_batches
+from zonepulse.streaming.runner import first_batch, large_state, last_batch, stamp_batch, start_batches
+from zonepulse.workspace import materialize
 
 _EVENT_COUNTS = ("total_events", "ok_events", "retry_events")
 _REQUEST_COUNTS = ("unique_requests", "dlq_count", "recovered_count", "troubled_count")
@@ -19,7 +21,7 @@ class RunCounters:
 
     One streaming aggregate keeps a row per run, with its event counts, and a row per request, with the batch
     in which it first showed up, ran into trouble, recovered or died. A batch's changes to the request counts
-    follow from the rows that it touched. The state grows with the requests and belongs in RocksDB.
+    follow from the rows that it touched.
     """
 
     def __init__(self, spark: SparkSession, target: str):
@@ -47,7 +49,8 @@ class RunCounters:
                 just_now(first_batch(outcome_is(RETRY) | is_recovery())).alias("troubled_count"),
             )
         )
-        return start_batches(touched.drop("request"), self._update, self.table, self._checkpoint, trigger)
+        with large_state(events.sparkSession):
+            return start_batches(touched.drop("request"), self._update, self.table, self._checkpoint, trigger)
 
     def _update(self, touched: DataFrame, batch_id: int) -> None:
         is_run = F.col("is_run")
@@ -55,9 +58,15 @@ class RunCounters:
             *[F.max(F.when(is_run, F.col(name))).alias(name) for name in _EVENT_COUNTS],
             *[F.sum(F.when(~is_run, F.col(name))).alias(name) for name in _REQUEST_COUNTS],
         )
-        earlier = self.table.read(before=batch_id).select("run_id", F.struct(*_REQUEST_COUNTS).alias("earlier"))
-        updated = {name: F.col(name) + F.coalesce(F.col("earlier")[name], F.lit(0)) for name in _REQUEST_COUNTS}
-        self.table.upsert(changes.join(earlier, "run_id", "left").withColumns(updated), batch_id)
+        self.table.upsert(self._add_earlier(changes, batch_id) if self.table.batch_ids() else changes, batch_id)
+
+    def _add_earlier(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Turn the changes of the request counts into totals. Only the changed runs are looked up."""
+        changes = materialize(changes, "changes")
+        stored = self.table.read(before=batch_id, only=lambda runs: runs.join(changes, "run_id", "left_semi"))
+        earlier = stored.select("run_id", F.struct(*_REQUEST_COUNTS).alias("earlier"))
+        totals = {name: F.col(name) + or_zero(F.col("earlier")[name]) for name in _REQUEST_COUNTS}
+        return changes.join(earlier, "run_id", "left").withColumns(totals)
 
     def read(self) -> DataFrame:
         """The current figures of every run."""

@@ -1,13 +1,36 @@
 """What the streaming jobs share: starting a query with its checkpoint, and naming its batches."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from zonepulse.folders import Folder
+from zonepulse.session import is_local, session_settings
 from zonepulse.sources.batch_tables import BatchLog, KeyedTable
-from zonepulse.sources.folders import Folder
+from zonepulse.workspace import scratch_scope
+
+# Default time between micro-batches.
+TRIGGER = "10 seconds"
+
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+
+ROCKSDB_STATE = {
+    _STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def large_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """Start a query in this block if its state grows with the data.
+
+    On a cluster the state is then kept in RocksDB and not on the executors' heaps, unless the session has
+    chosen a state store itself.
+    """
+    leave_as_is = is_local(spark) or spark.conf.get(_STATE_STORE_SETTING, None)
+    return session_settings(spark, {} if leave_as_is else ROCKSDB_STATE)
 
 
 def stream_writer(stream: DataFrame, checkpoint: str, trigger: str | None) -> DataStreamWriter:
@@ -30,7 +53,12 @@ def start_batches(
     """
     if output.batch_ids() and not Folder(stream.sparkSession, f"{checkpoint}/offsets").exists():
         raise ValueError(f"{output.path} was not written under the checkpoint {checkpoint}; use a new target.")
-    return stream_writer(stream, checkpoint, trigger).outputMode("update").foreachBatch(handle).start()
+
+    def handle_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, batch_id)
+
+    return stream_writer(stream, checkpoint, trigger).outputMode("update").foreachBatch(handle_and_tidy_up).start()
 
 
 def delivery_name(batch: DataFrame, batch_id: int) -> str:

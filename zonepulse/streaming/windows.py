@@ -10,13 +10,16 @@ from zonepulse import schemas
 from zonepulse.functions.requests import METRICS_TOPIC
 from zonepulse.operators.messages import decode_metric_events
 from zonepulse.operators.requests import is_valid
-from zonepulse.operators.versions import latest_per_key
 from zonepulse.operators.windows import LATENESS, SLIDE, WINDOW, window_doc_id, window_metrics, with_lateness
+from zonepulse.parallel.ordering import latest_per_key
+from zonepulse.session import session_settings
 from zonepulse.sources.batch_tables import KeyedTable
 from zonepulse.sources.topics import LATEST, Topics
-from zonepulse.streaming.runner import start_batches
+from zonepulse.streaming.runner import TRIGGER, start_batches
 
-TRIGGER = "10 seconds"
+# For the sake of chained aggregates, Spark judges lateness by the watermark of one batch before. This stream
+# has a single aggregate, so each batch can be held to the cut-off that all earlier ones have set.
+_PROMPT_CUT_OFF = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 _KEY = ("run_id", "doc_id")
 _DOCUMENT = schemas.record(schemas.record(run_id=schemas.LONG, doc_id=schemas.TEXT), schemas.WINDOW_BOUNDS)
@@ -48,7 +51,8 @@ class MetricsStream:
     def start(self, messages: DataFrame, trigger: str | None = None) -> StreamingQuery:
         events = with_lateness(decode_metric_events(messages).where(is_valid()), self._lateness)
         windows = window_doc_id(window_metrics(events, self._window, self._slide))
-        return start_batches(windows, self._upsert, self.table, self._checkpoint, trigger)
+        with session_settings(messages.sparkSession, _PROMPT_CUT_OFF):
+            return start_batches(windows, self._upsert, self.table, self._checkpoint, trigger)
 
     def subscribe(self, topics: Topics, starting: str = LATEST, trigger: str | None = TRIGGER) -> StreamingQuery:
         """Start on the metrics topic, by default from its next message and every ten seconds."""
