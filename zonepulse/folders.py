@@ -1,33 +1,16 @@
 """Folder operations on whatever file system Spark uses for a path (local, HDFS or an object store)."""
 
-<<<<<<< Updated upstream
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
-
-
-def source_file_name() -> Column:
-    """The plain name of the file that a row is read from. Spark gives it percent-encoded."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-=======
 import re
 import uuid
 
 from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
->>>>>>> Stashed changes
 
 
 class Folder:
     """A folder as the cluster sees it."""
 
     def __init__(self, spark: SparkSession, path: str):
-<<<<<<< Updated upstream
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def exists(self) -> bool:
-        return self._files.exists(self._path)
-=======
         self.path = path
         self._jvm = spark._jvm
         self._location = self._java("hadoop.fs.Path")(path)
@@ -42,37 +25,19 @@ class Folder:
     def holds(self, name: str) -> bool:
         """Whether a file or folder of this name lies directly inside."""
         return self._files.exists(self._location.suffix(f"/{name}"))
->>>>>>> Stashed changes
 
     def create(self) -> None:
         """Make the folder and its parents, unless it is there."""
         if not self.exists():
-<<<<<<< Updated upstream
-            self._files.mkdirs(self._path)
-
-    def create_temporary(self) -> None:
-        """Make the folder for the life of the application. One that is already there is left as it is."""
-        if not self.exists():
-            self._files.mkdirs(self._path)
-            self._files.deleteOnExit(self._path)
-
-    def modified_at_ms(self) -> int:
-        return self._files.getFileStatus(self._path).getModificationTime()
-=======
             self._files.mkdirs(self._location)
 
     def modified_at_ms(self) -> int:
         return self._files.getFileStatus(self._location).getModificationTime()
->>>>>>> Stashed changes
 
     def partition_values(self, column: str) -> list[str]:
         """The values of the ``column=value`` folders directly inside; none if the folder is missing."""
         if not self.exists():
             return []
-<<<<<<< Updated upstream
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
-        return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
-=======
         # The listing crosses from the JVM as one string, "{path,path}", and not as calls for every entry.
         paths = self._java("hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._location))
         listing = self._java("commons.lang3.ArrayUtils").toString(paths)
@@ -92,4 +57,3 @@ class TemporaryFolder(Folder):
         """Make the folder, and have it removed when the application ends."""
         self.create()
         self._files.deleteOnExit(self._location)
->>>>>>> Stashed changes

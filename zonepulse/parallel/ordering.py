@@ -1,13 +1,3 @@
-<<<<<<< Updated upstream
-"""Reducing rows that supersede each other to the one that counts."""
-
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-
-=======
 """Bringing the rows of a key together in order, and picking the row that supersedes the others."""
 
 from collections.abc import Sequence
@@ -25,15 +15,10 @@ def per_key(key: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(F.xxhash64(*key), *key) if len(key) > 1 else Window.partitionBy(*key)
 
 
->>>>>>> Stashed changes
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[Column | str]) -> DataFrame:
     """The whole row with the highest ``version`` of each key; a null version is the lowest.
 
     Spark applies the limit of one before the shuffle as well, so a key with many versions does no harm.
     """
-<<<<<<< Updated upstream
-    newest_first = Window.partitionBy(*key).orderBy(*map(F.desc, version))
-=======
     newest_first = per_key(key).orderBy(*map(F.desc, version))
->>>>>>> Stashed changes
     return rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1).drop("_age")

@@ -2,22 +2,6 @@
 
 import tempfile
 import uuid
-<<<<<<< Updated upstream
-
-from pyspark.sql import DataFrame, SparkSession
-
-from zonepulse.sources.folders import Folder
-
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
-
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master == "local" or context.master.startswith("local["):
-=======
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -39,21 +23,10 @@ def shared_root(spark: SparkSession) -> str:
     if configured:
         return configured
     if is_local(spark):
->>>>>>> Stashed changes
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can read and write.")
 
 
-<<<<<<< Updated upstream
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the application's own subfolder of ``spark.checkpoint.dir``.
-
-    Only a local session may leave that setting out. The subfolder goes away when the application ends.
-    """
-    home = f"{_shared_root(spark).rstrip('/')}/zonepulse-{spark.sparkContext.applicationId}"
-    Folder(spark, home).create_temporary()
-    return f"{home}/{purpose}-{uuid.uuid4().hex}"
-=======
 def _home(spark: SparkSession) -> str:
     root = shared_root(spark)
     if root not in _homes:
@@ -78,7 +51,6 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scope.reset(token)
         folder.remove()
->>>>>>> Stashed changes
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
