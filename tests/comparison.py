@@ -1,10 +1,11 @@
-"""Running a query's SQL in DuckDB, and comparing two results regardless of row order."""
+"""Running a query's SQL in DuckDB, comparing two results regardless of row order, and reading plans."""
 
 import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from zonepulse.sources.tables import TABLES
 
@@ -20,6 +21,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The text that ``rows.explain("formatted")`` prints."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def _sort_key(row: dict) -> list:
     """Exact columns first, so that a rounding difference cannot change the order."""
     exact = [repr(value) for value in row.values() if not isinstance(value, float)]

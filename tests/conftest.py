@@ -5,25 +5,70 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_tables import odd_tables
+from tests.rows import write_tables
+from zonepulse.parallel.hot_groups import HOT_ROWS_SETTING
+from zonepulse.parallel.joins import BROADCAST_BYTES_SETTING
 from zonepulse.session import build_session
+from zonepulse.sources.tables import TABLES
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# Settings under which a few rows take the paths that are meant for hot groups and large lookup tables.
+SPLITTING = {
+    HOT_ROWS_SETTING: "6",
+    BROADCAST_BYTES_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
-        "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # Tests run thousands of tiny jobs, on which the optimising compiler would never pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.shuffle.partitions": "2",
+        "spark.default.parallelism": "2",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("zonepulse-tests", "local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def splitting_spark(spark: SparkSession) -> SparkSession:
+    """A session that splits every group of more than a few rows, broadcasts nothing, and is not in UTC."""
+    session = spark.newSession()
+    for name, value in {**SPLITTING, "spark.sql.session.timeZone": "Asia/Kathmandu"}.items():
+        session.conf.set(name, value)
+    return session
+
+
+@pytest.fixture(params=["spark", "splitting_spark"], ids=["plain", "split"])
+def either_spark(request: pytest.FixtureRequest) -> SparkSession:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root: Path) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(TABLES, []))

@@ -1,14 +1,54 @@
-"""Every ready-made query against the SQL that states its result."""
+"""Every ready-made query on sample, odd and empty tables, against the SQL that states its result."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
+from pyspark.sql import SparkSession
 
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, physical_plan, run_sql
 from zonepulse.plans import catalog, equivalent_sql
 
-WITH_SQL = [name for name, query in catalog().items() if equivalent_sql(query)]
+QUERIES = catalog()
+
+# Each setting names the fixtures of its session and its tables.
+SETTINGS = {
+    "sample": ("spark", "sample_dir"),
+    "odd": ("spark", "odd_dir"),
+    "odd_split": ("splitting_spark", "odd_dir"),
+    "empty": ("spark", "empty_dir"),
+}
+
+
+def _run(name: str, spark: SparkSession, data_dir: str) -> tuple[pa.Table, str]:
+    result = QUERIES[name](spark, data_dir)
+    return result.toArrow(), physical_plan(result)
+
+
+@pytest.fixture(scope="module")
+def outcomes(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
+    """The rows and plans of the selected tests. Small jobs leave most cores idle, so several run at once."""
+    selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    inputs = {setting: list(map(request.getfixturevalue, fixtures)) for setting, fixtures in SETTINGS.items()}
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (test["name"], test["setting"]): pool.submit(_run, test["name"], *inputs[test["setting"]]) for test in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("setting", SETTINGS)
+def test_query(request, outcomes, name, setting):
+    rows, plan = outcomes[name, setting].result()
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+    assert "BatchEvalPython" not in plan
+    if setting == "sample":
+        assert rows.num_rows > 0
+    if sql := equivalent_sql(QUERIES[name]):
+        assert_same_rows(rows, run_sql(sql, request.getfixturevalue(SETTINGS[setting][1])))
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, data_root, name):
-    query, data_dir = catalog()[name], str(data_root / "sf0.01")
-    assert_same_rows(query(spark, data_dir).toArrow(), run_sql(equivalent_sql(query), data_dir))
+def test_every_query_says_what_it_is_for():
+    assert all(query.__doc__ for query in QUERIES.values())

@@ -32,13 +32,14 @@ def _with_fields(messages: DataFrame, schema: StructType) -> DataFrame:
     A field of the wrong type is null while the others survive.
     """
     # On its own, from_json ignores text after the object and shows a broken payload as an empty object.
-    # As the first of two array elements, the payload has to be whole and has to end where it should.
-    wrapped = F.concat(F.lit("["), "payload", F.lit(",null]"))
+    # So the payload is put into an array, followed by its own hash: only a whole one lets that be read next.
+    seal = F.xxhash64("payload").cast("string")
+    wrapped = F.concat(F.lit("["), "payload", F.lit(',{"id":"'), seal, F.lit('"}]'))
     # Behind a generator the payload is parsed once; a projection would be copied into every later filter.
     parsed = messages.withColumn(
         "_pair", F.explode(F.array(F.from_json(wrapped, ArrayType(schema), _STRICT_JSON)))
     )
-    whole = (F.size("_pair") == 2) & F.get("_pair", 1).isNull()
+    whole = F.get("_pair", 1)["id"] == seal
     return parsed.withColumn("_fields", F.when(whole, F.get("_pair", 0))).drop("_pair")
 
 

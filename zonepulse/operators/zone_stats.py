@@ -37,12 +37,25 @@ def _doubles(thresholds: Sequence[float]) -> list[float]:
 
 
 def _per_zone_and_threshold(
-    buildings: DataFrame, zones: DataFrame, thresholds: Sequence[float], figures: Callable[[float], Column]
+    buildings: DataFrame, zones: DataFrame, thresholds: Sequence[float], **figures: Callable[[Column], Column]
 ) -> DataFrame:
-    """Aggregate all thresholds side by side and only then make rows of them, so no building is repeated."""
-    per_threshold = F.array(*map(figures, _doubles(thresholds))).alias("figures")
-    per_zone = assign_zones(buildings, zones).groupBy("zone_id").agg(per_threshold)
-    return per_zone.select("zone_id", F.inline("figures"))
+    """Aggregate all thresholds side by side and only then make rows of them, so no building is repeated.
+
+    Each figure is an aggregate, given the condition that a building matches the threshold.
+    """
+    thresholds = _doubles(thresholds)
+    matches = [F.col("confidence") >= threshold for threshold in thresholds]
+    return (
+        assign_zones(buildings, zones)
+        .groupBy("zone_id")
+        .agg(*[F.array(*map(figure, matches)).alias(name) for name, figure in figures.items()])
+        .select("*", F.posexplode(F.lit(thresholds)).alias("place", "confidence_min"))
+        .select("zone_id", "confidence_min", *[F.get(name, "place").alias(name) for name in figures])
+    )
+
+
+def _area_if(matches: Column) -> Column:
+    return F.when(matches, F.col("area_in_meters"))
 
 
 def partial_totals(
@@ -52,18 +65,14 @@ def partial_totals(
 
     ``n`` counts the matching buildings, ``n_measured`` those with a known area, and ``total_area`` sums it.
     """
-
-    def at(threshold: float) -> Column:
-        matches = F.col("confidence") >= threshold
-        area = F.when(matches, F.col("area_in_meters"))
-        return F.struct(
-            F.lit(threshold).alias("confidence_min"),
-            F.count_if(matches).alias("n"),
-            F.count(area).alias("n_measured"),
-            or_zero(F.sum(area)).alias("total_area"),
-        )
-
-    return _per_zone_and_threshold(buildings, zones, thresholds, at)
+    return _per_zone_and_threshold(
+        buildings,
+        zones,
+        thresholds,
+        n=F.count_if,
+        n_measured=lambda matches: F.count(_area_if(matches)),
+        total_area=lambda matches: or_zero(F.sum(_area_if(matches))),
+    )
 
 
 def complete_totals(
@@ -180,13 +189,13 @@ def approx_area_quantiles(
     buildings: DataFrame, zones: DataFrame, thresholds: Sequence[float] = USUAL_THRESHOLDS, accuracy: int = 1000
 ) -> DataFrame:
     """Median, p95 and p99 of building area from mergeable summaries, each within ``n / accuracy`` ranks."""
-
-    def at(threshold: float) -> Column:
-        area = F.when(F.col("confidence") >= threshold, F.col("area_in_meters"))
-        summary = F.percentile_approx(area, [0.5, 0.95, 0.99], accuracy)
-        return F.struct(F.lit(threshold).alias("confidence_min"), F.count(area).alias("n"), summary.alias("areas"))
-
-    summarised = _per_zone_and_threshold(buildings, zones, thresholds, at)
+    summarised = _per_zone_and_threshold(
+        buildings,
+        zones,
+        thresholds,
+        n=lambda matches: F.count(_area_if(matches)),
+        areas=lambda matches: F.percentile_approx(_area_if(matches), [0.5, 0.95, 0.99], accuracy),
+    )
     quantiles = [F.get("areas", i).alias(name) for i, name in enumerate(("area_p50", "area_p95", "area_p99"))]
     return (
         zones.withColumn("confidence_min", _each(_doubles(thresholds)))

@@ -111,7 +111,7 @@ def read_scenario_files(spark: SparkSession, folder: str, suffix: str, schema: S
 
     ``suffix`` is what follows the scenario in the file name; its extension says whether it is CSV or JSON.
     """
-    reader = spark.read.options(multiLine="true", pathGlobFilter=f"*{suffix}", **_TEXT_FORMAT)
+    reader = spark.read.options(multiLine=True, recursiveFileLookup=True, pathGlobFilter=f"*{suffix}", **_TEXT_FORMAT)
     rows = reader.load(folder, suffix.rpartition(".")[2], schema)
     scenario = F.regexp_replace(source_file_name(), f"{re.escape(suffix)}$", "")
     return with_api_names(rows.select(scenario.alias("scenario"), *schema.names))
