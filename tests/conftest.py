@@ -14,6 +14,19 @@ from zonepulse.sources.tables import TABLES
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# The tests run thousands of tiny jobs, whose time would otherwise go into compiling and into checksum files.
+TINY_JOBS = {
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.shuffle.partitions": "2",
+    "spark.default.parallelism": "2",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 # Settings under which a few rows take the paths that are meant for hot groups and large lookup tables.
 SPLITTING = {
     HOT_ROWS_SETTING: "6",
@@ -25,15 +38,7 @@ SPLITTING = {
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    settings = {
-        "spark.driver.memory": "4g",
-        # Tests run thousands of tiny jobs, on which the optimising compiler would never pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.shuffle.partitions": "2",
-        "spark.default.parallelism": "2",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("zonepulse-tests", "local[*]", settings)
+    session = build_session("zonepulse-tests", "local[*]", TINY_JOBS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -7,6 +7,10 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark renders the plan for its listeners after every adaptive stage; the short form is enough for that.
+    "spark.sql.ui.explainMode": "simple",
+    # Every stream runs in a copy of the session. With a class loader each, they could not share compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
