@@ -50,7 +50,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
     return {
         "zones": [dict(zip(schemas.ZONE.names, zone)) for zone in _ZONES],
         "buildings": [_building(draw) for _ in range(400)] + [building(0.01, 0.01, 50.0, 0.5)] * 40,
-        "building_lines": [line for name in ("a.csv.gz", "b c+%.csv.gz", "7") for line in _file(draw, name)],
+        "building_lines": [line for name in ("a.csv.gz", "ñ c+%~.csv", "") for line in _file(draw, name)],
         "runs": [_run(draw, run_id) for run_id in range(1, 6)],
         "requests": requests,
         "request_messages": [_request_message(draw, request) for request in requests[:250]],

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -129,11 +129,18 @@ def test_percentiles_of_everything_so_far(either_spark, rows):
     assert {(group, time): p for group, time, p in tuples(found)} == pytest.approx(expected)
 
 
-@given(st.lists(st.integers(-5, 20), min_size=1, max_size=30))
-def test_selection_in_prefixes_equals_sorting_them(values):
-    lengths, ranks = np.array([(length, rank) for length in range(1, len(values) + 1) for rank in range(length)]).T
-    expected = [sorted(values[:length])[rank] for length, rank in zip(lengths, ranks)]
-    assert select_in_prefixes(np.array(values), lengths, ranks).tolist() == expected
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(-5, 20), st.integers(1, 3)), min_size=1, max_size=20))
+def test_selection_in_prefixes_equals_sorting_them(counted_values):
+    values, copies = np.array(counted_values).T
+    prefixes = {length: sorted(np.repeat(values[:length], copies[:length])) for length in range(len(values) + 1)}
+    cases = [
+        (length, rank, value, rank - prefix.index(value))
+        for length, prefix in prefixes.items()
+        for rank, value in enumerate(prefix)
+    ]
+    lengths, ranks, *expected = np.array(cases).T
+    assert np.array_equal(select_in_prefixes(values, copies, lengths, ranks), expected)
 
 
 def sources_by_walking(members: list[dict], ttl_s: int) -> dict[int, dict]:

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import DataFrameWriter
 
@@ -203,9 +203,11 @@ def alerts_by_walking(samples: list[tuple[int, int]]) -> list[dict]:
 LAGS = st.lists(st.sampled_from([0, 1, 2, 3, 19, 20, 21, 39, 40, 60, 400, 420, 800, 8000]), max_size=20)
 
 
+@settings(max_examples=1000, deadline=None)
 @given(before=LAGS, stretch=LAGS, after=LAGS)
 def test_thinning_a_stretch_changes_no_alert(before, stretch, after):
     samples = list(enumerate(before + stretch + after))
-    dropped = set(range(len(stretch))) - set(decisive_samples(stretch, 20))
-    thinned = [(time, lag) for time, lag in samples if time - len(before) not in dropped]
-    assert alerts_by_walking(thinned) == alerts_by_walking(samples)
+    edges, inner = ([samples[len(before) + place] for place in places] for places in decisive_samples(stretch, 20))
+    outer = samples[: len(before)] + edges + samples[len(before + stretch) :]
+    found = alerts_by_walking(outer) + alerts_by_walking(inner)
+    assert sorted(found, key=lambda alert: alert["raised"]) == alerts_by_walking(samples)

@@ -17,10 +17,10 @@ DECODED_MESSAGE = schemas.record(
 
 
 class DecodedMessages:
-    """Metric messages after decoding: typed events, and the unusable messages set aside with their payload."""
+    """Decoded metric messages, a folder per verdict: typed events, and unusable messages with their payload."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = ReplaceableTable(spark, path, DECODED_MESSAGE)
+        self._table = ReplaceableTable(spark, path, DECODED_MESSAGE, partition_by=["verdict"])
 
     def load(self, messages: DataFrame) -> None:
         """Decode the messages in one pass, in place of an earlier load."""

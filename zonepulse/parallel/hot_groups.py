@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -40,20 +40,23 @@ class HotGroups:
 
     @classmethod
     def find(cls, rows: DataFrame, by: Sequence[str]) -> "HotGroups":
-        """Estimate the groups' sizes from the key columns, and keep the largest above the size limit.
+        """Estimate the groups' sizes from the key columns, and keep those that would hold up their task.
 
-        The limit is the session's ``spark.zonepulse.hotGroupRows``. At most eight groups per shuffle
-        partition are kept, so one that is passed over is below an eighth of an average partition.
+        Such a group has more rows than the session's ``spark.zonepulse.hotGroupRows``, and more than an eighth
+        of an average shuffle partition. There are thus at most eight per partition, however large the table.
         """
         spark = rows.sparkSession
         limit = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
         most = _PIECES_PER_PARTITION * shuffle_partitions(spark)
         # A group at the limit is met often enough to know its size within a few per cent.
         rate = min(1.0, _DRAWS_AT_LIMIT / limit)
-        sizes = rows.select(_fingerprint(by).alias("key")).sample(rate, seed=0).groupBy("key").count()
-        largest = dict(sizes.where(F.col("count") > limit * rate).orderBy(F.desc("count")).take(most))
-        hot_rows = math.ceil(sum(largest.values()) / rate)
-        return cls(tuple(by), tuple(largest), hot_rows, min(most, math.ceil(hot_rows / limit)))
+        drawn = rows.select(_fingerprint(by).alias("key")).sample(rate, seed=0)
+        sizes = drawn.rollup("key").agg((F.count("*") / rate).alias("size"))
+        large = dict(sizes.where(F.col("size") > limit).orderBy(F.desc("size")).take(most + 1))
+        all_rows = large.pop(None, 0)
+        hot = {key: size for key, size in large.items() if size > all_rows / most}
+        hot_rows = math.ceil(sum(hot.values()))
+        return cls(tuple(by), tuple(hot), hot_rows, min(most, math.ceil(hot_rows / limit)))
 
     def __bool__(self) -> bool:
         return bool(self.fingerprints)
@@ -80,6 +83,11 @@ class HotGroups:
             placed = placed.withColumn(SLICE, F.when(reached, ahead).otherwise(F.col(SLICE)))
         return placed.drop("_place")
 
+    def hand_on(self, summaries: DataFrame, along_slices: WindowSpec) -> DataFrame:
+        """Move each slice's summary to all later slices up to the next one that has a summary of its own."""
+        reaching = summaries.withColumn("_next", F.lead(SLICE, 1, self.pieces).over(along_slices))
+        return reaching.withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + 1, "_next"))).drop("_next")
+
     def _cut_points(self, places: DataFrame) -> Column:
         rate = min(1.0, _DRAWS_PER_SLICE * self.pieces / self.rows)
         drawn = places.sample(rate, seed=1).agg(F.sort_array(F.collect_list("_place")).alias("drawn"))

@@ -1,6 +1,6 @@
 """Exact percentiles per group, for groups of any size."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,6 +28,11 @@ def next_rank(p: float) -> Position:
     return lambda n: F.least(F.floor(n * Decimal(str(p))).cast("long"), n - 1)
 
 
+def ranks_around(positions: Iterable[Column]) -> Column:
+    """An array of the whole positions whose values are needed."""
+    return F.array(*[side(position) for position in positions for side in (F.floor, F.ceil)])
+
+
 def value_at(position: Column, ranked: Callable[[Column], Column]) -> Column:
     """The value at a position, given a way to get the value at a whole one."""
     below, above = ranked(F.floor(position)), ranked(F.ceil(position))
@@ -69,7 +74,6 @@ def _by_selection(
     """Count the values per slice of the value range, then rank only the slices that hold a wanted position."""
     values = hot.slice(rows.where(hot.holds_row()).select(*by, "_value").dropna(subset="_value"), ["_value"])
     positions = {name: position(F.col("_n")) for name, position in percentiles.items()}
-    ranks = F.array(*[side(position) for position in positions.values() for side in (F.floor, F.ceil)])
 
     def holds(rank: Column) -> Column:
         return (F.col("_below") <= rank) & (rank < F.col("_below") + F.col("count"))
@@ -80,7 +84,7 @@ def _by_selection(
         .count()
         .withColumn("_n", F.sum("count").over(group))
         .withColumn("_below", F.sum("count").over(group.orderBy(SLICE)) - F.col("count"))
-        .where(F.exists(ranks, holds))
+        .where(F.exists(ranks_around(positions.values()), holds))
         .drop("count")
     )
     within_slice = Window.partitionBy(*by, SLICE).orderBy("_value")

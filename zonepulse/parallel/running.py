@@ -92,15 +92,13 @@ def running(
     along_slices = Window.partitionBy(*by).orderBy(SLICE)
     carried = {inputs[name]: fold.combine(inputs[name]).over(along_slices) for name, fold in folds.items()}
     has_value = reduce(operator.or_, [F.col(name).isNotNull() for name in inputs.values()])
-    # What a slice ends with is the carry of all slices up to the next one that has values of its own.
-    carries = (
+    slice_ends = (
         sliced.where(hot.holds_row() & has_value)
         .groupBy(*by, SLICE)
         .agg(*[fold.of_slice(inputs[name], order).alias(inputs[name]) for name, fold in folds.items()])
-        .withColumns({**carried, "_next": F.lead(SLICE, 1, hot.pieces).over(along_slices), _IS_ROW: F.lit(False)})
-        .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + 1, "_next")))
-        .drop("_next")
+        .withColumns(carried)
     )
+    carries = hot.hand_on(slice_ends, along_slices).withColumn(_IS_ROW, F.lit(False))
     seeded = sliced.withColumn(_IS_ROW, F.lit(True)).unionByName(carries, allowMissingColumns=True)
     within_slice = Window.partitionBy(*by, SLICE).orderBy(_IS_ROW, *order)
     return accumulate(seeded, within_slice).where(_IS_ROW).drop(_IS_ROW, SLICE)

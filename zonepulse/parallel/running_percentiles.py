@@ -1,4 +1,10 @@
-"""Exact percentiles of everything a group has seen so far, at many moments, without pairing the two."""
+"""Exact percentiles of everything a group has seen so far, at many moments, without pairing the two.
+
+A moment asks one or two *questions* per percentile: which value has this rank among those seen by now? All the
+questions of an ordinary group are answered together by the task that holds its values. A hot group is cut into
+ranges of value. Its questions first find out, slice by slice of time, in which range their answer lies, and
+then go to that range.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -9,8 +15,10 @@ from pyspark.sql import functions as F
 
 from zonepulse import schemas
 from zonepulse.parallel.hot_groups import SLICE, HotGroups
-from zonepulse.parallel.percentiles import Position, value_at
+from zonepulse.parallel.joins import look_up
+from zonepulse.parallel.percentiles import Position, ranks_around, value_at
 from zonepulse.parallel.shipping import ship_with_tasks
+from zonepulse.workspace import materialize
 
 ship_with_tasks(__name__)
 
@@ -24,80 +32,97 @@ def running_percentiles(
 ) -> DataFrame:
     """One row per group and moment with the percentiles of the values whose time is not after it.
 
-    ``values`` has ``time`` and a double ``value``. ``moments`` has distinct ``time`` values and ``seen``,
-    the number of values up to each; moments that have seen none give no row.
-
-    Each wanted rank is a question put to the task that holds the values. A hot group is sliced by value,
-    and its questions first find their slice from the slices' counts at that moment.
+    ``values`` has a numeric ``time`` and a ``value``, neither null. ``moments`` has distinct ``time`` values
+    and ``seen``, the number of values up to each; moments that have seen none give no row.
     """
-    hot = HotGroups.find(values, by) if hot is None else hot
-    values = hot.slice(values.select(*by, "time", "value"), ["value"])
-    moments = moments.select(*by, "time", "seen").where(F.col("seen") > 0)
+    hot = HotGroups.find(values.select(*by).union(moments.select(*by)), by) if hot is None else hot
     positions = {name: position(F.col("seen")) for name, position in percentiles.items()}
-    ranks = F.array(*[side(position) for position in positions.values() for side in (F.floor, F.ceil)])
-
-    spans = moments.where(~hot.holds_row()).withColumns(
-        {SLICE: F.lit(0), "_held": F.col("seen"), "_below": F.lit(0).cast("long")}
+    values = values.select(*by, "time", "value", F.lit(1).cast("long").alias("copies"))
+    questions = (
+        moments.where(F.col("seen") > 0)
+        .select(*by, "time", "seen", F.explode(F.array_distinct(ranks_around(positions.values()))).alias("asked"))
+        .withColumn("rank", F.col("asked"))
     )
+    is_hot = hot.holds_row()
+    answers = _answer(values.where(~is_hot), questions.where(~is_hot), by)
     if hot:
-        hot_values, hot_moments = values.where(hot.holds_row()), moments.where(hot.holds_row())
-        spans = spans.unionByName(_rank_spans(hot_values, hot_moments, by, hot.pieces))
-    questions = spans.withColumn("_rank", F.explode(F.array_distinct(ranks))).where(
-        (F.col("_rank") - F.col("_below")).between(0, F.col("_held") - 1)
-    )
-    answers = (
-        values.groupBy(*by, SLICE)
-        .cogroup(questions.groupBy(*by, SLICE))
-        .applyInArrow(_answer, schemas.record(questions.schema, value=schemas.DOUBLE))
-    )
+        answers = answers.unionByName(_answer_by_range(values.where(is_hot), questions.where(is_hot), by, hot))
     picked = [
-        value_at(position, lambda rank: F.max(F.when(F.col("_rank") == rank, F.col("value")))).alias(name)
+        value_at(position, lambda rank: F.max(F.when(F.col("asked") == rank, F.col("value")))).alias(name)
         for name, position in positions.items()
     ]
     return answers.groupBy(*by, "time", "seen").agg(*picked).drop("seen")
 
 
-def _rank_spans(values: DataFrame, moments: DataFrame, by: Sequence[str], slices: int) -> DataFrame:
-    """Per moment and slice, how many values the slice holds by then and how many lie in lower slices."""
-    asked = moments.withColumn(SLICE, F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
-    held = (
-        values.groupBy(*by, SLICE)
-        .cogroup(asked.groupBy(*by, SLICE))
-        .applyInArrow(_count_held, schemas.record(asked.schema, _held=schemas.LONG))
-    )
-    up_to_slice = Window.partitionBy(*by, "time").orderBy(SLICE)
-    return held.withColumn("_below", F.sum("_held").over(up_to_slice) - F.col("_held"))
+def _answer(values: DataFrame, questions: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add the ``value`` that each question asks for; its ``rank`` becomes that among the copies of this value."""
+    answered = schemas.record(questions.schema, schemas.subset(values.schema, "value"))
+    # Spark prunes the second table of a cogroup wrongly if both have columns of the same origin.
+    questions = questions.toDF(*questions.columns)
+    return values.groupBy(*key).cogroup(questions.groupBy(*key)).applyInArrow(_answer_group, answered)
 
 
-def _count_held(values: pa.Table, moments: pa.Table) -> pa.Table:
-    held = np.searchsorted(np.sort(values["time"].to_numpy()), moments["time"].to_numpy(), side="right")
-    return moments.append_column("_held", pa.array(held))
+def _answer_by_range(values: DataFrame, questions: DataFrame, by: Sequence[str], hot: HotGroups) -> DataFrame:
+    distinct = materialize(values.groupBy(*by, "time", "value").agg(F.sum("copies").alias("copies")), "values")
+    ranged = hot.slice(distinct, ["value", "time"]).withColumnRenamed(SLICE, "range")
+    located = materialize(_find_ranges(ranged, questions, by, hot), "questions")
+    # Most questions end up in the few ranges around the percentiles. Where they are too many for one task,
+    # they are shared out, and each share gets a copy of its range.
+    in_range = [*by, "range"]
+    shared_out = HotGroups.find(located, in_range).slice(located, ["range", "time"])
+    copied = look_up(ranged, shared_out.select(*in_range, SLICE).distinct(), in_range, ["time"])
+    return _answer(copied, shared_out, [*in_range, SLICE]).drop("range", SLICE)
 
 
-def _answer(values: pa.Table, questions: pa.Table) -> pa.Table:
-    in_time_order = values["value"].to_numpy()[np.argsort(values["time"].to_numpy())]
-    ranks = questions["_rank"].to_numpy() - questions["_below"].to_numpy()
-    found = select_in_prefixes(in_time_order, questions["_held"].to_numpy(), ranks)
-    return questions.append_column("value", pa.array(found))
+def _find_ranges(ranged: DataFrame, questions: DataFrame, by: Sequence[str], hot: HotGroups) -> DataFrame:
+    """Answer the questions as if each value were just the number of its ``range``.
+
+    Of all that came before it, a slice of time then needs only one count per range.
+    """
+    coarse = ranged.select(*by, "time", F.col("range").alias("value"), "copies")
+    # Values have no rank, so at equal times they come before the questions.
+    timeline = hot.slice(coarse.unionByName(questions, allowMissingColumns=True), ["time", "rank", "value"])
+    own = timeline.dropna(subset="value").select(*coarse.columns, SLICE)
+    asked = timeline.dropna(subset="rank").select(*questions.columns, SLICE)
+    along_slices = Window.partitionBy(*by, "value").orderBy(SLICE)
+    earlier = (
+        own.groupBy(*by, SLICE, "value")
+        .agg(F.max("time").alias("time"), F.sum("copies").alias("copies"))
+        .withColumn("copies", F.sum("copies").over(along_slices))
+    )
+    answers = _answer(own.unionByName(hot.hand_on(earlier, along_slices)), asked, [*by, SLICE])
+    return answers.select(*questions.columns, F.col("value").alias("range"))
+
+
+def _answer_group(values: pa.Table, questions: pa.Table) -> pa.Table:
+    values = values.sort_by("time")
+    lengths = np.searchsorted(values["time"].to_numpy(), questions["time"].to_numpy(), side="right")
+    found, ranks = select_in_prefixes(
+        values["value"].to_numpy(), values["copies"].to_numpy(), lengths, questions["rank"].to_numpy()
+    )
+    return questions.drop_columns("rank").append_column("rank", [ranks]).append_column("value", [found])
 
 
-def select_in_prefixes(values: np.ndarray, lengths: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """``sorted(values[:length])[rank]`` for every pair of length and rank, in O(n log n) altogether.
+def select_in_prefixes(
+    values: np.ndarray, copies: np.ndarray, lengths: np.ndarray, ranks: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For every length and rank: the value of that rank in ``values[:length]``, and its rank among its equals.
 
-    All pairs descend a wavelet matrix together, fixing one bit of their answer's overall rank per level.
+    Each value counts as often as ``copies`` says. All questions descend a wavelet matrix together, fixing one
+    bit of their answer's place among the distinct values per level, in O(n log n) altogether.
     """
     distinct, codes = np.unique(values, return_inverse=True)
     start, end, found = np.zeros_like(lengths), lengths, np.zeros_like(lengths)
     for bit in reversed(range(len(distinct).bit_length())):
         is_low = (codes >> bit) & 1 == 0
-        lows_before = np.concatenate([[0], np.cumsum(is_low)])
-        lows = lows_before[end] - lows_before[start]
-        goes_high = ranks >= lows
+        lows_before, low_copies_before = (np.append(0, np.cumsum(counts)) for counts in (is_low, is_low * copies))
+        low_copies = low_copies_before[end] - low_copies_before[start]
+        goes_high = ranks >= low_copies
         start, end = (
-            np.where(goes_high, lows_before[-1] + edge - lows_before[edge], lows_before[edge])
-            for edge in (start, end)
+            np.where(goes_high, lows_before[-1] + edge - lows_before[edge], lows_before[edge]) for edge in (start, end)
         )
-        ranks = ranks - lows * goes_high
+        ranks = ranks - low_copies * goes_high
         found = 2 * found + goes_high
-        codes = np.concatenate([codes[is_low], codes[~is_low]])
-    return distinct[found]
+        lows_first = np.argsort(~is_low, kind="stable")
+        codes, copies = codes[lows_first], copies[lows_first]
+    return distinct[found], ranks

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit the jobs. Every job also runs in a caller's own session."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
@@ -20,6 +21,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_changing_settings = threading.RLock()
+
 
 def build_session(
     app_name: str = "zonepulse", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -44,17 +47,18 @@ def is_local(spark: SparkSession) -> bool:
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Change settings for the length of a ``with`` block. A stream that is started inside keeps them."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, str(value))
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    with _changing_settings:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, str(value))
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:

@@ -19,14 +19,15 @@ DELIVERED_BUILDING = schemas.record(schemas.record(file_name=schemas.TEXT), sche
 
 
 class BuildingFiles:
-    """The CSV files in a folder: either directly in it, or as parts in ``file_name=NAME`` subfolders."""
+    """The CSV files in a folder: either directly in it, or as the parts that ``restore_files`` writes."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        in_parts = bool(Folder(spark, folder).partition_values("file_name"))
+        in_parts = bool(Folder(spark, folder).partition_values("part"))
         with batched_listing(spark):
-            lines = spark.read.schema("value string, file_name string" if in_parts else "value string").text(folder)
+            lines = spark.read.schema("value string, part string" if in_parts else "value string").text(folder)
+        name = F.url_decode(F.substring_index("part", "~", -1)) if in_parts else source_file_name()
         self._lines = lines.select(
-            (F.coalesce("file_name", F.lit("")) if in_parts else source_file_name()).alias("file_name"),
+            name.alias("file_name"),
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("block"),
             F.col("value").alias("line"),
@@ -76,16 +77,18 @@ def restore_files(lines: DataFrame, folder: str, lines_per_part: int = 250_000)
     """Write archived lines (``file_name``, ``line_no``, ``line_text``) back out as gzip CSV files.
 
     One task has to read a gzip file whole, so a long file becomes several parts that each have its header.
+    A part lies in the folder ``part=NUMBER~NAME``, with the name URL-encoded so that any file system takes it.
     """
-    parted = lines.withColumn("part", F.floor((F.col("line_no") - 1) / lines_per_part))
-    later_parts = parted.where(F.col("part") > 0).select("file_name", "part").distinct()
+    numbered = lines.withColumn("number", F.floor((F.col("line_no") - 1) / lines_per_part))
+    later_parts = numbered.where(F.col("number") > 0).select("file_name", "number").distinct()
     repeated_headers = lines.where(F.col("line_no") == 1).join(later_parts, "file_name")
     (
-        parted.unionByName(repeated_headers)
-        .repartition(shuffle_partitions(lines.sparkSession), "file_name", "part")
-        .sortWithinPartitions("file_name", "part", "line_no")
-        .select("line_text", "file_name", "part")
-        .write.partitionBy("file_name", "part")
+        numbered.unionByName(repeated_headers)
+        .withColumn("part", F.concat_ws("~", "number", F.url_encode("file_name")))
+        .repartition(shuffle_partitions(lines.sparkSession), "part")
+        .sortWithinPartitions("part", "line_no")
+        .select("line_text", "part")
+        .write.partitionBy("part")
         .option("zlib.compress.level", "BEST_SPEED")
         .text(folder, compression="gzip")
     )

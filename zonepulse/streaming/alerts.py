@@ -31,7 +31,8 @@ class BacklogAlerts:
 
     An alert is published to the table when it is raised, and updated as it peaks and clears. Each run's
     samples must be delivered in time order. They are first thinned, in parallel blocks of time, to the few
-    that can change an alert, so a long run's history never reaches the one task that holds its state.
+    that can change an alert. Alerts that lie wholly inside a block are followed in a lane of their own, so
+    the task that holds a run's state sees only the edges of its blocks.
     """
 
     def __init__(self, spark: SparkSession, target: str, raise_at: int = 20):
@@ -40,18 +41,13 @@ class BacklogAlerts:
 
     def start(self, samples: DataFrame, trigger: str | None = None) -> StreamingQuery:
         raise_at = self._raise_at
-
-        def thin(block: pa.Table) -> pa.Table:
-            block = block.sort_by("t_rel")
-            return block.take(pa.array(decisive_samples(block["lag_main"].to_pylist(), raise_at), pa.int64()))
-
         lags = samples.select("run_id", F.floor(F.col("t_rel") / _BLOCK_S).alias("block"), "t_rel", "lag_main")
         alerts = (
             lags.groupBy("run_id", "block")
-            .applyInArrow(thin, lags.schema)
-            .groupBy("run_id")
+            .applyInArrow(lambda block: _thin(block, raise_at), schemas.record(lags.schema, lane=LONG))
+            .groupBy("run_id", "lane")
             .applyInPandasWithState(
-                partial(_track_run, raise_at=raise_at), ALERT, _OPEN_ALERT, "update", GroupStateTimeout.NoTimeout
+                partial(_track_lane, raise_at=raise_at), ALERT, _OPEN_ALERT, "update", GroupStateTimeout.NoTimeout
             )
         )
         return start_batches(alerts, self.table.upsert, self.table, self._checkpoint, trigger)
@@ -65,14 +61,24 @@ def _clears(lag: int, peak: float) -> bool:
     return lag <= max(RECOVERED_MESSAGES, RECOVERED_FRACTION * peak)
 
 
-def decisive_samples(lags: Sequence[int], raise_at: int) -> list[int]:
+def _thin(block: pa.Table, raise_at: int) -> pa.Table:
+    """A block's decisive samples. The ``lane`` of its inner ones is the block; the run's own lane is null."""
+    block = block.sort_by("t_rel")
+    edges, inner = decisive_samples(block["lag_main"].to_pylist(), raise_at)
+    lanes = [None] * len(edges) + [block["block"][0].as_py()] * len(inner)
+    return block.take(pa.array(edges + inner, pa.int64())).append_column("lane", pa.array(lanes, pa.int64()))
+
+
+def decisive_samples(lags: Sequence[int], raise_at: int) -> tuple[list[int], list[int]]:
     """The places in a stretch of lags that can raise, top or clear an alert, whatever came before it.
 
+    They come as those at the edges, and the inner ones between two samples after which no alert can be open.
+
     It follows all possible states at once: whether there may be no open alert, and the range in which the
     peak of an open one may lie. Of a series of samples that only lift the peak, the last is enough.
     """
     may_be_quiet, lowest_peak, highest_peak = True, raise_at, math.inf
-    kept, last_only_lifted = [], False
+    kept, kept_when_quiet, last_only_lifted = [], [], False
     for place, lag in enumerate(lags):
         may_be_open = lowest_peak <= highest_peak
         raises = may_be_quiet and lag >= raise_at
@@ -90,13 +96,16 @@ def decisive_samples(lags: Sequence[int], raise_at: int) -> list[int]:
         peaks += [lag] if raises else []
         lowest_peak, highest_peak = min(peaks, default=math.inf), max(peaks, default=0)
         may_be_quiet = clears or (may_be_quiet and not raises)
-    return kept
+        if not peaks:
+            kept_when_quiet.append(len(kept))
+    first, last = min(kept_when_quiet, default=0), max(kept_when_quiet, default=0)
+    return kept[:first] + kept[last:], kept[first:last]
 
 
-def _track_run(
-    key: tuple[int], chunks: Iterator[pd.DataFrame], state: GroupState, raise_at: int
+def _track_lane(
+    key: tuple[int, int | None], chunks: Iterator[pd.DataFrame], state: GroupState, raise_at: int
 ) -> Iterator[pd.DataFrame]:
-    samples = pd.concat(chunks).sort_values("t_rel")
+    run_id, samples = key[0], pd.concat(chunks).sort_values("t_rel")
     raised_at, peak, peak_at = before = state.get if state.exists else (None, None, None)
     changed = []
     for time, lag in zip(samples["t_rel"].tolist(), samples["lag_main"].tolist()):
@@ -106,12 +115,12 @@ def _track_run(
         elif lag > peak:
             peak, peak_at = lag, time
         elif _clears(lag, peak):
-            changed.append((*key, raised_at, time, peak, peak_at))
+            changed.append((run_id, raised_at, time, peak, peak_at))
             raised_at = None
     if raised_at is None:
         state.remove()
     elif (raised_at, peak, peak_at) != before:
         state.update((raised_at, peak, peak_at))
-        changed.append((*key, raised_at, None, peak, peak_at))
+        changed.append((run_id, raised_at, math.nan, peak, peak_at))
     if changed:
         yield pd.DataFrame(changed, columns=ALERT.names)
