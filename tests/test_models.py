@@ -102,13 +102,22 @@ def troubled_run(run_id: int, cause: str | None) -> dict[str, list[dict]]:
 
 
 def test_each_cause_is_told_from_the_others(either_spark):
-    causes = ["traffic_spike", "failing_service", "cold_cache", "too_few_consumers"]
+    causes = ["traffic_spike", "failing_service", "cold_cache", "too_few_consumers", "unexplained"]
     runs = [troubled_run(run_id, cause) for run_id, cause in enumerate([*causes, None])]
     inputs = [frame(either_spark, name, [row for run in runs for row in run[name]]) for name in runs[0]]
     found = tuples(diagnose_incidents(*inputs), "run_id", "cause", "started_at", "ended_at", "peak_backlog")
     assert found == [(run_id, cause, at(20), at(40), 50) for run_id, cause in enumerate(causes)]
 
 
-def test_incidents_of_burst_runs_are_mostly_put_down_to_traffic(spark, large_dir):
-    causes = Counter(tuples(incidents.incident_diagnosis(spark, large_dir).where("scenario = 'burst'"), "cause"))
-    assert causes["traffic_spike",] > causes.total() / 2
+def test_most_incidents_are_put_down_to_what_their_scenario_staged(spark, large_dir):
+    staged = {
+        "burst": "traffic_spike",
+        "outage": "failing_service",
+        "flaky": "failing_service",
+        "steady": "cold_cache",
+        "single_consumer": "too_few_consumers",
+    }
+    found = tuples(incidents.incident_diagnosis(spark, large_dir), "scenario", "cause")
+    for scenario, cause in staged.items():
+        causes = Counter(named for within, named in found if within == scenario)
+        assert causes[cause] > causes.total() / 2

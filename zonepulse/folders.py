@@ -20,7 +20,8 @@ class Folder:
         return getattr(self._jvm, f"org.apache.{class_name}")
 
     def exists(self) -> bool:
-        return self._files.exists(self._location)
+        """Whether the path is there and is a folder."""
+        return self._files.isDirectory(self._location)
 
     def holds(self, name: str) -> bool:
         """Whether a file or folder of this name lies directly inside."""

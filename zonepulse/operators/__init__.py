@@ -1 +1,5 @@
-"""The analytics: functions from DataFrames to DataFrames. Clocks, zones and thresholds are arguments."""
+"""The analytics: functions from DataFrames to DataFrames. Clocks, zones and thresholds are arguments.
+
+Calling one can already run Spark jobs: to measure a lookup table, to find hot groups, or to store a result
+that is needed twice in the application's scratch space. None writes anywhere else.
+"""

@@ -9,9 +9,11 @@ the incident's evidence meets gives the cause:
 ``failing_service``
     Many calls failed through the service's own fault. Rejections of invalid requests do not count.
 ``cold_cache``
-    The consumers were overloaded, but would not have been at the hit rate that the run reaches later.
+    The hit rate was well below what the run reaches later, and the run has the usual number of consumers.
 ``too_few_consumers``
-    None of these explains it: ordinary traffic is too much for the consumers.
+    The run has fewer consumers than most, or ordinary traffic on a warm cache kept them busy.
+``unexplained``
+    None of these, as when one consumer pauses in an otherwise idle run.
 """
 
 from dataclasses import dataclass
@@ -29,13 +31,13 @@ from zonepulse.functions.events import (
     is_ok,
     is_recovery,
     measured_latency,
-    outcome_is,
 )
 from zonepulse.functions.numbers import ratio
 from zonepulse.functions.requests import DLQ_TOPIC, MAIN_TOPIC, RETRY_TOPIC, on_topic
 from zonepulse.functions.times import epoch_seconds
 from zonepulse.operators.offsets import main_backlog
 from zonepulse.operators.requests import STATUS_REJECTED
+from zonepulse.parallel.hot_groups import HotGroups
 from zonepulse.parallel.joins import look_up
 from zonepulse.parallel.running import count, previous, running
 from zonepulse.workspace import materialize
@@ -44,6 +46,7 @@ TRAFFIC_SPIKE = "traffic_spike"
 FAILING_SERVICE = "failing_service"
 COLD_CACHE = "cold_cache"
 TOO_FEW_CONSUMERS = "too_few_consumers"
+UNEXPLAINED = "unexplained"
 
 
 @dataclass(frozen=True)
@@ -57,7 +60,8 @@ class DiagnosisRules:
     spike_ratio: float = 2.5
     failing_share: float = 0.15
     warmer_by: float = 0.1
-    sustainable_load: float = 0.8
+    # Latencies leave out the time that a consumer spends between requests, so it is saturated well below 1.
+    busy_load: float = 0.5
 
 
 def diagnose_incidents(
@@ -70,46 +74,44 @@ def diagnose_incidents(
     """One row per incident, with its span, its size, the evidence and the ``cause``.
 
     ``arrival_ratio`` is the peak request rate over the nominal one, ``failure_share`` the share of failed
-    calls, and ``load`` the work that arrived per second and consumer; ``warm_load`` is that load at the hit
-    rate of the run's last quarter. A run without settings is measured against its own mean rate.
+    calls, ``warm_hit_rate`` the hit rate of the run's last quarter, and ``load`` the seconds of work per second
+    and consumer. A run without settings is measured against its own mean rate, as if it had one consumer.
     """
     slots = materialize(_slots(events, requests, offsets, rules.slot_s), "slots")
-    seconds = (F.col("last_slot") - F.col("first_slot") + 1) * rules.slot_s
+    start_s, end_s = F.col("first_slot") * rules.slot_s, (F.col("last_slot") + 1) * rules.slot_s
     usual_rate = F.coalesce("rate_per_s", F.col("mean_arrivals") / rules.slot_s)
-
-    def load_at(hit_rate: str) -> Column:
-        cost_s = (F.col(hit_rate) * ratio("hit_ms", "hits") + (1 - F.col(hit_rate)) * ratio("miss_ms", "misses")) / 1000
-        return F.col("arrivals") * cost_s / seconds / F.greatest("consumers", F.lit(1))
-
-    warming_helps = (F.col("warm_hit_rate") >= F.col("hit_rate") + rules.warmer_by) & (
-        F.col("warm_load") < rules.sustainable_load
-    )
-    cause = (
-        F.when(F.col("arrival_ratio") >= rules.spike_ratio, TRAFFIC_SPIKE)
-        .when(F.col("failure_share") >= rules.failing_share, FAILING_SERVICE)
-        .when(warming_helps, COLD_CACHE)
-        .otherwise(TOO_FEW_CONSUMERS)
-    )
-    return (
+    evidence = (
         _incidents(slots, rules)
         .join(_usual_state(slots), "run_id")
         .join(runs.select("run_id", "scenario", "rate_per_s", "consumers"), "run_id", "left")
-        .withColumn("hit_rate", ratio("hits", F.col("hits") + F.col("misses")))
         .select(
             "run_id",
             "scenario",
-            F.timestamp_seconds(F.col("first_slot") * rules.slot_s).alias("started_at"),
-            F.timestamp_seconds((F.col("last_slot") + 1) * rules.slot_s).alias("ended_at"),
+            F.timestamp_seconds(start_s).alias("started_at"),
+            F.timestamp_seconds(end_s).alias("ended_at"),
             "peak_backlog",
             "slowest_answer_s",
             ratio(F.col("peak_arrivals") / rules.slot_s, usual_rate).alias("arrival_ratio"),
             ratio("faults", F.col("faults") + F.col("misses")).alias("failure_share"),
-            "hit_rate",
+            ratio("hits", F.col("hits") + F.col("misses")).alias("hit_rate"),
             "warm_hit_rate",
-            load_at("hit_rate").alias("load"),
-            load_at("warm_hit_rate").alias("warm_load"),
+            "consumers",
+            (F.col("work_ms") / 1000 / (end_s - start_s) / F.greatest("consumers", F.lit(1))).alias("load"),
         )
-        .withColumn("cause", cause)
+    )
+    usual_consumers = runs.agg(F.percentile_approx("consumers", 0.5)).scalar()
+    return evidence.withColumn("cause", _cause(rules, usual_consumers))
+
+
+def _cause(rules: DiagnosisRules, usual_consumers: Column) -> Column:
+    short_handed = (F.col("consumers") < usual_consumers).eqNullSafe(True)
+    still_warming = F.col("hit_rate") + rules.warmer_by <= F.col("warm_hit_rate")
+    return (
+        F.when(F.col("arrival_ratio") >= rules.spike_ratio, TRAFFIC_SPIKE)
+        .when(F.col("failure_share") >= rules.failing_share, FAILING_SERVICE)
+        .when(still_warming & ~short_handed, COLD_CACHE)
+        .when(short_handed | (F.col("load") >= rules.busy_load), TOO_FEW_CONSUMERS)
+        .otherwise(UNEXPLAINED)
     )
 
 
@@ -127,8 +129,7 @@ def _slots(events: DataFrame, requests: DataFrame, offsets: DataFrame, slot_s: i
             F.col("created_at"),
             hits=count_outcome(HIT),
             misses=count_outcome(MISS_OK),
-            hit_ms=F.sum(F.when(outcome_is(HIT), measured_latency())),
-            miss_ms=F.sum(F.when(outcome_is(MISS_OK), measured_latency())),
+            work_ms=F.sum(measured_latency()),
             answer_s=F.avg(F.when(~is_recovery(), F.col("ts") - F.col("created_at"))),
         ),
         per_slot(
@@ -146,10 +147,11 @@ def _slots(events: DataFrame, requests: DataFrame, offsets: DataFrame, slot_s: i
 
 def _incidents(slots: DataFrame, rules: DiagnosisRules) -> DataFrame:
     troubled = slots.where((F.col("backlog") >= rules.high_backlog) | (F.col("answer_s") >= rules.slow_answer_s))
-    spaced = running(troubled, BY_RUN, ["slot"], slot_before=previous("slot"))
+    hot = HotGroups.find(troubled, BY_RUN)
+    spaced = running(troubled, BY_RUN, ["slot"], hot, slot_before=previous("slot"))
     after_calm = F.col("slot") - F.col("slot_before") > rules.calm_slots
     return (
-        running(spaced, BY_RUN, ["slot"], incident=count(after_calm))
+        running(spaced, BY_RUN, ["slot"], hot, incident=count(after_calm))
         .groupBy("run_id", "incident")
         .agg(
             F.min("slot").alias("first_slot"),
@@ -157,7 +159,7 @@ def _incidents(slots: DataFrame, rules: DiagnosisRules) -> DataFrame:
             F.max("backlog").alias("peak_backlog"),
             F.max("answer_s").alias("slowest_answer_s"),
             F.max("arrivals").alias("peak_arrivals"),
-            *[F.sum(name).alias(name) for name in ("arrivals", "faults", "hits", "misses", "hit_ms", "miss_ms")],
+            *[F.sum(name).alias(name) for name in ("arrivals", "faults", "hits", "misses", "work_ms")],
         )
     )
 

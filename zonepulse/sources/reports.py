@@ -27,6 +27,9 @@ _TEXT_FORMAT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
 }
 
+# On a local disk Hadoop puts a hidden checksum file beside every file, which would double a run's files.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 _ROWS_PER_TABLE_FILE = 1_000_000
 
 
@@ -58,7 +61,8 @@ class RunSeries:
         return with_api_names(self._table(spark, report_dir).read())
 
     def _table(self, spark: SparkSession, report_dir: str) -> RunTable:
-        return RunTable(spark, f"{report_dir}/{self.name}", _per_run(self.schema), "csv", _TEXT_FORMAT, ["run_id"])
+        options = _TEXT_FORMAT | _NO_CHECKSUM_FILES
+        return RunTable(spark, f"{report_dir}/{self.name}", _per_run(self.schema), "csv", options, ["run_id"])
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from zonepulse import schemas
+from zonepulse.folders import Folder
 from zonepulse.frames import with_api_names
 
 TABLES = {
@@ -53,5 +54,6 @@ def stream_table(
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = f"{data_dir}/{name}.parquet"
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
-    return with_api_names(reader.parquet(f"{data_dir}/{{{name}.parquet}}"))
+    return with_api_names(reader.parquet(path if Folder(spark, path).exists() else f"{data_dir}/{{{name}.parquet}}"))
