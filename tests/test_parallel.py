@@ -1,5 +1,6 @@
 """The group computations against plain Python, both for ordinary groups and for ones that are cut up."""
 
+import dataclasses
 import math
 import random
 from collections import Counter, defaultdict
@@ -65,6 +66,14 @@ def test_a_hot_group_is_cut_into_even_ordered_slices(spark):
     assert all(last < first for last, first in zip(lasts, firsts[1:]))
 
 
+def test_a_filter_on_one_of_thousands_of_slices_keeps_the_plan_small(spark):
+    rows = spark.range(200_000)
+    hot = dataclasses.replace(HotGroups.find(rows, []), pieces=4000)
+    one_slice = hot.slice(rows, ["id"]).where(F.col(SLICE) == 2500)
+    assert physical_plan(one_slice).count("CASE WHEN") < 20
+    assert 10 < one_slice.count() < 150
+
+
 def test_running_folds(rows):
     folded = folds.running(
         rows,

@@ -25,7 +25,7 @@ from zonepulse.operators.answers import confidence_profile, with_answers
 from zonepulse.operators.requests import valid_main_requests
 from zonepulse.parallel.expiry import count_stores, with_source
 from zonepulse.parallel.hot_groups import HotGroups
-from zonepulse.parallel.joins import join_as_of, join_salted
+from zonepulse.parallel.joins import join_as_of, join_salted, look_up
 from zonepulse.parallel.ordering import latest_per_key
 from zonepulse.parallel.recency import recency_hits
 from zonepulse.parallel.running import count, running, total
@@ -186,12 +186,12 @@ def warmup_curve(events: DataFrame, runs: DataFrame, block_size: int = 100) -> D
     """How the hit rate climbs with every block of answered requests, per traffic distribution."""
     answered = events.where(is_ok() & is_timed()).select("run_id", "ts", "seq", "outcome")
     per_run = (
-        running(answered, ["run_id"], ["ts", "seq"], number=count())
+        running(answered, BY_RUN, ["ts", "seq"], number=count())
         .groupBy("run_id", F.floor((F.col("number") - 1) / block_size).alias("block_no"))
         .agg(F.count("*").alias("answered"), count_outcome(HIT).alias("hits"))
     )
     blocks = (
-        per_run.join(runs.select("run_id", "dist"), "run_id")
+        look_up(per_run, runs.select("run_id", "dist"), BY_RUN, ["block_no"])
         .groupBy("dist", "block_no")
         .agg(F.count("*").alias("run_count"), F.sum("answered").alias("answered"), F.sum("hits").alias("hits"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonepulse import schemas
+from zonepulse.functions.barriers import computed_once
 from zonepulse.functions.events import BY_RUN
 from zonepulse.functions.times import add_seconds, parse_iso_leniently, seconds_between
 from zonepulse.operators.incidents import planned_outages
@@ -17,7 +18,7 @@ def _with_write_time(windows: DataFrame) -> DataFrame:
     """Make ``ingested_at`` an instant; an archive has it as text, which may be unreadable."""
     if windows.schema["ingested_at"].dataType == schemas.INSTANT:
         return windows
-    return windows.withColumn("ingested_at", parse_iso_leniently("ingested_at"))
+    return windows.withColumn("ingested_at", computed_once(parse_iso_leniently("ingested_at")))
 
 
 def window_freshness(windows: DataFrame) -> DataFrame:

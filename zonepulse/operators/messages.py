@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType, VariantType
 
 from zonepulse import schemas
+from zonepulse.functions.barriers import computed_once
 from zonepulse.functions.numbers import or_zero, parse_decimal
 from zonepulse.functions.requests import DEFAULT_BINS, METRICS_TOPIC, message_key
 from zonepulse.functions.times import from_epoch_seconds, iso_text, parse_iso
@@ -35,10 +36,7 @@ def _with_fields(messages: DataFrame, schema: StructType) -> DataFrame:
     # So the payload is put into an array, followed by its own hash: only a whole one lets that be read next.
     seal = F.xxhash64("payload").cast("string")
     wrapped = F.concat(F.lit("["), "payload", F.lit(',{"id":"'), seal, F.lit('"}]'))
-    # Behind a generator the payload is parsed once; a projection would be copied into every later filter.
-    parsed = messages.withColumn(
-        "_pair", F.explode(F.array(F.from_json(wrapped, ArrayType(schema), _STRICT_JSON)))
-    )
+    parsed = messages.withColumn("_pair", computed_once(F.from_json(wrapped, ArrayType(schema), _STRICT_JSON)))
     whole = F.get("_pair", 1)["id"] == seal
     return parsed.withColumn("_fields", F.when(whole, F.get("_pair", 0))).drop("_pair")
 
@@ -127,7 +125,7 @@ def decode_metric_events(messages: DataFrame) -> DataFrame:
     )
     return (
         _with_fields(messages, EVENT_PAYLOAD)
-        .withColumn("event_time", F.explode(F.array(parse_iso(_field("event_time")))))
+        .withColumn("event_time", computed_once(parse_iso(_field("event_time"))))
         .withColumns({"verdict": verdict, **fields})
         .drop("_fields")
     )

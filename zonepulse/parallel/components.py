@@ -1,12 +1,13 @@
 """Connected components of grid cells, in a number of steps that does not depend on their shape."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonepulse import schemas
+from zonepulse.parallel.joins import look_up
 from zonepulse.parallel.shipping import ship_with_tasks
 from zonepulse.workspace import materialize
 
@@ -36,8 +37,10 @@ def label_touching_cells(cells: DataFrame, tile_bits: int = 8) -> DataFrame:
     for level in sorted(links.agg(F.collect_set("level")).first()[0]):
         per_tile = links.where(F.col("level") == level).groupBy("tile")
         merges = materialize(per_tile.applyInPandas(_merge_linked, "old long, new long"), "merges")
-        labelled = _relabel(labelled, "component", merges)
-        links = _relabel(_relabel(links.where(F.col("level") > level), "a", merges), "b", merges)
+        labelled = _relabel(labelled, "component", merges, spread_by=["y", "x"])
+        links = links.where(F.col("level") > level)
+        for end in ("a", "b"):
+            links = _relabel(links, end, merges, spread_by=["tile"])
     return labelled
 
 
@@ -65,8 +68,8 @@ def _border_links(cells: DataFrame, tile_bits: int) -> DataFrame:
     )
 
 
-def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    joined = rows.join(merges.withColumnRenamed("old", column), column, "left")
+def _relabel(rows: DataFrame, column: str, merges: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    joined = look_up(rows, merges.withColumnRenamed("old", column), [column], spread_by, "left")
     return joined.withColumn(column, F.coalesce("new", column)).drop("new")
 
 

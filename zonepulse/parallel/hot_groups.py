@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from zonepulse.functions.barriers import computed_once
 from zonepulse.session import shuffle_partitions
 
 HOT_ROWS_SETTING = "spark.zonepulse.hotGroupRows"
@@ -81,7 +82,7 @@ class HotGroups:
             ahead = F.col(SLICE) + (1 << bit)
             reached = F.col("_place") >= F.get(cuts, ahead - 1)
             placed = placed.withColumn(SLICE, F.when(reached, ahead).otherwise(F.col(SLICE)))
-        return placed.drop("_place")
+        return placed.withColumn(SLICE, computed_once(SLICE)).drop("_place")
 
     def hand_on(self, summaries: DataFrame, along_slices: WindowSpec) -> DataFrame:
         """Move each slice's summary to all later slices up to the next one that has a summary of its own."""

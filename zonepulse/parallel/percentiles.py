@@ -88,6 +88,7 @@ def _by_selection(
         .drop("count")
     )
     within_slice = Window.partitionBy(*by, SLICE).orderBy("_value")
+    # Each hot group wants at most two slices per percentile.
     ranked = (
         join_null_safe(values, F.broadcast(wanted_slices), [*by, SLICE])
         .groupBy(*by, SLICE, "_n", "_below", "_value")

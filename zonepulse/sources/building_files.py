@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from zonepulse import schemas
 from zonepulse.folders import Folder
+from zonepulse.functions.barriers import computed_once
 from zonepulse.functions.files import csv_fields, source_file_name, unquoted
 from zonepulse.functions.numbers import parse_decimal
 from zonepulse.parallel.joins import look_up
@@ -62,10 +63,12 @@ class BuildingFiles:
         values = [
             parse_decimal(unquoted(F.get("fields", F.col(name) - 1))).alias(name) for name in schemas.BUILDING.names
         ]
-        # Behind a generator a line is parsed once; a projection would be copied into every later filter.
-        parsed_once = F.inline(F.array(F.struct(*values)))
-        parsed = lines.withColumn("fields", csv_fields("line")).select("file_name", parsed_once)
-        return parsed.dropna(how="all", subset=schemas.BUILDING.names)
+        return (
+            lines.withColumn("fields", csv_fields("line"))
+            .withColumn("building", computed_once(F.struct(*values)))
+            .select("file_name", "building.*")
+            .dropna(how="all", subset=schemas.BUILDING.names)
+        )
 
 
 def read_buildings(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from zonepulse import schemas
 from zonepulse.functions.events import has_id, is_final
 from zonepulse.functions.requests import MAIN_TOPIC, on_topic
 from zonepulse.functions.times import epoch_seconds
+from zonepulse.parallel.joins import look_up
 from zonepulse.parallel.running import latest, running
 from zonepulse.schemas import DOUBLE, LONG, TEXT
 from zonepulse.sources.batch_tables import BatchLog, KeyedTable
@@ -73,7 +74,7 @@ class CompletionTracker:
         first, last = fresh.agg(F.min("time"), F.max("time")).first()
         reach = self._deadline_s + 1
         nearby = self._sightings.read_before(batch_id).where(F.col("time").between(first - reach, last + reach))
-        return fresh.unionByName(nearby.join(fresh.select(_REQUEST).distinct(), _REQUEST, "left_semi"))
+        return fresh.unionByName(look_up(nearby, fresh.select(_REQUEST).distinct(), _REQUEST, ["msg_id", "seq"]))
 
     def read(self) -> DataFrame:
         """The current state of every message."""
