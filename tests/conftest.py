@@ -35,6 +35,13 @@ SPLITTING = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
 }
 
+# Settings that a caller's own session may have, and on which no result may depend.
+UNUSUAL = {
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.adaptive.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -46,9 +53,9 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def splitting_spark(spark: SparkSession) -> SparkSession:
-    """A session that splits every group of more than a few rows, broadcasts nothing, and is not in UTC."""
+    """A session with unusual settings that splits every group of more than a few rows and broadcasts nothing."""
     session = spark.newSession()
-    for name, value in {**SPLITTING, "spark.sql.session.timeZone": "Asia/Kathmandu"}.items():
+    for name, value in (SPLITTING | UNUSUAL).items():
         session.conf.set(name, value)
     return session
 

@@ -65,7 +65,7 @@ def test_a_command_reads_the_tables_and_writes_its_output(spark, odd_dir, tmp_pa
     assert (tmp_path / "out").is_dir()
 
 
-def test_the_queries_are_listed_with_their_purposes(spark, capsys):
+def test_the_queries_are_listed_with_their_purposes(capsys):
     run("list")
     assert "zone_count: Q1: the number of buildings" in capsys.readouterr().out
 

@@ -70,7 +70,8 @@ def test_a_filter_on_one_of_thousands_of_slices_keeps_the_plan_small(spark):
     rows = spark.range(200_000)
     hot = dataclasses.replace(HotGroups.find(rows, []), pieces=4000)
     one_slice = hot.slice(rows, ["id"]).where(F.col(SLICE) == 2500)
-    assert physical_plan(one_slice).count("CASE WHEN") < 20
+    plan = physical_plan(one_slice)
+    assert plan.count("CASE WHEN") < 20 and "from_json" not in plan
     assert 10 < one_slice.count() < 150
 
 

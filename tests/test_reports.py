@@ -30,16 +30,18 @@ def main_lag(run_id: int, t: float, lag: int) -> dict:
     return {"run_id": run_id, "sampled_at": at(t), "topic": "queries.main", "partition_no": 0, "end_offset": lag}
 
 
-def test_exported_windows_have_fixed_columns_in_time_order(spark, tmp_path):
-    writes = [window_write(n, -30 * n, ok_events=n) for n in range(20)] + [window_write(99, run_id=2, ok_events=99)]
-    reports.export_windows(frame(spark, "window_updates", writes), str(tmp_path))
+def test_exported_windows_have_fixed_columns_in_time_order(either_spark, tmp_path):
+    writes = [window_write(n, -30 * n, run_id=1 + n // 20, ok_events=n) for n in range(22)]
+    reports.export_windows(frame(either_spark, "window_updates", writes), str(tmp_path))
+    assert len(list(tmp_path.glob("windows/version=0/run_id=2/*"))) == 1
     lines = csv_lines(tmp_path / "windows/version=0/run_id=1")
     assert list(lines[0]) == ["window_start", "window_end", *schemas.WINDOW_MEASURES.names]
     assert [int(line["ok_events"]) for line in lines] == list(reversed(range(20)))
     assert (lines[-1]["window_end"], lines[-1]["hit_rate"]) == ("2024-01-01T00:01:00.000000Z", "")
 
-    reports.export_windows(frame(spark, "window_updates", [window_write(1, ok_events=5)]), str(tmp_path))
-    assert tuples(reports.WINDOWS.read(spark, str(tmp_path)), "run_id", "ok_events") == [(1, 5), (2, 99)]
+    reports.export_windows(frame(either_spark, "window_updates", [window_write(1, ok_events=5)]), str(tmp_path))
+    exported = reports.WINDOWS.read(either_spark, str(tmp_path))
+    assert tuples(exported, "run_id", "ok_events") == [(1, 5), (2, 20), (2, 21)]
 
 
 def test_a_backfill_replaces_only_the_runs_that_it_rebuilds(spark, tmp_path):
@@ -63,6 +65,7 @@ def test_the_backlog_series_is_rounded_in_its_files_only(spark, tmp_path):
     series = reports.sample_backlog(offsets, events, str(tmp_path))
     first, second = csv_lines(tmp_path / "backlog/version=0/run_id=1")
     assert list(first) == schemas.BACKLOG_FIELDS.names
+    assert first["ts"] == "1704067200.000"
     assert list(map(float, second.values())) == [3.12, T0 + 3.123, 4, 0, 0, 4, 1, 1, 1, 33.333, 0, 0, 2, 3]
     assert tuples(series, "t_rel", "total_events") == [(0, 0), (3.12345, 3)]
 

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from zonepulse.cli import batch, streams
 from zonepulse.cli.inputs import Inputs
 from zonepulse.cli.options import OPTIONS
-from zonepulse.session import build_session
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -25,5 +24,4 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
-    spark = build_session(f"zonepulse {args.command.name}", args.master)
-    args.command.run(Inputs(spark, args), args)
+    args.command.run(Inputs(args), args)

@@ -23,8 +23,7 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 def _list(inputs: Inputs, args: Namespace) -> None:
     """List the ready-made queries."""
-    for name, query in catalog().items():
-        print(f"{name}: {inspect.getdoc(query)}")
+    print("".join(f"{name}: {inspect.getdoc(query)}\n" for name, query in catalog().items()), end="")
 
 
 def _query(inputs: Inputs, args: Namespace) -> None:

@@ -1,12 +1,14 @@
 """Where a command finds its input: in the tables under ``--data``, or in what an earlier job wrote."""
 
 from argparse import Namespace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from zonepulse.folders import Folder
 from zonepulse.jobs.buildings import loaded_buildings
 from zonepulse.operators.windows import current_windows
+from zonepulse.session import build_session
 from zonepulse.sources.event_log import EventLog
 from zonepulse.sources.tables import read_table, stream_table, zone_table
 from zonepulse.sources.topics import Topics, open_topics
@@ -16,8 +18,12 @@ from zonepulse.streaming.windows import MetricsStream
 class Inputs:
     """The inputs that a command's options name."""
 
-    def __init__(self, spark: SparkSession, args: Namespace):
-        self.spark, self._args = spark, args
+    def __init__(self, args: Namespace):
+        self._args = args
+
+    @cached_property
+    def spark(self) -> SparkSession:
+        return build_session(f"zonepulse {self._args.command.name}", self._args.master)
 
     def data_dir(self) -> str:
         if not self._args.data:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import DecimalType, MapType
 
 from zonepulse import schemas
 from zonepulse.functions.times import epoch_seconds
@@ -45,7 +45,8 @@ RUN_STATS = RunDocuments(
 )
 SUMMARIES = RunDocuments("summaries", schemas.SUMMARY_FIGURES)
 
-BACKLOG = RunSeries("backlog", schemas.BACKLOG_FIELDS, order=["t_rel", "ts"])
+# As a double, an epoch time would be printed with an exponent.
+BACKLOG = RunSeries("backlog", record(schemas.BACKLOG_FIELDS, ts=DecimalType(15, 3)), order=["t_rel", "ts"])
 WINDOWS = RunSeries("windows", record(schemas.WINDOW_BOUNDS, schemas.WINDOW_MEASURES), order=["window_end"])
 FRESHNESS = RunSeries(
     "freshness", record(window_end=INSTANT, ingested_at=INSTANT, viz_latency_s=DOUBLE), order=["window_end"]

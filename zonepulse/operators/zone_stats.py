@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from zonepulse.functions.numbers import bucket_edge, histogram_bucket, or_zero
 from zonepulse.operators.zones import assign_zones
-from zonepulse.parallel.running import count, running
+from zonepulse.session import shuffle_partitions
 
 # The thresholds and bucket counts that clients normally ask for.
 USUAL_THRESHOLDS = (0.0, 0.3, 0.5, 0.7, 0.9)
@@ -145,13 +145,11 @@ def comparison_matrix(zones: DataFrame, max_zones: int = 5_000) -> DataFrame:
     size = zones.count()
     if size > max_zones:
         raise ValueError(f"{size} zones are too many for a full matrix; pass the pairs to compare.")
-    numbered = running(zones.select("zone_id"), [], ["zone_id"], number=count())
-    partners = F.explode(F.sequence(F.lit(1), F.lit(size))).alias("number")
-    return (
-        zones.select(F.col("zone_id").alias("zone_a"), partners)
-        .join(numbered, "number")
-        .select("zone_a", F.col("zone_id").alias("zone_b"))
-    )
+    # The second zones are dealt into one share per task, and every first zone visits each share.
+    shares = shuffle_partitions(zones.sparkSession)
+    firsts = zones.select("zone_id", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    seconds = zones.select("zone_id", F.pmod(F.hash("zone_id"), F.lit(shares)))
+    return firsts.toDF("zone_a", "share").join(seconds.toDF("zone_b", "share"), "share").drop("share")
 
 
 def confidence_histogram(

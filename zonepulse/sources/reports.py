@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from zonepulse import schemas
 from zonepulse.frames import conform, with_api_names
 from zonepulse.functions.files import source_file_name
+from zonepulse.parallel.hot_groups import SLICE, HotGroups
 from zonepulse.session import shuffle_partitions
 from zonepulse.sources.versioned_tables import ReplaceableTable, RunTable
 
@@ -48,13 +49,15 @@ class RunSeries:
     def write(self, rows: DataFrame, report_dir: str) -> None:
         """Write the runs in ``rows``, replacing their earlier reports and leaving other runs alone.
 
-        Rows are cut into ranges of run and order, so a very long run is written by several tasks, as files
-        whose names follow its order. Choosing the ranges reads ``rows`` once more; pass a stored table if
-        they are costly.
+        A run gets one file. Only a very long one is written by several tasks, as files whose names follow its
+        order. Finding such runs reads ``rows`` once more; pass a stored table if they are costly.
         """
-        spark, place = rows.sparkSession, ["run_id", *self.order]
-        ranges = conform(rows, _per_run(self.schema)).repartitionByRange(shuffle_partitions(spark), *place)
-        self._table(spark, report_dir).replace(ranges.sortWithinPartitions(*place))
+        spark, rows = rows.sparkSession, conform(rows, _per_run(self.schema))
+        if hot := HotGroups.find(rows, ["run_id"]):
+            spread = hot.slice(rows, self.order).repartitionByRange(shuffle_partitions(spark), "run_id", SLICE)
+        else:
+            spread = rows.repartition(shuffle_partitions(spark), "run_id")
+        self._table(spark, report_dir).replace(spread.sortWithinPartitions("run_id", *self.order))
 
     def read(self, spark: SparkSession, report_dir: str) -> DataFrame:
         """The current reports of all runs, with ``run_id`` taken from the path; no rows if there are none."""
