@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,18 +57,18 @@ class RequestConsumer:
         reported: Sequence[str] = (MAIN_TOPIC, RETRY_TOPIC),
     ):
         spark = zones.sparkSession
-        self._zones, self._settings, self._reported = zones, settings, reported
+        self._buildings, self._zones, self._settings, self._reported = buildings, zones, settings, reported
         self._checkpoint = f"{target}/checkpoint"
-        self._profile = confidence_profile(buildings, zones)
         self.topics = topics or FileTopics(spark, f"{target}/topics")
         self.attempts = BatchLog(spark, f"{target}/attempts", ATTEMPT)
         self.answers = KeyedTable(spark, f"{target}/answers", STORED_ANSWER, KEY, version=["written_at"])
         self.events = EventLog(spark, f"{target}/log")
 
     def start(self, requests: DataFrame, trigger: str | None = None) -> StreamingQuery:
-        """Handle each main and retry message of a stream once."""
+        """Handle each main and retry message of a stream once, answering from the buildings as they are now."""
+        handle = partial(self._handle, confidence_profile(self._buildings, self._zones))
         handled = requests.where(on_topic(MAIN_TOPIC, RETRY_TOPIC))
-        return start_batches(handled, self._handle, self.attempts, self._checkpoint, trigger)
+        return start_batches(handled, handle, self.attempts, self._checkpoint, trigger)
 
     def start_with_own_retries(self, requests: DataFrame, trigger: str = TRIGGER) -> StreamingQuery:
         """Handle a stream's main messages, and the retries that this consumer publishes for them."""
@@ -82,7 +83,7 @@ class RequestConsumer:
         finally:
             query.stop()
 
-    def _handle(self, requests: DataFrame, batch_id: int) -> None:
+    def _handle(self, profile: DataFrame, requests: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
         scheduled = schedule_attempts(requests, self._zones, self._settings)
         first_valid_us = scheduled.where(is_valid()).agg(F.min(F.unix_micros("attempted_at"))).first()[0]
@@ -96,7 +97,7 @@ class RequestConsumer:
 
         attempts = self.attempts.read([batch_id])
         if any_valid:
-            self.answers.upsert(answers_to_store(attempts, self._profile, self._settings), batch_id)
+            self.answers.upsert(answers_to_store(attempts, profile, self._settings), batch_id)
         reported = attempts.where(on_topic(*self._reported))
         self.topics.publish(encode_requests(follow_up_requests(reported)), delivery_name(requests, batch_id))
         # Requests are handled together, so each has waited for as long as its batch has taken.
