@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from tests.comparison import physical_plan
 from tests.rows import Feed, at, building, by_key, event, forget_last_commit, frame, request, tuples
 from zonepulse import schemas
 from zonepulse.jobs.requests import replay_dead_letters
@@ -42,6 +43,11 @@ def test_hits_do_not_extend_the_expiry(spark):
     assert outcomes(label_repeats(requests, ttl_s=60)) == ["miss_ok", "hit", "hit", "miss_ok", "hit", "miss_ok"]
 
 
+def test_labelling_shuffles_and_sorts_once(spark):
+    plan = physical_plan(label_repeats(frame(spark, "requests", HISTOGRAMS)))
+    assert (plan.count(") Exchange"), plan.count(") Sort")) == (1, 1)
+
+
 @pytest.mark.parametrize(("strict", "second"), [(False, "hit"), (True, "miss_ok")])
 def test_strict_keys_tell_histogram_thresholds_apart(spark, strict, second):
     assert outcomes(label_repeats(frame(spark, "requests", HISTOGRAMS), strict=strict)) == ["miss_ok", second]

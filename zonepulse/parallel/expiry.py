@@ -36,26 +36,26 @@ def with_source(
     that stores is its own source. Rows are taken in the order of the timestamp ``time``, then ``tie``.
     """
     hot = HotGroups.find(rows, key)
-    timed = rows.withColumns({"_at": F.unix_micros(time), "_until": F.unix_micros(time) + ttl_us})
-    source = F.struct(tie, F.col("_until").alias("expires_us"), *carry)
-    labelled = _walk(timed.where(~hot.holds_row()).withColumn("source", source), key, [tie], keep)
+    timed = rows.withColumns({"_at": F.unix_micros(time), "expires_us": F.unix_micros(time) + ttl_us})
+    passed_on = [tie, "expires_us", *carry]
+    labelled = _walk(timed.where(~hot.holds_row()), key, [tie], keep, passed_on)
     if not hot:
-        return labelled.select(*keep, "source")
+        return labelled
 
     # A hot key's few storing rows are found first and then handed out by a join. A period of one TTL has at
     # most one of them, and a row's source lies in its own period or the one before.
     hot_rows = timed.where(hot.holds_row())
-    firsts = hot_rows.groupBy(*key, "_at", "_until").agg(*[F.min_by(name, tie).alias(name) for name in (tie, *carry)])
+    firsts = hot_rows.groupBy(*key, "_at").agg(*[F.min_by(name, tie).alias(name) for name in passed_on])
     stores = _storing_instants(materialize(firsts, "instants"), key, hot).select(
         *key,
         F.explode(F.array("_period", F.col("_period") + 1)).alias("_period"),
         F.col("_at").alias("_stored_at"),
-        source.alias("source"),
+        F.struct(*passed_on).alias("source"),
     )
     in_periods = hot_rows.withColumn("_period", _period())
     offered = look_up(in_periods, materialize(stores, "stores"), [*key, "_period"], [tie])
     in_force = (F.col("_stored_at") <= F.col("_at")) & (F.col("_at") < F.col("source.expires_us"))
-    return labelled.select(*keep, "source").unionByName(offered.where(in_force).select(*keep, "source"))
+    return labelled.unionByName(offered.where(in_force).select(*keep, "source"))
 
 
 def count_stores(
@@ -86,7 +86,7 @@ def count_stores(
         instants = timed.where(hot.holds_row()).groupBy(*key, "_at").agg(F.count("*").alias("uses"))
         instants = materialize(instants, "instants")
         each_ttl = F.explode(F.lit(list(ttls_us)).cast("array<long>"))
-        trials = instants.withColumn("ttl_us", each_ttl).withColumn("_until", F.col("_at") + F.col("ttl_us"))
+        trials = instants.withColumn("ttl_us", each_ttl).withColumn("expires_us", F.col("_at") + F.col("ttl_us"))
         stores = _storing_instants(trials, [*key, "ttl_us"], hot).select(*by, "ttl_us", F.lit(1).alias("stores"))
         keys = instants.groupBy(*key).agg(F.sum("uses").alias("uses"), F.lit(1).alias("keys"))
         for part in (stores, keys.select(*by, "uses", "keys", each_ttl.alias("ttl_us"))):
@@ -95,13 +95,17 @@ def count_stores(
 
 
 def _in_order(rows: DataFrame, key: Sequence[str], ties: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """Bring each key's rows together in time order. A flag on its first row stands in for the key itself."""
-    hashed_key, order = ["_key_hash", *key], ["_at", *ties]
+    """Bring each key's rows together in time order. A flag on its first row stands in for the key itself.
+
+    The window and the final order agree, so Spark sorts once; and it sorts fastest with a hash in front.
+    """
+    order, whole_key = [*key, "_at", *ties], F.struct(*key)
+    key_before = F.lag(whole_key).over(Window.partitionBy("_key_hash").orderBy(*order))
     return (
         rows.withColumn("_key_hash", F.xxhash64(*key))
-        .withColumn("_is_first", F.row_number().over(Window.partitionBy(*hashed_key).orderBy(*order)) == 1)
-        .sortWithinPartitions(*hashed_key, *order)
-        .select(*keep, "_is_first", "_at")
+        .withColumn("_is_first", ~whole_key.eqNullSafe(key_before))
+        .sortWithinPartitions("_key_hash", *order)
+        .select(*dict.fromkeys([*keep, "_is_first", "_at"]))
     )
 
 
@@ -114,25 +118,29 @@ def _mark_stores(is_first: np.ndarray, at: np.ndarray, until: np.ndarray, expiry
     return stores, expiry
 
 
-def _walk(rows: DataFrame, key: Sequence[str], ties: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """Stream each key's rows in order, replacing ``source`` by that of the last row that stored."""
-    ordered = _in_order(rows, key, ties, [*keep, "source", "_until"])
-    return ordered.mapInArrow(_propagate_sources, ordered.schema)
+def _walk(
+    rows: DataFrame, key: Sequence[str], ties: Sequence[str], keep: Sequence[str], passed_on: Sequence[str]
+) -> DataFrame:
+    """Each row's ``keep`` columns and, as ``source``, the ``passed_on`` columns of the last row that stored."""
 
+    def attach_sources(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expiry, in_force = 0, None
+        for batch in batches:
+            is_first, at, until = (np.asarray(batch[name]) for name in ("_is_first", "_at", "expires_us"))
+            stores, expiry = _mark_stores(is_first, at, until, expiry)
+            own = batch.select(passed_on).to_struct_array()
+            # Place 0 holds the source that is still in force from the previous batch.
+            candidates = pa.concat_arrays([own[:1] if in_force is None else in_force, own])
+            sources = candidates.take(np.maximum.accumulate(stores * np.arange(1, len(batch) + 1)))
+            in_force = sources[-1:]
+            yield batch.select(keep).append_column("source", sources)
 
-def _propagate_sources(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    expiry, carried = 0, None
-    for batch in batches:
-        stores, expiry = _mark_stores(*(np.asarray(batch[name]) for name in ("_is_first", "_at", "_until")), expiry)
-        # Place 0 holds the source that is still in force from the previous batch.
-        candidates = pa.concat_arrays([batch["source"][:1] if carried is None else carried, batch["source"]])
-        sources = candidates.take(np.maximum.accumulate(stores * np.arange(1, len(batch) + 1)))
-        carried = sources[-1:]
-        yield batch.set_column(batch.schema.get_field_index("source"), batch.field("source"), sources)
+    ordered = _in_order(rows, key, ties, [*keep, *passed_on, "expires_us"])
+    return ordered.mapInArrow(attach_sources, ordered.select(*keep, F.struct(*passed_on).alias("source")).schema)
 
 
 def _ttl() -> Column:
-    return F.col("_until") - F.col("_at")
+    return F.col("expires_us") - F.col("_at")
 
 
 def _period() -> Column:
@@ -151,14 +159,14 @@ def _storing_instants(instants: DataFrame, key: Sequence[str], hot: HotGroups) -
     phased = instants.withColumns({"_period": _period(), "_phase": F.pmod("_at", _ttl()) / _ttl()})
     bands = hot.slice(phased, ["_phase"]).drop("_phase")
     by_band = bands.groupBy(*key, SLICE)
-    entries = by_band.applyInArrow(_entries_with_exit, bands.schema).withColumn("source", F.col("_at"))
-    taken = _walk(entries, key, [], [*key, SLICE]).where(F.col("source") == F.col("_at"))
+    entries = by_band.applyInArrow(_entries_with_exit, bands.schema)
+    taken = _walk(entries, key, [], [*key, SLICE, "_at"], ["_at"]).where(F.col("source._at") == F.col("_at"))
     return by_band.cogroup(taken.groupBy(*key, SLICE)).applyInArrow(_expand_entries, bands.schema)
 
 
 def _successors(band: pa.Table) -> np.ndarray:
     """For each sorted instant, the place of the next storing one, or its own if that is in another band."""
-    at, until, period = (band[name].to_numpy() for name in ("_at", "_until", "_period"))
+    at, until, period = (band[name].to_numpy() for name in ("_at", "expires_us", "_period"))
     following = np.minimum(np.searchsorted(at, until), len(at) - 1)
     stays = (at[following] >= until) & (period[following] == period + 1)
     return np.where(stays, following, np.arange(len(at)))
@@ -170,8 +178,8 @@ def _entries_with_exit(band: pa.Table) -> pa.Table:
     while not np.array_equal(exits, further := exits[exits]):
         exits = further
     _, entries = np.unique(band["_period"].to_numpy(), return_index=True)
-    last_expiry = band["_until"].take(exits[entries])
-    return band.take(entries).set_column(band.schema.get_field_index("_until"), "_until", last_expiry)
+    last_expiry = band["expires_us"].take(exits[entries])
+    return band.take(entries).set_column(band.schema.get_field_index("expires_us"), "expires_us", last_expiry)
 
 
 def _expand_entries(band: pa.Table, taken: pa.Table) -> pa.Table:
