@@ -1,11 +1,37 @@
 """The commands, chained as a deployment would chain them."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.rows import at, request, tuples, write_tables
 from zonepulse.cli import batch, build_parser, main, streams
 from zonepulse.jobs import reports
 
+OTHER_COMMANDS = [
+    "query zone_count --format csv --out {out}",
+    "assign-zones --target {out}",
+    "merge-totals --files {empty} --target {out}",
+    "answer --target {out}",
+    "replay-dead-letters --topics {out}-topics --target {out}",
+    "decode --target {out}",
+    "latest-events --limit 3 --out {out}",
+    "backfill --target {out}",
+    "sample-backlog --reports {out}",
+    "export-windows --reports {out}",
+    "freshness --reports {out}",
+    "dashboard --as-of 2024-01-01T00:05 --out {out}",
+    "evaluate --scenarios steady --reports {out}",
+    "intake --topics {out}-topics --target {out} --once",
+    "store-windows --target {out} --once",
+    "dedup --target {out} --once",
+    "count-runs --target {out} --once",
+    "track-completion --target {out} --once",
+    "alert --target {out} --once",
+    "zone-totals --target {out} --once",
+    "top-zones --target {out} --once",
+]
+
 
 def run(command_line: str) -> None:
     main(command_line.split())
@@ -33,36 +59,16 @@ def test_from_building_files_and_requests_to_the_comparison_table(spark, tmp_pat
     assert tuples(compared, "scenario", "windows", "hit_rate_avg", "retry_rate_max") == [("steady", 2, 0.6667, 0.2)]
 
 
-@pytest.mark.parametrize(
-    "command_line",
-    [
-        "query zone_count --format csv --out {out}",
-        "assign-zones --target {out}",
-        "merge-totals --files {empty} --target {out}",
-        "answer --target {out}",
-        "replay-dead-letters --topics {empty} --target {out}",
-        "decode --target {out}",
-        "latest-events --limit 3 --out {out}",
-        "backfill --target {out}",
-        "sample-backlog --reports {out}",
-        "export-windows --reports {out}",
-        "freshness --reports {out}",
-        "dashboard --as-of 2024-01-01T00:05 --out {out}",
-        "evaluate --scenarios steady --reports {out}",
-        "intake --topics {empty} --target {out} --once",
-        "store-windows --target {out} --once",
-        "dedup --target {out} --once",
-        "count-runs --target {out} --once",
-        "track-completion --target {out} --once",
-        "alert --target {out} --once",
-        "zone-totals --target {out} --once",
-        "top-zones --target {out} --once",
-    ],
-)
-def test_a_command_reads_the_tables_and_writes_its_output(spark, odd_dir, tmp_path, command_line):
+def test_the_other_commands_read_the_tables_and_write_their_output(spark, odd_dir, tmp_path):
     (tmp_path / "empty").mkdir()
-    run(f"{command_line} --data {odd_dir}".format(out=tmp_path / "out", empty=tmp_path / "empty"))
-    assert (tmp_path / "out").is_dir()
+    names = [line.split()[0] for line in OTHER_COMMANDS]
+
+    def run_on_odd_tables(line: str, name: str) -> None:
+        run(f"{line} --data {odd_dir}".format(out=tmp_path / name, empty=tmp_path / "empty"))
+
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(run_on_odd_tables, OTHER_COMMANDS, names))
+    assert [name for name in names if not (tmp_path / name).is_dir()] == []
 
 
 def test_the_queries_are_listed_with_their_purposes(capsys):
