@@ -14,6 +14,7 @@ from tests.odd_tables import odd_tables
 from tests.rows import Feed, at, dicts, event, forget_last_commit, frame, lag_samples, tuples, window_write
 from zonepulse.plans import catalog, equivalent_sql
 from zonepulse.plans.windows import RECORDING_CLOCK, live_visibility_latency
+from zonepulse.session import PARTITIONS_SETTING
 from zonepulse.sources.search_index import SearchIndex
 from zonepulse.sources.tables import read_table
 from zonepulse.sources.topics import FileTopics
@@ -139,6 +140,16 @@ def test_a_late_event_counts_only_in_windows_that_are_still_open(spark, tmp_path
     assert query.lastProgress.stateOperators[0].numRowsTotal == 5
 
 
+def test_a_local_stream_has_a_state_partition_per_core_unless_the_session_sets_a_number(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.unset(PARTITIONS_SETTING)
+    messages = Feed(session, tmp_path, "metric_messages").deliver(metric_messages(0))
+    query = MetricsStream(session, str(tmp_path)).start(messages)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert session.conf.get(PARTITIONS_SETTING, None) is None
+
+
 def test_a_new_subscriber_starts_with_the_next_message(spark, tmp_path):
     topics, stream = FileTopics(spark, f"{tmp_path}/topics"), MetricsStream(spark, f"{tmp_path}/job")
     for name, t in (("before", 0), ("after", 600)):

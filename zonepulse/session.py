@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 _changing_settings = threading.RLock()
 
 
@@ -36,7 +38,7 @@ def build_session(
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(PARTITIONS_SETTING))
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from zonepulse.folders import Folder
-from zonepulse.session import is_local, session_settings
+from zonepulse.session import PARTITIONS_SETTING, is_local, session_settings
 from zonepulse.sources.batch_tables import BatchLog, KeyedTable
 from zonepulse.workspace import scratch_scope
 
@@ -33,6 +33,12 @@ def large_state(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {} if leave_as_is else ROCKSDB_STATE)
 
 
+def _fitted_to_machine(spark: SparkSession) -> AbstractContextManager[None]:
+    """On one machine, a partition per core unless the session says otherwise: streams never merge Spark's 200."""
+    leave_as_is = not is_local(spark) or spark.conf.get(PARTITIONS_SETTING, None)
+    return session_settings(spark, {} if leave_as_is else {PARTITIONS_SETTING: spark.sparkContext.defaultParallelism})
+
+
 def stream_writer(stream: DataFrame, checkpoint: str, trigger: str | None) -> DataStreamWriter:
     """A writer that fires every ``trigger`` interval or, without one, until nothing is waiting."""
     timing = {"processingTime": trigger} if trigger else {"availableNow": True}
@@ -58,7 +64,8 @@ def start_batches(
         with scratch_scope(batch.sparkSession):
             handle(batch, batch_id)
 
-    return stream_writer(stream, checkpoint, trigger).outputMode("update").foreachBatch(handle_and_tidy_up).start()
+    with _fitted_to_machine(stream.sparkSession):
+        return stream_writer(stream, checkpoint, trigger).outputMode("update").foreachBatch(handle_and_tidy_up).start()
 
 
 def delivery_name(batch: DataFrame, batch_id: int) -> str:
