@@ -1,0 +1,146 @@
+"""Ready-made corpus queries: functions of ``(spark, data_dir)`` that apply one operator to a whole table.
+
+``data_dir`` holds ``documents``, ``labels``, ``embeddings`` and ``pages`` as ``NAME.parquet``. Vocabulary files
+are looked for in ``tokenizer_dir``, by default the folder that the environment variable ``TOKENIZER_DIR`` names.
+Queries that give a row per document do so for repeated rows and null ids too, and none for an empty table.
+"""
+
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from zonepulse.llm import vantage_trees
+from zonepulse.llm.byte_bpe import ByteBpe, read_ranks
+from zonepulse.llm.exact_dedup import exact_duplicates
+from zonepulse.llm.labelled import fold
+from zonepulse.llm.minhash import Sketcher
+from zonepulse.llm.mixing import plan_mix
+from zonepulse.llm.near_dedup import near_duplicates
+from zonepulse.llm.quality import fit_quality
+from zonepulse.llm.texts import word_count
+from zonepulse.llm.token_files import read_token_files, write_token_files
+from zonepulse.llm.toxicity import fit_toxicity
+from zonepulse.llm.word_pieces import WordPieces
+from zonepulse.parallel.running import count, running
+from zonepulse.workspace import materialize, scratch_path
+
+DECISION_THRESHOLD = 0.7
+PRUNING_FACTOR = 1.5
+END_OF_DOCUMENT = 2
+
+# The standard mix: the weights that the sorted sources get in turn, its size against the corpus, and the most
+# copies of a document.
+MIX_WEIGHTS = (5, 2, 1)
+MIX_SHARE = 1.5
+MIX_MAX_COPIES = 2
+
+# For each label, the number of folds and the one that is held out of training.
+_HELD_OUT = {"quality": (4, 2), "toxic": (3, 1)}
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: shingles of three words, and a similarity of 0.85 or more."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), Sketcher(shingle_words=3, threshold=0.85))
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that are equal but for the case of A-Z, and the one that stays."""
+    verdicts = exact_duplicates(read_table(spark, data_dir, "documents"))
+    return verdicts.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every embedding whose id is divisible by 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    index = vantage_trees.build_index(embeddings)
+    return vantage_trees.search(index, embeddings.where(F.col("vec_id") % 100 == 0), k=10, factor=PRUNING_FACTOR)
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of BPE tokens, with digests of its ids and of the bytes that they decode to."""
+    return encode_documents(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the standard mix takes of each document."""
+    docs = read_table(spark, data_dir, "documents")
+    sized = materialize(docs.select("doc_id", "source", word_count("text").alias("size")), "sized")
+    plan = plan_mix(sized, standard_weights(sized), MIX_SHARE, MIX_MAX_COPIES)
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return plan.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
+
+
+def word_piece_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's words, its tokens under greedy longest-match word pieces, and its unknown words."""
+    pieces = WordPieces.from_sentencepiece(_vocabulary(tokenizer_dir, "piece_bpe_32k.model"))
+    counted = read_table(spark, data_dir, "documents").select("doc_id", pieces.count("text").alias("counts"))
+    return counted.select("doc_id", "counts.*")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is of good quality, learned without the held-out ones."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_quality(docs, training_labels(spark, data_dir, "quality"))
+    return _decisions(docs, "quality", model.score("text"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic, learned without the held-out ones."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, training_labels(spark, data_dir, "toxic"))
+    return _decisions(docs, "toxic", model.score("text"))
+
+
+def token_file_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the corpus as token files, and read back each document's place, length and checksum."""
+    folder, tokenizer = scratch_path(spark, "tokens"), _vocabulary(tokenizer_dir, "byte_bpe_50k.json")
+    write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer, END_OF_DOCUMENT)
+    return read_token_files(spark, folder, with_ids=False)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the corpus tables."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def training_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    """The ``doc_id`` and ``label`` of the rows that are not held out for this column of ``labels``."""
+    return read_table(spark, data_dir, "labels").where(~_held_out(label)).select("doc_id", F.col(label).alias("label"))
+
+
+def standard_weights(docs: DataFrame) -> DataFrame:
+    """Give the sources, sorted by code point with null last, the ``MIX_WEIGHTS`` in turn."""
+    sources = docs.select(F.col("source").cast("string")).distinct().withColumn("is_null", F.isnull("source"))
+    placed = running(sources, [], ["is_null", "source"], place=count())
+    turn = ((F.col("place") - 1) % len(MIX_WEIGHTS)).cast("int")
+    return placed.select("source", F.get(F.lit(list(MIX_WEIGHTS)), turn).alias("weight"))
+
+
+def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each row's ``doc_id``, ``n_tokens``, the digests of its ids and of their decoding, and its ``ids``."""
+    codec = ByteBpe(read_ranks(_vocabulary(tokenizer_dir, "byte_bpe_multi_50k.tiktoken")))
+    return docs.select("doc_id", codec.encode("text").alias("ids")).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        "ids",
+    )
+
+
+def _vocabulary(tokenizer_dir: str | None, name: str) -> Path:
+    if not (folder := tokenizer_dir or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"Pass tokenizer_dir, or set TOKENIZER_DIR to the folder that holds {name}.")
+    return Path(folder, name)
+
+
+def _held_out(label: str) -> Column:
+    folds, held_out = _HELD_OUT[label]
+    return fold(F.col("doc_id"), folds).eqNullSafe(held_out)
+
+
+def _decisions(docs: DataFrame, label: str, score: Column) -> DataFrame:
+    scored = docs.select("doc_id", _held_out(label).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= DECISION_THRESHOLD).cast("int"))
