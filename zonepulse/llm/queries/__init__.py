@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from zonepulse.llm import vantage_trees
 from zonepulse.llm.byte_bpe import ByteBpe, read_ranks
 from zonepulse.llm.exact_dedup import exact_duplicates
+from zonepulse.llm.html_extraction import extract_text
 from zonepulse.llm.labelled import fold
 from zonepulse.llm.minhash import Sketcher
 from zonepulse.llm.mixing import plan_mix
@@ -72,6 +73,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, and its length in code points."""
+    extracted = extract_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def word_piece_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's words, its tokens under greedy longest-match word pieces, and its unknown words."""
     pieces = WordPieces.from_sentencepiece(_vocabulary(tokenizer_dir, "piece_bpe_32k.model"))
