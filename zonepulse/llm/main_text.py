@@ -32,27 +32,30 @@ class _Part:
 
 def main_text(page: Block, wrapper: Term) -> str:
     """The article's blocks in page order, one per line."""
-    root = _weigh(page, wrapper, True)
+    root = _weigh(page, wrapper, template_weight=None)
     if root is None or not root.weight:
         # On a site whose pages all carry the same article, that article looks like the template.
-        root = _weigh(page, wrapper, False)
+        root = _weigh(page, wrapper, template_weight=1)
     return "\n".join(text for part in _article(root) for text in _texts(part)) if root else ""
 
 
-def _weigh(block: Block, term: Term | None, drop_template: bool) -> _Part | None:
+def _weigh(block: Block, term: Term | None, template_weight: float | None) -> _Part | None:
+    """Template texts are left out, unless they are given a weight per character."""
     if block.furniture:
         return None
     if block.tag == TEXT:
         if term is None:
             return _Part(block, [], block.plain_chars)
-        is_template = term.digest and term.seen >= MIN_TEMPLATE_SUPPORT and term.digest == text_digest(block.text)
-        return None if is_template and drop_template else _Part(block, [], term.plain_chars / term.seen)
+        if term.digest and term.seen >= MIN_TEMPLATE_SUPPORT and term.digest == text_digest(block.text):
+            return None if template_weight is None else _Part(block, [], template_weight * block.plain_chars)
+        return _Part(block, [], term.plain_chars / term.seen)
 
     terms = term.match(block.children) if term else [None] * len(block.children)
     parts = []
     for child, child_term in zip(block.children, terms):
-        own_headline = child.tag == "h1" and block.tag == "article"
-        if part := _weigh(child, child_term, drop_template and not own_headline):
+        # An article keeps its headline even if all articles of the site have the same one.
+        spared = template_weight is None and child.tag == "h1" and block.tag == "article"
+        if part := _weigh(child, child_term, 0 if spared else template_weight):
             part.one_of_many = bool(child_term and child_term.repeated)
             parts.append(part)
     if not parts:

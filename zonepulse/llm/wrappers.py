@@ -208,7 +208,9 @@ def _match(terms: list[Term], labels: list[str]) -> list[Term] | None:
         end = first + len(_members(term))
         if term.label == GROUP and term.children:
             leaps[first] += [end] * term.optional
-            nexts[end - 1].insert(-1, first)
+            last_required = max((number for number in range(first, end) if not members[number].optional), default=first)
+            for number in range(last_required, end):
+                nexts[number].append(first)
         first = end
 
     def reach(states: list[int], path: tuple | None, found: dict[int, tuple | None]) -> dict[int, tuple | None]:
