@@ -18,28 +18,34 @@ from zonepulse.llm.labelled import draw_sample, sigmoid
 from zonepulse.llm.texts import map_texts
 
 # Texts are compressed in pieces of at most this size: further into a text, its own past outdoes any dictionary.
-_PIECE_BYTES = 2048
+_PIECE_BYTES = 512
+# A text of this size counts for half: in so few bytes, one chance match would otherwise decide.
+_HALF_TRUST_BYTES = 64
 _LEVEL = 3
 _CALIBRATION_STEPS = 100
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The two dictionaries, and the line that turns an advantage of the good one into log odds."""
+    """The two dictionaries, the log odds of a good text, and the line by which an advantage changes those."""
 
     good: bytes
     bad: bytes
+    prior: float
     slope: float = 0.0
     intercept: float = 0.0
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is good. Null and empty texts score like an advantage of 0."""
+        """The probability that a whole text is good. Null and empty texts score the share of good labels."""
+        # A copy leaves the compressors behind, which cannot be sent to the executors.
         model = replace(self)
+        return map_texts(text, lambda texts: pa.array(model.probabilities(texts)), "double")
 
-        def score_block(texts: list[bytes]) -> pa.Array:
-            return pa.array(sigmoid(model.slope * model.advantages(texts) + model.intercept))
-
-        return map_texts(text, score_block, "double")
+    def probabilities(self, texts: list[bytes]) -> np.ndarray:
+        """The scores of a block of texts."""
+        sizes = np.array([len(text) for text in texts])
+        evidence = self.slope * self.advantages(texts) + self.intercept
+        return sigmoid(self.prior + sizes / (sizes + _HALF_TRUST_BYTES) * evidence)
 
     def advantages(self, texts: list[bytes]) -> np.ndarray:
         """The bytes that the good dictionary saves over the bad one, per byte of each text."""
@@ -61,7 +67,7 @@ def fit_quality(
     labels: DataFrame,
     max_rows: int = 3000,
     max_bytes: int = 8 << 20,
-    dictionary_bytes: int = 112 << 10,
+    dictionary_bytes: int = 384 << 10,
 ) -> QualityModel:
     """Fit on a ``draw_sample`` of at most ``max_rows`` and ``max_bytes`` of each label, where 1 is good.
 
@@ -71,13 +77,13 @@ def fit_quality(
     sample = draw_sample(docs, labels, max_rows, max_bytes)
     classes = [list(dict.fromkeys(texts)) for texts in (sample.positives, sample.negatives)]
     if min(map(len, classes)) < 2:
-        return QualityModel(b"", b"", intercept=sample.prior)
+        return QualityModel(b"", b"", sample.prior)
     good, bad = ([text for n, text in enumerate(texts) if n % 3 != 1] for texts in classes)
     # Equal sizes keep a dictionary from winning merely because more text was at hand for it.
     size = min(dictionary_bytes, *(sum(map(len, texts)) for texts in (good, bad)))
-    model = QualityModel(_dictionary(good, size), _dictionary(bad, size))
+    model = QualityModel(_dictionary(good, size), _dictionary(bad, size), sample.prior)
     slope, intercept = _calibrate(*(model.advantages(texts[1::3]) for texts in classes))
-    return replace(model, slope=slope, intercept=intercept + sample.prior)
+    return replace(model, slope=slope, intercept=intercept)
 
 
 def _pieces(text: bytes) -> list[bytes]:
