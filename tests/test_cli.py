@@ -23,6 +23,8 @@ OTHER_COMMANDS = [
     "dashboard --as-of 2024-01-01T00:05 --out {out}",
     "evaluate --scenarios steady --reports {out}",
     "intake --topics {out}-topics --target {out} --once",
+    "replay-failures --target {out}",
+    "live --topics {out}-topics --target {out} --once",
     "store-windows --target {out} --once",
     "dedup --target {out} --once",
     "count-runs --target {out} --once",
@@ -47,8 +49,11 @@ def test_from_building_files_and_requests_to_the_comparison_table(spark, tmp_pat
 
     run(f"load-buildings --files {home}/files --target {home}/buildings")
     run(f"publish --data {home} {topics} --delivery first")
-    run(f"consume {topics} --buildings {home}/buildings --target {home}/consumer --max-attempts 2 --once")
-    run(f"record --event-log {home}/consumer/log {topics} --target {home}/recorder --once")
+    for mode in ("main", "retry"):
+        options = f"--mode {mode} --buildings {home}/buildings --max-attempts 2"
+        run(f"consume {topics} {options} --target {home}/consumer --once")
+    logs = f"{home}/consumer/main/log {home}/consumer/retry/log"
+    run(f"record --event-log {logs} {topics} --target {home}/recorder --once")
     run(f"metrics-stream {topics} --starting earliest --target {home}/metrics --once")
     run(f"run-stats --event-log {home}/recorder/log --reports {report_dir}")
     run(f"summarize --windows {home}/metrics --reports {report_dir}")

@@ -4,10 +4,13 @@ import json
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tests.odd_tables import odd_tables
 from tests.rows import at, by_key, dicts, event, frame, request, tuples
 from zonepulse import schemas
+from zonepulse.cli import build_parser
+from zonepulse.cli.inputs import Inputs
 from zonepulse.functions.times import parse_iso, parse_iso_leniently
 from zonepulse.jobs.metrics import DecodedMessages
 from zonepulse.jobs.requests import publish_requests
@@ -51,6 +54,10 @@ def test_parameters_are_read_as_the_service_reads_them(spark):
         '{"confidence_min": null, "bins": 0}': ("bad_parameter", None, 5, 0),
         '{"confidence_min": [0.5]}': ("bad_parameter", None, 5, 0),
         '{"bins": "2.5"}': ("bad_parameter", 0.0, None, 0),
+        '{"bins": true, "retry_count": true}': ("ok", 0.0, None, 0),
+        '{"bins": []}': ("ok", 0.0, 5, 0),
+        '{"bins": {}}': ("ok", 0.0, 5, 0),
+        '{"bins": [3]}': ("ok", 0.0, None, 0),
         '{"bins": 3': ("unreadable", None, None, None),
         '{"bins": 3}{}': ("unreadable", None, None, None),
         '{"bins": 3},null]': ("unreadable", None, None, None),
@@ -111,6 +118,18 @@ def test_kafka_records_carry_the_envelope_in_headers(spark):
     assert tuples(kafka.from_records(without_headers), "msg_id", "run_id") == [(65538, 7)]
 
 
+@pytest.mark.parametrize(("topic", "fails_on_loss"), [("queries.main", "true"), ("metrics-topic", "false")])
+def test_kafka_skips_lost_metrics_but_never_lost_requests(spark, monkeypatch, topic, fails_on_loss):
+    seen = {}
+    monkeypatch.setattr(DataStreamReader, "options", lambda reader, **options: seen.update(options) or reader)
+    monkeypatch.setattr(DataStreamReader, "load", lambda reader, **options: seen.update(options))
+    monkeypatch.setattr(KafkaTopics, "from_records", lambda topics, records: None)
+    options = "--topics kafka://broker.invalid:9092 --topic-option kafka.client.id=a=b --messages-per-trigger 500"
+    Inputs(build_parser().parse_args(f"consume --target unused {options}".split())).topics().subscribe(topic)
+    assert (seen["subscribe"], seen["failOnDataLoss"]) == (topic, fails_on_loss)
+    assert (seen["kafka.client.id"], seen["maxOffsetsPerTrigger"]) == ("a=b", "500")
+
+
 def test_starting_from_the_latest_message_needs_a_checkpoint(spark, tmp_path):
     with pytest.raises(ValueError, match="checkpoint"):
         FileTopics(spark, str(tmp_path)).subscribe("queries.main", starting="latest")

@@ -72,8 +72,9 @@ def test_running_statistics_end_at_those_of_the_whole_run(events):
 @pytest.mark.parametrize(("limit", "first_kept"), [(3, 1198), (1100, 101), (0, 1), (5000, 1)])
 def test_the_latest_events_go_by_arrival(spark, limit, first_kept):
     logged = frame(spark, "metric_events", [event(seq, -seq) for seq in range(1, 1201)])
-    kept = tuples(run_stats.latest_events(logged, limit), "row_no", "seq")
-    assert kept == list(enumerate(range(first_kept, 1201), start=1))
+    kept = run_stats.latest_events(logged, limit)
+    assert ("row_no", "int") in kept.dtypes
+    assert tuples(kept, "row_no", "seq") == list(enumerate(range(first_kept, 1201), start=1))
 
 
 def test_a_negative_limit_is_refused(events):

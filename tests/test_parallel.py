@@ -3,7 +3,7 @@
 import dataclasses
 import math
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -19,7 +19,7 @@ from zonepulse.parallel.expiry import count_stores, with_source
 from zonepulse.parallel.hot_groups import SLICE, HotGroups
 from zonepulse.parallel.joins import join_as_of, look_up
 from zonepulse.parallel.percentiles import aggregate_with_percentiles, interpolated, nearest_rank, next_rank
-from zonepulse.parallel.recency import recency_hits
+from zonepulse.parallel.recency import reuse_distances
 from zonepulse.parallel.running_percentiles import running_percentiles, select_in_prefixes
 from zonepulse.schemas import DOUBLE, INSTANT, INT, LONG, TEXT, record
 
@@ -134,7 +134,8 @@ def test_percentiles_of_everything_so_far(either_spark, rows):
     }
     moments = [{"group": group, "time": time, "seen": len(values)} for (group, time), values in seen.items()]
     asked = frame(either_spark, record(group=TEXT, time=LONG, seen=LONG), moments)
-    found = running_percentiles(rows.dropna(subset="value"), asked, ["group"], {"p": interpolated(0.7)})
+    values = rows.dropna(subset="value").groupBy("group", "time", "value").agg(F.count("*").alias("copies"))
+    found = running_percentiles(values, asked, ["group"], {"p": interpolated(0.7)})
     expected = {moment: np.percentile(values, 70) for moment, values in seen.items() if values}
     assert {(group, time): p for group, time, p in tuples(found)} == pytest.approx(expected)
 
@@ -176,16 +177,16 @@ def test_stores_are_counted_for_several_expiry_times_at_once(rows):
         assert (uses, keys, stores) == (len(GROUPS[group]), 1, len(storing))
 
 
-def test_hits_by_recency(rows):
-    capacities, expected = (1, 3, 10), Counter()
+def test_reuse_distances_count_the_distinct_keys_in_between(rows):
+    expected = {}
     for group, members in GROUPS.items():
-        recent = []
-        for row in members:
-            expected.update((group, capacity) for capacity in capacities if row["key"] in recent[:capacity])
-            recent = [row["key"], *(key for key in recent if key != row["key"])]
-    counted = tuples(recency_hits(rows, ["group"], ["key"], ["time", "n"], capacities))
-    assert Counter({(group, capacity): hits for group, capacity, _, hits in counted}) == expected
-    assert all(uses == len(GROUPS[group]) for group, _, uses, _ in counted)
+        keys = [row["key"] for row in members]
+        for place, key in enumerate(keys):
+            earlier = keys[:place][::-1]
+            expected[group, place + 1] = len(set(earlier[: earlier.index(key)])) if key in earlier else None
+    found = tuples(reuse_distances(rows, ["group"], ["key"], ["time", "n"]))
+    assert len(found) == len(ROWS)
+    assert {(group, place): distance for group, place, distance in found} == expected
 
 
 def test_an_as_of_join_takes_the_last_row_at_or_before(rows):

@@ -9,6 +9,7 @@ from zonepulse import schemas
 from zonepulse.jobs import reports
 from zonepulse.jobs.metrics import backfill_windows
 from zonepulse.sources.reports import read_scenario_files
+from zonepulse.sources.summary_files import SUMMARY, write_summary_files
 
 RUNS = [
     {"run_id": 1, "scenario": "steady", "started_at": at(0)},
@@ -22,8 +23,7 @@ def csv_lines(folder: Path) -> list[dict]:
 
 
 def documents(folder: Path) -> dict[int, dict]:
-    parsed = [json.loads(line) for file in folder.glob("*.json") for line in file.read_text().splitlines()]
-    return {document["run_id"]: document for document in parsed}
+    return {int(file.parent.name.split("=")[1]): json.loads(file.read_text()) for file in folder.glob("*/*.json")}
 
 
 def main_lag(run_id: int, t: float, lag: int) -> dict:
@@ -33,7 +33,7 @@ def main_lag(run_id: int, t: float, lag: int) -> dict:
 def test_exported_windows_have_fixed_columns_in_time_order(either_spark, tmp_path):
     writes = [window_write(n, -30 * n, run_id=1 + n // 20, ok_events=n) for n in range(22)]
     reports.export_windows(frame(either_spark, "window_updates", writes), str(tmp_path))
-    assert len(list(tmp_path.glob("windows/version=0/run_id=2/*"))) == 1
+    assert [line["ok_events"] for line in csv_lines(tmp_path / "windows/version=0/run_id=2")] == ["21", "20"]
     lines = csv_lines(tmp_path / "windows/version=0/run_id=1")
     assert list(lines[0]) == ["window_start", "window_end", *schemas.WINDOW_MEASURES.names]
     assert [int(line["ok_events"]) for line in lines] == list(reversed(range(20)))
@@ -56,7 +56,7 @@ def test_each_run_has_a_statistics_document(spark, tmp_path):
     written = documents(tmp_path / "stats/version=0")
     assert written[1]["outcomes"] == {"hit": 1, "unknown": 1}
     assert written[1]["by_type"]["Q1"]["p95_ms"] == 1.0
-    assert written[2] == {"run_id": 2, "total_events": 0}
+    assert written[2] == {"total_events": 0}
 
 
 def test_the_backlog_series_is_rounded_in_its_files_only(spark, tmp_path):
@@ -94,7 +94,27 @@ def test_the_freshness_report_skips_unreadable_times(spark, tmp_path):
     writes = [window_write(1, 0, ingested_at="2024-01-01T00:01:02.346Z"), window_write(2, 30, ingested_at="soon")]
     reports.report_freshness(frame(spark, "window_updates", writes), str(tmp_path))
     assert [line["viz_latency_s"] for line in csv_lines(tmp_path / "freshness/version=0/run_id=1")] == ["2.35"]
-    assert [line["p95_s"] for line in csv_lines(tmp_path / "freshness_summary/version=0")] == ["2.3"]
+    assert [line["p95_s"] for line in csv_lines(tmp_path / "freshness_summary/version=0/run_id=1")] == ["2.3"]
+
+
+def test_a_freshness_report_replaces_exactly_the_runs_that_it_is_given(spark, tmp_path):
+    readable = at(61).isoformat()
+    for texts in ({1: readable, 2: readable}, {2: "soon", 3: readable}):
+        writes = [window_write(run_id, run_id=run_id, ingested_at=text) for run_id, text in texts.items()]
+        reports.report_freshness(frame(spark, "window_updates", writes), str(tmp_path))
+    for report in (reports.FRESHNESS, reports.FRESHNESS_SUMMARY):
+        assert tuples(report.read(spark, str(tmp_path)), "run_id") == [(1,), (3,)]
+
+
+def test_a_rerun_without_polls_or_timed_events_leaves_nothing_stale(spark, tmp_path):
+    runs = frame(spark, "runs", RUNS)
+    for polls, events in (([main_lag(1, 0, 9)], [event(2, run_id=2)]), ([], [event(2, run_id=2, ts=0.0)])):
+        logged = frame(spark, "metric_events", [event(1), *events])
+        reports.evaluate_runs(logged, frame(spark, "offset_snapshots", polls), runs, str(tmp_path))
+        backfilled = backfill_windows(logged, f"{tmp_path}/backfill")
+    assert reports.BACKLOG.read(spark, str(tmp_path)).isEmpty()
+    for rows in (backfilled, *(report.read(spark, str(tmp_path)) for report in (reports.WINDOWS, reports.SUMMARIES))):
+        assert set(tuples(rows, "run_id")) == {(1,)}
 
 
 def test_evaluating_one_scenario_again_keeps_the_others_in_the_comparison(spark, tmp_path):
@@ -120,3 +140,21 @@ def test_files_named_by_scenario_are_read_and_compared(spark, tmp_path):
     (tmp_path / "burst_summary.json").write_text(json.dumps({"dlq_total": 2, "note": "dropped"}, indent=2))
     summaries = read_scenario_files(spark, str(tmp_path), "_summary.json", schemas.SUMMARY_FIGURES)
     assert tuples(summaries, "scenario", "dlq_total", "backlog_max") == [("burst", 2, None)]
+
+
+def test_summary_folders_are_compared_from_their_files_alone(spark, tmp_path):
+    current, previous, report_dir = (tmp_path / name for name in ("current", "previous", "reports"))
+    summaries = [{"scenario": name, "windows": 6, "dlq_total": 1} for name in ("burst", "Burst", "../ñ", "")]
+    write_summary_files(frame(spark, SUMMARY, summaries), str(current))
+    written = (current / "burst_resumen.json").read_text()
+    assert written == json.dumps({"escenario": "burst", "ventanas": 6, "dlq_total": 1}, indent=2)
+    assert len(tuples(reports.gather_summary_files(spark, str(current), str(report_dir)))) == 4
+    assert reports.compare_summary_folders(spark, str(current), str(previous), str(report_dir)).count() == 4 * 12
+
+    previous.mkdir()
+    (previous / "old_resumen.json").write_text('{"escenario": "burst", "ventanas": 4, "dlq_total": 0, "note": "x"}')
+    (previous / "notes.json").write_text('{"escenario": "Burst", "ventanas": 1}')
+    reports.compare_summary_folders(spark, str(current), str(previous), str(report_dir))
+    lines = [list(line.values()) for line in csv_lines(report_dir / "summary_changes/version=1")]
+    assert lines == sorted(lines)
+    assert [line[1:] for line in lines if line[3]] == [["dlq_total", "1.0", "0.0", ""], ["windows", "6.0", "4.0", "1.5"]]

@@ -5,15 +5,14 @@ import json
 import pytest
 
 from tests.comparison import physical_plan
-from tests.rows import Feed, at, building, by_key, event, forget_last_commit, frame, request, tuples
+from tests.rows import at, building, by_key, event, frame, request, tuples
 from zonepulse import schemas
 from zonepulse.jobs.requests import replay_dead_letters
 from zonepulse.operators.cache import label_repeats
-from zonepulse.operators.request_flow import ConsumerSettings, attempt_once
+from zonepulse.operators.request_flow import ConsumerSettings, attempt_once, process_requests
 from zonepulse.operators.requests import request_keys
 from zonepulse.sources.tables import zone_table
 from zonepulse.sources.topics import FileTopics
-from zonepulse.streaming.consumer import RequestConsumer
 
 HISTOGRAMS = [request(n, n, query_type="Q5", bins=5, confidence_min=threshold) for n, threshold in enumerate((0, 0.9))]
 
@@ -73,47 +72,33 @@ def test_a_failed_call_stores_nothing_and_a_hit_cannot_fail(spark):
     ]
 
 
-@pytest.mark.parametrize("setting", [{"ttl_s": 0}, {"max_attempts": 0}, {"backoff_ms": -1}])
+@pytest.mark.parametrize("setting", [{"ttl_s": 0}, {"max_attempts": 0}, {"backoff_ms": -1}, {"ttl_s": 0.5}])
 def test_impossible_settings_are_refused(setting):
     with pytest.raises(ValueError):
         ConsumerSettings(**setting)
 
 
-def consumer_at(spark, target, **options) -> RequestConsumer:
-    buildings = frame(spark, "buildings", [building(-33.425, -70.61, 10, 0.5)])
-    return RequestConsumer(buildings, zone_table(spark), str(target), **options)
-
+def flow(spark, requests: list[dict]):
+    buildings = frame(spark, "buildings", [building(-33.425, -70.61, 10, confidence) for confidence in (0.5, 0.95)])
+    failing = frame(spark, schemas.record(schemas.REQUEST, service_error=schemas.LAST_ERROR), requests)
+    return process_requests(failing, buildings, zone_table(spark), ConsumerSettings(ttl_s=60))
 
-def test_an_invalid_request_is_retried_until_it_is_dead_lettered(spark, tmp_path):
-    consumer = consumer_at(spark, tmp_path / "consumer")
-    consumer.drain(Feed(spark, tmp_path, "requests").deliver([request(1, zone_id="Z9")]))
 
-    attempts = tuples(consumer.attempts.read(), "attempt", "attempted_at", "outcome")
-    assert attempts == [(1, at(0), "retry"), (2, at(0.5), "retry"), (3, at(1), "dlq")]
-    assert tuples(consumer.events.read(), "retry_count", "consumer_id") == [(1, "c1"), (2, "retry-1"), (3, "retry-1")]
-    ((key, payload),) = tuples(consumer.topics.read("queries.dlq"), "msg_key", "payload")
-    assert key == "r1"
-    assert json.loads(payload)["last_error"] == {"status_code": 400, "body": '{"error":"unknown zone: Z9"}'}
+def test_a_valid_request_recovers_and_a_hit_gets_the_stored_answer(spark):
+    attempts = flow(spark, [HISTOGRAMS[0] | {"service_error": {"status_code": 503}}, HISTOGRAMS[1]])
+    assert tuples(attempts, "msg_id", "attempted_at", "outcome", "retried", "histogram.count") == [
+        (0, at(0), "retry", True, None),
+        (0, at(0.5), "miss_ok", True, [0, 0, 1, 0, 1]),
+        (1, at(1), "hit", False, [0, 0, 1, 0, 1]),
+    ]
 
 
-def test_stored_answers_survive_a_restart_and_a_replayed_batch_doubles_nothing(spark, tmp_path):
-    feed, target = Feed(spark, tmp_path, "requests"), tmp_path / "consumer"
-    deliveries = [
-        [request(1, 0), request(2, 0, zone_id="Z5"), request(3, 0, query_type="Q9")],
-        [request(4, 59, zone_id="Z5"), request(5, 59), request(6, 60), request(7, 61)],
-    ]
-    for delivery in deliveries:
-        consumer = consumer_at(spark, target, settings=ConsumerSettings(ttl_s=60))
-        consumer.start(feed.deliver(delivery)).awaitTermination()
-        forget_last_commit(target / "checkpoint")
-
-    assert outcomes(consumer.attempts.read()) == ["miss_ok", "miss_ok", "retry", "hit", "hit", "miss_ok", "hit"]
-    assert consumer.events.read().count() == 7
-    assert consumer.topics.read().count() == 1
-    assert tuples(consumer.answers.read(), "request_key", "n", "written_at") == [
-        ("count:Z1:conf=0.0", 1, at(60)),
-        ("count:Z5:conf=0.0", 0, at(0)),
-    ]
+def test_a_request_that_was_served_just_before_the_expiry_stores_nothing_after_it(either_spark):
+    down = {"service_error": {"status_code": 503}}
+    times = {0: {}, 1: {}, 2: {}, 3: {}, 59.75: down, 59.875: down, 61: {}, 120.75: down, 121: down, 121.75: {}}
+    attempts = flow(either_spark, [request(n, t, **fields) for n, (t, fields) in enumerate(times.items())])
+    sources = [source for _, _, source in tuples(attempts, "msg_id", "attempt", "source_msg_id")]
+    assert sources == [0, 0, 0, 0, 0, 0, 6, 6, None, 8, 8]
 
 
 def test_a_dead_letter_is_replayed_once_if_it_is_valid_and_unanswered(spark, tmp_path):

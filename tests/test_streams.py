@@ -1,6 +1,8 @@
 """The streaming jobs over several deliveries, each followed by a crash that makes Spark replay its batch."""
 
 import json
+import time
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import odd_tables
-from tests.rows import Feed, at, dicts, event, forget_last_commit, frame, lag_samples, tuples, window_write
+from tests.rows import T0, Feed, at, dicts, event, forget_last_commit, frame, lag_samples, tuples, window_write
 from zonepulse.plans import catalog, equivalent_sql
 from zonepulse.plans.windows import RECORDING_CLOCK, live_visibility_latency
 from zonepulse.session import PARTITIONS_SETTING
@@ -162,8 +164,8 @@ def test_a_new_subscriber_starts_with_the_next_message(spark, tmp_path):
 
 
 def test_visibility_is_timed_for_every_change_of_a_window(spark, odd_dir):
-    changes = sorted(dicts(live_visibility_latency(spark, odd_dir)), key=lambda change: change["delivery_no"])
-    assert all(0 < change["latency_s"] < 300 for change in changes)
+    changes = sorted(dicts(live_visibility_latency(spark, odd_dir)), key=lambda change: change["ingested_at"])
+    assert all(0 < change["wait_s"] < change["latency_s"] for change in changes)
 
     def last_totals(rows):
         return {(row["run_id"], row["window_start"]): row["total_events"] for row in rows}
@@ -171,6 +173,22 @@ def test_visibility_is_timed_for_every_change_of_a_window(spark, odd_dir):
     assert last_totals(changes) == last_totals(all_at_once("stream_late_event_windows", odd_dir).to_pylist())
 
 
+def test_a_known_delay_shows_in_the_visibility_of_its_own_window(spark, tmp_path):
+    stream, now = MetricsStream(spark, str(tmp_path), slide="60 seconds"), time.time()
+    arrivals = [{"arrived_at": datetime.fromtimestamp(now - delay, UTC)} for delay in (1000, 0)]
+    sent = [message | arrival for message, arrival in zip(metric_messages(0, 60), arrivals)]
+    stream.start(Feed(spark, tmp_path, "metric_messages").deliver(sent)).awaitTermination()
+    (_, delayed), (_, prompt) = tuples(stream.visibility(), "window_start", "latency_s")
+    assert 0 < prompt < time.time() - now
+    assert delayed - prompt == pytest.approx(1000, abs=2)
+
+
+def test_windows_before_the_epoch_are_kept(spark, tmp_path):
+    stream = MetricsStream(spark, str(tmp_path), window="14 seconds", slide="7 seconds")
+    stream.start(Feed(spark, tmp_path, "metric_messages").deliver(metric_messages(-T0 - 10))).awaitTermination()
+    assert tuples(stream.read(), "window_start", "total_events") == [(at(-T0 - 21), 1), (at(-T0 - 14), 1)]
+
+
 def test_the_window_store_has_its_schema_before_any_write_and_refuses_a_new_checkpoint(spark, tmp_path):
     store, feed = WindowStore(spark, str(tmp_path)), Feed(spark, tmp_path, "window_updates")
     store.start(feed.deliver([])).awaitTermination()
@@ -201,13 +219,13 @@ def test_an_alert_is_published_when_raised_and_updated_when_cleared(spark, tmp_p
 
 def alerts_by_walking(samples: list[tuple[int, int]]) -> list[dict]:
     alerts = []
-    for time, lag in samples:
+    for t, lag in samples:
         if not alerts or "cleared" in alerts[-1]:
-            alerts += [{"raised": time, "peak": lag, "peak_at": time}] if lag >= 20 else []
+            alerts += [{"raised": t, "peak": lag, "peak_at": t}] if lag >= 20 else []
         elif lag > alerts[-1]["peak"]:
-            alerts[-1] |= {"peak": lag, "peak_at": time}
+            alerts[-1] |= {"peak": lag, "peak_at": t}
         elif lag <= max(1, 0.05 * alerts[-1]["peak"]):
-            alerts[-1]["cleared"] = time
+            alerts[-1]["cleared"] = t
     return alerts
 
 

@@ -66,11 +66,6 @@ def test_a_tied_comparison_goes_to_the_second_zone(spark, city):
     assert winners == {"Z1": "Z1", "Z3": "Z5", "Z5": "Z3"}
 
 
-def test_a_full_comparison_matrix_is_refused_for_too_many_zones(spark):
-    with pytest.raises(ValueError, match="pairs"):
-        zone_stats.comparison_matrix(zone_table(spark), max_zones=4)
-
-
 def test_histogram_buckets_agree_with_numpy_on_every_edge(spark):
     bin_counts = [1, 3, 7, 10, 49, 100]
     scores = [n / 200 for n in range(-2, 203)] + [n / 49 for n in range(50)] + [0.1 * 3, 1 / 3, 2 / 3, 3 / 7]

@@ -6,7 +6,7 @@ from argparse import Namespace
 from pyspark.sql import DataFrame
 
 from zonepulse.cli.inputs import Inputs
-from zonepulse.cli.options import BUILDINGS, EVENTS, RESULT, STORED_WINDOWS, Command
+from zonepulse.cli.options import BUILDINGS, EVENTS, RESULT, STORED_WINDOWS, TOPICS, Command
 from zonepulse.jobs import buildings, metrics, reports, requests
 from zonepulse.operators.dashboard import dashboard
 from zonepulse.operators.run_stats import latest_events
@@ -114,6 +114,16 @@ def _compare_files(inputs: Inputs, args: Namespace) -> None:
     reports.compare_scenario_files(inputs.spark, args.files, args.reports)
 
 
+def _gather_summaries(inputs: Inputs, args: Namespace) -> None:
+    """Build the same table from SCENARIO_resumen.json files."""
+    reports.gather_summary_files(inputs.spark, args.files, args.reports)
+
+
+def _diff_summaries(inputs: Inputs, args: Namespace) -> None:
+    """Compare a folder of SCENARIO_resumen.json files with an earlier one, figure by figure."""
+    reports.compare_summary_folders(inputs.spark, args.files, args.previous, args.reports)
+
+
 def _freshness(inputs: Inputs, args: Namespace) -> None:
     """Write how long after its end each window became visible."""
     reports.report_freshness(inputs.windows(), args.reports)
@@ -137,9 +147,9 @@ COMMANDS = (
     Command("load-buildings", _load_buildings, ("--files", "--data", "--target")),
     Command("assign-zones", _assign_zones, (*BUILDINGS, "--target")),
     Command("merge-totals", _merge_totals, ("--files", *BUILDINGS, "--target")),
-    Command("publish", _publish, ("--data", "--topics", "--delivery")),
+    Command("publish", _publish, ("--data", *TOPICS, "--delivery")),
     Command("answer", _answer, (*BUILDINGS, "--target")),
-    Command("replay-dead-letters", _replay_dead_letters, (*EVENTS, "--topics", "--target")),
+    Command("replay-dead-letters", _replay_dead_letters, (*EVENTS, *TOPICS, "--target")),
     Command("decode", _decode, ("--data", "--target")),
     Command("latest-events", _latest_events, (*EVENTS, "--limit", *RESULT)),
     Command("reset-log", _reset_log, ("--target", "--run-id")),
@@ -150,6 +160,8 @@ COMMANDS = (
     Command("summarize", _summarize, (*STORED_WINDOWS, "--reports", "--run-ids")),
     Command("compare", _compare, ("--data", "--reports")),
     Command("compare-files", _compare_files, ("--files", "--reports")),
+    Command("gather-summaries", _gather_summaries, ("--files", "--reports")),
+    Command("diff-summaries", _diff_summaries, ("--files", "--previous", "--reports")),
     Command("freshness", _freshness, (*STORED_WINDOWS, "--reports")),
     Command("dashboard", _dashboard, (*STORED_WINDOWS, "--as-of", "--lookback-s", "--bucket-s", *RESULT)),
     Command("evaluate", _evaluate, (*EVENTS, "--reports", "--scenarios")),

@@ -1,7 +1,7 @@
 """Where a command finds its input: in the tables under ``--data``, or in what an earlier job wrote."""
 
 from argparse import Namespace
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +10,7 @@ from zonepulse.jobs.buildings import loaded_buildings
 from zonepulse.operators.windows import current_windows
 from zonepulse.session import build_session
 from zonepulse.sources.event_log import EventLog
+from zonepulse.sources.search_index import SearchIndex
 from zonepulse.sources.tables import read_table, stream_table, zone_table
 from zonepulse.sources.topics import Topics, open_topics
 from zonepulse.streaming.windows import MetricsStream
@@ -37,7 +38,12 @@ class Inputs:
         return stream_table(self.spark, self.data_dir(), name)
 
     def topics(self) -> Topics:
-        return open_topics(self.spark, self._args.topics)
+        options, rate = dict(self._args.topic_option), self._args.messages_per_trigger
+        return open_topics(self.spark, self._args.topics, options=options, messages_per_trigger=rate)
+
+    def search_index(self) -> SearchIndex | None:
+        nodes = self._args.search_nodes
+        return SearchIndex(nodes, options=dict(self._args.search_option)) if nodes else None
 
     def optional_table(self, name: str) -> DataFrame | None:
         is_there = self._args.data and Folder(self.spark, self._args.data).holds(f"{name}.parquet")
@@ -52,12 +58,12 @@ class Inputs:
         return loaded_buildings(self.spark, loaded) if loaded else self.table("buildings")
 
     def events(self) -> DataFrame:
-        log = self._args.event_log
-        return EventLog(self.spark, log).read() if log else self.table("metric_events")
+        logs = [EventLog(self.spark, log).read() for log in self._args.event_log or ()]
+        return reduce(DataFrame.union, logs) if logs else self.table("metric_events")
 
     def event_stream(self) -> DataFrame:
-        log = self._args.event_log
-        return EventLog(self.spark, log).stream() if log else self.stream("metric_events")
+        logs = [EventLog(self.spark, log).stream() for log in self._args.event_log or ()]
+        return reduce(DataFrame.union, logs) if logs else self.stream("metric_events")
 
     def windows(self) -> DataFrame:
         target = self._args.windows

@@ -12,6 +12,7 @@ from zonepulse.operators.windows import LATENESS, SLIDE, WINDOW
 from zonepulse.plans import catalog
 from zonepulse.sources.topics import EARLIEST, LATEST
 from zonepulse.streaming.runner import TRIGGER
+from zonepulse.streaming.topic_consumers import MODES
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,16 @@ def instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def setting(text: str) -> tuple[str, str]:
+    """A connector's option, given as ``NAME=VALUE``."""
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _settings(purpose: str) -> dict:
+    return _optional(f"{purpose}; may be repeated", type=setting, action="append", default=[], metavar="NAME=VALUE")
+
+
 def _required(purpose: str, **more: object) -> dict:
     return {"help": purpose, "required": True, **more}
 
@@ -44,11 +55,16 @@ def _preset(purpose: str, default: object, **more: object) -> dict:
 OPTIONS = {
     "name": _optional("the query; see the list command", choices=list(catalog()), metavar="NAME"),
     "--data": _optional("folder that holds the input tables as NAME.parquet"),
-    "--files": _required("folder of CSV files"),
+    "--files": _required("folder of input files"),
+    "--previous": _required("folder of the earlier summaries, which may be missing"),
     "--buildings": _optional("target of load-buildings, in place of the buildings table"),
-    "--event-log": _optional("log folder of consume or record, in place of the metric_events table"),
+    "--event-log": _optional("log folders of consume or record, in place of the metric_events table", nargs="+"),
     "--windows": _optional("target of metrics-stream, in place of the window_updates table"),
     "--topics": _required("folder of the topics, or kafka://HOST:PORT"),
+    "--topic-option": _settings("option for the topics' connector"),
+    "--messages-per-trigger": _optional("most messages in a micro-batch (default: all that are waiting)", type=int),
+    "--mode": _preset("which request topics to consume", "both", choices=list(MODES)),
+    "--answer-store": _optional("folder of the answers that consumers share (default: inside the target)"),
     "--target": _required("folder for the job's output"),
     "--reports": _required("report folder"),
     "--out": _optional("new folder for the result; without it, the first rows are shown"),
@@ -67,6 +83,7 @@ OPTIONS = {
     "--starting": _preset("where a new checkpoint starts reading", LATEST, choices=(EARLIEST, LATEST)),
     "--checkpoint": _optional("checkpoint folder (default: inside the target)"),
     "--search-nodes": _optional("Elasticsearch nodes that also get every changed window"),
+    "--search-option": _settings("option for the Elasticsearch connector, such as es.nodes.wan.only=true"),
     "--trigger": _preset("time between micro-batches", TRIGGER),
     "--once": _optional("work off what is waiting and end", action="store_true"),
     "--clock": _optional("time given to events that have none (default: now)", type=instant),
@@ -82,3 +99,4 @@ EVENTS = ("--data", "--event-log")
 STORED_WINDOWS = ("--data", "--windows")
 RESULT = ("--out", "--format")
 STREAM = ("--target", "--trigger", "--once")
+TOPICS = ("--topics", "--topic-option", "--messages-per-trigger")

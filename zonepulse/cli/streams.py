@@ -1,35 +1,45 @@
 """Commands that run a stream until it is stopped or, with ``--once``, until nothing is waiting."""
 
+import time
 from argparse import Namespace
+from collections.abc import Callable
 
 from pyspark.sql.streaming import StreamingQuery
 
 from zonepulse.cli.inputs import Inputs
-from zonepulse.cli.options import BUILDINGS, EVENTS, STREAM, Command
-from zonepulse.functions.requests import MAIN_TOPIC, RETRY_TOPIC
-from zonepulse.operators.request_flow import ConsumerSettings
-from zonepulse.sources.search_index import SearchIndex
+from zonepulse.cli.options import BUILDINGS, EVENTS, STREAM, TOPICS, Command
+from zonepulse.functions.requests import MAIN_TOPIC, RETRY_TOPIC, on_topic
+from zonepulse.operators.request_flow import ConsumerSettings, logged_service_errors
 from zonepulse.streaming.alerts import BacklogAlerts
 from zonepulse.streaming.completion import CompletionTracker
-from zonepulse.streaming.consumer import RequestConsumer, read_request_stream
+from zonepulse.streaming.consumer import RequestConsumer
 from zonepulse.streaming.dedup import EventDeduplicator
 from zonepulse.streaming.intake import RequestIntake
+from zonepulse.streaming.live_system import LiveSystem
 from zonepulse.streaming.recording import MetricRecorder
 from zonepulse.streaming.run_counters import RunCounters
+from zonepulse.streaming.topic_consumers import TopicConsumers
 from zonepulse.streaming.windows import MetricsStream, WindowStore
 from zonepulse.streaming.zones import LiveTopZones, LiveZoneTotals
 
+# After this long without a message, retries no longer wait for the stream to reach their time.
+_IDLE_S = 30
+
 
 def _trigger(args: Namespace) -> str | None:
     return None if args.once else args.trigger
 
 
-def _wait_for(*queries: StreamingQuery) -> None:
+def _wait_for(*queries: StreamingQuery, when_idle: Callable[[], None] | None = None) -> None:
     """Wait until all the queries have ended. The first failure is raised, and stops the others."""
     try:
-        running = queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        running, busy_at = queries, time.monotonic()
+        while running := [query for query in running if not query.awaitTermination(1)]:
+            if any(query.status["isDataAvailable"] for query in running):
+                busy_at = time.monotonic()
+            elif when_idle and time.monotonic() - busy_at >= _IDLE_S:
+                when_idle()
+                busy_at = time.monotonic()
     finally:
         for query in queries:
             query.stop()
@@ -41,21 +51,42 @@ def _intake(inputs: Inputs, args: Namespace) -> None:
     _wait_for(RequestIntake(inputs.zones(), args.target).start(messages, _trigger(args)))
 
 
-def _consume(inputs: Inputs, args: Namespace) -> None:
-    """Serve the request topics: reuse or compute answers, retry failures and log an event per attempt."""
-    settings = ConsumerSettings(
+def _consumer_settings(args: Namespace) -> ConsumerSettings:
+    return ConsumerSettings(
         ttl_s=args.ttl_s,
         max_attempts=args.max_attempts,
         backoff_ms=args.backoff_ms,
         consumer_id=args.consumer_id,
         strict_keys=args.strict_keys,
     )
-    consumer = RequestConsumer(inputs.buildings(), inputs.zones(), args.target, settings, inputs.topics())
-    requests = read_request_stream(consumer.topics, MAIN_TOPIC)
+
+
+def _consume(inputs: Inputs, args: Namespace) -> None:
+    """Serve the request topics: reuse or compute answers, retry failures and log an event per attempt."""
+    sources = inputs.buildings(), inputs.zones(), inputs.topics()
+    consumers = TopicConsumers(*sources, args.target, args.mode, args.answer_store, _consumer_settings(args))
+    if args.once:
+        consumers.drain()
+    else:
+        _wait_for(*consumers.start(args.trigger), when_idle=consumers.flush)
+
+
+def _replay_failures(inputs: Inputs, args: Namespace) -> None:
+    """Run the logged main topic against the service's logged failures, under other consumer settings."""
+    settings = _consumer_settings(args)
+    errors = logged_service_errors(inputs.table("requests"), settings.max_attempts)
+    consumer = RequestConsumer(inputs.buildings(), inputs.zones(), args.target, settings, service_errors=errors)
+    consumer.drain(inputs.stream("requests").where(on_topic(MAIN_TOPIC)))
+
+
+def _live(inputs: Inputs, args: Namespace) -> None:
+    """Run the consumer, the recorder and the metrics stream together, from the main topic to the window index."""
+    sources, settings = (inputs.buildings(), inputs.zones(), inputs.topics()), _consumer_settings(args)
+    system = LiveSystem(*sources, args.target, settings, inputs.search_index(), args.lateness)
     if args.once:
-        consumer.drain(requests)
+        system.drain()
     else:
-        _wait_for(consumer.start_with_own_retries(requests, args.trigger))
+        _wait_for(*system.start(args.trigger), when_idle=system.consumer.flush)
 
 
 def _record(inputs: Inputs, args: Namespace) -> None:
@@ -66,7 +97,7 @@ def _record(inputs: Inputs, args: Namespace) -> None:
 
 def _metrics_stream(inputs: Inputs, args: Namespace) -> None:
     """Turn the metrics topic into upserted sliding windows of throughput, latency, hit rate and retry rate."""
-    on_change = SearchIndex(args.search_nodes).upsert if args.search_nodes else None
+    on_change = index.upsert if (index := inputs.search_index()) else None
     job = MetricsStream(inputs.spark, args.target, args.checkpoint, args.window, args.slide, args.lateness, on_change)
     _wait_for(job.subscribe(inputs.topics(), args.starting, _trigger(args)))
 
@@ -108,13 +139,16 @@ def _top_zones(inputs: Inputs, args: Namespace) -> None:
 
 
 _CONSUMER = ("--ttl-s", "--max-attempts", "--backoff-ms", "--consumer-id", "--strict-keys")
-_WINDOWING = ("--starting", "--checkpoint", "--window", "--slide", "--lateness", "--search-nodes")
+_INDEXING = ("--lateness", "--search-nodes", "--search-option")
+_WINDOWING = ("--starting", "--checkpoint", "--window", "--slide", *_INDEXING)
 
 COMMANDS = (
-    Command("intake", _intake, ("--topics", "--data", *STREAM)),
-    Command("consume", _consume, ("--topics", *BUILDINGS, *STREAM, *_CONSUMER)),
-    Command("record", _record, (*EVENTS, "--topics", *STREAM, "--clock")),
-    Command("metrics-stream", _metrics_stream, ("--topics", *STREAM, *_WINDOWING)),
+    Command("intake", _intake, (*TOPICS, "--data", *STREAM)),
+    Command("consume", _consume, (*TOPICS, *BUILDINGS, *STREAM, *_CONSUMER)),
+    Command("replay-failures", _replay_failures, (*BUILDINGS, "--target", *_CONSUMER)),
+    Command("live", _live, (*TOPICS, *BUILDINGS, *STREAM, *_CONSUMER, *_INDEXING)),
+    Command("record", _record, (*EVENTS, *TOPICS, *STREAM, "--clock")),
+    Command("metrics-stream", _metrics_stream, (*TOPICS, *STREAM, *_WINDOWING)),
     Command("store-windows", _store_windows, ("--data", *STREAM)),
     Command("dedup", _dedup, (*EVENTS, *STREAM)),
     Command("count-runs", _count_runs, (*EVENTS, *STREAM)),

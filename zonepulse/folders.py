@@ -32,6 +32,14 @@ class Folder:
         if not self.exists():
             self._files.mkdirs(self._location)
 
+    def add_text(self, name: str, text: str) -> None:
+        """Write a small file in UTF-8. One that is already there is never replaced; that is an error."""
+        out = self._files.create(self._location.suffix(f"/{name}"), False)
+        try:
+            out.write(text.encode())
+        finally:
+            out.close()
+
     def modified_at_ms(self) -> int:
         return self._files.getFileStatus(self._location).getModificationTime()
 

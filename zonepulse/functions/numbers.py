@@ -31,6 +31,11 @@ def rounded_ratio(part: Column | str, whole: Column | str, decimals: int) -> Col
     return F.when(whole > 0, scaled / float(scale)).otherwise(0.0)
 
 
+def quotient(value: Column | str, divisor: int) -> Column:
+    """The whole part of ``value / divisor``, without the rounding of a double."""
+    return F.call_function("div", as_column(value), F.lit(divisor))
+
+
 def nan_to_null(value: Column | str) -> Column:
     """Null for NaN. Spark ranks NaN above every number, so it would pass any lower bound."""
     return F.when(~F.isnan(value), as_column(value))

@@ -61,7 +61,10 @@ def iso_text(instant: Column | str) -> Column:
 
 
 def parse_iso(text: Column | str) -> Column:
-    """An ISO-8601 date and time, taken as UTC if it has no offset; null for any other text."""
+    """An ISO-8601 date and time, taken as UTC if it has no offset; null for any other text.
+
+    Only the extended format with a decimal point is read: neither ``20250303T180000Z`` nor a decimal comma.
+    """
     text = as_column(text)
     complete = (
         F.when(text.rlike(rf"{_TO_MINUTES}{_SECONDS}{_OFFSET}\z"), text)

@@ -43,7 +43,7 @@ class DecodedMessages:
 def backfill_windows(events: DataFrame, target: str, window: str = WINDOW, slide: str = SLIDE) -> DataFrame:
     """Rebuild the windows of the runs in ``events`` exactly, and return the stored windows of all runs."""
     table = RunTable(events.sparkSession, target, schemas.WINDOW)
-    table.replace(exact_window_metrics(events, window, slide))
+    table.replace(exact_window_metrics(events, window, slide), covered=events)
     return table.read()
 
 

@@ -1,10 +1,12 @@
 """The files of a report folder: statistics, backlog series, windows, freshness, summaries and comparisons.
 
-Every job replaces the reports of the runs that it is given and leaves other runs alone. Files are rounded for
-reading; the rows that the jobs return are not, unless they are read from the files.
+Every job replaces the reports of the runs that it is given, also where it has nothing to report of one, and
+leaves other runs alone. Files are rounded for reading; the rows that the jobs return are not, unless they are
+read from the files.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +18,15 @@ from zonepulse.operators.freshness import freshness_summary, window_freshness
 from zonepulse.operators.offsets import backlog_series
 from zonepulse.operators.run_history import running_stats
 from zonepulse.operators.run_stats import run_stats
-from zonepulse.operators.summaries import round_summaries, scenario_comparison, scenario_summary
+from zonepulse.operators.summaries import figure_changes, round_summaries, scenario_comparison, scenario_summary
 from zonepulse.operators.windows import exact_window_metrics, window_rates
 from zonepulse.parallel.joins import look_up
 from zonepulse.schemas import DOUBLE, INSTANT, LONG, TEXT, record
-from zonepulse.sources.reports import RunDocuments, RunSeries, TableReport, read_scenario_files
+from zonepulse.sources.reports import RunReport, TableReport, read_scenario_files
+from zonepulse.sources.summary_files import read_summary_files
 from zonepulse.workspace import materialize
 
-RUN_STATS = RunDocuments(
+RUN_STATS = RunReport(
     "stats",
     record(
         total_events=LONG,
@@ -42,27 +45,31 @@ RUN_STATS = RunDocuments(
             TEXT, record(total=LONG, hit=LONG, miss_ok=LONG, retry=LONG, dlq=LONG, p50_ms=DOUBLE, p95_ms=DOUBLE)
         ),
     ),
+    file_format="json",
 )
-SUMMARIES = RunDocuments("summaries", schemas.SUMMARY_FIGURES)
+SUMMARIES = RunReport("summaries", schemas.SUMMARY_FIGURES, file_format="json")
 
 # As a double, an epoch time would be printed with an exponent.
-BACKLOG = RunSeries("backlog", record(schemas.BACKLOG_FIELDS, ts=DecimalType(15, 3)), order=["t_rel", "ts"])
-WINDOWS = RunSeries("windows", record(schemas.WINDOW_BOUNDS, schemas.WINDOW_MEASURES), order=["window_end"])
-FRESHNESS = RunSeries(
+BACKLOG = RunReport("backlog", record(schemas.BACKLOG_FIELDS, ts=DecimalType(15, 3)), order=["t_rel", "ts"])
+WINDOWS = RunReport("windows", record(schemas.WINDOW_BOUNDS, schemas.WINDOW_MEASURES), order=["window_end"])
+FRESHNESS = RunReport(
     "freshness", record(window_end=INSTANT, ingested_at=INSTANT, viz_latency_s=DOUBLE), order=["window_end"]
 )
-
-FRESHNESS_SUMMARY = TableReport(
-    "freshness_summary",
-    record(run_id=LONG, samples=LONG, min_s=DOUBLE, p50_s=DOUBLE, p95_s=DOUBLE, max_s=DOUBLE),
-    order=["run_id"],
+FRESHNESS_SUMMARY = RunReport(
+    "freshness_summary", record(samples=LONG, min_s=DOUBLE, p50_s=DOUBLE, p95_s=DOUBLE, max_s=DOUBLE)
 )
+
 SCENARIO_COMPARISON = TableReport(
     "scenario_comparison", record(record(scenario=TEXT), schemas.SUMMARY_FIGURES), order=["scenario"]
 )
 RUN_COMPARISON = TableReport(
     "run_comparison", record(record(scenario=TEXT, run_id=LONG), schemas.SUMMARY_FIGURES), order=["scenario", "run_id"]
 )
+SUMMARY_CHANGES = TableReport(
+    "summary_changes",
+    record(scenario=TEXT, figure=TEXT, current_value=DOUBLE, previous_value=DOUBLE, ratio=DOUBLE),
+    order=["scenario", "figure"],
+)
 
 
 def _round_fractions(rows: DataFrame, decimals: int, **exceptions: int) -> DataFrame:
@@ -80,16 +87,20 @@ def report_run_stats(events: DataFrame, report_dir: str, runs: DataFrame | None
     return stats
 
 
+def _runs_of(*tables: DataFrame) -> DataFrame:
+    return reduce(DataFrame.union, [table.select("run_id") for table in tables])
+
+
 def export_backlog(series: DataFrame, report_dir: str) -> None:
     """Write each run's backlog samples as CSV in time order."""
     BACKLOG.write(series, report_dir)
 
 
-def sample_backlog(offsets: DataFrame, events: DataFrame, report_dir: str, every_topic: bool = False) -> DataFrame:
+def sample_backlog(offsets: DataFrame, events: DataFrame, report_dir: str) -> DataFrame:
     """Write each run's backlog series: the lags at every poll beside the statistics of all events so far."""
-    polls = materialize(backlog_series(offsets, every_topic), "polls")
-    series = materialize(running_stats(events, polls), "series")
-    export_backlog(_round_fractions(series.withColumn("ts", epoch_seconds("sampled_at")), 3, t_rel=2), report_dir)
+    series = materialize(running_stats(events, materialize(backlog_series(offsets), "polls")), "series")
+    lines = _round_fractions(series.withColumn("ts", epoch_seconds("sampled_at")), 3, t_rel=2)
+    BACKLOG.write(lines, report_dir, covered=_runs_of(offsets, events))
     return series
 
 
@@ -99,28 +110,29 @@ def export_windows(windows: DataFrame, report_dir: str) -> None:
 
 
 def report_freshness(windows: DataFrame, report_dir: str) -> DataFrame:
-    """Write each window's delay until it was visible, and a table that summarises the delays of each run."""
+    """Write each window's delay until it was visible, and a summary of the delays of each run."""
     freshness = materialize(window_freshness(windows), "freshness")
-    FRESHNESS.write(_round_fractions(freshness, 2), report_dir)
-    FRESHNESS_SUMMARY.write(_round_fractions(freshness_summary(freshness), 1), report_dir)
+    FRESHNESS.write(_round_fractions(freshness, 2), report_dir, covered=windows)
+    FRESHNESS_SUMMARY.write(_round_fractions(freshness_summary(freshness), 1), report_dir, covered=windows)
     return freshness
 
 
-def write_summaries(summaries: DataFrame, report_dir: str) -> DataFrame:
+def write_summaries(summaries: DataFrame, report_dir: str, covered: DataFrame | None = None) -> DataFrame:
     """Write each run's summary figures as JSON."""
     summaries = materialize(summaries, "summaries")
-    SUMMARIES.write(round_summaries(summaries), report_dir)
+    SUMMARIES.write(round_summaries(summaries), report_dir, covered)
     return summaries
 
 
 def summarize_runs(windows: DataFrame, report_dir: str, run_ids: Sequence[int] | None = None) -> DataFrame:
     """Summarise runs, by default all, from their windows and the folder's backlog series, if it has them."""
-    inputs = [windows, BACKLOG.read(windows.sparkSession, report_dir)]
+    inputs, covered = [windows, BACKLOG.read(windows.sparkSession, report_dir)], None
     if run_ids is not None:
         inputs = [rows.where(F.col("run_id").isin(list(run_ids))) for rows in inputs]
+        covered = windows.sparkSession.createDataFrame([(run_id,) for run_id in run_ids], "run_id long")
     windows, series = inputs
     lags = materialize(series.select("run_id", "t_rel", "lag_main", "lag_total"), "lags")
-    return write_summaries(scenario_summary(windows, lags), report_dir)
+    return write_summaries(scenario_summary(windows, lags), report_dir, covered)
 
 
 def compare_scenarios(runs: DataFrame, report_dir: str) -> DataFrame:
@@ -140,6 +152,20 @@ def compare_scenario_files(spark: SparkSession, folder: str, report_dir: str) ->
     return comparison
 
 
+def gather_summary_files(spark: SparkSession, folder: str, report_dir: str) -> DataFrame:
+    """The same table from a folder of JSON summaries, one per scenario."""
+    comparison = materialize(read_summary_files(spark, folder), "comparison")
+    SCENARIO_COMPARISON.write(comparison, report_dir)
+    return comparison
+
+
+def compare_summary_folders(spark: SparkSession, current: str, previous: str, report_dir: str) -> DataFrame:
+    """Write what changed from one folder of JSON summaries to another, figure by figure."""
+    changes = materialize(figure_changes(*(read_summary_files(spark, at) for at in (current, previous))), "changes")
+    SUMMARY_CHANGES.write(changes, report_dir)
+    return changes
+
+
 def evaluate_runs(
     events: DataFrame, offsets: DataFrame, runs: DataFrame, report_dir: str, scenarios: Sequence[str] | None = None
 ) -> DataFrame:
@@ -155,9 +181,10 @@ def evaluate_runs(
         offsets = look_up(offsets, chosen, ["run_id"], ["sampled_at"])
 
     windows = materialize(exact_window_metrics(events, rounded=False), "windows")
-    export_windows(window_rates(windows), report_dir)
-    series = sample_backlog(offsets, events, report_dir, every_topic=True)
+    covered = _runs_of(offsets, events)
+    WINDOWS.write(window_rates(windows), report_dir, covered)
+    series = sample_backlog(offsets, events, report_dir)
     summaries = scenario_summary(windows, series).where(F.col("windows") > 0)
-    summaries = write_summaries(summaries.join(labels, "run_id", "left"), report_dir)
+    summaries = write_summaries(summaries.join(labels, "run_id", "left"), report_dir, covered)
     RUN_COMPARISON.write(SUMMARIES.read(runs.sparkSession, report_dir).join(labels, "run_id", "left"), report_dir)
     return summaries.select("run_id", "scenario", *schemas.SUMMARY_FIGURES.names)

@@ -70,7 +70,8 @@ def backtest_dead_letter_risk(requests: DataFrame, runs: DataFrame) -> DataFrame
     """How every retry of the held-out runs ended, beside the risk that the model gave it."""
     named = requests.where(has_id())
     dead = named.where(on_topic(DLQ_TOPIC)).select("run_id", "id", F.lit(True).alias("ended_dead")).distinct()
-    retries = look_up(named.where(on_topic(RETRY_TOPIC)), dead, ["run_id", "id"], ["msg_id"], "left")
+    retries = named.where(on_topic(RETRY_TOPIC))
+    retries = look_up(retries, materialize(dead, "dead"), ["run_id", "id"], ["msg_id"], "left")
     examples = materialize(retries.fillna({"ended_dead": False}).drop("id"), "retries")
     training, held_out = split_by_run(examples, runs, ["msg_id"])
     return DeadLetterRiskModel.fit(training).predict(held_out).select("msg_id", "run_id", "ended_dead", "risk")

@@ -2,12 +2,14 @@
 
 Every answer is made of *tail totals*: the count and area of a zone's buildings with a confidence at or above
 some cut. Count, area and density need one tail, a comparison two, and a histogram the differences between
-the tails at its edges. So requests are reduced to their distinct questions, the questions' cuts are sorted in
-among the zones' confidence levels, and running sums give all tails at once. No request meets a building.
+the tails at its edges. So requests are reduced to their distinct questions, the buildings are summed up between
+the questions' cuts, and running sums give all tails at once. No request meets a building.
 """
 
 import math
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -25,8 +27,9 @@ from zonepulse.functions.requests import (
 )
 from zonepulse.operators.requests import is_valid, validate_requests
 from zonepulse.operators.zone_stats import denser_zone, mean_area
-from zonepulse.operators.zones import assign_zones
-from zonepulse.parallel.joins import look_up
+from zonepulse.operators.zones import BOX, ZoneGrid, clean_buildings
+from zonepulse.parallel.hot_groups import HotGroups
+from zonepulse.parallel.joins import broadcast_limit, join_null_safe, look_up, row_bytes
 from zonepulse.parallel.running import highest, running, total
 from zonepulse.schemas import DOUBLE, INT, LONG, TEXT, record
 from zonepulse.workspace import materialize
@@ -43,27 +46,28 @@ ANSWER = record(
 )
 
 _QUESTION = ("query_type", "_zone", "_threshold", "_zone_b", "_bins")
+_TOTALS = ("n", "n_measured", "total_area")
 
 # A histogram's last bucket includes 1, so the tail to take away from it starts just above.
 _ABOVE_ONE = math.nextafter(1.0, math.inf)
 
+# Cuts up to these numbers are broadcast, indexed by equal cells of the confidence range.
+_MOST_CUTS = 50_000
+_MOST_CUTS_PER_ZONE = 4096
+_CELLS = 32
+
 
 def confidence_profile(buildings: DataFrame, zones: DataFrame) -> DataFrame:
-    """All that answers need to know of the buildings: their totals per zone and distinct confidence.
+    """All that answers need to know of the buildings: what each adds to the totals of a zone at a confidence."""
+    assigned = clean_buildings(ZoneGrid(zones.select("zone_id", "area_km2", *BOX)).join(buildings))
+    area = F.col("area_in_meters")
+    amounts = F.lit(1).alias("n"), area.isNotNull().cast("int").alias("n_measured"), area.alias("total_area")
+    return assigned.dropna(subset="confidence").select("zone_id", "confidence", "area_km2", *amounts)
 
-    It is computed once and stored, so that any number of request batches can be answered from it.
-    """
-    levels = (
-        assign_zones(buildings, zones)
-        .dropna(subset="confidence")
-        .groupBy("zone_id", "confidence")
-        .agg(
-            F.count("*").alias("n"),
-            F.count("area_in_meters").alias("n_measured"),
-            F.sum("area_in_meters").alias("total_area"),
-        )
-    )
-    return materialize(levels.join(zones.select("zone_id", "area_km2"), "zone_id"), "profile")
+
+def stored_profile(buildings: DataFrame, zones: DataFrame) -> DataFrame:
+    """The ``confidence_profile`` of the buildings as they are now, summed up and kept for any number of batches."""
+    return materialize(_summed_up(confidence_profile(buildings, zones)), "profile")
 
 
 def answer_requests(requests: DataFrame, buildings: DataFrame, zones: DataFrame) -> DataFrame:
@@ -84,9 +88,44 @@ def with_answers(requests: DataFrame, profile: DataFrame, wanted: Column | None
             "_bins": F.when(type_is(HISTOGRAM), effective_bins()),
         }
     )
-    questions = asked.select(*_QUESTION).dropna(subset="_zone").distinct()
-    answers = materialize(_assemble(_tail_totals(_cuts(questions), profile)), "answers")
-    return look_up(asked, answers, _QUESTION, ["msg_id"], "left").select(*requests.columns, *ANSWER.names)
+    cuts = _cuts(asked.select(*_QUESTION).dropna(subset="_zone").distinct())
+    levels = _few_levels(cuts)
+    if levels is None:
+        answers = materialize(_assemble(_tail_totals(cuts, materialize(_summed_up(profile), "levels"))), "answers")
+        answered = look_up(asked, answers, _QUESTION, ["msg_id"], "left")
+    else:
+        tails = _tail_totals(cuts, _summed_up(_rounded_down(profile, levels)), HotGroups.none(["zone_id"]))
+        answered = join_null_safe(asked, F.broadcast(_assemble(tails)), _QUESTION, "left")
+    return answered.select(*requests.columns, *ANSWER.names)
+
+
+def _few_levels(cuts: DataFrame) -> pd.DataFrame | None:
+    """The distinct cuts of every zone in order; None if they, or the answers, are too many to broadcast."""
+    sized = cuts.groupBy("zone_id", "confidence").agg(F.sum(row_bytes(cuts)).alias("bytes"))
+    levels = sized.orderBy("zone_id", "confidence").limit(_MOST_CUTS + 1).toArrow().to_pandas()
+    are_few = len(levels) <= _MOST_CUTS and (levels["zone_id"].value_counts() <= _MOST_CUTS_PER_ZONE).all()
+    return levels if are_few and levels["bytes"].sum() <= broadcast_limit(cuts.sparkSession) else None
+
+
+def _rounded_down(profile: DataFrame, levels: pd.DataFrame) -> DataFrame:
+    """Lower each confidence to the cut at or below it, which changes no tail. What is below all cuts is in none."""
+
+    def cell(confidence: Column | str) -> Column:
+        return F.floor(F.least(F.greatest(confidence, F.lit(0.0)), F.lit(1.0)) * _CELLS)
+
+    highs = levels.groupby("zone_id")["confidence"].shift(-1)
+    spans = pa.table({"zone_id": levels["zone_id"], "low": levels["confidence"], "high": highs})
+    spans = profile.sparkSession.createDataFrame(spans, record(zone_id=TEXT, low=DOUBLE, high=DOUBLE))
+    cells = F.sequence(cell("low"), cell(F.coalesce("high", F.lit(1.0))))
+    index = F.broadcast(spans.withColumn("cell", F.explode(cells)))
+    confidence = F.col("confidence")
+    within = (confidence >= F.col("low")) & (F.col("high").isNull() | (confidence < F.col("high")))
+    placed = profile.withColumn("cell", cell("confidence")).join(index, ["zone_id", "cell"]).where(within)
+    return placed.withColumn("confidence", F.col("low"))
+
+
+def _summed_up(profile: DataFrame) -> DataFrame:
+    return profile.groupBy("zone_id", "confidence", "area_km2").agg(*[F.sum(name).alias(name) for name in _TOTALS])
 
 
 def _cuts(questions: DataFrame) -> DataFrame:
@@ -102,12 +141,12 @@ def _cuts(questions: DataFrame) -> DataFrame:
     )
 
 
-def _tail_totals(cuts: DataFrame, profile: DataFrame) -> DataFrame:
+def _tail_totals(cuts: DataFrame, profile: DataFrame, hot: HotGroups | None = None) -> DataFrame:
     merged = cuts.unionByName(profile, allowMissingColumns=True).withColumns(
         {"_descending": -F.col("confidence"), "_is_cut": F.col("slot").isNotNull()}
     )
-    sums = {name: total(or_zero(name)) for name in ("n", "n_measured", "total_area")}
-    tails = running(merged, ["zone_id"], ["_descending", "_is_cut"], area_km2=highest("area_km2"), **sums)
+    sums = {name: total(or_zero(name)) for name in _TOTALS}
+    tails = running(merged, ["zone_id"], ["_descending", "_is_cut"], hot, area_km2=highest("area_km2"), **sums)
     return tails.where("_is_cut").withColumn("density", or_zero(F.col("n") / F.col("area_km2")))
 
 

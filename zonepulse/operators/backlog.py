@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from zonepulse.functions.events import BY_RUN
 from zonepulse.parallel.joins import look_up
+from zonepulse.workspace import materialize
 
 # A backlog has recovered once it is down to this share of its peak, or to this many messages.
 RECOVERED_FRACTION = 0.05
@@ -35,7 +36,7 @@ def backlog_summary(series: DataFrame, by: Sequence[str] = BY_RUN, fraction: flo
     recovered_at = F.min(F.when((t_rel >= F.col("peak_at_s")) & (F.col("lag_total") <= low_enough), t_rel))
     drained_at = F.min(F.when((t_rel >= F.col("main_peak_at_s")) & (F.col("lag_main") == 0), t_rel))
     return (
-        look_up(series, peaks, by, ["t_rel"])
+        look_up(series, materialize(peaks, "peaks"), by, ["t_rel"])
         .groupBy(*peaks.columns)
         .agg(
             F.max("lag_total").cast("double").alias("backlog_max"),

@@ -6,7 +6,7 @@ not extend it. Requests are taken in the order of ``arrived_at``, then ``msg_id`
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonepulse.functions.events import BY_RUN, HIT, MISS_OK, count_outcome, has_id, is_ok, is_timed, outcome_is
@@ -27,8 +27,8 @@ from zonepulse.parallel.expiry import count_stores, with_source
 from zonepulse.parallel.hot_groups import HotGroups
 from zonepulse.parallel.joins import join_as_of, join_salted, look_up
 from zonepulse.parallel.ordering import latest_per_key
-from zonepulse.parallel.recency import recency_hits
-from zonepulse.parallel.running import count, running, total
+from zonepulse.parallel.recency import reuse_distances
+from zonepulse.parallel.running import count, previous, running, total
 from zonepulse.schemas import DOUBLE, INT, LONG, TEXT, record
 from zonepulse.workspace import materialize
 
@@ -54,18 +54,40 @@ def with_cache_key(requests: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def stored_answer_writes(requests: DataFrame, events: DataFrame) -> DataFrame:
-    """When answers were stored, going by the event log: the ``KEY``, ``written_ts`` and ``event_seq``.
+def _logged_misses(requests: DataFrame, events: DataFrame, *of_copies: Column) -> DataFrame:
+    """The ``KEY`` and ``ts`` of each computed answer in the event log, with aggregates over the event's copies.
 
     Events do not carry the key, so it is taken from the request's first message on the main topic.
     """
     named = with_cache_key(requests.where(on_topic(MAIN_TOPIC) & has_id()))
-    first_messages = latest_per_key(named, ["run_id", "id"], [-F.col("msg_id")])
+    first_messages = latest_per_key(named, ["run_id", "id"], [-F.col("msg_id")]).select(*KEY, "id")
     computed = events.where(outcome_is(MISS_OK) & is_timed() & has_id())
+    misses = computed.groupBy("run_id", "id", "ts").agg(*of_copies)
+    return join_salted(misses, first_messages, HotGroups.find(computed, ["run_id", "id"]), ["ts"]).drop("id")
+
+
+def stored_answer_writes(requests: DataFrame, events: DataFrame) -> DataFrame:
+    """When answers were stored, going by the event log: the ``KEY``, ``written_ts`` and ``event_seq``."""
     # Of the copies of an event only the last can be the newest write.
-    writes = computed.groupBy("run_id", "id", F.col("ts").alias("written_ts")).agg(F.max("seq").alias("event_seq"))
-    keyed = join_salted(writes, first_messages, HotGroups.find(computed, ["run_id", "id"]), ["event_seq"])
-    return keyed.select(*KEY, "written_ts", "event_seq")
+    writes = _logged_misses(requests, events, F.max("seq").alias("event_seq"))
+    return writes.select(*KEY, F.col("ts").alias("written_ts"), "event_seq")
+
+
+def miss_causes(requests: DataFrame, events: DataFrame, ttl_s: float = DEFAULT_TTL_S) -> DataFrame:
+    """Each run's logged misses and their computing time by ``cause``. Of the copies of an event, the first counts.
+
+    A miss that is not its key's ``first_use`` is judged by when it began: before the previous answer was stored
+    (``concurrent``), after that had ``expired``, or in between, when the answer can only have been ``evicted``.
+    """
+    cost = F.greatest(F.min_by("latency_ms", "seq"), F.lit(0.0))
+    misses = materialize(_logged_misses(requests, events, F.min("seq").alias("seq"), cost.alias("cost_ms")), "misses")
+    age = F.col("ts") - F.col("stored_ts") - F.col("cost_ms") / 1000
+    cause = F.when(age.isNull(), "first_use").when(age < 0, "concurrent").when(age >= ttl_s, "expired")
+    return (
+        running(misses, KEY, ["ts", "seq"], stored_ts=previous("ts"))
+        .groupBy("run_id", cause.otherwise("evicted").alias("cause"))
+        .agg(F.count("*").alias("misses"), F.sum("cost_ms").alias("compute_ms"))
+    )
 
 
 def lookup_results(requests: DataFrame, writes: DataFrame, ttl_s: float = DEFAULT_TTL_S) -> DataFrame:
@@ -142,8 +164,15 @@ def capacity_curve(
 ) -> DataFrame:
     """Each run's hit rate if only the most recently used keys are kept, ignoring expiry."""
     keyed = with_cache_key(valid_main_requests(requests, zones)).withColumn("at", F.unix_micros("arrived_at"))
-    counted = recency_hits(keyed, BY_RUN, KEY[1:], ["at", "msg_id"], sorted(set(capacities)))
-    return counted.withColumnRenamed("uses", "messages").withColumn("hit_rate", F.col("hits") / F.col("messages"))
+    sizes = sorted(set(capacities))
+    trials = [F.struct(F.lit(n).alias("capacity"), F.count_if(F.col("distance") < n).alias("hits")) for n in sizes]
+    return (
+        reuse_distances(keyed, BY_RUN, KEY[1:], ["at", "msg_id"])
+        .groupBy("run_id")
+        .agg(F.count("*").alias("messages"), F.array(*trials).alias("trials"))
+        .select("run_id", "messages", F.inline("trials"))
+        .select("run_id", "capacity", "messages", "hits", (F.col("hits") / F.col("messages")).alias("hit_rate"))
+    )
 
 
 def stale_histogram_hits(

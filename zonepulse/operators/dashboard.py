@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from zonepulse.functions.events import BY_RUN, or_unknown
 from zonepulse.functions.times import add_seconds, bucket_start
 from zonepulse.parallel.joins import look_up
+from zonepulse.workspace import materialize
 
 # Each panel's series: name, aggregate and window measure. Windows overlap, so counts are never summed.
 PANELS = {
@@ -36,7 +37,7 @@ def recent_windows(windows: DataFrame, as_of: datetime | None = None, lookback_s
     """The windows that end in the look-back before ``as_of``, by default each run's own last window end."""
     if as_of is None:
         last_ends = windows.groupBy("run_id").agg(F.max("window_end").alias("_as_of"))
-        viewed = look_up(windows, last_ends, BY_RUN, ["window_end"])
+        viewed = look_up(windows, materialize(last_ends, "ends"), BY_RUN, ["window_end"])
     else:
         viewed = windows.withColumn("_as_of", F.lit(as_of))
     in_view = F.col("window_end").between(add_seconds("_as_of", -lookback_s), F.col("_as_of"))

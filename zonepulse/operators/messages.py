@@ -24,6 +24,9 @@ REQUEST_PAYLOAD = schemas.record(
 
 EVENT_PAYLOAD = schemas.record(schemas.EVENT_FIELDS, event_time=schemas.TEXT)
 
+# The columns in which a raw message keeps two of its parameters as the JSON text that it sent.
+AS_SENT = {"confidence_min": "sent_confidence_min", "bins": "sent_bins"}
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -46,10 +49,19 @@ def _field(name: str) -> Column:
 
 
 def encode_requests(requests: DataFrame) -> DataFrame:
-    """Replace the request fields by ``msg_key`` and a JSON ``payload`` that leaves null fields out."""
-    fields = F.struct(*[F.col(name).alias(wire_name) for name, wire_name in _REQUEST_WIRE_NAMES.items()])
-    payload = F.to_json(fields, {"ignoreNullFields": "true"})
-    return requests.withColumns({"msg_key": message_key(), "payload": payload}).drop(*_REQUEST_WIRE_NAMES)
+    """Replace the request fields by ``msg_key`` and a JSON ``payload`` that leaves null fields out.
+
+    A parameter that has an ``AS_SENT`` column is written from that, so that a bad one stays bad.
+    """
+    verbatim = {name: column for name, column in AS_SENT.items() if column in requests.columns}
+    fields = [F.col(name).alias(wire_name) for name, wire_name in _REQUEST_WIRE_NAMES.items() if name not in verbatim]
+    payload = F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
+    if verbatim:
+        members = [F.concat(F.lit(f'"{name}":'), column) for name, column in verbatim.items()]
+        others = F.regexp_substr(payload, F.lit(r"(?s)(?<=\A\{).+(?=\}\z)"))
+        payload = F.concat(F.lit("{"), F.concat_ws(",", others, *members), F.lit("}"))
+    encoded = requests.withColumns({"msg_key": message_key(), "payload": payload})
+    return encoded.drop(*_REQUEST_WIRE_NAMES, *verbatim.values())
 
 
 def _request_columns() -> dict[str, Column]:
@@ -61,32 +73,47 @@ def decode_requests(messages: DataFrame) -> DataFrame:
     return _with_fields(messages, REQUEST_PAYLOAD).withColumns(_request_columns()).drop("_fields")
 
 
+def _is_text(value: Column) -> Column:
+    return F.schema_of_variant(value) == "STRING"
+
+
+def _whole_number(value: Column) -> Column:
+    # A cast alone would take true for 1.
+    return F.when(F.schema_of_variant(value) != "BOOLEAN", value.try_cast("int"))
+
+
+def _as_sent(name: str) -> Column:
+    # A parsed number has lost the difference between 0 and 0.0, which a cache key keeps.
+    value = _field(name)
+    written = F.when(~_is_text(value), F.get_json_object("payload", f"$.{name}"))
+    return F.coalesce(written, F.to_json(value))
+
+
 def interpret_requests(messages: DataFrame) -> DataFrame:
-    """Add the request fields as the answer service reads them, and a first ``verdict``.
+    """Add the request fields as the answer service reads them, the ``AS_SENT`` columns, and a first ``verdict``.
 
-    Parameters may be numbers or numeric text, and defaults stand in for absent ones. A threshold given as
-    JSON null is not absent. A parameter that is no number is null, with the verdict ``bad_parameter``.
+    Parameters may be numbers or numeric text, and are otherwise null. Defaults stand in for absent ones, and
+    for ``bins`` that are null, empty or 0. The verdict is ``bad_parameter`` for a threshold that is no number,
+    JSON null included, and for ``bins`` given as text that is no whole number.
     """
     loosely_typed = schemas.record(
         REQUEST_PAYLOAD, confidence_min=VariantType(), bins=VariantType(), retry_count=VariantType()
     )
     readable = F.col("_fields").isNotNull()
     threshold, bins = _field("confidence_min"), _field("bins")
-    bins_text = bins.try_cast("string")
-    bins_number = bins.try_cast("int")
+    no_bins = bins.isNull() | F.to_json(bins).isin("null", '""', "[]", "{}") | (_whole_number(bins) == 0)
     interpreted = {
         "confidence_min": F.when(threshold.isNull(), 0.0).otherwise(
             parse_decimal(F.trim(threshold.try_cast("string")))
         ),
-        "bins": F.when(bins_text.isNull() | (bins_text == "") | (bins_number == 0), DEFAULT_BINS).otherwise(
-            bins_number
-        ),
-        "retry_count": or_zero(_field("retry_count").try_cast("int")),
+        "bins": F.when(no_bins, DEFAULT_BINS).otherwise(_whole_number(bins)),
+        "retry_count": or_zero(_whole_number(_field("retry_count"))),
     }
-    not_numeric = F.col("confidence_min").isNull() | F.col("bins").isNull()
+    not_numeric = F.col("confidence_min").isNull() | (F.col("bins").isNull() & _is_text(bins))
     return (
         _with_fields(messages, loosely_typed)
         .withColumns(_request_columns() | {name: F.when(readable, value) for name, value in interpreted.items()})
+        .withColumns({column: _as_sent(name) for name, column in AS_SENT.items()})
         .withColumn("verdict", F.when(~readable, UNREADABLE).when(not_numeric, BAD_PARAMETER).otherwise(OK))
         .drop("_fields")
     )

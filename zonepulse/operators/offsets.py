@@ -11,6 +11,7 @@ from zonepulse.functions.requests import DLQ_TOPIC, MAIN_TOPIC, REQUEST_TOPICS,
 from zonepulse.functions.times import seconds_between
 from zonepulse.parallel.joins import look_up
 from zonepulse.parallel.running import number_streaks, previous, running
+from zonepulse.workspace import materialize
 
 POLL = ("run_id", "sampled_at")
 PARTITION = ("run_id", "topic", "partition_no")
@@ -57,19 +58,19 @@ def main_backlog(offsets: DataFrame) -> DataFrame:
     return polled_lags(offsets.where(on_topic(MAIN_TOPIC))).drop("topic").dropna(subset="lag")
 
 
-def backlog_series(offsets: DataFrame, every_topic: bool = False) -> DataFrame:
+def backlog_series(offsets: DataFrame) -> DataFrame:
     """One row per poll: seconds since the run's first (``t_rel``), the three lags and ``lag_total``.
 
-    A topic that is absent or failed counts as 0. With ``every_topic``, the total includes other topics too.
+    A topic that is absent or failed counts as 0.
     """
 
     def lag_of(*topics: str) -> Column:
-        return or_zero(F.sum(F.when(on_topic(*topics), F.col("lag")) if topics else "lag"))
+        return or_zero(F.sum(F.when(on_topic(*topics), F.col("lag"))))
 
     lags = [lag_of(topic).alias(name) for name, topic in LAG_COLUMNS.items()]
-    lag_total = (lag_of() if every_topic else lag_of(*REQUEST_TOPICS)).alias("lag_total")
-    polls = polled_lags(offsets).groupBy(*POLL).agg(*lags, lag_total)
-    first_polls = offsets.groupBy("run_id").agg(F.min("sampled_at").alias("first_poll"))
+    lag_total = lag_of(*REQUEST_TOPICS).alias("lag_total")
+    polls = materialize(polled_lags(offsets).groupBy(*POLL).agg(*lags, lag_total), "polls")
+    first_polls = polls.groupBy("run_id").agg(F.min("sampled_at").alias("first_poll"))
     t_rel = seconds_between("first_poll", "sampled_at").alias("t_rel")
     return look_up(polls, first_polls, BY_RUN, ["sampled_at"]).select(*POLL, t_rel, *LAG_COLUMNS, "lag_total")
 

@@ -1,48 +1,71 @@
-"""What a consumer does with a set of requests: reuse, compute, retry or dead-letter, and report each attempt."""
+"""What a consumer does with a set of requests: reuse, compute, retry or dead-letter, and report each attempt.
 
+An attempt looks into the cache first, so a hit cannot fail. Otherwise it calls the service, which may be down or
+reject the request; only an answer is stored. Attempts take their turns by time, then ``msg_id``.
+"""
+
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from zonepulse import schemas
 from zonepulse.frames import conform
-from zonepulse.functions.events import DLQ, HIT, MISS_OK, RETRY, has_id, is_ok, outcome_is
+from zonepulse.functions.events import DLQ, HIT, MISS_OK, RETRY, has_id, is_failure, outcome_is
 from zonepulse.functions.numbers import or_zero
 from zonepulse.functions.requests import (
+    COMPARISON,
     DEFAULT_BACKOFF_MS,
     DEFAULT_MAX_ATTEMPTS,
     DEFAULT_TTL_S,
     DLQ_TOPIC,
+    HISTOGRAM,
     MAIN_TOPIC,
     RETRY_TOPIC,
     on_topic,
-    request_key,
-    result_key,
+    type_is,
 )
-from zonepulse.functions.times import add_seconds, epoch_seconds
+from zonepulse.functions.times import add_seconds, epoch_seconds, to_micros
 from zonepulse.operators.answers import ANSWER, confidence_profile, with_answers
-from zonepulse.operators.cache import CACHE_KEY, KEY, label_repeats, with_cache_key
-from zonepulse.operators.requests import is_valid, validate_requests
-from zonepulse.parallel.joins import join_as_of, look_up
+from zonepulse.operators.messages import AS_SENT
+from zonepulse.operators.requests import STATUS_FAILED, is_valid, validate_requests
+from zonepulse.parallel.expiry import with_source
+from zonepulse.parallel.hot_groups import HotGroups
+from zonepulse.parallel.joins import look_up
 from zonepulse.parallel.ordering import latest_per_key
-from zonepulse.schemas import FLAG, INSTANT, INT, LONG, TEXT
+from zonepulse.parallel.running import count, running
+from zonepulse.schemas import FLAG, INSTANT, INT, LAST_ERROR, LONG, TEXT
 from zonepulse.workspace import materialize
 
-# One attempt at one message. retry_count and last_error are as the attempt left them.
-ATTEMPT = schemas.record(
-    schemas.REQUEST, attempt=INT, attempted_at=INSTANT, outcome=TEXT, retried=FLAG, next_topic=TEXT
+# A message whose next attempt is scheduled. The service replies with rejection if it is invalid, and
+# service_errors says by the number of the attempt how a call fails before it gets that far.
+SCHEDULED = schemas.record(
+    schemas.REQUEST,
+    **dict.fromkeys(AS_SENT.values(), TEXT),
+    cache_key=TEXT,
+    rejection=LAST_ERROR,
+    service_errors=MapType(INT, LAST_ERROR),
+    attempt=INT,
+    attempted_at=INSTANT,
 )
 
+# One attempt at one message, with retry_count and last_error as it left them. One without an outcome still waits.
+ATTEMPT = schemas.record(SCHEDULED, service_down=FLAG, outcome=TEXT, retried=FLAG, next_topic=TEXT, source_msg_id=LONG)
+
 STORED_ANSWER = schemas.record(
-    CACHE_KEY, schemas.record(request_key=TEXT, msg_id=LONG, written_at=INSTANT, expires_at=INSTANT), ANSWER
+    schemas.record(run_id=LONG, cache_key=TEXT, msg_id=LONG, attempt=INT, written_at=INSTANT, expires_at=INSTANT),
+    ANSWER,
 )
 
-# An optional column of requests, typed like last_error: how the service fails if this request calls it.
+# An optional column of requests, typed like last_error: how the service fails on the message's next attempt.
 SERVICE_ERROR = "service_error"
 
 MAX_ERROR_CHARS = 200
 
+_KEY = ("run_id", "cache_key")
+
 
 @dataclass(frozen=True)
 class ConsumerSettings:
@@ -60,69 +83,28 @@ class ConsumerSettings:
     strict_keys: bool = False
 
     def __post_init__(self):
-        if self.ttl_s <= 0 or self.max_attempts < 1 or self.backoff_ms < 0:
-            raise ValueError("ttl_s and max_attempts must be positive, and backoff_ms not negative")
+        if self.max_attempts < 1 or not 0 <= self.backoff_ms / 1000 < self.ttl_s:
+            raise ValueError("max_attempts must be positive, and backoff_ms not negative and shorter than ttl_s")
 
 
-def schedule_attempts(requests: DataFrame, zones: DataFrame, settings: ConsumerSettings) -> DataFrame:
-    """Validate requests and add ``attempt`` and ``attempted_at``.
+def logged_service_errors(requests: DataFrame, max_attempts: int = DEFAULT_MAX_ATTEMPTS) -> DataFrame:
+    """The ``service_errors`` of each ``run_id`` and ``id``: its calls that got a server error or no reply.
 
-    The backoff is a delay in event time for messages on the retry topic; nothing sleeps. ``attempt`` goes on
-    from the column of that name if the messages bring one.
+    The log shows such a call as a retry or dead letter whose ``retry_count`` is the number of the attempt.
     """
-    made = or_zero("attempt") if "attempt" in requests.columns else F.lit(0)
-    delay_s = F.when(on_topic(RETRY_TOPIC), settings.backoff_ms / 1000).otherwise(0.0)
-    return validate_requests(requests, zones).withColumns(
-        {
-            "attempt": made + 1,
-            "attempted_at": add_seconds("arrived_at", delay_s),
-            "retry_count": or_zero("retry_count"),
-        }
-    )
-
-
-def serve_valid(scheduled: DataFrame, settings: ConsumerSettings, stored: DataFrame | None = None) -> DataFrame:
-    """The attempts at valid requests: a ``hit`` while their key has an unexpired answer, else ``miss_ok``.
-
-    ``stored`` holds the answers from before these requests, one per key. If the requests have a
-    ``service_error`` column, those with a value in it fail with that error unless they are hits.
-    """
-    valid = scheduled.where(is_valid()).withColumn("retried", F.col("retry_count") > 0)
-    if stored is None:
-        return _serve_from_empty_cache(valid, settings)
-    expiries = stored.select(*KEY, F.col("expires_at").alias("_stored_until"))
-    hits, others = _split_off_hits(
-        look_up(with_cache_key(valid, settings.strict_keys), expiries, KEY, ["msg_id"], "left")
-    )
-    return hits.unionByName(_serve_from_empty_cache(others.select(valid.columns), settings))
+    error, attempt = F.col("last_error"), ["run_id", "id", "retry_count"]
+    was_down = (error["status_code"] >= STATUS_FAILED) | error["error"].isNotNull()
+    failed = requests.where(on_topic(RETRY_TOPIC, DLQ_TOPIC) & has_id() & was_down)
+    calls = latest_per_key(failed.where(F.col("retry_count").between(1, max_attempts)), attempt, ["msg_id"])
+    by_attempt = F.map_from_entries(F.collect_list(F.struct("retry_count", error))).alias("service_errors")
+    return materialize(calls.groupBy("run_id", "id").agg(by_attempt), "errors")
 
 
-def _split_off_hits(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The attempts at the requests that come before their ``_stored_until``, and the other requests."""
-    is_stored = (F.col("attempted_at") < F.col("_stored_until")).eqNullSafe(True)
-    return conform(requests.where(is_stored).withColumn("outcome", F.lit(HIT)), ATTEMPT), requests.where(~is_stored)
-
-
-def _serve_from_empty_cache(valid: DataFrame, settings: ConsumerSettings) -> DataFrame:
-    def serve(requests: DataFrame) -> DataFrame:
-        known = [name for name in ATTEMPT.names if name not in ("outcome", "next_topic")]
-        return conform(label_repeats(requests, settings.ttl_s, settings.strict_keys, "attempted_at", known), ATTEMPT)
-
-    if SERVICE_ERROR not in valid.columns:
-        return serve(valid)
-    # A failed call stores nothing, so the others are served as if it had not been made. It is then looked up
-    # among their writes: a hit never calls the service, and so cannot fail.
-    served = materialize(serve(valid.where(F.col(SERVICE_ERROR).isNull())), "served")
-    writes, endangered = (
-        with_cache_key(requests, settings.strict_keys)
-        for requests in (served.where(outcome_is(MISS_OK)), valid.dropna(subset=SERVICE_ERROR))
-    )
-    turn = (F.struct("attempted_at", "msg_id"), F.lit(0))
-    matched = join_as_of(endangered, writes.select(*KEY, "attempted_at", "msg_id"), KEY, turn, turn)
-    expiry = add_seconds("match.attempted_at", settings.ttl_s)
-    hits, failed = _split_off_hits(materialize(matched.withColumn("_stored_until", expiry), "endangered"))
-    routed = route_failures(failed.withColumn("last_error", F.col(SERVICE_ERROR)), settings.max_attempts)
-    return served.unionByName(hits).unionByName(conform(routed, ATTEMPT))
+def with_service_errors(requests: DataFrame, service_errors: DataFrame | None) -> DataFrame:
+    """Give each request its row of a table like ``logged_service_errors``, if there is such a table."""
+    if service_errors is None:
+        return requests
+    return look_up(requests.drop("service_errors"), service_errors, ["run_id", "id"], ["msg_id"], "left")
 
 
 def with_logged_errors(requests: DataFrame) -> DataFrame:
@@ -138,68 +120,188 @@ def with_logged_errors(requests: DataFrame) -> DataFrame:
     return look_up(handled, errors, attempt, ["msg_id"], "left").drop("_failures")
 
 
-def route_failures(failed: DataFrame, max_attempts: int = DEFAULT_MAX_ATTEMPTS) -> DataFrame:
-    """Count one more failure for requests with a fresh ``last_error``, and decide where each goes next.
+def schedule_attempts(requests: DataFrame, zones: DataFrame, settings: ConsumerSettings) -> DataFrame:
+    """Validate a table or stream of requests, and add the columns of ``SCHEDULED``.
+
+    The backoff is a delay in event time for messages on the retry topic; nothing sleeps. ``attempt`` goes on
+    from the column of that name if the messages bring one.
+    """
+
+    def brought(name: str, otherwise: Column) -> Column:
+        return F.col(name) if name in requests.columns else otherwise
+
+    attempt, nothing = or_zero(brought("attempt", F.lit(0))) + 1, F.lit(None).cast(TEXT)
+    reply = F.struct("status", F.to_json(F.struct("error")), nothing, nothing).cast(LAST_ERROR)
+    next_error = F.create_map(attempt, brought(SERVICE_ERROR, F.lit(None).cast(LAST_ERROR)))
+    delay_s = F.when(on_topic(RETRY_TOPIC), settings.backoff_ms / 1000).otherwise(0.0)
+    return (
+        validate_requests(requests, zones)
+        # Adding zero turns -0.0 into 0.0.
+        .withColumns({column: brought(column, (F.col(name) + 0).cast(TEXT)) for name, column in AS_SENT.items()})
+        .withColumns(
+            {
+                "cache_key": _cache_key(settings.strict_keys),
+                "rejection": F.when(~is_valid(), reply),
+                "service_errors": brought("service_errors", next_error),
+                "attempt": attempt,
+                "attempted_at": add_seconds("arrived_at", delay_s),
+                "retry_count": F.greatest("retry_count", F.lit(0)),
+            }
+        )
+    )
+
+
+def _cache_key(strict: bool) -> Column:
+    """The parameters that the query type has, as they were written, quotes aside. Defaults play no part."""
+
+    def written(name: str) -> Column:
+        sent = F.col(AS_SENT[name])
+        return F.when(sent != "null", F.btrim(sent, F.lit('"')))
+
+    threshold = F.when(F.lit(strict) | ~type_is(HISTOGRAM), written("confidence_min"))
+    zone_b, bins = F.when(type_is(COMPARISON), F.col("zone_id_b")), F.when(type_is(HISTOGRAM), written("bins"))
+    return F.to_json(F.array("query_type", "zone_id", threshold, zone_b, bins))
+
+
+def decide_attempts(
+    scheduled: DataFrame,
+    settings: ConsumerSettings,
+    follow_retries: bool = True,
+    stored: DataFrame | None = None,
+    due: Column | bool = True,
+    most_messages: float = math.inf,
+) -> DataFrame:
+    """The ``ATTEMPT`` at each scheduled message and, with ``follow_retries``, all further ones until it ends.
+
+    ``stored`` has the answers from earlier attempts. A message's first attempt that is not ``due`` is given
+    without an outcome, to be scheduled again. ``most_messages`` spares a small batch the search for hot keys.
+
+    Retries are not looped over. Every attempt that a message would make without a cache is laid out, all are
+    looked up in one pass, and those after the first that is served are dropped.
+    """
+    error, ttl_us = _error_of(F.col("attempt")), to_micros(settings.ttl_s)
+    tries = _lay_out(conform(scheduled, SCHEDULED), settings, follow_retries).withColumn("_due", F.lit(due))
+    # A retry is not made, and so stores nothing, if an answer was there for an earlier attempt.
+    timeline = tries.withColumn("_asking", F.when(F.col("_due") & error.isNull(), F.col("_first_at")))
+    if stored is not None:
+        written = [F.col("written_at").alias(name) for name in ("attempted_at", "_asking")]
+        timeline = timeline.unionByName(stored.select(*_KEY, "msg_id", "attempt", *written), allowMissingColumns=True)
+    turn = F.struct("msg_id", "attempt")
+    hot = HotGroups.find(scheduled, _KEY, most_messages)
+    sourced = with_source(
+        timeline.withColumn("_turn", turn), _KEY, "attempted_at", "_turn", ttl_us, tries.columns, (), "_asking", hot
+    )
 
-    Adds ``outcome``, ``next_topic`` and ``retried``, and cuts the error's texts to 200 characters.
+    served, made = F.col("_due") & F.col("source").isNotNull(), sourced.dropna(subset="_due")
+    if follow_retries:
+        earlier = Window.partitionBy("msg_id", "_first_at", *_KEY).orderBy("attempt")
+        has_ended = F.bool_or(served | ~F.col("_due")).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+        made = made.withColumn("_ended", has_ended).where(~F.col("_ended").eqNullSafe(True))
+    computed = (F.col("source._turn") == turn) & (F.col("source.expires_us") == F.unix_micros("attempted_at") + ttl_us)
+    failed = F.col("_due") & ~served
+    results = {
+        "service_down": F.try_element_at("service_errors", "attempt").isNotNull(),
+        "outcome": F.when(served, F.when(computed, MISS_OK).otherwise(HIT)),
+        "source_msg_id": F.when(served, F.col("source._turn.msg_id")),
+        "last_error": F.when(failed, error).otherwise(F.col("last_error")),
+    }
+    return route_failures(made.withColumns(results), failed, settings.max_attempts).select(ATTEMPT.names)
+
+
+def _error_of(attempt: Column) -> Column:
+    return F.coalesce(F.try_element_at("service_errors", attempt), "rejection")
+
+
+def _lay_out(scheduled: DataFrame, settings: ConsumerSettings, follow_retries: bool) -> DataFrame:
+    """The attempts of each message up to the first that the service would answer, with the time of its first."""
+    scheduled = scheduled.withColumn("_first_at", F.col("attempted_at"))
+    if not follow_retries:
+        return scheduled
+    retries_left, earlier = F.greatest(settings.max_attempts - 1 - F.col("retry_count"), F.lit(0)), F.col("_earlier")
+    answerable = F.filter(F.sequence(F.lit(0), retries_left), lambda n: _error_of(F.col("attempt") + n).isNull())
+    retries = F.coalesce(F.array_min(answerable), retries_left)
+    after_failures = {
+        "topic": F.when(earlier > 0, RETRY_TOPIC).otherwise(F.col("topic")),
+        "attempt": F.col("attempt") + earlier,
+        "attempted_at": add_seconds("attempted_at", earlier * (settings.backoff_ms / 1000)),
+        "retry_count": F.col("retry_count") + earlier,
+        "last_error": F.when(earlier > 0, _error_of(F.col("attempt") + earlier - 1)).otherwise(F.col("last_error")),
+    }
+    tries = scheduled.withColumn("_earlier", F.explode(F.sequence(F.lit(0), retries)))
+    return tries.withColumns(after_failures).drop("_earlier")
+
+
+def route_failures(attempts: DataFrame, failed: Column, max_attempts: int = DEFAULT_MAX_ATTEMPTS) -> DataFrame:
+    """Count one more failure for the attempts that ``failed``, and set their ``outcome`` and ``next_topic``.
+
+    All attempts get ``retried``, and the texts of their ``last_error`` are cut to 200 characters.
     """
-    failures = or_zero("retry_count") + 1
-    exhausted = failures >= max_attempts
+    failures = F.coalesce(F.try_add("retry_count", failed.cast("int")), "retry_count")
+    exhausted = failed & (failures >= max_attempts)
     error = F.col("last_error")
     for text in ("body", "msg"):
         error = error.withField(text, F.substring(F.col("last_error")[text], 1, MAX_ERROR_CHARS))
-    return failed.withColumns(
+    return attempts.withColumns(
         {
             "retry_count": failures,
             "last_error": error,
-            "outcome": F.when(exhausted, DLQ).otherwise(RETRY),
-            "next_topic": F.when(exhausted, DLQ_TOPIC).otherwise(RETRY_TOPIC),
-            "retried": F.lit(True),
+            "outcome": F.when(exhausted, DLQ).when(failed, RETRY).otherwise(F.col("outcome")),
+            "next_topic": F.when(exhausted, DLQ_TOPIC).when(failed, RETRY_TOPIC),
+            "retried": failures > 0,
         }
     )
 
 
-def reject_invalid(scheduled: DataFrame, settings: ConsumerSettings) -> DataFrame:
-    """The attempts at invalid requests, with the service's reply as ``last_error``. These are retried too."""
-    nothing = F.lit(None).cast(TEXT)
-    reply = F.struct("status", F.to_json(F.struct("error")), nothing, nothing).cast(schemas.LAST_ERROR)
-    failed = scheduled.where(~is_valid()).withColumn("last_error", reply)
-    return route_failures(failed, settings.max_attempts).select(*ATTEMPT.names)
-
-
 def attempt_once(requests: DataFrame, zones: DataFrame, settings: ConsumerSettings = ConsumerSettings()) -> DataFrame:
     """One attempt at every message, starting from an empty cache."""
-    scheduled = schedule_attempts(requests, zones, settings)
-    return serve_valid(scheduled, settings).unionByName(reject_invalid(scheduled, settings))
+    return decide_attempts(schedule_attempts(requests, zones, settings), settings, follow_retries=False)
 
 
 def follow_up_requests(attempts: DataFrame) -> DataFrame:
-    """Failed attempts as the requests that go to the retry and dead-letter topics."""
+    """Failed attempts as the requests that go to the retry and dead-letter topics, with their parameters as sent."""
     return (
         attempts.dropna(subset="next_topic")
         .withColumns({"topic": F.col("next_topic"), "arrived_at": F.col("attempted_at")})
-        .select(*schemas.REQUEST.names, "attempt")
+        .select(*schemas.REQUEST.names, *AS_SENT.values(), "attempt")
     )
 
 
 def answers_to_store(attempts: DataFrame, profile: DataFrame, settings: ConsumerSettings) -> DataFrame:
-    """The answer of each key's last ``miss_ok``, computed from a ``confidence_profile``."""
-    misses = with_cache_key(attempts.where(outcome_is(MISS_OK)), settings.strict_keys)
-    stored = latest_per_key(with_answers(misses, profile), KEY, ["attempted_at"]).withColumns(
-        {
-            "request_key": result_key() if settings.strict_keys else request_key(),
-            "written_at": F.col("attempted_at"),
-            "expires_at": add_seconds("attempted_at", settings.ttl_s),
-        }
+    """The ``STORED_ANSWER`` of each ``miss_ok``, computed from a ``confidence_profile``."""
+    times = {"written_at": F.col("attempted_at"), "expires_at": add_seconds("attempted_at", settings.ttl_s)}
+    return with_answers(attempts.where(outcome_is(MISS_OK)), profile).withColumns(times).select(STORED_ANSWER.names)
+
+
+def with_served_answers(attempts: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add the answer columns as they were stored by the message that served each attempt; nulls for a failure."""
+    by_source = stored.select(*_KEY, F.col("msg_id").alias("source_msg_id"), *ANSWER.names)
+    return look_up(attempts, by_source, [*_KEY, "source_msg_id"], ["msg_id"], "left")
+
+
+def final_outcomes(attempts: DataFrame) -> DataFrame:
+    """Per message: its last ``outcome``, its ``attempts``, its last failure's ``error_status`` and its source."""
+    last_failure = F.when(is_failure(), F.col("attempt"))
+    return attempts.groupBy("msg_id", "run_id").agg(
+        F.max_by("outcome", "attempt").alias("outcome"),
+        F.max("attempt").alias("attempts"),
+        F.max_by("last_error.status_code", last_failure).alias("error_status"),
+        F.max("source_msg_id").alias("source_msg_id"),
     )
-    return stored.select(*STORED_ANSWER.names)
 
 
-def to_metric_events(attempts: DataFrame, settings: ConsumerSettings, latency_ms: Column) -> DataFrame:
-    """One ten-field metric event per attempt, ready for the log. Its ``seq`` is its time in microseconds."""
+def to_metric_events(
+    attempts: DataFrame,
+    settings: ConsumerSettings,
+    latency_ms: Column,
+    after_seq: int = 0,
+    most_attempts: float = math.inf,
+) -> DataFrame:
+    """One ten-field metric event per attempt, for the log. ``seq`` counts on by time, ``msg_id`` and attempt."""
+    timed = attempts.withColumn("_at", F.unix_micros("attempted_at"))
+    numbered = running(timed, [], ["_at", "msg_id", "attempt"], HotGroups.find(timed, [], most_attempts), _n=count())
     consumer = F.when(on_topic(RETRY_TOPIC), settings.retry_consumer_id).otherwise(settings.consumer_id)
-    return attempts.select(
-        F.unix_micros("attempted_at").alias("seq"),
+    return numbered.select(
+        (F.col("_n") + after_seq).alias("seq"),
         "run_id",
         "id",
         consumer.alias("consumer_id"),
@@ -215,28 +317,17 @@ def to_metric_events(attempts: DataFrame, settings: ConsumerSettings, latency_ms
 
 
 def process_requests(
-    requests: DataFrame, buildings: DataFrame, zones: DataFrame, settings: ConsumerSettings = ConsumerSettings()
+    requests: DataFrame,
+    buildings: DataFrame,
+    zones: DataFrame,
+    settings: ConsumerSettings = ConsumerSettings(),
+    service_errors: DataFrame | None = None,
 ) -> DataFrame:
-    """The whole flow for a finished table of requests: every attempt, with the answer if it has one.
+    """The whole flow for a finished table of requests: every attempt, with the stored answer that served it.
 
-    The service is taken to be healthy. An invalid request fails the same way each time, so its retries are
-    laid out at once and not looped over. A hit shows the answer to its own parameters, even where the cache
-    would serve another threshold's.
+    Calls fail as the table ``service_errors`` says or, without one, as the requests' ``service_error`` does.
     """
-    scheduled = schedule_attempts(requests.drop(SERVICE_ERROR), zones, settings)
-    retries_left = F.greatest(settings.max_attempts - 1 - F.col("retry_count"), F.lit(0))
-    earlier = F.col("_earlier")
-    every_try = (
-        scheduled.where(~is_valid())
-        .withColumn("_earlier", F.explode(F.sequence(F.lit(0), retries_left)))
-        .withColumns(
-            {
-                "topic": F.when(earlier > 0, RETRY_TOPIC).otherwise(F.col("topic")),
-                "attempt": F.col("attempt") + earlier,
-                "attempted_at": add_seconds("attempted_at", earlier * (settings.backoff_ms / 1000)),
-                "retry_count": F.col("retry_count") + earlier,
-            }
-        )
-    )
-    attempts = serve_valid(scheduled, settings).unionByName(reject_invalid(every_try, settings))
-    return with_answers(materialize(attempts, "attempts"), confidence_profile(buildings, zones), is_ok())
+    scheduled = schedule_attempts(with_service_errors(requests, service_errors), zones, settings)
+    attempts = materialize(decide_attempts(scheduled, settings), "attempts")
+    stored = materialize(answers_to_store(attempts, confidence_profile(buildings, zones), settings), "answers")
+    return with_served_answers(attempts, stored)

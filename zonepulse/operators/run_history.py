@@ -1,13 +1,17 @@
-"""A run's statistics as they stood at each of many moments, from one pass along its timeline."""
+"""A run's statistics as they stood at each of many moments.
+
+Events are summed up between polls before they are shuffled, so the running totals go over polls, not events.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonepulse.functions.events import BY_RUN, DLQ, RETRY, has_id, is_ok, is_recovery, is_timed, ok_latency, outcome_is
+from zonepulse.functions.numbers import or_zero
 from zonepulse.functions.times import epoch_seconds
 from zonepulse.operators.run_stats import LATENCY_PERCENTILES, run_rates
-from zonepulse.parallel.hot_groups import HotGroups
-from zonepulse.parallel.running import count, highest, lowest, running
+from zonepulse.parallel.joins import look_up
+from zonepulse.parallel.running import highest, lowest, running, total
 from zonepulse.parallel.running_percentiles import running_percentiles
 from zonepulse.workspace import materialize
 
@@ -22,26 +26,11 @@ RUNNING_FIGURES = (
     "total_events",
 )
 
-# What can happen to a request for the first time. Each is reached once, so counting them counts requests.
-_SEEN, _TROUBLED, _DEAD, _REVIVED, _REVIVED_AND_DEAD = range(5)
-
-
-def _milestones(events: DataFrame) -> DataFrame:
-    """When each request first reached each milestone. This turns running distinct counts into running sums."""
+_EVENT_COUNTS = ("total_events", "ok_events", "retry_events", "seen")
+_REQUEST_COUNTS = ("unique_requests", "troubled_count", "dlq_count", "revived", "revived_and_dead")
 
-    def first(condition: Column) -> Column:
-        return F.min(F.when(condition, F.col("ts")))
-
-    dead, revived = first(outcome_is(DLQ)), first(is_recovery())
-    times = {
-        _SEEN: first(has_id()),
-        _TROUBLED: first(outcome_is(RETRY) | is_recovery()),
-        _DEAD: dead,
-        _REVIVED: revived,
-        _REVIVED_AND_DEAD: F.when(dead.isNotNull() & revived.isNotNull(), F.greatest(dead, revived)),
-    }
-    per_request = events.groupBy("run_id", "id").agg(F.array(*times.values()).alias("times"))
-    return per_request.select("run_id", F.posexplode("times").alias("milestone", "time")).dropna(subset="time")
+# A power of two, so that dividing a time by it is exact.
+_CELL_S = 16
 
 
 def event_ticks(events: DataFrame, interval_s: int = 10) -> DataFrame:
@@ -53,46 +42,70 @@ def event_ticks(events: DataFrame, interval_s: int = 10) -> DataFrame:
 def running_stats(events: DataFrame, polls: DataFrame) -> DataFrame:
     """Add ``RUNNING_FIGURES`` to ``polls``, each over its run's events with ``0 < ts <= sampled_at``.
 
-    ``polls`` has one row per ``run_id`` and ``sampled_at``. The figures are exactly those of ``run_stats``
-    on the events so far, and 0 where these are undefined.
+    ``polls`` is a stored table with one row per ``run_id`` and ``sampled_at``. The figures are exactly those of
+    ``run_stats`` on the events so far, and 0 where these are undefined.
     """
-    events = events.where(is_timed())
-    hot = HotGroups.find(events.select("run_id").union(polls.select("run_id")), BY_RUN)
-    traits = F.struct(is_ok().alias("ok"), outcome_is(RETRY).alias("retry"), ok_latency().isNotNull().alias("timed"))
-    timeline = (
-        events.select("run_id", F.col("ts").alias("time"), traits.alias("event"))
-        .unionByName(_milestones(events), allowMissingColumns=True)
-        .unionByName(
-            polls.select("run_id", epoch_seconds("sampled_at").alias("time"), F.struct("*").alias("poll")),
-            allowMissingColumns=True,
-        )
-        .withColumn("is_poll", F.col("poll").isNotNull())
+    timed_polls = polls.withColumn("time", epoch_seconds("sampled_at"))
+    placed = _with_next_poll(events.where(is_timed()), timed_polls)
+    tallies = materialize(_tally_events(placed), "tallies")
+    changes = timed_polls.select("run_id", "time", F.lit(True).alias("is_poll"))
+    for counts in (tallies, _count_requests(placed)):
+        changes = changes.unionByName(counts, allowMissingColumns=True)
+    steps = changes.groupBy("run_id", "time").agg(
+        *[or_zero(F.sum(name)).alias(name) for name in _EVENT_COUNTS + _REQUEST_COUNTS],
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.bool_or("is_poll").alias("is_poll"),
     )
-    is_event, milestone = F.col("event").isNotNull(), F.col("milestone")
-    counted = running(
-        materialize(timeline, "timeline") if hot else timeline,
-        BY_RUN,
-        ["time", "is_poll"],
-        hot,
-        total_events=count(is_event),
-        ok_events=count(F.col("event.ok")),
-        retry_events=count(F.col("event.retry")),
-        seen=count(F.col("event.timed")),
-        first_ts=lowest(F.when(is_event, F.col("time"))),
-        last_ts=highest(F.when(is_event, F.col("time"))),
-        unique_requests=count(milestone == _SEEN),
-        troubled_count=count(milestone == _TROUBLED),
-        dlq_count=count(milestone == _DEAD),
-        revived=count(milestone == _REVIVED),
-        revived_and_dead=count(milestone == _REVIVED_AND_DEAD),
-    )
-    moments = materialize(counted.where("is_poll"), "moments")
-    latencies = events.select("run_id", F.col("ts").alias("time"), ok_latency().alias("value")).dropna()
-    percentiles = running_percentiles(latencies, moments, BY_RUN, LATENCY_PERCENTILES, hot)
+    folds = {name: total(name) for name in _EVENT_COUNTS + _REQUEST_COUNTS}
+    folds |= {"first_ts": lowest("first_ts"), "last_ts": highest("last_ts")}
+    moments = materialize(running(materialize(steps, "steps"), BY_RUN, ["time"], **folds).where("is_poll"), "moments")
+    latencies = tallies.dropna(subset="value").withColumnRenamed("seen", "copies")
     return (
-        moments.join(percentiles, ["run_id", "time"], "left")
+        timed_polls.join(moments, ["run_id", "time"])
+        .join(running_percentiles(latencies, moments, BY_RUN, LATENCY_PERCENTILES), ["run_id", "time"], "left")
         .fillna(0.0, list(LATENCY_PERCENTILES))
         .withColumn("recovered_count", F.col("revived") - F.col("revived_and_dead"))
         .withColumns({**run_rates(), "ok_total": F.col("ok_events")})
-        .select("poll.*", *RUNNING_FIGURES)
+        .select(*polls.columns, *RUNNING_FIGURES)
+    )
+
+
+def _with_next_poll(events: DataFrame, polls: DataFrame) -> DataFrame:
+    """Add ``time``: the first poll at or after the event within its cell of time, or else the cell's end."""
+    cells = polls.groupBy("run_id", F.ceil(F.col("time") / _CELL_S).alias("cell"))
+    in_cells = events.withColumn("cell", F.ceil(F.col("ts") / _CELL_S))
+    near = look_up(in_cells, cells.agg(F.collect_list("time").alias("polls")), ["run_id", "cell"], ["seq"], "left")
+    next_poll = F.array_min(F.filter("polls", lambda poll: poll >= F.col("ts")))
+    return near.withColumn("time", F.coalesce(next_poll, F.col("cell") * _CELL_S))
+
+
+def _tally_events(events: DataFrame) -> DataFrame:
+    """The ``_EVENT_COUNTS`` per time and latency ``value``. ``seen`` counts the events that have a latency."""
+    return events.groupBy("run_id", "time", ok_latency().alias("value")).agg(
+        F.count("*").alias("total_events"),
+        F.count_if(is_ok()).alias("ok_events"),
+        F.count_if(outcome_is(RETRY)).alias("retry_events"),
+        F.count(ok_latency()).alias("seen"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
     )
+
+
+def _count_requests(events: DataFrame) -> DataFrame:
+    """The ``_REQUEST_COUNTS`` by when a request first entered each. This turns distinct counts into sums."""
+
+    def first(condition: Column) -> Column:
+        return F.min(F.when(condition, F.col("time")))
+
+    dead, revived = first(outcome_is(DLQ)), first(is_recovery())
+    times = {
+        "unique_requests": first(has_id()),
+        "troubled_count": first(outcome_is(RETRY) | is_recovery()),
+        "dlq_count": dead,
+        "revived": revived,
+        "revived_and_dead": F.when(dead.isNotNull() & revived.isNotNull(), F.greatest(dead, revived)),
+    }
+    per_request = events.groupBy("run_id", "id").agg(F.array(*times.values()).alias("times"))
+    entries = per_request.select("run_id", F.posexplode("times").alias("kind", "time")).dropna(subset="time")
+    return entries.withColumns({name: (F.col("kind") == kind).cast("long") for kind, name in enumerate(times)})

@@ -28,6 +28,7 @@ from zonepulse.functions.requests import known_type
 from zonepulse.parallel.joins import join_null_safe, look_up
 from zonepulse.parallel.percentiles import aggregate_with_percentiles, interpolated
 from zonepulse.parallel.running import count, running
+from zonepulse.workspace import materialize
 
 LATENCY_PERCENTILES = {"p50_ms": interpolated(0.5), "p95_ms": interpolated(0.95)}
 
@@ -110,12 +111,31 @@ def recovery_stats(events: DataFrame, by: Sequence[str] = BY_RUN) -> DataFrame:
     return run_counts(events, by).select(*by, "troubled_count", "recovered_count", "recovery_rate_pct")
 
 
-def run_latency(events: DataFrame, by: Sequence[str] = BY_RUN, *aggregates: Column) -> DataFrame:
-    """Exact, interpolated ``p50_ms`` and ``p95_ms`` of the answered events; 0 if none has a latency."""
-    latencies = aggregate_with_percentiles(events, by, ok_latency(), LATENCY_PERCENTILES, *aggregates)
+def _tally(events: DataFrame, by: Sequence[str], *labels: str) -> DataFrame:
+    """The number of ``events`` per label and ``latency``, stored, so that the log is read only once for them."""
+    traits = [*(or_unknown(label).alias(label) for label in labels if label not in by), ok_latency().alias("latency")]
+    return materialize(events.groupBy(*by, *traits).agg(F.count("*").alias("events")), "tally")
+
+
+def _latencies(tally: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
+    latency, copies = F.col("latency"), F.col("events")
+    latencies = aggregate_with_percentiles(tally, by, latency, LATENCY_PERCENTILES, *aggregates, copies=copies)
     return latencies.fillna(0.0, list(LATENCY_PERCENTILES))
 
 
+def _per_type(tally: DataFrame, by: Sequence[str]) -> DataFrame:
+    counts = [
+        F.sum(F.when(outcome_is(outcome), F.col("events")).otherwise(0)).alias(outcome)
+        for outcome in (HIT, MISS_OK, RETRY, DLQ)
+    ]
+    return _latencies(tally, [*by, "query_type"], F.sum("events").alias("total"), *counts)
+
+
+def run_latency(events: DataFrame, by: Sequence[str] = BY_RUN) -> DataFrame:
+    """Exact, interpolated ``p50_ms`` and ``p95_ms`` of the answered events; 0 if none has a latency."""
+    return _latencies(_tally(events, by), by)
+
+
 def outcome_counts(events: DataFrame, by: Sequence[str] = BY_RUN) -> DataFrame:
     """Events per outcome, unexpected outcomes included."""
     return events.groupBy(*by, or_unknown("outcome").alias("outcome")).agg(F.count("*").alias("events"))
@@ -123,25 +143,23 @@ def outcome_counts(events: DataFrame, by: Sequence[str] = BY_RUN) -> DataFrame:
 
 def stats_by_type(events: DataFrame, by: Sequence[str] = BY_RUN) -> DataFrame:
     """Outcome counts and exact latency percentiles per query type, as the events spell it."""
-    counts = [count_outcome(outcome).alias(outcome) for outcome in (HIT, MISS_OK, RETRY, DLQ)]
-    typed = events.withColumn("query_type", or_unknown("query_type"))
-    return run_latency(typed, [*by, "query_type"], F.count("*").alias("total"), *counts)
+    return _per_type(_tally(events, by, "query_type", "outcome"), by)
 
 
 def run_stats(events: DataFrame, by: Sequence[str] = BY_RUN) -> DataFrame:
-    """The full report: ``RUN_FIGURES``, and maps of the ``outcomes`` and of the figures ``by_type``."""
+    """The full report from two passes: ``RUN_FIGURES``, and maps of the ``outcomes`` and of the figures ``by_type``."""
 
     def as_map(rows: DataFrame, key: str, value: Column, name: str) -> DataFrame:
         entries = F.sort_array(F.collect_list(F.struct(key, value)))
         return rows.groupBy(*by).agg(F.map_from_entries(entries).alias(name))
 
-    per_type = stats_by_type(events, by)
-    type_figures = F.struct(*per_type.drop(*by, "query_type").columns)
+    tally = _tally(events, by, "query_type", "outcome")
+    per_outcome, per_type = tally.groupBy(*by, "outcome").agg(F.sum("events").alias("events")), _per_type(tally, by)
     report = run_counts(events, by)
     for part in (
-        run_latency(events, by),
-        as_map(outcome_counts(events, by), "outcome", F.col("events"), "outcomes"),
-        as_map(per_type, "query_type", type_figures, "by_type"),
+        _latencies(tally, by),
+        as_map(per_outcome, "outcome", F.col("events"), "outcomes"),
+        as_map(per_type, "query_type", F.struct(*per_type.drop(*by, "query_type").columns), "by_type"),
     ):
         report = join_null_safe(report, part, by)
     return report.select(*by, *RUN_FIGURES, "outcomes", "by_type")
@@ -165,7 +183,7 @@ def latest_events(events: DataFrame, limit: int = 100) -> DataFrame:
     """Each run's last ``limit`` events in arrival order, numbered oldest first; a limit of 0 means all."""
     if limit < 0:
         raise ValueError("limit must not be negative")
-    columns = ["run_id", "row_no", *events.drop("run_id").columns]
+    columns = ["run_id", F.col("row_no").cast("int"), *events.drop("run_id").columns]
     # Up to this limit, Spark keeps only each run's top rows before it shuffles.
     if 0 < limit <= int(events.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         per_run = Window.partitionBy("run_id")

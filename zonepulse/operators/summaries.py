@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonepulse import schemas
 from zonepulse.functions.events import BY_RUN
 from zonepulse.functions.numbers import or_zero
 from zonepulse.operators.backlog import backlog_summary
-from zonepulse.parallel.ordering import latest_per_key
 from zonepulse.parallel.running import count, running
 
 # Decimals of each fractional figure in written reports.
@@ -62,10 +61,30 @@ def round_summaries(summaries: DataFrame) -> DataFrame:
     return summaries.withColumns({name: F.round(name, decimals) for name, decimals in REPORT_DECIMALS.items()})
 
 
+def recent_of_scenario(summaries: DataFrame, runs: DataFrame, depth: int) -> DataFrame:
+    """The summaries of each ``scenario``'s last ``depth`` runs, whose ``recency`` is 1 for the latest."""
+    dated = summaries.join(runs.select("run_id", "scenario", "started_at"), "run_id")
+    recency = F.row_number().over(Window.partitionBy("scenario").orderBy(F.desc("started_at"), F.desc("run_id")))
+    return dated.withColumn("recency", recency).where(F.col("recency") <= depth).drop("started_at")
+
+
 def latest_of_scenario(summaries: DataFrame, runs: DataFrame) -> DataFrame:
     """The summary of each scenario's latest run, with its ``scenario``: a rerun replaces what came before."""
-    dated = summaries.join(runs.select("run_id", "scenario", "started_at"), "run_id")
-    return latest_per_key(dated, ["scenario"], ["started_at", "run_id"]).drop("started_at")
+    return recent_of_scenario(summaries, runs, 1).drop("recency")
+
+
+def figure_changes(current: DataFrame, previous: DataFrame) -> DataFrame:
+    """For every current scenario and ``figure``: both values and their ``ratio``, each null where it is undefined."""
+
+    def by_figure(summaries: DataFrame, value: str) -> DataFrame:
+        figures = [F.col(name).cast("double") for name in schemas.SUMMARY_FIGURES.names]
+        return summaries.select("scenario", *figures).unpivot("scenario", None, "figure", value)
+
+    return (
+        by_figure(current, "current_value")
+        .join(by_figure(previous, "previous_value"), ["scenario", "figure"], "left")
+        .withColumn("ratio", F.try_divide("current_value", "previous_value"))
+    )
 
 
 def scenario_comparison(summaries: DataFrame, runs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from zonepulse import schemas
 from zonepulse.functions.events import BY_RUN, DLQ, HIT, MISS_OK, RETRY, count_outcome, is_ok, is_timed, or_unknown
 from zonepulse.functions.numbers import ratio, rounded_ratio
-from zonepulse.functions.times import seconds_between, utc_text
+from zonepulse.functions.times import seconds_between, to_micros, utc_text
 from zonepulse.operators.zones import blank_unknown_zones
 from zonepulse.parallel.ordering import latest_per_key
 from zonepulse.parallel.percentiles import aggregate_with_percentiles, nearest_rank
@@ -24,6 +24,7 @@ SLIDE = f"{SLIDE_S} seconds"
 LATENESS = "2 minutes"
 
 _LATENCY_PERCENTILES = {"latency_p50_ms": 0.5, "latency_p95_ms": 0.95}
+_TWO_MILLENNIA_US = to_micros(2000 * 366 * 86_400)
 
 
 def _outcome_counts() -> list[Column]:
@@ -65,20 +66,34 @@ def window_rates(counts: DataFrame, rounded: bool = True) -> DataFrame:
 
 
 def window_metrics(
-    events: DataFrame, window: str = WINDOW, slide: str = SLIDE, by: Sequence[str] = BY_RUN
+    events: DataFrame,
+    window: str = WINDOW,
+    slide: str = SLIDE,
+    by: Sequence[str] = BY_RUN,
+    lateness: str | None = None,
+    **more: Column,
 ) -> DataFrame:
-    """The eleven measures per window of ``event_time``, for a stream or a table.
+    """The eleven measures, and any ``more`` aggregates, per window of ``event_time``, for a stream or a table.
 
+    With ``lateness``, a stream's windows take late events until event time is that far past their end.
     Percentiles come from a summary of bounded size and are within a ten-thousandth of the true rank.
     """
+    # A stream's watermark starts at the epoch and would close all earlier windows. So time is moved ahead by
+    # more than any four-digit year lies before that, in whole slides, and moved back afterwards.
+    slide_us = F.unix_micros(F.expr(f"timestamp_micros(0) + INTERVAL '{slide}'"))
+    shift_us = _TWO_MILLENNIA_US + F.pmod(F.lit(-_TWO_MILLENNIA_US), slide_us)
+    shifted = events.withColumn("event_time", F.timestamp_micros(F.unix_micros("event_time") + shift_us))
+    bounds = {name: F.timestamp_micros(F.unix_micros(bound) - shift_us) for name, bound in _bounds().items()}
+
     summary = F.percentile_approx(_window_latency(), list(_LATENCY_PERCENTILES.values()), 10_000)
     latencies = {name: F.get("latencies", index) for index, name in enumerate(_LATENCY_PERCENTILES)}
     counts = (
-        events.groupBy(*by, F.window("event_time", window, slide))
-        .agg(*_outcome_counts(), summary.alias("latencies"))
-        .withColumns(_bounds() | latencies)
+        (with_lateness(shifted, lateness) if lateness else shifted)
+        .groupBy(*by, F.window("event_time", window, slide))
+        .agg(*_outcome_counts(), summary.alias("latencies"), *[value.alias(name) for name, value in more.items()])
+        .withColumns(bounds | latencies)
     )
-    return window_rates(counts).select(*by, *_bounds(), *schemas.WINDOW_MEASURES.names)
+    return window_rates(counts).select(*by, *bounds, *schemas.WINDOW_MEASURES.names, *more)
 
 
 def exact_window_metrics(

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from zonepulse.functions.numbers import bucket_edge, histogram_bucket, or_zero
 from zonepulse.operators.zones import assign_zones
-from zonepulse.session import shuffle_partitions
 
 # The thresholds and bucket counts that clients normally ask for.
 USUAL_THRESHOLDS = (0.0, 0.3, 0.5, 0.7, 0.9)
@@ -124,32 +123,23 @@ def zone_density(
 
 
 def compare_density(
-    buildings: DataFrame, zones: DataFrame, pairs: DataFrame, thresholds: Sequence[float] = USUAL_THRESHOLDS
+    buildings: DataFrame,
+    zones: DataFrame,
+    pairs: DataFrame | None = None,
+    thresholds: Sequence[float] = USUAL_THRESHOLDS,
 ) -> DataFrame:
-    """Q4: both densities and the winner for each of the ``pairs`` (``zone_a``, ``zone_b``) and threshold."""
+    """Q4: both densities and the winner for each of the ``pairs`` (``zone_a``, ``zone_b``) and threshold.
+
+    Without ``pairs`` every zone is compared with every zone, so the result is the square of the zone table.
+    """
     densities = zone_totals(buildings, zones, thresholds).select("zone_id", "confidence_min", "density")
     first, second = (densities.toDF(f"zone_{side}", "confidence_min", f"dens_{side}") for side in "ab")
+    if pairs is None:
+        compared = first.join(second, "confidence_min")
+    else:
+        compared = pairs.join(first, "zone_a").join(second, ["zone_b", "confidence_min"])
     winner = denser_zone(F.col("zone_a"), F.col("dens_a"), F.col("zone_b"), F.col("dens_b"))
-    return (
-        pairs.join(first, "zone_a")
-        .join(second, ["zone_b", "confidence_min"])
-        .select("zone_a", "zone_b", "confidence_min", "dens_a", "dens_b", winner.alias("winner"))
-    )
-
-
-def comparison_matrix(zones: DataFrame, max_zones: int = 5_000) -> DataFrame:
-    """Every comparison that can be asked of a zone table, as ``pairs`` for ``compare_density``.
-
-    The size is the square of the zone count, so a larger table is refused: name its pairs instead.
-    """
-    size = zones.count()
-    if size > max_zones:
-        raise ValueError(f"{size} zones are too many for a full matrix; pass the pairs to compare.")
-    # The second zones are dealt into one share per task, and every first zone visits each share.
-    shares = shuffle_partitions(zones.sparkSession)
-    firsts = zones.select("zone_id", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
-    seconds = zones.select("zone_id", F.pmod(F.hash("zone_id"), F.lit(shares)))
-    return firsts.toDF("zone_a", "share").join(seconds.toDF("zone_b", "share"), "share").drop("share")
+    return compared.select("zone_a", "zone_b", "confidence_min", "dens_a", "dens_b", winner.alias("winner"))
 
 
 def confidence_histogram(

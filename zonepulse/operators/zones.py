@@ -129,6 +129,13 @@ def filter_zone(buildings: DataFrame, zone: Row, confidence_min: float = 0.0) ->
     return clean_buildings(buildings.where(in_box(*[zone[name] for name in BOX]) & confident))
 
 
+def zone_buildings(buildings: DataFrame, zones: DataFrame, zone_id: str, confidence_min: float = 0.0) -> DataFrame:
+    """The rows behind one request's answer, with the zone's id and name. An unknown id raises ``KeyError``."""
+    zone = find_zone(zones, zone_id)
+    names = [F.lit(zone[name]).alias(name) for name in ("zone_id", "zone_name")]
+    return filter_zone(buildings, zone, confidence_min).select(*names, *schemas.BUILDING.names)
+
+
 def with_known_zones(rows: DataFrame, zones: DataFrame, **flags: str) -> DataFrame:
     """Add flags that say whether a column is exactly a zone's id; each keyword maps a flag to its column."""
     ids = zones.select(F.col("zone_id").alias("_known_id"))

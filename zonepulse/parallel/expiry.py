@@ -20,6 +20,9 @@ from zonepulse.workspace import materialize
 
 ship_with_tasks(__name__)
 
+# Earlier than any timestamp: the expiry of a key that has no value yet.
+_LONG_AGO = -(2**62)
+
 
 def with_source(
     rows: DataFrame,
@@ -29,14 +32,20 @@ def with_source(
     ttl_us: int,
     keep: Sequence[str],
     carry: Sequence[str] = (),
+    asking_since: str | None = None,
+    hot: HotGroups | None = None,
 ) -> DataFrame:
     """The ``keep`` columns of each row and its ``source``, the row whose value it uses.
 
     ``source`` has that row's ``tie`` and ``carry`` columns and ``expires_us``, in epoch microseconds. A row
     that stores is its own source. Rows are taken in the order of the timestamp ``time``, then ``tie``.
+
+    With the timestamp ``asking_since``, a row stores only if no value has been in force since then, and never
+    if it is null. A row that neither finds nor stores a value has no source.
     """
-    hot = HotGroups.find(rows, key)
-    timed = rows.withColumns({"_at": F.unix_micros(time), "expires_us": F.unix_micros(time) + ttl_us})
+    hot = HotGroups.find(rows, key) if hot is None else hot
+    at = F.unix_micros(time)
+    timed = rows.withColumns({"_at": at, "_since": F.unix_micros(asking_since or time), "expires_us": at + ttl_us})
     passed_on = [tie, "expires_us", *carry]
     labelled = _walk(timed.where(~hot.holds_row()), key, [tie], keep, passed_on)
     if not hot:
@@ -45,17 +54,45 @@ def with_source(
     # A hot key's few storing rows are found first and then handed out by a join. A period of one TTL has at
     # most one of them, and a row's source lies in its own period or the one before.
     hot_rows = timed.where(hot.holds_row())
-    firsts = hot_rows.groupBy(*key, "_at").agg(*[F.min_by(name, tie).alias(name) for name in passed_on])
-    stores = _storing_instants(materialize(firsts, "instants"), key, hot).select(
-        *key,
-        F.explode(F.array("_period", F.col("_period") + 1)).alias("_period"),
-        F.col("_at").alias("_stored_at"),
-        F.struct(*passed_on).alias("source"),
-    )
-    in_periods = hot_rows.withColumn("_period", _period())
-    offered = look_up(in_periods, materialize(stores, "stores"), [*key, "_period"], [tie])
-    in_force = (F.col("_stored_at") <= F.col("_at")) & (F.col("_at") < F.col("source.expires_us"))
-    return labelled.unionByName(offered.where(in_force).select(*keep, "source"))
+    stores = _hot_stores(hot_rows.dropna(subset="_since"), key, passed_on, hot, may_be_late=asking_since is not None)
+    in_reach = F.explode(F.array("_period", F.col("_period") + 1)).alias("_period")
+    offers = stores.select(*key, in_reach, F.struct(*passed_on).alias("offer")).groupBy(*key, "_period")
+    offers = materialize(offers.agg(F.collect_list("offer").alias("_offers")), "stores")
+    offered = look_up(hot_rows.withColumn("_period", _period()), offers, [*key, "_period"], [tie], "left")
+
+    def is_in_force(offer: Column) -> Column:
+        written_first = F.struct(offer["expires_us"], offer[tie]) <= F.struct("expires_us", tie)
+        return written_first & (F.col("_at") < offer["expires_us"])
+
+    return labelled.unionByName(offered.select(*keep, F.get(F.filter("_offers", is_in_force), 0).alias("source")))
+
+
+def _hot_stores(
+    rows: DataFrame, key: Sequence[str], passed_on: Sequence[str], hot: HotGroups, may_be_late: bool
+) -> DataFrame:
+    """The storing rows of hot keys. ``may_be_late`` says that rows can have been asking since before their time.
+
+    Where the chain then takes a row that was already asking before the previous value expired, all such rows
+    at that expiry are struck off, and the chain is followed again.
+    """
+
+    def first_per(candidates: DataFrame, *more: str) -> DataFrame:
+        others = [name for name in (*passed_on, "_since") if name not in more]
+        return candidates.groupBy(*key, *more).agg(*[F.min_by(name, passed_on[0]).alias(name) for name in others])
+
+    candidates = materialize(first_per(rows, "_at", "_since"), "instants")
+    if not may_be_late:
+        return _storing_instants(candidates, key, hot)
+    expiry_before = F.lag("expires_us").over(Window.partitionBy(*key).orderBy("_at"))
+    was_served = (F.col("_since") < F.col("_expiry")) & (F.col("_expiry") <= F.col("_at"))
+    while True:
+        stores = materialize(_storing_instants(first_per(candidates, "_at"), key, hot), "stores")
+        mistaken = stores.withColumn("_expiry", expiry_before).where(was_served)
+        first_mistakes = mistaken.groupBy(*key).agg(F.min("_expiry").alias("_expiry"))
+        if first_mistakes.isEmpty():
+            return stores
+        marked = look_up(candidates, first_mistakes, key, ["_at"], "left")
+        candidates = materialize(marked.where(~was_served.eqNullSafe(True)).drop("_expiry"), "instants")
 
 
 def count_stores(
@@ -109,11 +146,13 @@ def _in_order(rows: DataFrame, key: Sequence[str], ties: Sequence[str], keep: Se
     )
 
 
-def _mark_stores(is_first: np.ndarray, at: np.ndarray, until: np.ndarray, expiry: int) -> tuple[np.ndarray, int]:
+def _mark_stores(is_first: np.ndarray, since: np.ndarray, until: np.ndarray, expiry: int) -> tuple[np.ndarray, int]:
     """Which of these sorted rows store, given the expiry in force before them; and the one after them."""
-    stores = np.zeros(len(at), dtype=bool)
-    for place, (first, start, end) in enumerate(zip(is_first.tolist(), at.tolist(), until.tolist())):
-        if first or start >= expiry:
+    stores = np.zeros(len(since), dtype=bool)
+    for place, (first, start, end) in enumerate(zip(is_first.tolist(), since.tolist(), until.tolist())):
+        if first:
+            expiry = _LONG_AGO
+        if start >= expiry:
             stores[place], expiry = True, end
     return stores, expiry
 
@@ -121,22 +160,26 @@ def _mark_stores(is_first: np.ndarray, at: np.ndarray, until: np.ndarray, expiry
 def _walk(
     rows: DataFrame, key: Sequence[str], ties: Sequence[str], keep: Sequence[str], passed_on: Sequence[str]
 ) -> DataFrame:
-    """Each row's ``keep`` columns and, as ``source``, the ``passed_on`` columns of the last row that stored."""
+    """Each row's ``keep`` columns and, as ``source``, the ``passed_on`` columns of the stored row in force."""
 
     def attach_sources(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        expiry, in_force = 0, None
+        expiry, in_force = _LONG_AGO, None
         for batch in batches:
             is_first, at, until = (np.asarray(batch[name]) for name in ("_is_first", "_at", "expires_us"))
-            stores, expiry = _mark_stores(is_first, at, until, expiry)
+            expiry_before, since = expiry, np.asarray(batch["_since"].fill_null(_LONG_AGO - 1))
+            stores, expiry = _mark_stores(is_first, since, until, expiry)
             own = batch.select(passed_on).to_struct_array()
             # Place 0 holds the source that is still in force from the previous batch.
             candidates = pa.concat_arrays([own[:1] if in_force is None else in_force, own])
-            sources = candidates.take(np.maximum.accumulate(stores * np.arange(1, len(batch) + 1)))
-            in_force = sources[-1:]
+            expiries = np.append(expiry_before, np.where(stores, until, _LONG_AGO))
+            places = np.maximum.accumulate((stores | is_first) * np.arange(1, len(batch) + 1))
+            in_force = candidates.take(places[-1:])
+            sources = candidates.take(pa.array(places, mask=at >= expiries[places]))
             yield batch.select(keep).append_column("source", sources)
 
-    ordered = _in_order(rows, key, ties, [*keep, *passed_on, "expires_us"])
-    return ordered.mapInArrow(attach_sources, ordered.select(*keep, F.struct(*passed_on).alias("source")).schema)
+    ordered = _in_order(rows, key, ties, [*keep, *passed_on, "expires_us", "_since"])
+    labelled = ordered.select(*keep, F.struct(*passed_on).alias("source"))
+    return ordered.mapInArrow(attach_sources, labelled.schema.toNullable())
 
 
 def _ttl() -> Column:
@@ -159,7 +202,7 @@ def _storing_instants(instants: DataFrame, key: Sequence[str], hot: HotGroups) -
     phased = instants.withColumns({"_period": _period(), "_phase": F.pmod("_at", _ttl()) / _ttl()})
     bands = hot.slice(phased, ["_phase"]).drop("_phase")
     by_band = bands.groupBy(*key, SLICE)
-    entries = by_band.applyInArrow(_entries_with_exit, bands.schema)
+    entries = by_band.applyInArrow(_entries_with_exit, bands.schema).withColumn("_since", F.col("_at"))
     taken = _walk(entries, key, [], [*key, SLICE, "_at"], ["_at"]).where(F.col("source._at") == F.col("_at"))
     return by_band.cogroup(taken.groupBy(*key, SLICE)).applyInArrow(_expand_entries, bands.schema)
 

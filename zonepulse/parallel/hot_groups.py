@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -21,6 +21,11 @@ _DRAWS_AT_LIMIT = 500
 _DRAWS_PER_SLICE = 32
 
 
+def task_rows(spark: SparkSession) -> int:
+    """The rows of one group that a task handles with ease: the session's ``spark.zonepulse.hotGroupRows``."""
+    return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+
+
 def _fingerprint(by: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *by)
 
@@ -40,14 +45,17 @@ class HotGroups:
     pieces: int
 
     @classmethod
-    def find(cls, rows: DataFrame, by: Sequence[str]) -> "HotGroups":
+    def find(cls, rows: DataFrame, by: Sequence[str], at_most: float = math.inf) -> "HotGroups":
         """Estimate the groups' sizes from the key columns, and keep those that would hold up their task.
 
         Such a group has more rows than the session's ``spark.zonepulse.hotGroupRows``, and more than an eighth
         of an average shuffle partition. There are thus at most eight per partition, however large the table.
+        A table that is known to have ``at_most`` so many rows that none can be hot is not read.
         """
         spark = rows.sparkSession
-        limit = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        limit = task_rows(spark)
+        if at_most <= limit:
+            return cls.none(by)
         most = _PIECES_PER_PARTITION * shuffle_partitions(spark)
         # A group at the limit is met often enough to know its size within a few per cent.
         rate = min(1.0, _DRAWS_AT_LIMIT / limit)
@@ -59,6 +67,11 @@ class HotGroups:
         hot_rows = math.ceil(sum(hot.values()))
         return cls(tuple(by), tuple(hot), hot_rows, min(most, math.ceil(hot_rows / limit)))
 
+    @classmethod
+    def none(cls, by: Sequence[str]) -> "HotGroups":
+        """For a table whose size has been checked."""
+        return cls(tuple(by), (), 0, 0)
+
     def __bool__(self) -> bool:
         return bool(self.fingerprints)
 

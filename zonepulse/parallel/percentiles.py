@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from zonepulse.parallel.hot_groups import SLICE, HotGroups
@@ -33,10 +33,10 @@ def ranks_around(positions: Iterable[Column]) -> Column:
     return F.array(*[side(position) for position in positions for side in (F.floor, F.ceil)])
 
 
-def value_at(position: Column, ranked: Callable[[Column], Column]) -> Column:
-    """The value at a position, given a way to get the value at a whole one."""
-    below, above = ranked(F.floor(position)), ranked(F.ceil(position))
-    return F.when(below == above, below).otherwise(below + (above - below) * (position - F.floor(position)))
+def value_at(position: Column, value: str, holds: Callable[[Column], Column]) -> Column:
+    """Aggregate: the value at a position, given a way to tell whether a row holds a whole one."""
+    below, above = (F.max(F.when(holds(side(position)), F.col(value))) for side in (F.floor, F.ceil))
+    return F.when(below == above, below).otherwise(below + (above - below) * F.max(position - F.floor(position)))
 
 
 def aggregate_with_percentiles(
@@ -46,57 +46,60 @@ def aggregate_with_percentiles(
     percentiles: Mapping[str, Position],
     *aggregates: Column,
     hot: HotGroups | None = None,
+    copies: Column | int = 1,
 ) -> DataFrame:
-    """``rows.groupBy(by).agg(*aggregates)`` followed by exact percentiles of ``value``.
+    """``rows.groupBy(by).agg(*aggregates)`` followed by exact percentiles of ``value``, counted ``copies`` times.
 
-    Null values are skipped, and a group without any has null percentiles. A group that is known to be small
-    sorts its values inside the aggregate. A hot group's values are never gathered: see ``_by_selection``.
+    Null values are skipped, and a group without any has null percentiles. No group is gathered in memory: an
+    ordinary one is ranked by a sort, which can spill, and for a hot one see ``_by_selection``.
     """
     hot = HotGroups.find(rows, by) if hot is None else hot
-    rows = rows.withColumn("_value", value)
-    in_order = F.sort_array(F.collect_list(F.when(~hot.holds_row(), F.col("_value")))).alias("_sorted")
-    picked = {
-        name: value_at(position(F.size("_sorted")), lambda rank: F.get("_sorted", rank.cast("int")))
-        for name, position in percentiles.items()
-    }
-    groups = rows.groupBy(*by).agg(*aggregates, in_order).withColumns(picked).drop("_sorted")
+    rows = rows.withColumns({"_value": value, "_copies": F.when(value.isNotNull(), copies)})
+    group = Window.partitionBy(*by).orderBy("_value")
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranks = {"_n": F.sum("_copies").over(whole_group), "_below": _copies_before(group)}
+    ranked = rows.where(~hot.holds_row()).withColumns(ranks)
     if not hot:
-        return groups
+        return ranked.groupBy(*by).agg(*aggregates, *_picked(percentiles))
+
+    every_row = ranked.unionByName(rows.where(hot.holds_row()), allowMissingColumns=True)
+    groups = every_row.groupBy(*by).agg(*aggregates, *_picked(percentiles))
     # One row per hot group, of which there is a fixed maximum.
     selected = F.broadcast(_by_selection(rows, by, percentiles, hot))
     merged = {name: F.coalesce(name, F.col("_selected")[name]) for name in percentiles}
     return join_null_safe(groups, selected, by, "left").withColumns(merged).drop("_selected")
 
 
+def _copies_before(in_order: WindowSpec) -> Column:
+    return F.sum("_copies").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_copies")
+
+
+def _holds(rank: Column) -> Column:
+    return (F.col("_below") <= rank) & (rank < F.col("_below") + F.col("_copies"))
+
+
+def _picked(percentiles: Mapping[str, Position]) -> list[Column]:
+    return [value_at(position(F.col("_n")), "_value", _holds).alias(name) for name, position in percentiles.items()]
+
+
 def _by_selection(
     rows: DataFrame, by: Sequence[str], percentiles: Mapping[str, Position], hot: HotGroups
 ) -> DataFrame:
     """Count the values per slice of the value range, then rank only the slices that hold a wanted position."""
-    values = hot.slice(rows.where(hot.holds_row()).select(*by, "_value").dropna(subset="_value"), ["_value"])
-    positions = {name: position(F.col("_n")) for name, position in percentiles.items()}
-
-    def holds(rank: Column) -> Column:
-        return (F.col("_below") <= rank) & (rank < F.col("_below") + F.col("count"))
-
-    group = Window.partitionBy(*by)
+    values = hot.slice(rows.where(hot.holds_row()).select(*by, "_value", "_copies").dropna(subset="_value"), ["_value"])
+    copies, group = F.sum("_copies").alias("_copies"), Window.partitionBy(*by)
     wanted_slices = (
         values.groupBy(*by, SLICE)
-        .count()
-        .withColumn("_n", F.sum("count").over(group))
-        .withColumn("_below", F.sum("count").over(group.orderBy(SLICE)) - F.col("count"))
-        .where(F.exists(ranks_around(positions.values()), holds))
-        .drop("count")
+        .agg(copies)
+        .withColumns({"_n": F.sum("_copies").over(group), "_below": _copies_before(group.orderBy(SLICE))})
+        .where(F.exists(ranks_around(position(F.col("_n")) for position in percentiles.values()), _holds))
+        .drop("_copies")
     )
-    within_slice = Window.partitionBy(*by, SLICE).orderBy("_value")
     # Each hot group wants at most two slices per percentile.
     ranked = (
         join_null_safe(values, F.broadcast(wanted_slices), [*by, SLICE])
         .groupBy(*by, SLICE, "_n", "_below", "_value")
-        .count()
-        .withColumn("_below", F.col("_below") + F.sum("count").over(within_slice) - F.col("count"))
+        .agg(copies)
+        .withColumn("_below", F.col("_below") + _copies_before(Window.partitionBy(*by, SLICE).orderBy("_value")))
     )
-    picked = [
-        value_at(position, lambda rank: F.max(F.when(holds(rank), F.col("_value")))).alias(name)
-        for name, position in positions.items()
-    ]
-    return ranked.groupBy(*by, "_n").agg(F.struct(*picked).alias("_selected")).drop("_n")
+    return ranked.groupBy(*by).agg(F.struct(*_picked(percentiles)).alias("_selected"))

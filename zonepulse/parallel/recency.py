@@ -1,100 +1,56 @@
-"""How often a key recurs before a given number of other keys has come between: reuse by recency."""
+"""Reuse distances: how many distinct other keys came between two uses of a key.
+
+Number a group's rows, and link each to the previous use of its key. The rows in between hold as many distinct
+keys as there are of them, less the links that lie wholly among them. Those nested links are the earlier rows
+whose previous use is later, and they are counted level by level in a tree over the previous uses.
+"""
 
 from collections.abc import Sequence
-from functools import lru_cache
-from itertools import groupby
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonepulse import schemas
-from zonepulse.parallel.hot_groups import SLICE, HotGroups
+from zonepulse.functions.numbers import quotient
+from zonepulse.parallel.hot_groups import HotGroups, task_rows
+from zonepulse.parallel.running import count, previous, running, running_by_child, tree_position, tree_spans
 from zonepulse.parallel.shipping import ship_with_tasks
+from zonepulse.workspace import materialize
 
 ship_with_tasks(__name__)
 
 
-def recency_hits(
-    rows: DataFrame, by: Sequence[str], key: Sequence[str], order: Sequence[str], capacities: Sequence[int]
-) -> DataFrame:
-    """Per group and ``capacity``: its ``uses`` (rows), and the ``hits`` among them, in numeric ``order``.
-
-    A row is a hit if fewer than ``capacity`` distinct other keys were used since its ``key`` last was.
-    Slices of a hot group are counted independently, each after being primed with the most recent keys of
-    the slices before it, which is all that the past contributes.
-    """
-    hot = HotGroups.find(rows, by)
-    uses = hot.slice(rows.select(*by, *order, *key), order)
-    primed = uses.withColumn("_counts", F.lit(True))
-    if hot:
-        primers = _recent_keys_before_slice(uses.where(hot.holds_row()), by, key, order, max(capacities))
-        primed = primed.unionByName(primers.withColumn("_counts", F.lit(False)))
-
-    def count_hits(piece: pa.Table) -> pa.Table:
-        keys = _key_codes(piece.sort_by([(name, "ascending") for name in order]), key)
-        figures = {
-            "capacity": pa.array(capacities, pa.int32()),
-            "uses": np.full(len(capacities), piece["_counts"].to_numpy().sum()),
-            "hits": [_hits(keys, capacity) for capacity in capacities],
-        }
-        return pa.table({name: pa.repeat(piece[name][0], len(capacities)) for name in by} | figures)
-
-    counted = schemas.record(
-        schemas.subset(rows.schema, *by), capacity=schemas.INT, uses=schemas.LONG, hits=schemas.LONG
-    )
-    return (
-        primed.groupBy(*by, SLICE)
-        .applyInArrow(count_hits, counted)
-        .groupBy(*by, "capacity")
-        .agg(F.sum("uses").alias("uses"), F.sum("hits").alias("hits"))
-    )
-
-
-def _key_codes(rows: pa.Table, key: Sequence[str]) -> list[int]:
-    """One number per row, equal exactly where the key columns are; nulls equal each other."""
-    codes = np.zeros(len(rows), dtype=np.int64)
-    for name in key:
-        # Adding zero makes -0.0 the same key as 0.0.
-        column = pc.add(rows[name], 0.0) if pa.types.is_floating(rows[name].type) else rows[name]
-        part = column.combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
-        codes = pd.factorize(codes * len(rows) + part)[0]
-    return codes.tolist()
-
-
-def _hits(keys: list[int], capacity: int) -> int:
-    use = lru_cache(maxsize=capacity)(abs)
-    for key in keys:
-        use(key)
-    return use.cache_info().hits
-
-
-def _recent_keys_before_slice(
-    uses: DataFrame, by: Sequence[str], key: Sequence[str], order: Sequence[str], depth: int
-) -> DataFrame:
-    """For every slice, the last use of each of the ``depth`` keys used most recently before it."""
-    recency = F.row_number().over(Window.partitionBy(*by, SLICE).orderBy(F.desc("_last")))
-    last_uses = (
-        uses.groupBy(*by, SLICE, *key)
-        .agg(F.max(F.struct(*order)).alias("_last"))
-        .withColumn("_recency", recency)
-        .where(F.col("_recency") <= depth)
-        .select(*by, "_last.*", *key, SLICE)
-    )
-
-    def hand_over(group: pa.Table) -> pa.Table:
-        group = group.sort_by([(name, "ascending") for name in order])
-        keys, slices = _key_codes(group, key), group[SLICE].to_pylist()
-        recent, places, receivers = [], [], []
-        for number, members in groupby(range(len(keys)), slices.__getitem__):
-            places += recent
-            receivers += [number] * len(recent)
-            fresh = {keys[place]: place for place in members}
-            recent = [*(place for place in recent if keys[place] not in fresh), *fresh.values()][-depth:]
-        handed = group.take(pa.array(places, pa.int64())).drop_columns(SLICE)
-        return handed.append_column(SLICE, pa.array(receivers, pa.int32()))
-
-    return last_uses.groupBy(*by).applyInArrow(hand_over, last_uses.schema)
+def reuse_distances(rows: DataFrame, by: Sequence[str], key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each row's group, its ``place`` in ``order`` from 1, and its ``distance``, which is null for a key's first."""
+    whole_key = [*by, *key]
+    numbered = running(rows.select(*whole_key, *order), by, order, place=count())
+    linked = running(numbered, whole_key, ["place"], HotGroups.find(rows, whole_key), before=previous("place"))
+    rows_between = (F.col("place") - F.col("before") - 1).alias("distance")
+    uses = materialize(linked.select(*by, "place", "before", rows_between), "uses")
+
+    leaf_rows, repeats = task_rows(rows.sparkSession), uses.dropna(subset="before")
+    for span in tree_spans(leaf_rows, uses.agg(F.max("place")).first()[0] or 0):
+        counted = running_by_child(repeats.withColumns(tree_position("before", span)), by, ["place"], F.lit(1))
+        nested = F.array_max("up_to_child") - F.get("up_to_child", "child")
+        repeats = materialize(counted.withColumn("distance", F.col("distance") - nested).select(uses.columns), "uses")
+    leaves = repeats.withColumn("leaf", quotient("before", leaf_rows))
+    repeats = leaves.groupBy(*by, "leaf").applyInArrow(_without_nested, leaves.schema).drop("leaf")
+    return repeats.unionByName(uses.where(F.col("before").isNull())).drop("before")
+
+
+def _without_nested(leaf: pa.Table) -> pa.Table:
+    leaf = leaf.sort_by("place")
+    distances = leaf["distance"].to_numpy() - larger_before(leaf["before"].to_numpy())
+    return leaf.drop_columns("distance").append_column("distance", [distances])
+
+
+def larger_before(values: np.ndarray) -> np.ndarray:
+    """For each integer, how many earlier ones are larger. Each pair is counted at the highest bit that differs."""
+    values, counts = values - values.min(), np.zeros(len(values), np.int64)
+    for bit in range(int(values.max()).bit_length()):
+        order = np.argsort(values >> (bit + 1), kind="stable")
+        prefixes, is_set = values[order] >> (bit + 1), values[order] >> bit & 1
+        set_before = np.cumsum(is_set) - is_set
+        counts[order] += (1 - is_set) * (set_before - set_before[np.searchsorted(prefixes, prefixes)])
+    return counts

@@ -8,11 +8,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from zonepulse.functions.numbers import as_column
+from zonepulse.functions.numbers import as_column, or_zero, quotient
 from zonepulse.parallel.hot_groups import SLICE, HotGroups
 from zonepulse.parallel.ordering import per_key
 from zonepulse.workspace import materialize
 
+FAN_OUT = 16
+
 _IS_ROW = "_is_row"
 
 
@@ -104,6 +106,22 @@ def running(
     return accumulate(seeded, within_slice).where(_IS_ROW).drop(_IS_ROW, SLICE)
 
 
+def tree_spans(leaf: int, size: int) -> list[int]:
+    """How many places a child covers on each level of a tree over ``size`` places, from the leaves up."""
+    return [span for level in range(size.bit_length()) if (span := leaf * FAN_OUT**level) < size]
+
+
+def tree_position(place: str, span: int) -> dict[str, Column]:
+    """The ``node`` that holds a place, counted from 0, on the level with this span, and the ``child`` within it."""
+    return {"node": quotient(place, span * FAN_OUT), "child": (quotient(place, span) % FAN_OUT).cast("int")}
+
+
+def running_by_child(rows: DataFrame, by: Sequence[str], order: Sequence[str], amount: Column) -> DataFrame:
+    """Add the array ``up_to_child``: within the row's ``node``, the amount so far of the children up to each."""
+    folds = {f"_up_to_{n}": total(or_zero(F.when(F.col("child") <= n, amount))) for n in range(FAN_OUT)}
+    return running(rows, [*by, "node"], order, **folds).withColumn("up_to_child", F.array(*folds)).drop(*folds)
+
+
 def number_streaks(rows: DataFrame, by: Sequence[str], order: Sequence[str], state: Column) -> DataFrame:
     """Add ``streak``, a number that goes up whenever ``state`` differs from the previous row's."""
     hot = HotGroups.find(rows, by)

@@ -1,22 +1,24 @@
 """Exact percentiles of everything a group has seen so far, at many moments, without pairing the two.
 
-A moment asks one or two *questions* per percentile: which value has this rank among those seen by now? All the
-questions of an ordinary group are answered together by the task that holds its values. A hot group is cut into
-ranges of value. Its questions first find out, slice by slice of time, in which range their answer lies, and
-then go to that range.
+A moment asks one or two *questions* per percentile: which value has this rank among those seen by now? A task
+answers all the questions about a bounded range of values together. Where a group has more values than that, the
+ranges are the leaves of a tree, and the questions descend it to the leaf that holds their answer. Each level is
+one running sum along time, so the work is linear in the rows and no task's memory grows with the table.
 """
 
 from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonepulse import schemas
-from zonepulse.parallel.hot_groups import SLICE, HotGroups
+from zonepulse.functions.numbers import or_zero, quotient
+from zonepulse.parallel.hot_groups import task_rows
 from zonepulse.parallel.joins import look_up
 from zonepulse.parallel.percentiles import Position, ranks_around, value_at
+from zonepulse.parallel.running import FAN_OUT, count, running, running_by_child, tree_position, tree_spans
 from zonepulse.parallel.shipping import ship_with_tasks
 from zonepulse.workspace import materialize
 
@@ -24,83 +26,72 @@ ship_with_tasks(__name__)
 
 
 def running_percentiles(
-    values: DataFrame,
-    moments: DataFrame,
-    by: Sequence[str],
-    percentiles: Mapping[str, Position],
-    hot: HotGroups | None = None,
+    values: DataFrame, moments: DataFrame, by: Sequence[str], percentiles: Mapping[str, Position]
 ) -> DataFrame:
     """One row per group and moment with the percentiles of the values whose time is not after it.
 
-    ``values`` has a numeric ``time`` and a ``value``, neither null. ``moments`` has distinct ``time`` values
-    and ``seen``, the number of values up to each; moments that have seen none give no row.
+    ``values`` has a numeric ``time``, a ``value`` and its ``copies``, none null. ``moments`` has distinct ``time``
+    values and ``seen``, the copies up to each; moments that have seen none give no row.
     """
-    hot = HotGroups.find(values.select(*by).union(moments.select(*by)), by) if hot is None else hot
     positions = {name: position(F.col("seen")) for name, position in percentiles.items()}
-    values = values.select(*by, "time", "value", F.lit(1).cast("long").alias("copies"))
+    values = values.select(*by, "time", "value", F.col("copies").cast("long"))
     questions = (
         moments.where(F.col("seen") > 0)
         .select(*by, "time", "seen", F.explode(F.array_distinct(ranks_around(positions.values()))).alias("asked"))
         .withColumn("rank", F.col("asked"))
     )
-    is_hot = hot.holds_row()
-    answers = _answer(values.where(~is_hot), questions.where(~is_hot), by)
-    if hot:
-        answers = answers.unionByName(_answer_by_range(values.where(is_hot), questions.where(is_hot), by, hot))
-    picked = [
-        value_at(position, lambda rank: F.max(F.when(F.col("asked") == rank, F.col("value")))).alias(name)
-        for name, position in positions.items()
-    ]
-    return answers.groupBy(*by, "time", "seen").agg(*picked).drop("seen")
+    loads = moments.groupBy(*by).agg(F.greatest(F.max("seen"), F.count("*")).alias("load"))
+    largest = loads.agg(F.max("load")).first()[0] or 0
+    if largest <= task_rows(values.sparkSession):
+        answers = _answer(values, questions, by)
+    else:
+        answers = _answer_in_leaves(values, questions, by, largest)
+    asks_for = F.col("asked").eqNullSafe
+    picked = [value_at(position, "value", asks_for).alias(name) for name, position in positions.items()]
+    return answers.groupBy(*by, "time").agg(*picked)
 
 
 def _answer(values: DataFrame, questions: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add the ``value`` that each question asks for; its ``rank`` becomes that among the copies of this value."""
+    """Add the ``value`` that each question asks for."""
     answered = schemas.record(questions.schema, schemas.subset(values.schema, "value"))
     # Spark prunes the second table of a cogroup wrongly if both have columns of the same origin.
     questions = questions.toDF(*questions.columns)
     return values.groupBy(*key).cogroup(questions.groupBy(*key)).applyInArrow(_answer_group, answered)
 
 
-def _answer_by_range(values: DataFrame, questions: DataFrame, by: Sequence[str], hot: HotGroups) -> DataFrame:
-    distinct = materialize(values.groupBy(*by, "time", "value").agg(F.sum("copies").alias("copies")), "values")
-    ranged = hot.slice(distinct, ["value", "time"]).withColumnRenamed(SLICE, "range")
-    located = materialize(_find_ranges(ranged, questions, by, hot), "questions")
-    # Most questions end up in the few ranges around the percentiles. Where they are too many for one task,
-    # they are shared out, and each share gets a copy of its range.
-    in_range = [*by, "range"]
-    shared_out = HotGroups.find(located, in_range).slice(located, ["range", "time"])
-    copied = look_up(ranged, shared_out.select(*in_range, SLICE).distinct(), in_range, ["time"])
-    return _answer(copied, shared_out, [*in_range, SLICE]).drop("range", SLICE)
-
-
-def _find_ranges(ranged: DataFrame, questions: DataFrame, by: Sequence[str], hot: HotGroups) -> DataFrame:
-    """Answer the questions as if each value were just the number of its ``range``.
-
-    Of all that came before it, a slice of time then needs only one count per range.
-    """
-    coarse = ranged.select(*by, "time", F.col("range").alias("value"), "copies")
+def _answer_in_leaves(values: DataFrame, questions: DataFrame, by: Sequence[str], largest: int) -> DataFrame:
+    leaf_rows, leaf = task_rows(values.sparkSession), [*by, "node"]
+    numbered = running(values, by, ["value", "time"], place=count())
+    values = materialize(numbered.withColumn("place", F.col("place") - 1), "values")
+    questions = questions.withColumn("node", F.lit(0).cast("long"))
+    for span in reversed(tree_spans(leaf_rows, largest)):
+        questions = materialize(_descend(values.withColumns(tree_position("place", span)), questions, by), "questions")
+    # Most questions end up in the few leaves around the percentiles. They are shared out, and each share gets
+    # a copy of its leaf.
+    shared_out = running(questions, leaf, ["time", "asked"], share=count())
+    shared_out = materialize(shared_out.withColumn("share", quotient("share", leaf_rows)), "questions")
+    in_leaves = values.withColumn("node", quotient("place", leaf_rows))
+    copied = look_up(in_leaves, shared_out.select(*leaf, "share").distinct(), leaf, ["place"])
+    return _answer(copied, shared_out, [*leaf, "share"])
+
+
+def _descend(values: DataFrame, questions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Move each question to the child of its node that holds its answer, with its rank in there."""
     # Values have no rank, so at equal times they come before the questions.
-    timeline = hot.slice(coarse.unionByName(questions, allowMissingColumns=True), ["time", "rank", "value"])
-    own = timeline.dropna(subset="value").select(*coarse.columns, SLICE)
-    asked = timeline.dropna(subset="rank").select(*questions.columns, SLICE)
-    along_slices = Window.partitionBy(*by, "value").orderBy(SLICE)
-    earlier = (
-        own.groupBy(*by, SLICE, "value")
-        .agg(F.max("time").alias("time"), F.sum("copies").alias("copies"))
-        .withColumn("copies", F.sum("copies").over(along_slices))
-    )
-    answers = _answer(own.unionByName(hot.hand_on(earlier, along_slices)), asked, [*by, SLICE])
-    return answers.select(*questions.columns, F.col("value").alias("range"))
+    timeline = values.unionByName(questions, allowMissingColumns=True)
+    counted = running_by_child(timeline, by, ["time", "rank", "place"], F.col("copies")).dropna(subset="rank")
+    passed = F.filter("up_to_child", lambda copies: copies <= F.col("rank"))
+    moved = {"node": F.col("node") * FAN_OUT + F.size(passed), "rank": F.col("rank") - or_zero(F.array_max(passed))}
+    return counted.withColumns(moved).select(questions.columns)
 
 
 def _answer_group(values: pa.Table, questions: pa.Table) -> pa.Table:
     values = values.sort_by("time")
     lengths = np.searchsorted(values["time"].to_numpy(), questions["time"].to_numpy(), side="right")
-    found, ranks = select_in_prefixes(
+    found, _ = select_in_prefixes(
         values["value"].to_numpy(), values["copies"].to_numpy(), lengths, questions["rank"].to_numpy()
     )
-    return questions.drop_columns("rank").append_column("rank", [ranks]).append_column("value", [found])
+    return questions.append_column("value", [found])
 
 
 def select_in_prefixes(

@@ -41,6 +41,11 @@ def cache_capacity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return cache.capacity_curve(*read_tables(spark, data_dir, "requests", "zones"))
 
 
+def cache_miss_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's logged misses as first use, concurrent computing, expiry or eviction, with the time each cost."""
+    return cache.miss_causes(*read_tables(spark, data_dir, "requests", "metric_events"))
+
+
 def stale_histogram_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram requests that were served another threshold's answer, and the size of the error."""
     return cache.stale_histogram_hits(*read_tables(spark, data_dir, "requests", "buildings", "zones"))

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from zonepulse.functions.events import BY_RUN
 from zonepulse.jobs import reports
 from zonepulse.operators import dashboard, freshness
-from zonepulse.operators.summaries import latest_of_scenario, scenario_summary
+from zonepulse.operators.summaries import latest_of_scenario, recent_of_scenario, round_summaries, scenario_summary
 from zonepulse.operators.windows import current_windows
 from zonepulse.parallel.running import count, running
+from zonepulse.sources.summary_files import write_summary_files
 from zonepulse.sources.tables import read_table, read_tables
 from zonepulse.workspace import materialize, scratch_path
 
@@ -41,6 +42,17 @@ def scenario_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.compare_scenarios(runs, report_dir)
 
 
+def summary_folder_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export each scenario's latest and previous summary as JSON files, and compare the two folders."""
+    series, runs = read_tables(spark, data_dir, "backlog_samples", "runs")
+    summaries = round_summaries(scenario_summary(_windows(spark, data_dir), series))
+    last_two = materialize(recent_of_scenario(summaries, runs, depth=2), "summaries")
+    current, previous = scratch_path(spark, "current"), scratch_path(spark, "previous")
+    write_summary_files(last_two.where("recency = 1"), current)
+    write_summary_files(last_two.where("recency = 2"), previous)
+    return reports.compare_summary_folders(spark, current, previous, scratch_path(spark, "reports"))
+
+
 def run_evaluation_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw events and offsets through windows and backlog series to one summary line per run."""
     inputs = read_tables(spark, data_dir, "metric_events", "offset_snapshots", "runs")

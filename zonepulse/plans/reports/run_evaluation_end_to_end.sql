@@ -11,10 +11,10 @@ counted AS (
 ),
 lags AS (
     SELECT run_id, sampled_at, topic,
-           CASE WHEN count(poll_error) > 0 THEN 0
+           CASE WHEN count(poll_error) > 0 OR topic NOT IN ('queries.main', 'queries.retry', 'queries.dlq') THEN 0
                 ELSE greatest(sum(coalesce(end_offset, 0) - coalesce(committed_offset, 0)), 0) END AS lag
     FROM offset_snapshots
-    GROUP BY ALL
+    GROUP BY run_id, sampled_at, topic
 ),
 polls AS (
     SELECT run_id, sum(lag) AS backlog,

@@ -15,6 +15,8 @@ from zonepulse.sources.topics import FileTopics
 from zonepulse.streaming.completion import CompletionTracker
 from zonepulse.streaming.consumer import RequestConsumer
 from zonepulse.streaming.intake import RequestIntake
+from zonepulse.streaming.live_system import LiveSystem
+from zonepulse.streaming.topic_consumers import TopicConsumers
 from zonepulse.workspace import scratch_path
 
 _SHOWN_PARAMETERS = ("query_type", "zone_id", "zone_id_b", "confidence_min", "bins", "retry_count")
@@ -68,28 +70,63 @@ def answer_service_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_consumer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the main topic through the consumer, retries included, and list every attempt."""
     consumer = RequestConsumer(*read_tables(spark, data_dir, "buildings", "zones"), scratch_path(spark, "consumer"))
-    consumer.drain(stream_table(spark, data_dir, "requests"))
-    return consumer.attempts.read().select(
+    consumer.drain(stream_table(spark, data_dir, "requests").where(on_topic(MAIN_TOPIC)))
+    return consumer.attempts().select(
         "msg_id", "attempt", "run_id", "id", "attempted_at", "outcome", "retry_count", "retried"
     )
 
 
 def retry_consumer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the logged retry topic after its backoff, sharing stored answers with the main topic."""
-    buildings, zones = read_tables(spark, data_dir, "buildings", "zones")
-    consumer = RequestConsumer(buildings, zones, scratch_path(spark, "consumer"), reported=[RETRY_TOPIC])
-    consumer.start(stream_table(spark, data_dir, "requests")).awaitTermination()
-    retries = consumer.attempts.read().where(on_topic(RETRY_TOPIC)).withColumnRenamed("attempted_at", "handled_at")
+    inputs, target = read_tables(spark, data_dir, "buildings", "zones"), scratch_path(spark, "consumer")
+    consumer = RequestConsumer(*inputs, target, follow_retries=False, reported=[RETRY_TOPIC])
+    logged = stream_table(spark, data_dir, "requests")
+    consumer.drain(checks.merge_requests(logged.where(on_topic(MAIN_TOPIC)), logged.where(on_topic(RETRY_TOPIC))))
+    retries = consumer.attempts().where(on_topic(RETRY_TOPIC)).withColumnRenamed("attempted_at", "handled_at")
     return retries.select("msg_id", "run_id", "id", "handled_at", "outcome", "retry_count", "next_topic")
 
 
+def topic_consumers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run separate main and retry consumers on the raw main topic's messages, and show how each one ended."""
+    topics = FileTopics(spark, scratch_path(spark, "topics"))
+    topics.publish(read_table(spark, data_dir, "request_messages").where(on_topic(MAIN_TOPIC)), delivery="captured")
+    buildings, zones = read_tables(spark, data_dir, "buildings", "zones")
+    consumers = TopicConsumers(buildings, zones, topics, scratch_path(spark, "consumers"))
+    consumers.drain()
+    return consumers.outcomes()
+
+
+def route_failures_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the main topic against the service's logged failures: every attempt, with the answer it was served."""
+    requests, buildings, zones = read_tables(spark, data_dir, "requests", "buildings", "zones")
+    errors = request_flow.logged_service_errors(requests)
+    consumer = RequestConsumer(buildings, zones, scratch_path(spark, "consumer"), service_errors=errors)
+    consumer.drain(stream_table(spark, data_dir, "requests").where(on_topic(MAIN_TOPIC)))
+    return _attempts_and_answers(request_flow.with_served_answers(consumer.attempts(), consumer.answers.read()))
+
+
 def process_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The request flow as one batch over the main topic: every attempt, its routing and its scalar answer."""
+    """The same flow against the service's logged failures as one batch, without a stream or any topic."""
     requests, buildings, zones = read_tables(spark, data_dir, "requests", "buildings", "zones")
-    attempts = request_flow.process_requests(requests.where(on_topic(MAIN_TOPIC)), buildings, zones)
-    return attempts.select(
-        "msg_id", "attempt", "topic", "attempted_at", "outcome", "retry_count", "next_topic", "n", "density", "winner"
-    )
+    main, errors = requests.where(on_topic(MAIN_TOPIC)), request_flow.logged_service_errors(requests)
+    return _attempts_and_answers(request_flow.process_requests(main, buildings, zones, service_errors=errors))
+
+
+def _attempts_and_answers(attempts: DataFrame) -> DataFrame:
+    shown = ("msg_id", "attempt", "run_id", "attempted_at", "service_down", "outcome", "retry_count", "retried")
+    return attempts.withColumn("histogram", F.col("histogram.count")).select(*shown, "source_msg_id", *ANSWER.names)
+
+
+def requests_to_windows_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the main topic's requests, run the whole live system on them, and read its window index."""
+    requests, buildings, zones = read_tables(spark, data_dir, "requests", "buildings", "zones")
+    topics = FileTopics(spark, scratch_path(spark, "topics"))
+    publish_requests(requests.where(on_topic(MAIN_TOPIC)), topics, delivery="requests")
+    system = LiveSystem(buildings, zones, topics, scratch_path(spark, "system"))
+    system.drain()
+    counts = ("total_events", "hit_events", "miss_ok_events", "retry_events", "dlq_count")
+    rates = ("throughput_per_min", "hit_rate", "retry_rate")
+    return system.windows.read().select("run_id", "window_start", "window_end", *counts, *rates)
 
 
 def route_failures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ decoded AS (
            doc ->> 'zone_id' AS zone_id, doc ->> 'zone_id_b' AS zone_id_b,
            CASE WHEN NOT json_exists(doc, '$.confidence_min') THEN 0
                 ELSE try_cast(doc ->> 'confidence_min' AS DOUBLE) END AS confidence_min,
-           CASE WHEN doc IS NOT NULL AND coalesce(doc ->> 'bins', '') IN ('', '0') THEN 5
+           CASE WHEN doc IS NOT NULL AND coalesce(doc ->> 'bins', '') IN ('', '0', '[]', '{}') THEN 5
                 ELSE try_cast(doc ->> 'bins' AS INTEGER) END AS bins,
            CASE WHEN doc IS NOT NULL THEN coalesce(try_cast(doc ->> 'retry_count' AS INTEGER), 0) END AS retry_count
     FROM parsed
@@ -16,7 +16,7 @@ decoded AS (
 judged AS (
     SELECT *, CASE
         WHEN doc IS NULL THEN 'unreadable'
-        WHEN confidence_min IS NULL OR bins IS NULL THEN 'bad_parameter'
+        WHEN confidence_min IS NULL OR bins IS NULL AND json_type(doc, '$.bins') = 'VARCHAR' THEN 'bad_parameter'
         WHEN NOT coalesce(zone_id IN (SELECT zone_id FROM zones), false) THEN 'bad_zone'
         WHEN query_type = 'Q4' AND NOT coalesce(zone_id_b IN (SELECT zone_id FROM zones), false) THEN 'bad_zone_b'
         WHEN query_type = 'Q5' AND bins < 0 THEN 'bad_bins'

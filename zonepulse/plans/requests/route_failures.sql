@@ -37,7 +37,7 @@ SELECT msg_id, run_id, topic,
             WHEN failures >= 2 THEN 'dlq' ELSE 'retry' END AS outcome,
        failures + (miss IS NULL)::INTEGER AS retry_count,
        CASE WHEN miss IS NULL THEN 'queries.' || outcome END AS next_topic,
-       CASE WHEN NOT is_valid THEN 'http_400'
+       CASE WHEN NOT is_valid AND service_error IS NULL THEN 'http_400'
             WHEN miss IS NULL THEN coalesce('http_' || service_error.status_code, service_error.error, 'unknown')
        END AS cause
 FROM checked

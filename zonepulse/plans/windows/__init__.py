@@ -12,7 +12,7 @@ from zonepulse.operators import messages, window_audits, windows
 from zonepulse.sources.tables import read_table, read_tables, stream_table
 from zonepulse.streaming.dedup import ATTEMPT_IDENTITY, EventDeduplicator
 from zonepulse.streaming.recording import MetricRecorder
-from zonepulse.streaming.replay import MetricsReplay
+from zonepulse.streaming.replay import replay_metrics
 from zonepulse.streaming.windows import MetricsStream, WindowStore
 from zonepulse.workspace import scratch_path
 
@@ -53,17 +53,15 @@ def metrics_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_event_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding windows over three-hour deliveries: late events update open windows but never closed ones."""
-    replay = MetricsReplay(read_table(spark, data_dir, "metric_messages"), scratch_path(spark, "replay"))
-    replay.run()
+    stream = replay_metrics(read_table(spark, data_dir, "metric_messages"), scratch_path(spark, "replay"))
     counts = ("total_events", "ok_events", "retry_events", "dlq_count")
-    return replay.stream.read().select("run_id", "window_start", *counts)
+    return stream.read().select("run_id", "window_start", *counts)
 
 
-def live_visibility_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wall-clock time from a delivery's arrival until its windows can be read, on the running stream."""
-    replay = MetricsReplay(read_table(spark, data_dir, "metric_messages"), scratch_path(spark, "replay"))
-    replay.run()
-    return replay.visibility()
+def live_visibility_latency(spark: SparkSession, data_dir: str, trigger: str = "1 second") -> DataFrame:
+    """The wall-clock time from an event's arrival until its window can be read, on the running stream."""
+    captured = read_table(spark, data_dir, "metric_messages")
+    return replay_metrics(captured, scratch_path(spark, "replay"), trigger=trigger).visibility()
 
 
 def window_store_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:

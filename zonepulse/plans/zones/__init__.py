@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zonepulse import schemas
+from zonepulse.frames import no_rows
 from zonepulse.jobs.buildings import ZoneTotals, load_buildings, store_by_zone
 from zonepulse.operators import coverage, zone_stats
 from zonepulse.operators import zones as matching
@@ -29,6 +31,14 @@ def filter_any_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.clean_buildings(matching.filter_any_zone(*read_tables(spark, data_dir, "buildings", "zones")))
 
 
+def filter_zone(spark: SparkSession, data_dir: str, zone_id: str = "Z1", confidence_min: float = 0.7) -> DataFrame:
+    """The buildings behind one zone's answers at one threshold; none if there is no such zone."""
+    try:
+        return matching.zone_buildings(*read_tables(spark, data_dir, "buildings", "zones"), zone_id, confidence_min)
+    except KeyError:
+        return no_rows(spark, schemas.record(schemas.subset(schemas.ZONE, "zone_id", "zone_name"), schemas.BUILDING))
+
+
 def assign_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each building under every zone that holds it, for reading by zone and threshold."""
     buildings, zones = read_tables(spark, data_dir, "buildings", "zones")
@@ -52,8 +62,7 @@ def zone_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Q4: the denser of any two zones at each usual threshold."""
-    buildings, zones = read_tables(spark, data_dir, "buildings", "zones")
-    return zone_stats.compare_density(buildings, zones, zone_stats.comparison_matrix(zones))
+    return zone_stats.compare_density(*read_tables(spark, data_dir, "buildings", "zones"))
 
 
 def confidence_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

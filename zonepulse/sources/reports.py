@@ -3,7 +3,6 @@
 A report lies at ``REPORT_DIR/NAME/version=N/``; see ``versioned_tables`` for how a rerun replaces it.
 """
 
-import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,7 +14,6 @@ from pyspark.sql.types import StructType
 from zonepulse import schemas
 from zonepulse.frames import conform, with_api_names
 from zonepulse.functions.files import source_file_name
-from zonepulse.parallel.hot_groups import SLICE, HotGroups
 from zonepulse.session import shuffle_partitions
 from zonepulse.sources.versioned_tables import ReplaceableTable, RunTable
 
@@ -31,80 +29,52 @@ _TEXT_FORMAT = {
 # On a local disk Hadoop puts a hidden checksum file beside every file, which would double a run's files.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
-_ROWS_PER_TABLE_FILE = 1_000_000
-
-
-def _per_run(schema: StructType) -> StructType:
-    return schemas.record(schemas.record(run_id=schemas.LONG), schema)
-
 
 @dataclass(frozen=True)
-class RunSeries:
-    """A CSV report with its own ordered files for every run, in a folder ``run_id=N``."""
+class RunReport:
+    """A report with a folder ``run_id=N`` for every run, whose files hold its lines when taken by name.
+
+    Runs are cut into ranges of ``order`` like any sorted table, so a run of any length may have several files,
+    each with its own header. A report without an order has one line, and so one file, per run.
+    """
 
     name: str
     schema: StructType
-    order: Sequence[str]
+    order: Sequence[str] = ()
+    file_format: str = "csv"
 
-    def write(self, rows: DataFrame, report_dir: str) -> None:
-        """Write the runs in ``rows``, replacing their earlier reports and leaving other runs alone.
+    def write(self, rows: DataFrame, report_dir: str, covered: DataFrame | None = None) -> None:
+        """Replace the reports of the runs in ``rows`` and in ``covered``, and leave other runs alone.
 
-        A run gets one file. Only a very long one is written by several tasks, as files whose names follow its
-        order. Finding such runs reads ``rows`` once more; pass a stored table if they are costly.
+        Sorting reads ``rows`` twice; pass a stored table if they are costly.
         """
-        spark, rows = rows.sparkSession, conform(rows, _per_run(self.schema))
-        if hot := HotGroups.find(rows, ["run_id"]):
-            spread = hot.slice(rows, self.order).repartitionByRange(shuffle_partitions(spark), "run_id", SLICE)
-        else:
-            spread = rows.repartition(shuffle_partitions(spark), "run_id")
-        self._table(spark, report_dir).replace(spread.sortWithinPartitions("run_id", *self.order))
+        table, order = self._table(rows.sparkSession, report_dir), ["run_id", *self.order]
+        ranges = conform(rows, table.schema).repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
+        table.replace(ranges.sortWithinPartitions(order), covered)
 
     def read(self, spark: SparkSession, report_dir: str) -> DataFrame:
         """The current reports of all runs, with ``run_id`` taken from the path; no rows if there are none."""
         return with_api_names(self._table(spark, report_dir).read())
 
     def _table(self, spark: SparkSession, report_dir: str) -> RunTable:
+        schema = schemas.record(schemas.record(run_id=schemas.LONG), self.schema)
         options = _TEXT_FORMAT | _NO_CHECKSUM_FILES
-        return RunTable(spark, f"{report_dir}/{self.name}", _per_run(self.schema), "csv", options, ["run_id"])
-
-
-@dataclass(frozen=True)
-class RunDocuments:
-    """A report of one JSON document per run.
-
-    Each document is a line of its own that starts with the ``run_id``. Runs share files, since a file for
-    every few hundred bytes would cost far more to write and to list than the figures cost to compute.
-    """
-
-    name: str
-    schema: StructType
-
-    def write(self, rows: DataFrame, report_dir: str) -> None:
-        """Write the runs in ``rows``, replacing their earlier documents and leaving other runs alone."""
-        self._table(rows.sparkSession, report_dir).replace(rows)
-
-    def read(self, spark: SparkSession, report_dir: str) -> DataFrame:
-        """The current document of every run; no rows if there are none."""
-        return self._table(spark, report_dir).read()
-
-    def _table(self, spark: SparkSession, report_dir: str) -> RunTable:
-        return RunTable(spark, f"{report_dir}/{self.name}", _per_run(self.schema), "json", _TEXT_FORMAT)
+        return RunTable(spark, f"{report_dir}/{self.name}", schema, self.file_format, options, ["run_id"])
 
 
 @dataclass(frozen=True)
 class TableReport:
-    """One ordered CSV table across runs; a single file up to a million lines."""
+    """One ordered CSV file with a few lines per run or scenario."""
 
     name: str
     schema: StructType
     order: Sequence[str]
 
     def write(self, rows: DataFrame, report_dir: str) -> None:
-        """Write the table in place of the previous one. Without rows, nothing is written."""
-        files = math.ceil(rows.count() / _ROWS_PER_TABLE_FILE)
-        if files:
-            ranges = conform(rows, self.schema).repartitionByRange(files, *self.order)
-            self._table(rows.sparkSession, report_dir).replace(ranges.sortWithinPartitions(*self.order))
+        """Write the table in place of the previous one. If there is none and there are no rows, nothing is written."""
+        table = self._table(rows.sparkSession, report_dir)
+        if table.versions() or not rows.isEmpty():
+            table.replace(conform(rows, self.schema).repartition(1).sortWithinPartitions(*self.order))
 
     def read(self, spark: SparkSession, report_dir: str) -> DataFrame:
         return self._table(spark, report_dir).read()

@@ -15,6 +15,7 @@ from pyspark.sql.types import BinaryType
 from zonepulse import schemas
 from zonepulse.folders import Folder
 from zonepulse.frames import conform, no_rows
+from zonepulse.functions.requests import METRICS_TOPIC
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -53,11 +54,22 @@ class Topics(ABC):
 
 
 class FileTopics(Topics):
-    """Topics as folders of Parquet files. A delivery appears on a topic all at once, and only once."""
+    """Topics as folders of Parquet files. A delivery appears on a topic all at once, and only once.
 
-    def __init__(self, spark: SparkSession, path: str, max_files_per_trigger: int | None = None):
+    ``options`` go to Spark's file source. A stream cannot cut a file, so with ``messages_per_trigger`` files are
+    written no larger than that and read one per trigger. The files of one delivery come in no fixed order.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        options: Mapping[str, str] | None = None,
+        messages_per_trigger: int | None = None,
+    ):
         self.spark, self.path = spark, path
-        self._stream_options = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
+        self._messages_per_file = messages_per_trigger or 0
+        self._stream_options = ({"maxFilesPerTrigger": "1"} if messages_per_trigger else {}) | dict(options or {})
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
         reached = [
@@ -71,7 +83,7 @@ class FileTopics(Topics):
             .select(*_HEADERS.names, "arrived_at", *_as_bytes(), "topic", F.lit(delivery).alias("delivery"))
         )
         writer = records.write.partitionBy("topic", "delivery").option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        writer.option("maxRecordsPerFile", self._messages_per_file).mode("overwrite").parquet(self.path)
 
     def read(self, *topics: str) -> DataFrame:
         if not Folder(self.spark, self.path).partition_values("topic"):
@@ -102,17 +114,21 @@ class FileTopics(Topics):
 class KafkaTopics(Topics):
     """Topics on a Kafka cluster; needs Spark's Kafka connector. A resent delivery arrives twice.
 
-    Messages from producers that set no headers belong to ``run_id``. ``options`` go to the connector.
+    Messages from producers that set no headers belong to ``run_id``. ``options`` go to the connector. A stream
+    fails if requests have left the broker before it read them; lost metrics are skipped.
     """
 
-    def __init__(self, spark: SparkSession, servers: str, run_id: int = 0, options: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        servers: str,
+        run_id: int = 0,
+        options: Mapping[str, str] | None = None,
+        messages_per_trigger: int | None = None,
+    ):
         self.spark, self.run_id = spark, run_id
-        self._options = {
-            "kafka.bootstrap.servers": servers,
-            "includeHeaders": "true",
-            "failOnDataLoss": "false",
-            **(options or {}),
-        }
+        self._options = {"kafka.bootstrap.servers": servers, "includeHeaders": "true", **(options or {})}
+        self._rate = {"maxOffsetsPerTrigger": str(messages_per_trigger)} if messages_per_trigger else {}
 
     @staticmethod
     def to_records(messages: DataFrame) -> DataFrame:
@@ -148,12 +164,19 @@ class KafkaTopics(Topics):
         return self.from_records(self.spark.read.format("kafka").options(**self._options, **chosen).load())
 
     def subscribe(self, *topics: str, starting: str = EARLIEST, checkpoint: str | None = None) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self._options)
+        strictness = {"failOnDataLoss": "false" if set(topics) == {METRICS_TOPIC} else "true"}
+        reader = self.spark.readStream.format("kafka").options(**(strictness | self._rate | self._options))
         return self.from_records(reader.load(subscribe=",".join(topics), startingOffsets=starting))
 
 
-def open_topics(spark: SparkSession, location: str, run_id: int = 0) -> Topics:
+def open_topics(
+    spark: SparkSession,
+    location: str,
+    run_id: int = 0,
+    options: Mapping[str, str] | None = None,
+    messages_per_trigger: int | None = None,
+) -> Topics:
     """``kafka://host:port[,host:port]`` names a Kafka cluster; anything else is a folder."""
     if location.startswith("kafka://"):
-        return KafkaTopics(spark, location.removeprefix("kafka://"), run_id)
-    return FileTopics(spark, location)
+        return KafkaTopics(spark, location.removeprefix("kafka://"), run_id, options, messages_per_trigger)
+    return FileTopics(spark, location, options, messages_per_trigger)

@@ -16,10 +16,12 @@ from zonepulse.folders import Folder
 from zonepulse.frames import conform, no_rows
 from zonepulse.parallel.joins import look_up
 from zonepulse.session import batched_listing
+from zonepulse.workspace import materialize
 
 VERSION = "version"
 
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_COVERED_RUN = schemas.record(run_id=schemas.LONG)
 
 
 @dataclass(frozen=True)
@@ -35,9 +37,7 @@ class ReplaceableTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Write the rows as the next version."""
-        target = self._folder(max(self._started(), default=-1) + 1).path
-        writer = conform(rows, self.schema).write.options(**self.options, **_MARK_SUCCESS)
-        writer.save(target, self.file_format, partitionBy=list(self.partition_by))
+        self._write(rows, self._claim_version())
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing has been written."""
@@ -53,6 +53,15 @@ class ReplaceableTable:
     def _folder(self, version: int) -> Folder:
         return Folder(self.spark, f"{self.path}/{VERSION}={version}")
 
+    def _claim_version(self) -> int:
+        version = max(self._started(), default=-1) + 1
+        self._folder(version).create()
+        return version
+
+    def _write(self, rows: DataFrame, version: int) -> None:
+        writer = conform(rows, self.schema).write.options(**self.options, **_MARK_SUCCESS)
+        writer.save(self._folder(version).path, self.file_format, "append", list(self.partition_by))
+
     def _read(self, versions: Sequence[int]) -> DataFrame:
         schema = schemas.record(self.schema, **{VERSION: schemas.LONG})
         if not versions:
@@ -64,14 +73,25 @@ class ReplaceableTable:
 
 
 class RunTable(ReplaceableTable):
-    """A table in which a write replaces the runs that it has rows for and leaves the others alone."""
+    """A table in which a write replaces the runs that it covers and leaves the others alone."""
+
+    def replace(self, rows: DataFrame, covered: DataFrame | None = None) -> None:
+        """Replace the runs of the rows, and those of ``covered``, which read as empty if they have no rows."""
+        version = self._claim_version()
+        if covered is not None and version:
+            self._coverage()._write(covered.select("run_id").distinct(), version)
+        self._write(rows, version)
 
     def read(self) -> DataFrame:
         versions = self.versions()
         rows = self._read(versions)
         if len(versions) > 1:
-            newest = rows.groupBy("run_id").agg(F.max(VERSION).alias(VERSION))
+            covered = self._coverage()._read(sorted(set(self._coverage().versions()) & set(versions)))
+            newest = rows.select("run_id", VERSION).union(covered).groupBy("run_id").agg(F.max(VERSION).alias(VERSION))
             # A long run is spread over many files, and the join keeps it so.
             from_files = rows.withColumn("_file", F.col("_metadata.file_path"))
-            rows = look_up(from_files, newest, ["run_id", VERSION], spread_by=["_file"])
+            rows = look_up(from_files, materialize(newest, "versions"), ["run_id", VERSION], spread_by=["_file"])
         return rows.select(self.schema.names)
+
+    def _coverage(self) -> ReplaceableTable:
+        return ReplaceableTable(self.spark, f"{self.path}/_covered", _COVERED_RUN)

@@ -1,15 +1,16 @@
 """Alerts on a run's main backlog: raised when it builds up, cleared when it has recovered."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from zonepulse import schemas
 from zonepulse.operators.backlog import RECOVERED_FRACTION, RECOVERED_MESSAGES
@@ -22,8 +23,8 @@ ship_with_tasks(__name__)
 
 ALERT = schemas.record(run_id=LONG, raised_at_s=DOUBLE, cleared_at_s=DOUBLE, peak_lag=LONG, peak_at_s=DOUBLE)
 
-_OPEN_ALERT = schemas.subset(ALERT, "raised_at_s", "peak_lag", "peak_at_s")
 _BLOCK_S = 600
+_ALERTS_PER_BATCH = 10_000
 
 
 class BacklogAlerts:
@@ -31,8 +32,10 @@ class BacklogAlerts:
 
     An alert is published to the table when it is raised, and updated as it peaks and clears. Each run's
     samples must be delivered in time order. They are first thinned, in parallel blocks of time, to the few
-    that can change an alert. Alerts that lie wholly inside a block are followed in a lane of their own, so
-    the task that holds a run's state sees only the edges of its blocks.
+    that can change an alert. Alerts that lie wholly inside a block are followed in a lane of their own. The
+    run's own lane has only the edges of its blocks, which Spark sorts and which are walked in constant memory.
+
+    Every batch writes all alerts that are open after it, and those are the state from which the next one starts.
     """
 
     def __init__(self, spark: SparkSession, target: str, raise_at: int = 20):
@@ -40,17 +43,22 @@ class BacklogAlerts:
         self.table = KeyedTable(spark, f"{target}/alerts", ALERT, ["run_id", "raised_at_s"])
 
     def start(self, samples: DataFrame, trigger: str | None = None) -> StreamingQuery:
-        raise_at = self._raise_at
+        return start_batches(samples, self._follow, self.table, self._checkpoint, trigger)
+
+    def _follow(self, samples: DataFrame, batch_id: int) -> None:
+        raise_at, log = self._raise_at, self.table.changes
         lags = samples.select("run_id", F.floor(F.col("t_rel") / _BLOCK_S).alias("block"), "t_rel", "lag_main")
-        alerts = (
-            lags.groupBy("run_id", "block")
-            .applyInArrow(lambda block: _thin(block, raise_at), schemas.record(lags.schema, lane=LONG))
-            .groupBy("run_id", "lane")
-            .applyInPandasWithState(
-                partial(_track_lane, raise_at=raise_at), ALERT, _OPEN_ALERT, "update", GroupStateTimeout.NoTimeout
-            )
+        decisive = lags.groupBy("run_id", "block").applyInArrow(
+            lambda block: _thin(block, raise_at), schemas.record(lags.schema, lane=LONG)
+        )
+        still_open = log.read([earlier for earlier in log.batch_ids() if earlier < batch_id][-1:])
+        # An open alert stands in its run's lane as its peak, which lies before all new samples.
+        peaks = still_open.where(F.col("cleared_at_s").isNull()).select(
+            "run_id", F.col("peak_at_s").alias("t_rel"), F.col("peak_lag").alias("lag_main"), "raised_at_s"
         )
-        return start_batches(alerts, self.table.upsert, self.table, self._checkpoint, trigger)
+        lanes = decisive.unionByName(peaks, allowMissingColumns=True).repartition("run_id", "lane")
+        in_order = lanes.sortWithinPartitions("run_id", "lane", F.isnull("raised_at_s"), "t_rel")
+        self.table.upsert(in_order.mapInArrow(partial(_walk_lanes, raise_at=raise_at), ALERT), batch_id)
 
     def read(self) -> DataFrame:
         """Every alert so far; ``cleared_at_s`` is null while it is open."""
@@ -102,25 +110,25 @@ def decisive_samples(lags: Sequence[int], raise_at: int) -> tuple[list[int], lis
     return kept[:first] + kept[last:], kept[first:last]
 
 
-def _track_lane(
-    key: tuple[int, int | None], chunks: Iterator[pd.DataFrame], state: GroupState, raise_at: int
-) -> Iterator[pd.DataFrame]:
-    run_id, samples = key[0], pd.concat(chunks).sort_values("t_rel")
-    raised_at, peak, peak_at = before = state.get if state.exists else (None, None, None)
-    changed = []
-    for time, lag in zip(samples["t_rel"].tolist(), samples["lag_main"].tolist()):
-        if raised_at is None:
-            if lag >= raise_at:
-                raised_at, peak, peak_at = time, lag, time
-        elif lag > peak:
-            peak, peak_at = lag, time
-        elif _clears(lag, peak):
-            changed.append((run_id, raised_at, time, peak, peak_at))
-            raised_at = None
-    if raised_at is None:
-        state.remove()
-    elif (raised_at, peak, peak_at) != before:
-        state.update((raised_at, peak, peak_at))
-        changed.append((run_id, raised_at, math.nan, peak, peak_at))
-    if changed:
-        yield pd.DataFrame(changed, columns=ALERT.names)
+def _walk_lanes(batches: Iterator[pa.RecordBatch], raise_at: int) -> Iterator[pa.RecordBatch]:
+    lanes = groupby((sample for batch in batches for sample in batch.to_pylist()), itemgetter("run_id", "lane"))
+    alerts = (alert for _, samples in lanes for alert in _alerts_of(samples, raise_at))
+    while some := list(islice(alerts, _ALERTS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, to_arrow_schema(ALERT))
+
+
+def _alerts_of(samples: Iterable[dict], raise_at: int) -> Iterator[dict]:
+    alert = None
+    for sample in samples:
+        time, lag, raised_before = sample["t_rel"], sample["lag_main"], sample["raised_at_s"]
+        if alert is None:
+            if lag >= raise_at or raised_before is not None:
+                raised_at = time if raised_before is None else raised_before
+                alert = {"run_id": sample["run_id"], "raised_at_s": raised_at, "peak_lag": lag, "peak_at_s": time}
+        elif lag > alert["peak_lag"]:
+            alert |= {"peak_lag": lag, "peak_at_s": time}
+        elif _clears(lag, alert["peak_lag"]):
+            yield alert | {"cleared_at_s": time}
+            alert = None
+    if alert:
+        yield alert

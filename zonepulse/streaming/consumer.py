@@ -1,52 +1,69 @@
 """The request consumer: the whole flow from a stream of requests to answers, retries and metric events."""
 
+import threading
 import time
+import uuid
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from zonepulse import schemas
+from zonepulse.folders import Folder
+from zonepulse.frames import conform, no_rows
+from zonepulse.functions.events import MISS_OK, is_failure, outcome_is
 from zonepulse.functions.requests import MAIN_TOPIC, RETRY_TOPIC, on_topic
-from zonepulse.operators.answers import confidence_profile
-from zonepulse.operators.cache import KEY
-from zonepulse.operators.messages import decode_requests, encode_requests, interpret_requests
+from zonepulse.functions.times import to_micros
+from zonepulse.operators.answers import stored_profile
+from zonepulse.operators.messages import encode_requests, interpret_requests
 from zonepulse.operators.request_flow import (
     ATTEMPT,
-    STORED_ANSWER,
+    SCHEDULED,
     ConsumerSettings,
     answers_to_store,
+    decide_attempts,
     follow_up_requests,
-    reject_invalid,
     schedule_attempts,
-    serve_valid,
     to_metric_events,
+    with_service_errors,
 )
-from zonepulse.operators.requests import is_valid, merge_requests
-from zonepulse.sources.batch_tables import BatchLog, KeyedTable
+from zonepulse.operators.requests import UNREADABLE
+from zonepulse.sources.answer_store import AnswerStore
+from zonepulse.sources.batch_tables import BatchLog
 from zonepulse.sources.event_log import EventLog
 from zonepulse.sources.topics import FileTopics, Topics
-from zonepulse.streaming.runner import TRIGGER, delivery_name, start_batches
+from zonepulse.streaming.runner import start_batches
+from zonepulse.workspace import materialize, scratch_scope
 
+_ARRIVAL = schemas.record(SCHEDULED, schemas.MESSAGE, is_readable=schemas.FLAG)
 
-def read_request_stream(topics: Topics, *names: str) -> DataFrame:
-    """The requests on some topics from their earliest message on, read as the answer service reads them.
+# A step's events are numbered in this many low bits of their seq.
+_SEQ_BITS = 34
 
-    A message that is no JSON object or has a parameter that is no number is left to ``RequestIntake``.
-    """
-    return interpret_requests(topics.subscribe(*names)).where(is_valid()).drop("msg_key", "payload", "verdict")
+
+def read_request_stream(topics: Topics, *names: str) -> DataFrame:
+    """Every message on some topics from the earliest on, read as the answer service reads it."""
+    return interpret_requests(topics.subscribe(*names))
 
 
 class RequestConsumer:
-    """Handles main and retry messages against one shared cache of answers.
+    """Handles main and retry messages, which must come in the order of their arrival, against one cache.
+
+    An attempt is made once the stream has reached its time. Until then it waits, so results do not depend on
+    how the stream is cut into batches; ``flush`` makes the waiting attempts when no more messages are expected.
+    With ``follow_retries`` the consumer makes a message's further attempts itself, each in its turn, and the
+    retries that it publishes are a record. Otherwise they are left to whoever reads the retry topic.
 
-    Every batch is first decided and written to ``attempts``. The stored ``answers``, the retries and dead
-    letters on ``topics`` and the metric ``events`` all derive from that record, so a batch that is cut short
-    is completed by its replay and nothing is doubled. Failures are routed and events written only for
-    messages on the ``reported`` topics; other messages merely use and fill the cache.
+    Every step is first decided and written to a ledger. The stored ``answers``, the retries and dead letters on
+    ``topics`` and the metric ``events`` all derive from that, so a step that is cut short is completed later and
+    nothing is doubled. Messages that are no JSON object are kept in ``unreadable``. Failures are published and
+    events written only for the ``reported`` topics; other messages merely use and fill the cache.
     """
 
+    # Tells apart the seq numbers of two consumers whose events go into one report.
+    _LANE = 0
+
     def __init__(
         self,
         buildings: DataFrame,
@@ -54,59 +71,149 @@ class RequestConsumer:
         target: str,
         settings: ConsumerSettings = ConsumerSettings(),
         topics: Topics | None = None,
+        answers: AnswerStore | None = None,
+        service_errors: DataFrame | None = None,
+        follow_retries: bool = True,
         reported: Sequence[str] = (MAIN_TOPIC, RETRY_TOPIC),
     ):
-        spark = zones.sparkSession
-        self._buildings, self._zones, self._settings, self._reported = buildings, zones, settings, reported
-        self._checkpoint = f"{target}/checkpoint"
-        self.topics = topics or FileTopics(spark, f"{target}/topics")
-        self.attempts = BatchLog(spark, f"{target}/attempts", ATTEMPT)
-        self.answers = KeyedTable(spark, f"{target}/answers", STORED_ANSWER, KEY, version=["written_at"])
-        self.events = EventLog(spark, f"{target}/log")
+        self._spark, self._buildings, self._zones, self._target = zones.sparkSession, buildings, zones, target
+        self._settings, self._service_errors = settings, service_errors
+        self._follow_retries, self._reported = follow_retries, reported
+        self._name = uuid.uuid5(uuid.NAMESPACE_URL, target).hex
+        self._ledger = BatchLog(self._spark, f"{target}/attempts", ATTEMPT)
+        self._profile: DataFrame | None = None
+        self._stepping = threading.Lock()
+        self.topics = topics or FileTopics(self._spark, f"{target}/topics")
+        self.answers = answers or AnswerStore(self._spark, f"{target}/answers")
+        self.events = EventLog(self._spark, f"{target}/log")
+        self.unreadable = BatchLog(self._spark, f"{target}/unreadable", schemas.MESSAGE)
 
     def start(self, requests: DataFrame, trigger: str | None = None) -> StreamingQuery:
-        """Handle each main and retry message of a stream once, answering from the buildings as they are now."""
-        handle = partial(self._handle, confidence_profile(self._buildings, self._zones))
-        handled = requests.where(on_topic(MAIN_TOPIC, RETRY_TOPIC))
-        return start_batches(handled, handle, self.attempts, self._checkpoint, trigger)
+        """Handle the main and retry messages of a stream, answering from the buildings as they are now."""
+        self._profile_buildings()
+        scheduled = schedule_attempts(requests.where(on_topic(MAIN_TOPIC, RETRY_TOPIC)), self._zones, self._settings)
+        arrivals = conform(scheduled.withColumn("is_readable", F.col("verdict") != UNREADABLE), _ARRIVAL)
+        return start_batches(arrivals, self._handle, self._ledger, f"{self._target}/checkpoint", trigger)
+
+    def flush(self) -> None:
+        """Make the attempts that still wait for the stream to reach their time."""
+        self._profile_buildings()
+        with self._stepping, scratch_scope(self._spark):
+            for last in self._ledger.batch_ids()[-1:]:
+                self._complete(last, time.monotonic())
+                if not self._waiting([last]).isEmpty():
+                    self._step(last + 1, no_rows(self._spark, _ARRIVAL), flushing=True)
 
-    def start_with_own_retries(self, requests: DataFrame, trigger: str = TRIGGER) -> StreamingQuery:
-        """Handle a stream's main messages, and the retries that this consumer publishes for them."""
-        retries = decode_requests(self.topics.subscribe(RETRY_TOPIC)).drop("msg_key", "payload")
-        return self.start(merge_requests(requests.where(on_topic(MAIN_TOPIC)), retries), trigger)
+    def drain(self, requests: DataFrame) -> None:
+        """Handle the messages that are there now, and leave no attempt waiting."""
+        self.start(requests).awaitTermination()
+        self.flush()
+
+    def attempts(self) -> DataFrame:
+        """Every attempt made so far."""
+        return self._ledger.read().dropna(subset="outcome").select(ATTEMPT.names)
+
+    def _profile_buildings(self) -> None:
+        if self._profile is None:
+            self._profile = stored_profile(self._buildings, self._zones)
+
+    def _handle(self, arrivals: DataFrame, batch_id: int) -> None:
+        # Micro-batches take the even steps, which leaves room for a flush after each.
+        with self._stepping:
+            self._step(2 * batch_id, arrivals)
+
+    def _step(self, step: int, arrivals: DataFrame, flushing: bool = False) -> None:
+        started, recorded = time.monotonic(), self._ledger.batch_ids()
+        before = [earlier for earlier in recorded if earlier < step][-1:]
+        for last in before:
+            self._complete(last, started)
+        if step in recorded or self._decide(step, arrivals, self._waiting(before), flushing):
+            self._complete(step, started)
+
+    def _waiting(self, steps: Sequence[int]) -> DataFrame:
+        return self._ledger.read(steps).where(F.col("outcome").isNull()).withColumn("is_readable", F.lit(True))
+
+    def _due(self, reached: Row | None) -> Column:
+        """Whether no message that is still to come can take its turn before an attempt."""
+        if reached is None:
+            return F.lit(False)
+        at = F.unix_micros("attempted_at")
+        return (at < reached.at) | ((at == reached.at) & (F.col("msg_id") <= reached.msg_id))
+
+    def _decide(self, step: int, arrivals: DataFrame, waiting: DataFrame, flushing: bool) -> bool:
+        """Write the attempts that are due and those that go on waiting to the ledger; False if there are none."""
+        readable = F.col("is_readable")
+        arrivals = arrivals.withColumn("payload", F.when(~readable, F.col("payload")))
+        pending = materialize(arrivals.unionByName(conform(waiting, _ARRIVAL)), "pending")
+        extent = pending.agg(
+            F.count_if(readable).alias("readable"),
+            F.count_if(~readable).alias("unreadable"),
+            F.min(F.unix_micros("attempted_at")).alias("first_us"),
+            F.max(F.struct(F.unix_micros("arrived_at").alias("at"), "msg_id")).alias("reached"),
+        ).first()
+        if extent.unreadable:
+            self.unreadable.append(pending.where(~readable), step)
+        if not extent.readable:
+            return False
+        attempts = decide_attempts(
+            with_service_errors(pending.where(readable), self._service_errors),
+            self._settings,
+            self._follow_retries,
+            self.answers.read(extent.first_us),
+            due=flushing or self._due(extent.reached),
+            most_messages=extent.readable,
+        )
+        return self._ledger.append(attempts, step)
+
+    def _complete(self, step: int, started: float) -> None:
+        """Write all that follows from a step of the ledger, unless that has been done."""
+        done = Folder(self._spark, f"{self._ledger.path}/_completed/batch={step}")
+        if done.exists():
+            return
+        attempts, is_reported = self._ledger.read([step]).dropna(subset="outcome"), on_topic(*self._reported)
+        found = attempts.agg(
+            F.count_if(is_reported).alias("reported"),
+            F.count_if(is_reported & is_failure()).alias("failures"),
+            F.max(F.when(outcome_is(MISS_OK), F.unix_micros("attempted_at"))).alias("last_miss_us"),
+            F.max(F.when(on_topic(MAIN_TOPIC), F.unix_micros("attempted_at"))).alias("last_main_us"),
+        ).first()
+        if found.last_miss_us is not None:
+            answers = answers_to_store(attempts, self._profile, self._settings)
+            self.answers.add(answers, self._name, step, found.last_miss_us + to_micros(self._settings.ttl_s))
+        if found.last_main_us is not None and not self._follow_retries:
+            self.answers.mark_complete(found.last_main_us)
+        reported = attempts.where(is_reported)
+        if found.failures:
+            self.topics.publish(encode_requests(follow_up_requests(reported)), f"{self._name}-{step}")
+        if found.reported:
+            # Requests are handled together, so each has waited for as long as its step has taken.
+            latency_ms, after_seq = F.lit((time.monotonic() - started) * 1000), (2 * step + self._LANE) << _SEQ_BITS
+            self.events.append(to_metric_events(reported, self._settings, latency_ms, after_seq, found.reported), step)
+        done.create()
+
+
+class RetryConsumer(RequestConsumer):
+    """Works off the retry topic alone, beside a main consumer that fills the same answer store.
+
+    A retry waits until the main consumer has passed its time. What fails again goes back through the topic.
+    """
+
+    _LANE = 1
+    _draining = False
 
     def drain(self, requests: DataFrame) -> None:
-        """Handle the waiting main messages and feed their retries back until none remain."""
-        query = self.start_with_own_retries(requests, trigger="0 seconds")
+        """Handle retries, and the retries that these cause, until none remain. None waits for the main consumer."""
+        self._draining = True
         try:
-            query.processAllAvailable()
+            self.flush()
+            query = self.start(requests, trigger="0 seconds")
+            try:
+                query.processAllAvailable()
+            finally:
+                query.stop()
         finally:
-            query.stop()
-
-    def _handle(self, profile: DataFrame, requests: DataFrame, batch_id: int) -> None:
-        started = time.monotonic()
-        scheduled = schedule_attempts(requests, self._zones, self._settings)
-        first_valid_us = scheduled.where(is_valid()).agg(F.min(F.unix_micros("attempted_at"))).first()[0]
-        any_valid = first_valid_us is not None
-        decided = reject_invalid(scheduled, self._settings)
-        if any_valid:
-            stored = self._answers_in_force(batch_id, first_valid_us)
-            decided = serve_valid(scheduled, self._settings, stored).unionByName(decided)
-        if not self.attempts.append(decided, batch_id):
-            return
+            self._draining = False
 
-        attempts = self.attempts.read([batch_id])
-        if any_valid:
-            self.answers.upsert(answers_to_store(attempts, profile, self._settings), batch_id)
-        reported = attempts.where(on_topic(*self._reported))
-        self.topics.publish(encode_requests(follow_up_requests(reported)), delivery_name(requests, batch_id))
-        # Requests are handled together, so each has waited for as long as its batch has taken.
-        latency_ms = F.lit((time.monotonic() - started) * 1000)
-        self.events.append(to_metric_events(reported, self._settings, latency_ms), batch_id)
-
-    def _answers_in_force(self, batch_id: int, at_us: int) -> DataFrame | None:
-        """The answers of earlier batches that have not expired at this time; None while there are none at all."""
-        if not self.answers.batch_ids():
-            return None
-        unexpired = F.col("expires_at") > F.timestamp_micros(F.lit(at_us))
-        return self.answers.read(before=batch_id, only=lambda answers: answers.where(unexpired))
+    def _due(self, reached: Row | None) -> Column:
+        passed = F.unix_micros("attempted_at") < F.lit(self.answers.complete_before())
+        return F.lit(self._draining) | passed.eqNullSafe(True)

@@ -4,75 +4,41 @@ A backfill sees all events at once. A replay shows what the live stream makes of
 drops, and how long its windows take to appear.
 """
 
-import time
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonepulse.folders import Folder
 from zonepulse.functions.requests import METRICS_TOPIC
-from zonepulse.functions.times import bucket_start, from_epoch_seconds, seconds_between
+from zonepulse.functions.times import bucket_start
 from zonepulse.session import session_settings
-from zonepulse.sources.batch_tables import BATCH
 from zonepulse.sources.topics import EARLIEST, FileTopics
 from zonepulse.streaming.windows import MetricsStream
+from zonepulse.workspace import scratch_path
 
 DELIVERY_S = 3 * 3600
 
 
-@dataclass
-class _Delivery:
-    """Wall-clock times of one delivery: when it was on the topic, and when each batch of it was readable."""
-
-    published_at: float = 0.0
-    visible_at: dict[int, float] = field(default_factory=dict)
-
-
-class MetricsReplay:
-    """Runs a ``MetricsStream`` and feeds it one delivery per block of ``delivery_s`` seconds of arrival time."""
-
-    def __init__(self, messages: DataFrame, target: str, delivery_s: int = DELIVERY_S, **stream_options: str):
-        self._spark, self._delivery_s = messages.sparkSession, delivery_s
-        self._messages = messages.withColumn("topic", F.lit(METRICS_TOPIC))
-        self._topics = FileTopics(self._spark, f"{target}/topics")
-        self._deliveries: list[_Delivery] = []
-        self.stream = MetricsStream(self._spark, target, on_change=self._note_visible, **stream_options)
-
-    def _note_visible(self, windows: DataFrame, batch_id: int) -> None:
-        if self._deliveries:
-            self._deliveries[-1].visible_at[batch_id] = time.time()
-
-    def run(self) -> None:
-        """Publish the deliveries in order, each once the stream has caught up with the one before."""
-        arrived_at = F.col("arrived_at")
-        block_starts = F.collect_set(F.unix_seconds(bucket_start(arrived_at, self._delivery_s)))
-        blocks = sorted(self._messages.agg(block_starts).first()[0])
-        # The stream is never idle for long, so closed windows can wait for the next delivery to be dropped.
-        with session_settings(self._spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-            query = self.stream.subscribe(self._topics, EARLIEST, trigger="0 seconds")
-        try:
-            for block in blocks:
-                start, end = (F.timestamp_seconds(F.lit(second)) for second in (block, block + self._delivery_s))
-                self._deliveries.append(_Delivery())
-                delivery = self._messages.where((arrived_at >= start) & (arrived_at < end))
-                self._topics.publish(delivery.repartition("msg_id"), f"from-{block}")
-                self._deliveries[-1].published_at = time.time()
-                query.processAllAvailable()
-        finally:
-            query.stop()
-
-    def visibility(self) -> DataFrame:
-        """For each delivery of ``run`` and each window that it changed: the seconds until that could be read."""
-        timings = [
-            (batch_id, number, delivery.published_at, visible_at)
-            for number, delivery in enumerate(self._deliveries, start=1)
-            for batch_id, visible_at in delivery.visible_at.items()
-        ]
-        clocked = self._spark.createDataFrame(timings, f"{BATCH} long, delivery_no int, sent double, seen double")
-        return (
-            self.stream.table.changes.read()
-            .join(F.broadcast(clocked), BATCH)
-            .withColumns({"delivered_at": from_epoch_seconds("sent"), "visible_at": from_epoch_seconds("seen")})
-            .select("delivery_no", "run_id", "window_start", "total_events", "delivered_at", "visible_at")
-            .withColumn("latency_s", seconds_between("delivered_at", "visible_at"))
-        )
+def replay_metrics(
+    messages: DataFrame, target: str, delivery_s: int = DELIVERY_S, trigger: str = "0 seconds", **stream_options: str
+) -> MetricsStream:
+    """Run a ``MetricsStream`` on one delivery per block of ``delivery_s`` seconds of the captured arrival times.
+
+    A delivery is published once the stream has caught up with the one before, and arrives at that moment.
+    """
+    spark, staged = messages.sparkSession, scratch_path(messages.sparkSession, "deliveries")
+    blocked = messages.withColumn("block", F.unix_seconds(bucket_start("arrived_at", delivery_s)))
+    blocked.repartition("block", "msg_id").write.partitionBy("block").parquet(staged)
+
+    topics, stream = FileTopics(spark, f"{target}/topics"), MetricsStream(spark, target, **stream_options)
+    # The stream is never idle for long, so closed windows can wait for the next delivery to be dropped.
+    with session_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        query = stream.subscribe(topics, EARLIEST, trigger)
+    envelope = {"topic": F.lit(METRICS_TOPIC), "arrived_at": F.current_timestamp()}
+    try:
+        for block in sorted(map(int, Folder(spark, staged).partition_values("block"))):
+            delivery = spark.read.schema(messages.schema).parquet(f"{staged}/block={block}")
+            topics.publish(delivery.withColumns(envelope), f"from-{block}")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    return stream

@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from zonepulse import schemas
 from zonepulse.functions.requests import METRICS_TOPIC
+from zonepulse.functions.times import seconds_between
 from zonepulse.operators.messages import decode_metric_events
 from zonepulse.operators.requests import is_valid
-from zonepulse.operators.windows import LATENESS, SLIDE, WINDOW, window_doc_id, window_metrics, with_lateness
+from zonepulse.operators.windows import LATENESS, SLIDE, WINDOW, window_doc_id, window_metrics
 from zonepulse.parallel.ordering import latest_per_key
 from zonepulse.session import session_settings
 from zonepulse.sources.batch_tables import KeyedTable
@@ -23,6 +24,10 @@ _PROMPT_CUT_OFF = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"
 
 _KEY = ("run_id", "doc_id")
 _DOCUMENT = schemas.record(schemas.record(run_id=schemas.LONG, doc_id=schemas.TEXT), schemas.WINDOW_BOUNDS)
+# arrived_at is that of the window's newest message, and ingested_at the time of the batch that wrote it.
+_LIVE_WINDOW = schemas.record(
+    _DOCUMENT, schemas.WINDOW_MEASURES, arrived_at=schemas.INSTANT, ingested_at=schemas.INSTANT
+)
 
 
 class MetricsStream:
@@ -45,14 +50,13 @@ class MetricsStream:
     ):
         self._checkpoint = checkpoint or f"{target}/checkpoint"
         self._window, self._slide, self._lateness, self._on_change = window, slide, lateness, on_change
-        stored = schemas.record(_DOCUMENT, schemas.WINDOW_MEASURES, ingested_at=schemas.INSTANT)
-        self.table = KeyedTable(spark, f"{target}/windows", stored, _KEY)
+        self.table = KeyedTable(spark, f"{target}/windows", _LIVE_WINDOW, _KEY)
 
     def start(self, messages: DataFrame, trigger: str | None = None) -> StreamingQuery:
-        events = with_lateness(decode_metric_events(messages).where(is_valid()), self._lateness)
-        windows = window_doc_id(window_metrics(events, self._window, self._slide))
+        events, newest = decode_metric_events(messages).where(is_valid()), F.max("arrived_at")
+        windows = window_metrics(events, self._window, self._slide, lateness=self._lateness, arrived_at=newest)
         with session_settings(messages.sparkSession, _PROMPT_CUT_OFF):
-            return start_batches(windows, self._upsert, self.table, self._checkpoint, trigger)
+            return start_batches(window_doc_id(windows), self._upsert, self.table, self._checkpoint, trigger)
 
     def subscribe(self, topics: Topics, starting: str = LATEST, trigger: str | None = TRIGGER) -> StreamingQuery:
         """Start on the metrics topic, by default from its next message and every ten seconds."""
@@ -67,6 +71,21 @@ class MetricsStream:
         """The latest version of every window."""
         return self.table.read()
 
+    def visibility(self) -> DataFrame:
+        """For every change of a window, the seconds from its newest message's arrival until it could be read.
+
+        ``wait_s`` is the part before its batch began. It is visible once the file that holds it has been written,
+        by the clock of the file system.
+        """
+        changes = self.table.changes.read()
+        written = F.col("_metadata.file_modification_time") if self.table.changes.batch_ids() else F.col("ingested_at")
+        return (
+            changes.withColumn("visible_at", written)
+            .select("run_id", "window_start", "total_events", "arrived_at", "ingested_at", "visible_at")
+            .withColumn("wait_s", seconds_between("arrived_at", "ingested_at"))
+            .withColumn("latency_s", seconds_between("arrived_at", "visible_at"))
+        )
+
 
 class WindowStore:
     """Applies window writes to a table that keeps each window's highest ``write_seq``, in any order."""

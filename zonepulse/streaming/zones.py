@@ -11,7 +11,7 @@ from zonepulse.operators.demand import top_zones, zone_traffic
 from zonepulse.operators.zone_stats import USUAL_THRESHOLDS, complete_totals, partial_totals
 from zonepulse.schemas import DOUBLE, INSTANT, INT, LONG, TEXT, record
 from zonepulse.sources.batch_tables import KeyedTable
-from zonepulse.streaming.runner import start_batches
+from zonepulse.streaming.runner import large_state, start_batches
 
 
 class LiveZoneTotals:
@@ -49,7 +49,8 @@ class LiveTopZones:
 
     def start(self, requests: DataFrame, trigger: str | None = None) -> StreamingQuery:
         traffic = zone_traffic(requests, self._zones, self._window_s)
-        return start_batches(traffic, self._rerank, self._traffic, self._checkpoint, trigger)
+        with large_state(requests.sparkSession):
+            return start_batches(traffic, self._rerank, self._traffic, self._checkpoint, trigger)
 
     def _rerank(self, changed_counts: DataFrame, batch_id: int) -> None:
         if not self._traffic.upsert(changed_counts, batch_id):
