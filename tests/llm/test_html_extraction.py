@@ -64,7 +64,7 @@ def alone(html: str) -> str:
 
 
 def test_mismatches_become_slots_options_and_repeats():
-    pages = ["<h2>Books</h2><p>Ann<dl><dt>A<dd>1</dl>", "<h2>Books</h2><pre>new</pre><p>Bo<dl><dt>B<dd>2<dt>C<dd>3</dl>"]
+    pages = ["<h2>Books</h2><p>Ann<dl><dt>A<dd>1", "<h2>Books</h2><pre>new</pre><p>Bo<dl><dt>B<dd>2<dt>C<dd>3"]
     expected = "<body><h2>#fixed</>(<pre>#fixed</>)?<p>#text</><dl>(<dt>#text</><dd>#text</>)+</></>"
     assert str(wrapper_of(pages)) == str(Term.from_json(wrapper_of(pages[::-1]).to_json())) == expected
 
@@ -87,7 +87,7 @@ def test_a_wrapper_stays_small_on_a_site_without_a_template():
 
 def test_every_site_gives_its_articles(either_spark):
     made = [(host, *page) for host, template in TEMPLATES.items() for page in site(template)]
-    rows = [{"page_id": n, "url": f"https://{host}.example/{n}", "html": html} for n, (host, html, _) in enumerate(made)]
+    rows = [{"page_id": n, "url": f"//{host}.example/{n}", "html": html} for n, (host, html, _) in enumerate(made)]
     found = by_key(extract_text(frame(either_spark, PAGE, rows).repartition(3)), "page_id", "text")
     assert found == {n: article for n, (_, _, article) in enumerate(made)}
 
@@ -110,10 +110,11 @@ def test_copies_of_one_page_keep_their_article():
         ("<ul><li>one<li>two</ul></div></p><p hidden>no<p>three<script>never closed", "one\ntwo\nthree"),
         ("no markup at all", "no markup at all"),
         ("<p>cut <a href='", "cut"),
+        ("<h1>title</h1>" + "<p>again" * 60, "title" + "\nagain" * 60),
         ("<nav>only furniture</nav>", ""),
         ("<div>" * 5000 + "deep" + "</div>" * 5000, "deep"),
     ],
-    ids=["references", "inline", "unclosed", "plain", "cut", "furniture", "deep"],
+    ids=["references", "inline", "unclosed", "plain", "cut", "repeats", "furniture", "deep"],
 )
 def test_markup_is_read_leniently(html, text):
     assert alone(html) == text

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from zonepulse.llm.html_tree import PROSE, TEXT, Block
 from zonepulse.llm.wrappers import Term, text_digest
 
-# A text is part of the template once it has been the same this many times.
+# A text is part of the template once it has been the same this many times, on a site with as many pages.
 MIN_TEMPLATE_SUPPORT = 3
 
 _DOMINANT_SHARE = 0.6
@@ -32,9 +32,9 @@ class _Part:
 
 def main_text(page: Block, wrapper: Term) -> str:
     """The article's blocks in page order, one per line."""
-    root = _weigh(page, wrapper, template_weight=None)
+    root = _weigh(page, wrapper, template_weight=None) if wrapper.seen >= MIN_TEMPLATE_SUPPORT else None
     if root is None or not root.weight:
-        # On a site whose pages all carry the same article, that article looks like the template.
+        # Too few pages, or pages that all carry the same article, do not show what the template is.
         root = _weigh(page, wrapper, template_weight=1)
     return "\n".join(text for part in _article(root) for text in _texts(part)) if root else ""
 
