@@ -1,7 +1,9 @@
 """The corpus queries and the pipeline on sample, odd and empty tables."""
 
+import re
 import zlib
 from collections import Counter
+from html import unescape
 from pathlib import Path
 
 import duckdb
@@ -14,6 +16,7 @@ from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.rows import dicts, tuples
 from zonepulse.llm import queries
+from zonepulse.llm.__main__ import main
 from zonepulse.plans import equivalent_sql
 from zonepulse.workspace import materialize
 
@@ -61,6 +64,17 @@ def test_no_held_out_label_is_learned_from(spark, sample_dir, label, folds, held
     assert {zlib.crc32(str(doc_id).encode()) % folds for (doc_id,) in used} == set(range(folds)) - {held_out}
 
 
+def test_the_command_writes_the_result_of_a_query(spark, sample_dir, tmp_path):
+    main(["page_texts", "--data", sample_dir, "--out", f"{tmp_path}/texts"])
+    texts = spark.read.parquet(f"{tmp_path}/texts")
+    pages = dicts(texts.join(queries.read_table(spark, sample_dir, "pages"), ["page_id", "url"]))
+    assert len(pages) == pq.read_metadata(Path(sample_dir, "pages.parquet")).num_rows
+    for page in pages:
+        blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
+        assert page["text"] == "\n".join(" ".join(unescape(block).split()) for block in blocks if block.strip())
+        assert page["n_chars"] == len(page["text"])
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, data_root):
     # The insults are made up for the test, from words that the sample's labels mark as toxic.
     text, rude = prose(1, 300), f"{prose(2, 30)} you stupid idiot, you worthless moron"
