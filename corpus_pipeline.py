@@ -1,10 +1,12 @@
-"""From raw documents to a tokenized training mix.
+"""From raw documents to a tokenized training mix: ``python corpus_pipeline.py TABLES OUT``.
 
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. Its
 result is written as Parquet and read again as the next stage's documents, so a lost executor costs no finished
 stage. All stages but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from zonepulse.llm.near_dedup import drop_near_duplicates
 from zonepulse.llm.steps import packed
 from zonepulse.llm.texts import word_count
 from zonepulse.llm.toxicity import drop_toxic, fit_toxicity
+from zonepulse.session import build_session
 from zonepulse.workspace import materialize
 
 
@@ -63,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("tables", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("out", help="new folder for the result as Parquet")
+    args = parser.parse_args()
+    run(build_session("zonepulse corpus pipeline"), args.tables).write.parquet(args.out)
