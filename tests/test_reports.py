@@ -157,4 +157,5 @@ def test_summary_folders_are_compared_from_their_files_alone(spark, tmp_path):
     reports.compare_summary_folders(spark, str(current), str(previous), str(report_dir))
     lines = [list(line.values()) for line in csv_lines(report_dir / "summary_changes/version=1")]
     assert lines == sorted(lines)
-    assert [line[1:] for line in lines if line[3]] == [["dlq_total", "1.0", "0.0", ""], ["windows", "6.0", "4.0", "1.5"]]
+    with_previous = [line[1:] for line in lines if line[3]]
+    assert with_previous == [["dlq_total", "1.0", "0.0", ""], ["windows", "6.0", "4.0", "1.5"]]
