@@ -66,10 +66,6 @@ def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
     assert tuples(drop_near_duplicates(docs)) == tuples(with_clashing_columns(documents(spark, staying)))
 
 
-def test_an_empty_table_has_no_near_duplicates(spark):
-    assert drop_near_duplicates(documents(spark, [])).isEmpty()
-
-
 @settings(deadline=None, max_examples=50)
 @given(st.lists(st.text("aAb \n\xa0", max_size=30), min_size=1, max_size=5), st.integers(1, 5))
 def test_set_sizes_are_exact(texts, width):

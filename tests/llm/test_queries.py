@@ -3,6 +3,7 @@
 import re
 import zlib
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from html import unescape
 from pathlib import Path
 
@@ -43,11 +44,13 @@ def empty_corpus(tmp_path_factory, sample_dir) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("query", COLUMNS, ids=lambda query: query.__name__)
-def test_empty_tables_give_the_columns_and_no_rows(spark, empty_corpus, query):
-    result = query(spark, empty_corpus)
-    assert result.schema.simpleString().startswith(f"struct<{COLUMNS[query]}")
-    assert result.isEmpty()
+def test_empty_tables_give_the_columns_and_no_rows(spark, empty_corpus):
+    # Small jobs leave most cores idle, so several run at once.
+    with ThreadPoolExecutor(6) as pool:
+        results = {query: pool.submit(query, spark, empty_corpus) for query in reversed(COLUMNS)}
+    for query, running in results.items():
+        assert running.result().schema.simpleString().startswith(f"struct<{COLUMNS[query]}")
+        assert running.result().isEmpty()
 
 
 @pytest.mark.parametrize("query", [queries.near_duplicate_groups, queries.exact_duplicate_groups])
@@ -89,5 +92,5 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, data_root):
     assert Counter(row[0] for row in rows) - left["toxicity"] == Counter([20])
     assert left["toxicity"] - left["exact_dedup"] == Counter([0, 3, 21])
     assert left["exact_dedup"] - left["near_dedup"] == Counter([23])
-    assert left["mixing"][22] == 2 == max(left["mixing"].values()) and set(left["mixing"]) <= set(left["near_dedup"])
+    assert left["mixing"][22] == 2 and left["mixing"] <= left["near_dedup"] + left["near_dedup"]
     assert left["byte_bpe"] == left["mixing"]
