@@ -130,6 +130,16 @@ def test_kafka_skips_lost_metrics_but_never_lost_requests(spark, monkeypatch, to
     assert (seen["kafka.client.id"], seen["maxOffsetsPerTrigger"]) == ("a=b", "500")
 
 
+def test_a_folder_of_topics_keeps_to_the_messages_per_trigger_and_to_their_order(spark, tmp_path):
+    topics, batches = open_topics(spark, f"{tmp_path}/topics", messages_per_trigger=2), []
+    publish_requests(frame(spark, "requests", [request(n, -n) for n in range(7)]), topics, "all")
+    writer = topics.subscribe("queries.main").writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint")
+    writer = writer.foreachBatch(lambda batch, _: batches.append([msg_id for (msg_id,) in tuples(batch, "msg_id")]))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert max(map(len, batches)) == 2
+    assert [msg_id for batch in reversed(batches) for msg_id in batch] == list(range(7))
+
+
 def test_starting_from_the_latest_message_needs_a_checkpoint(spark, tmp_path):
     with pytest.raises(ValueError, match="checkpoint"):
         FileTopics(spark, str(tmp_path)).subscribe("queries.main", starting="latest")

@@ -1,6 +1,7 @@
 """Folder operations on whatever file system Spark uses for a path (local, HDFS or an object store)."""
 
 import re
+import time
 import uuid
 
 from py4j.java_gateway import JavaClass
@@ -40,6 +41,12 @@ class Folder:
         finally:
             out.close()
 
+    def date_files_by_name(self, pattern: str) -> None:
+        """Give the matching files modification times from now on that rise with their names."""
+        files = [status.getPath() for status in self._files.globStatus(self._location.suffix(f"/{pattern}"))]
+        for at_ms, file in enumerate(sorted(files, key=str), start=time.time_ns() // 1_000_000):
+            self._files.setTimes(file, at_ms, -1)
+
     def modified_at_ms(self) -> int:
         return self._files.getFileStatus(self._location).getModificationTime()
 

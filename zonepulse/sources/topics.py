@@ -57,7 +57,7 @@ class FileTopics(Topics):
     """Topics as folders of Parquet files. A delivery appears on a topic all at once, and only once.
 
     ``options`` go to Spark's file source. A stream cannot cut a file, so with ``messages_per_trigger`` files are
-    written no larger than that and read one per trigger. The files of one delivery come in no fixed order.
+    written no larger than that, in the order of arrival, and read one per trigger.
     """
 
     def __init__(
@@ -82,8 +82,14 @@ class FileTopics(Topics):
             .where(~F.col("topic").isin(reached))
             .select(*_HEADERS.names, "arrived_at", *_as_bytes(), "topic", F.lit(delivery).alias("delivery"))
         )
+        if self._messages_per_file:
+            turn = ["arrived_at", "msg_id"]
+            records = records.repartitionByRange(*turn).sortWithinPartitions("topic", "delivery", *turn)
         writer = records.write.partitionBy("topic", "delivery").option("partitionOverwriteMode", "dynamic")
         writer.option("maxRecordsPerFile", self._messages_per_file).mode("overwrite").parquet(self.path)
+        if self._messages_per_file:
+            # A stream takes files by their age, and parallel tasks finish in any order.
+            Folder(self.spark, self.path).date_files_by_name(f"topic=*/delivery={delivery}/*.parquet")
 
     def read(self, *topics: str) -> DataFrame:
         if not Folder(self.spark, self.path).partition_values("topic"):

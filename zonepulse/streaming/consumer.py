@@ -29,6 +29,7 @@ from zonepulse.operators.request_flow import (
     with_service_errors,
 )
 from zonepulse.operators.requests import UNREADABLE
+from zonepulse.parallel.hot_groups import task_rows
 from zonepulse.sources.answer_store import AnswerStore
 from zonepulse.sources.batch_tables import BatchLog
 from zonepulse.sources.event_log import EventLog
@@ -159,12 +160,19 @@ class RequestConsumer:
             with_service_errors(pending.where(readable), self._service_errors),
             self._settings,
             self._follow_retries,
-            self.answers.read(extent.first_us),
+            self._answers_for(pending, extent),
             due=flushing or self._due(extent.reached),
             most_messages=extent.readable,
         )
         return self._ledger.append(attempts, step)
 
+    def _answers_for(self, pending: DataFrame, extent: Row) -> DataFrame:
+        """The stored answers that may serve a batch. A small batch takes only those of its own keys."""
+        stored, key = self.answers.read(extent.first_us), F.xxhash64("run_id", "cache_key")
+        if extent.readable + extent.unreadable > task_rows(self._spark):
+            return stored
+        return stored.join(F.broadcast(pending.select(key.alias("asked"))), key == F.col("asked"), "left_semi")
+
     def _complete(self, step: int, started: float) -> None:
         """Write all that follows from a step of the ledger, unless that has been done."""
         done = Folder(self._spark, f"{self._ledger.path}/_completed/batch={step}")
