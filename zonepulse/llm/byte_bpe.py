@@ -8,6 +8,7 @@ rank; a pre-token of any length takes O(n log n).
 import base64
 from array import array
 from collections.abc import Iterator, Mapping
+from functools import partial
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -52,26 +53,36 @@ class ByteBpe:
 
         There are no special tokens. Bytes that are not UTF-8 are encoded like punctuation, so nothing is lost.
         """
-        memo = PieceMemo(self._resolve)
-
-        def encode_block(texts: list[bytes]) -> pa.Array:
-            pieces = [self._pattern.findall(text.decode(errors="surrogateescape"), concurrent=False) for text in texts]
-            ids = [b"".join(parts) for parts in memo.look_up(pieces)]
-            return list_array(np.frombuffer(b"".join(ids), np.int32), [len(packed) // 4 for packed in ids])
-
-        return map_texts(text, encode_block, "array<int>")
+        return map_texts(text, partial(self._encode_block, PieceMemo(self._resolve)), "array<int>")
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that an array of ids stands for; null if it is null or holds an id that is null or unknown."""
-        known_ids, tokens = pa.array(self._slot_ids), self._slot_tokens
 
         def decode_batch(batch: pa.Array) -> pa.Array:
-            pieces = tokens.take(pc.index_in(batch.flatten(), known_ids))
-            texts = pc.binary_join(list_array(pieces, pc.list_value_length(batch).fill_null(0).to_numpy()), b"")
-            return pc.if_else(batch.is_valid(), texts, None)
+            return self._decode_lists(batch)
 
         return F.arrow_udf(decode_batch, "binary")(as_column(ids).cast("array<int>"))
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the ``ids`` that ``encode`` gives and the bytes ``decoded`` from them, by one Python worker."""
+        memo = PieceMemo(self._resolve)
+
+        def there_and_back(texts: list[bytes]) -> pa.Array:
+            ids = self._encode_block(memo, texts)
+            return pa.StructArray.from_arrays([ids, self._decode_lists(ids)], ["ids", "decoded"])
+
+        return map_texts(text, there_and_back, "struct<ids: array<int>, decoded: binary>")
+
+    def _encode_block(self, memo: PieceMemo, texts: list[bytes]) -> pa.Array:
+        pieces = [self._pattern.findall(text.decode(errors="surrogateescape"), concurrent=False) for text in texts]
+        ids = [b"".join(parts) for parts in memo.look_up(pieces)]
+        return list_array(np.frombuffer(b"".join(ids), np.int32), [len(packed) // 4 for packed in ids])
+
+    def _decode_lists(self, ids: pa.Array) -> pa.Array:
+        pieces = self._slot_tokens.take(pc.index_in(ids.flatten(), pa.array(self._slot_ids)))
+        texts = pc.binary_join(list_array(pieces, pc.list_value_length(ids).fill_null(0).to_numpy()), b"")
+        return pc.if_else(ids.is_valid(), texts, None)
+
     def _resolve(self, pre_tokens: list[str]) -> Iterator[bytes]:
         """The ids of each pre-token, as packed 32-bit integers."""
         pieces = [pre_token.encode(errors="surrogateescape") for pre_token in pre_tokens]

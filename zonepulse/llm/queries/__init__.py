@@ -128,12 +128,12 @@ def standard_weights(docs: DataFrame) -> DataFrame:
 def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, the digests of its ids and of their decoding, and its ``ids``."""
     codec = ByteBpe(read_ranks(_vocabulary(tokenizer_dir, "byte_bpe_multi_50k.tiktoken")))
-    return docs.select("doc_id", codec.encode("text").alias("ids")).select(
+    return docs.select("doc_id", codec.round_trip("text").alias("trip")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
-        "ids",
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("trip.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
+        "trip.ids",
     )
 
 
