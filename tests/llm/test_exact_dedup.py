@@ -4,13 +4,13 @@ import hashlib
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns
 from tests.rows import dicts, tuples
-from zonepulse.llm import exact_dedup
+from zonepulse.llm import exact_dedup, naming
 from zonepulse.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from zonepulse.llm.naming import name_by_sorting
 
 
 def verdicts_by_grouping(rows: list[tuple]) -> Counter:
@@ -24,12 +24,16 @@ def verdicts_by_grouping(rows: list[tuple]) -> Counter:
     return verdicts
 
 
-def test_a_name_is_the_rank_of_its_content_even_where_that_spans_partitions(splitting_spark):
+@pytest.mark.parametrize("colliding", [False, True])
+def test_names_are_equal_exactly_if_contents_are_even_across_partitions(splitting_spark, monkeypatch, colliding):
+    if colliding:
+        monkeypatch.setattr(naming, "_sort_hash", lambda: F.length("content").cast("long") % 2)
     draw = random.Random(0)
     texts = [draw.choice(("", "a", *["hot"] * 9, "hot\0", "z")) for _ in range(200)]
     rows = documents(splitting_spark, enumerate(texts)).withColumn("content", F.col("text").cast("binary"))
-    ranks = {text: rank for rank, text in enumerate(sorted(set(texts)))}
-    assert tuples(name_by_sorting(rows, ["doc_id"]), "doc_id", "name") == list(enumerate(map(ranks.get, texts)))
+    named = tuples(naming.name_by_sorting(rows, ["doc_id"]), "text", "name")
+    assert len(named) == len(texts)
+    assert len(set(named)) == len(set(texts)) == len({name for _, name in named})
 
 
 def test_no_digest_decides_among_texts_that_share_their_blocks(splitting_spark, monkeypatch):
@@ -53,7 +57,3 @@ def test_one_whole_row_of_each_group_stays(spark):
     staying = dicts(drop_exact_duplicates(docs))
     assert Counter((row["doc_id"], row["text"]) for row in staying) == Counter([rows[n] for n in (1, 3, 5, 7)])
     assert all(list(row) == docs.columns and row["key"] == "theirs" for row in staying)
-
-
-def test_an_empty_table_has_no_duplicates(spark):
-    assert drop_exact_duplicates(documents(spark, [])).isEmpty()

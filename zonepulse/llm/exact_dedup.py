@@ -36,7 +36,7 @@ def exact_duplicates(
     """Group the documents whose texts are equal after ``lower_ascii``. The largest id of each group stays.
 
     Gives one row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, the SHA-256 ``digest`` of the
-    normalised text, and its ``identity``, which depends on the set of texts alone.
+    normalised text, and the group's ``identity``, which holds within this result.
 
     Null and empty texts are one group. A null id ranks below all others. Repeated rows each count in
     ``group_size`` and get the same verdict. Other columns are ignored, and an empty table gives no rows.

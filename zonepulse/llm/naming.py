@@ -6,47 +6,52 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from zonepulse.parallel.joins import look_up
 from zonepulse.workspace import materialize
 
+# A name is the number of a range, followed by this many bits that count within it.
+_RANGE_BITS = 32
+
 
 def name_by_sorting(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Replace the binary column ``content`` by ``name``, its rank from 0 among the distinct contents.
+    """Replace the binary column ``content`` by the long ``name``. Only comparing the bytes makes two names equal.
 
-    The range partitioning goes by ``spread_by`` as well, so a very frequent content spans many tasks. Each task
-    ranks its own range, and the first and last content of every range tell how the ranks join up.
+    Rows are sorted by a hash, then by content. The ranges go by that hash and ``spread_by``, so their bounds are
+    short, and a very frequent content spans many tasks. Each task numbers the contents of its range, and a
+    content that lies in several ranges takes the name that it has in the first.
     """
-    in_order = rows.repartitionByRange("content", *spread_by).sortWithinPartitions("content")
-    schema = StructType(list(rows.schema.toNullable())).add("part", "long").add("rank", "long")
-    ranked = materialize(in_order.mapInArrow(_rank_range, schema), "names")
-    # One row per partition of the sort, whatever the size of the data.
-    offsets = F.broadcast(materialize(_range_offsets(ranked), "offsets"))
-    carried = [name for name in rows.columns if name != "content"]
-    return ranked.join(offsets, "part").select(*carried, (F.col("offset") + F.col("rank")).alias("name"))
-
-
-def _rank_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rank sorted contents, and keep the content itself only at both ends of a batch."""
-    part, rank, last = TaskContext.get().partitionId(), -1, None
+    hashed = rows.withColumn("hash", _sort_hash())
+    in_order = hashed.repartitionByRange("hash", *spread_by).sortWithinPartitions("hash", "content")
+    schema = StructType(list(hashed.schema.toNullable())).add("name", "long")
+    named = materialize(in_order.mapInArrow(_name_range, schema), "names")
+    aliases = materialize(_aliases(named), "aliases")
+    renamed = look_up(named.drop("content", "hash"), aliases, ["name"], spread_by, "left")
+    return renamed.withColumn("name", F.coalesce("first_name", "name")).drop("first_name")
+
+
+def _sort_hash() -> Column:
+    return F.xxhash64("content")
+
+
+def _name_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number sorted contents. One copy of a content is kept if its hash is the first or last of a batch."""
+    name, last = TaskContext.get().partitionId() << _RANGE_BITS, None
     for batch in filter(len, batches):
-        contents, count = batch["content"], len(batch)
+        contents, hashes = batch["content"], batch["hash"].to_numpy()
         differs = pc.not_equal(contents[1:], contents[:-1]).to_numpy(zero_copy_only=False)
-        ranks = rank + np.cumsum(np.concatenate([[contents[0].as_py() != last], differs]))
-        rank, last = ranks[-1], contents[-1].as_py()
-        places = np.arange(count)
-        ends = contents.take(pa.array(places, mask=(places > 0) & (places < count - 1)))
-        columns = dict(zip(batch.schema.names, batch.columns))
-        yield pa.record_batch(columns | {"content": ends, "part": np.full(count, part), "rank": ranks})
-
-
-def _range_offsets(ranked: DataFrame) -> DataFrame:
-    """The name of the first content of each range."""
-    ends = ranked.where(F.col("content").isNotNull()).groupBy("part")
-    ranges = ends.agg(F.min("content").alias("first"), F.max("content").alias("last"), F.max("rank").alias("top"))
-    in_turn = Window.orderBy("part")
-    starts_anew = F.coalesce(F.col("first") != F.lag("last").over(in_turn), F.lit(False)).cast("long")
-    steps = ranges.select("part", "top", (starts_anew + F.col("top")).alias("step"))
-    return steps.select("part", (F.sum("step").over(in_turn) - F.col("top")).alias("offset"))
+        is_new = np.concatenate([[contents[0].as_py() != last], differs])
+        names = name + np.cumsum(is_new)
+        name, last = names[-1], contents[-1].as_py()
+        at_an_end = is_new & np.isin(hashes, hashes[[0, -1]])
+        kept = contents.take(pa.array(np.arange(len(batch)), mask=~at_an_end))
+        yield pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | {"content": kept, "name": names})
+
+
+def _aliases(named: DataFrame) -> DataFrame:
+    """The ``first_name`` for each later ``name`` of a content."""
+    first_name = F.min("name").over(Window.partitionBy("hash", "content")).alias("first_name")
+    return named.dropna(subset="content").select("name", first_name).where("name != first_name")
