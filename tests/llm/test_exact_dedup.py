@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ def test_names_are_equal_exactly_if_contents_are_even_across_partitions(splittin
 
 
 def test_no_digest_decides_among_texts_that_share_their_blocks(splitting_spark, monkeypatch):
-    monkeypatch.setattr(exact_dedup, "_digest", lambda text: F.lit(b"all collide"))
+    monkeypatch.setattr(exact_dedup, "_digests", lambda texts: pa.array([b"all collide"] * len(texts)))
     draw = random.Random(1)
     rows = list(enumerate("".join(draw.choices("aAab", k=draw.randrange(11))) for _ in range(300)))
     found = tuples(exact_duplicates(documents(splitting_spark, rows), block_bytes=2))

@@ -6,6 +6,7 @@ number of levels it took are the document's identity. The text is shuffled once;
 integers per pair, and half as many pairs as the level before.
 """
 
+import hashlib
 from functools import reduce
 
 import pyarrow as pa
@@ -24,16 +25,11 @@ BLOCK_BYTES = 4096
 _DOCUMENT = ["doc_id", "digest"]
 
 
-def lower_ascii(text: Column | str) -> Column:
-    """The text in UTF-8 with A-Z lower-cased and nothing else changed; null counts as empty."""
-    return map_texts(text, lambda texts: pa.array([text.lower() for text in texts], pa.binary()), "binary")
-
-
 @stored
 def exact_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Group the documents whose texts are equal after ``lower_ascii``. The largest id of each group stays.
+    """Group the documents whose texts are equal after lower-casing A-Z. The largest id of each group stays.
 
     Gives one row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, the SHA-256 ``digest`` of the
     normalised text, and the group's ``identity``, which holds within this result.
@@ -41,7 +37,7 @@ def exact_duplicates(
     Null and empty texts are one group. A null id ranks below all others. Repeated rows each count in
     ``group_size`` and get the same verdict. Other columns are ignored, and an empty table gives no rows.
     """
-    texts = docs.select(F.col(id_column).alias("doc_id"), lower_ascii(text_column).alias("text"))
+    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     identities = materialize(_identities(_blocks(texts, block_bytes)), "identities")
     groups = identities.groupBy("identity").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     copied = materialize(groups.where(F.col("group_size") > 1), "groups")
@@ -64,22 +60,28 @@ def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     verdicts = exact_duplicates(docs, id_column, text_column)
     staying = verdicts.where("kept").select(key(F.col("doc_id"), F.col("digest")).alias("key")).distinct()
-    rows = packed(docs, key=key(F.col(id_column), _digest(lower_ascii(text_column))))
+    rows = packed(docs, key=key(F.col(id_column), map_texts(text_column, _digests, "binary")))
     repeat = F.row_number().over(Window.partitionBy("key").orderBy(F.col("row")[text_column]))
     return rows.withColumn("repeat", repeat).where("repeat = 1").join(staying, "key").select("row.*")
 
 
-def _digest(text: Column) -> Column:
-    return F.unhex(F.sha2(text, 256))
+def _digests(texts: list[bytes]) -> pa.Array:
+    return pa.array([hashlib.sha256(text.lower()).digest() for text in texts])
 
 
 def _blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
     """Each block's ``content`` and ``position``, and its document's ``last`` position. An empty text has one."""
-    text = F.col("text")
-    last = (F.greatest(F.length(text) - 1, F.lit(0)) / block_bytes).cast("int")
-    blocks = F.transform(F.sequence(F.lit(0), last), lambda n: F.substr(text, n * block_bytes + 1, F.lit(block_bytes)))
-    described = texts.withColumns({"digest": _digest(text), "last": last})
-    return described.select(*_DOCUMENT, "last", F.posexplode(blocks).alias("position", "content"))
+
+    # SQL's substring would copy a long text anew for each of its blocks.
+    def cut(whole: list[bytes]) -> pa.Array:
+        lowered = map(bytes.lower, whole)
+        blocks = [[text[at : at + block_bytes] for at in range(0, len(text) or 1, block_bytes)] for text in lowered]
+        lasts = pa.array([len(own) - 1 for own in blocks], pa.int32())
+        return pa.StructArray.from_arrays([_digests(whole), lasts, pa.array(blocks)], ["digest", "last", "blocks"])
+
+    in_blocks = map_texts("text", cut, "struct<digest: binary, last: int, blocks: array<binary>>")
+    described = texts.select("doc_id", in_blocks.alias("cut")).select("doc_id", "cut.*")
+    return described.select(*_DOCUMENT, "last", F.posexplode_outer("blocks").alias("position", "content"))
 
 
 def _pairs(named: DataFrame) -> DataFrame:
