@@ -25,7 +25,7 @@ from zonepulse.workspace import materialize
 Test = Callable[[int, np.ndarray], np.ndarray]
 TestMaker = Callable[[pa.RecordBatch], Test]
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 4 << 20
 
 _ANCHORS = 8
 _ROW_OVERHEAD_BYTES = 256

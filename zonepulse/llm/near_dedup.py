@@ -86,7 +86,7 @@ def _bucket_memberships(sketches: DataFrame) -> DataFrame:
     members = F.struct(F.min("id").alias("low"), F.max("id").alias("high"), *checksums)
     buckets = banded.groupBy("group").agg(F.count("*").alias("size"), members.alias("members"))
     distinct = buckets.where("members.low < members.high").groupBy("members", "size").agg(F.min("group").alias("group"))
-    return attach(banded, materialize(distinct.drop("members"), "shared-keys"), ["group"], ["id"]).distinct()
+    return look_up(banded, materialize(distinct.drop("members"), "shared-keys"), ["group"], ["id"]).distinct()
 
 
 def _sketch_test(most_odd_bits: int, rows: pa.RecordBatch) -> Test:
