@@ -60,7 +60,8 @@ def trace_jobs(data_dir: str, folder: Path) -> dict[str, Work]:
         materialize(zones.select("zone_id").crossJoin(zones.select("area_km2")), "pairs").toArrow()
 
     places = {"latitude": F.lit(-33.425), "longitude": F.lit(-70.61), "area_in_meters": F.lit(1.0)}
-    buildings = spark.range(BUILDINGS).withColumns(places | {"confidence": F.col("id") / BUILDINGS}).drop("id")
+    scored = spark.range(BUILDINGS).withColumns(places | {"confidence": F.col("id") / BUILDINGS})
+    buildings = materialize(scored.drop("id"), "scored")
     with traced("distinct confidences"):
         answer_requests(frame(spark, "requests", [request(1, query_type="Q5")]), buildings, zone_table(spark)).toArrow()
     consumer, feed = RequestConsumer(buildings, zone_table(spark), f"{folder}/job"), Feed(spark, folder, "requests")
