@@ -20,7 +20,7 @@ from zonepulse.parallel.joins import look_up
 from zonepulse.workspace import materialize
 
 _WRAPPERS_SCHEMA = "host string, wrapper string"
-_HOSTS_IN_MEMORY = 1000
+_HOSTS_IN_MEMORY = 256
 _LANES = 32
 
 
