@@ -7,14 +7,15 @@ import pytest
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import odd_tables
-from tests.rows import Feed, at, building, by_key, forget_last_commit, frame, request, tuples
+from tests.rows import T0, Feed, at, building, by_key, forget_last_commit, frame, request, tuples
+from zonepulse.functions.times import to_micros
 from zonepulse.operators.request_flow import ConsumerSettings, logged_service_errors, with_served_answers
 from zonepulse.plans import equivalent_sql
 from zonepulse.plans import requests as queries
 from zonepulse.sources.event_log import EventLog
 from zonepulse.sources.tables import read_tables, zone_table
 from zonepulse.sources.topics import FileTopics
-from zonepulse.streaming.consumer import RequestConsumer
+from zonepulse.streaming.consumer import RequestConsumer, RetryConsumer
 from zonepulse.streaming.topic_consumers import TopicConsumers
 
 RETRY = {"topic": "queries.retry", "retry_count": 1}
@@ -112,6 +113,20 @@ def test_attempts_against_a_failing_service_do_not_depend_on_the_deliveries(spar
     assert len(times) == len(expected) and list(times.values()) == sorted(times.values())
 
 
+def test_one_batch_makes_the_same_attempts_as_the_stream(either_spark, odd_dir):
+    expected = run_sql(equivalent_sql(queries.route_failures_job), odd_dir)
+    assert_same_rows(queries.process_requests(either_spark, odd_dir).toArrow(), expected)
+
+
+def test_a_retry_is_released_once_the_main_consumer_has_passed_it(spark, tmp_path):
+    consumer = RetryConsumer(*city(spark), str(tmp_path / "consumer"), follow_retries=False)
+    consumer.start(Feed(spark, tmp_path, "requests").deliver([request(1, zone_id="Z9", **RETRY)])).awaitTermination()
+    for reached, attempts in ((0.5, 0), (0.6, 1)):
+        consumer.answers.mark_complete(to_micros(T0 + reached))
+        consumer.flush(force=False)
+        assert consumer.attempts().count() == attempts
+
+
 def test_separate_consumers_do_not_depend_on_the_deliveries(spark, tmp_path, odd_dir):
     inputs, topics = read_tables(spark, odd_dir, "buildings", "zones"), FileTopics(spark, f"{tmp_path}/topics")
     for number, delivery in enumerate(main_topic_in_parts("request_messages", 2)):

@@ -145,12 +145,8 @@ def test_percentiles_of_everything_so_far(either_spark, rows):
 def test_selection_in_prefixes_equals_sorting_them(counted_values):
     values, copies = np.array(counted_values).T
     prefixes = {length: sorted(np.repeat(values[:length], copies[:length])) for length in range(len(values) + 1)}
-    cases = [
-        (length, rank, value, rank - prefix.index(value))
-        for length, prefix in prefixes.items()
-        for rank, value in enumerate(prefix)
-    ]
-    lengths, ranks, *expected = np.array(cases).T
+    cases = [(length, rank, value) for length, prefix in prefixes.items() for rank, value in enumerate(prefix)]
+    lengths, ranks, expected = np.array(cases).T
     assert np.array_equal(select_in_prefixes(values, copies, lengths, ranks), expected)
 
 

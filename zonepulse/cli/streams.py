@@ -30,16 +30,18 @@ def _trigger(args: Namespace) -> str | None:
     return None if args.once else args.trigger
 
 
-def _wait_for(*queries: StreamingQuery, when_idle: Callable[[], None] | None = None) -> None:
-    """Wait until all the queries have ended. The first failure is raised, and stops the others."""
+def _wait_for(*queries: StreamingQuery, flush: Callable[[bool], None] | None = None) -> None:
+    """Wait until all the queries have ended. The first failure is raised, and stops the others.
+
+    ``flush`` is called every so often, and told whether all queries have been idle since the last time.
+    """
     try:
-        running, busy_at = queries, time.monotonic()
+        running, flushed_at, idle = queries, time.monotonic(), True
         while running := [query for query in running if not query.awaitTermination(1)]:
-            if any(query.status["isDataAvailable"] for query in running):
-                busy_at = time.monotonic()
-            elif when_idle and time.monotonic() - busy_at >= _IDLE_S:
-                when_idle()
-                busy_at = time.monotonic()
+            idle = idle and not any(query.status["isDataAvailable"] for query in running)
+            if flush and time.monotonic() - flushed_at >= _IDLE_S:
+                flush(idle)
+                flushed_at, idle = time.monotonic(), True
     finally:
         for query in queries:
             query.stop()
@@ -68,7 +70,7 @@ def _consume(inputs: Inputs, args: Namespace) -> None:
     if args.once:
         consumers.drain()
     else:
-        _wait_for(*consumers.start(args.trigger), when_idle=consumers.flush)
+        _wait_for(*consumers.start(args.trigger), flush=consumers.flush)
 
 
 def _replay_failures(inputs: Inputs, args: Namespace) -> None:
@@ -86,7 +88,7 @@ def _live(inputs: Inputs, args: Namespace) -> None:
     if args.once:
         system.drain()
     else:
-        _wait_for(*system.start(args.trigger), when_idle=system.consumer.flush)
+        _wait_for(*system.start(args.trigger), flush=system.consumer.flush)
 
 
 def _record(inputs: Inputs, args: Namespace) -> None:
@@ -144,7 +146,7 @@ _WINDOWING = ("--starting", "--checkpoint", "--window", "--slide", *_INDEXING)
 
 COMMANDS = (
     Command("intake", _intake, (*TOPICS, "--data", *STREAM)),
-    Command("consume", _consume, (*TOPICS, *BUILDINGS, *STREAM, *_CONSUMER)),
+    Command("consume", _consume, (*TOPICS, *BUILDINGS, *STREAM, *_CONSUMER, "--mode", "--answer-store")),
     Command("replay-failures", _replay_failures, (*BUILDINGS, "--target", *_CONSUMER)),
     Command("live", _live, (*TOPICS, *BUILDINGS, *STREAM, *_CONSUMER, *_INDEXING)),
     Command("record", _record, (*EVENTS, *TOPICS, *STREAM, "--clock")),

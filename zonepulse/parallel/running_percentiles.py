@@ -88,16 +88,14 @@ def _descend(values: DataFrame, questions: DataFrame, by: Sequence[str]) -> Data
 def _answer_group(values: pa.Table, questions: pa.Table) -> pa.Table:
     values = values.sort_by("time")
     lengths = np.searchsorted(values["time"].to_numpy(), questions["time"].to_numpy(), side="right")
-    found, _ = select_in_prefixes(
+    found = select_in_prefixes(
         values["value"].to_numpy(), values["copies"].to_numpy(), lengths, questions["rank"].to_numpy()
     )
     return questions.append_column("value", [found])
 
 
-def select_in_prefixes(
-    values: np.ndarray, copies: np.ndarray, lengths: np.ndarray, ranks: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """For every length and rank: the value of that rank in ``values[:length]``, and its rank among its equals.
+def select_in_prefixes(values: np.ndarray, copies: np.ndarray, lengths: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """For every length and rank: the value of that rank in ``values[:length]``.
 
     Each value counts as often as ``copies`` says. All questions descend a wavelet matrix together, fixing one
     bit of their answer's place among the distinct values per level, in O(n log n) altogether.
@@ -116,4 +114,4 @@ def select_in_prefixes(
         found = 2 * found + goes_high
         lows_first = np.argsort(~is_low, kind="stable")
         codes, copies = codes[lows_first], copies[lows_first]
-    return distinct[found], ranks
+    return distinct[found]

@@ -96,13 +96,13 @@ class RequestConsumer:
         arrivals = conform(scheduled.withColumn("is_readable", F.col("verdict") != UNREADABLE), _ARRIVAL)
         return start_batches(arrivals, self._handle, self._ledger, f"{self._target}/checkpoint", trigger)
 
-    def flush(self) -> None:
-        """Make the attempts that still wait for the stream to reach their time."""
+    def flush(self, force: bool = True) -> None:
+        """Make the attempts that still wait. Without ``force``, only if all of them have become due meanwhile."""
         self._profile_buildings()
         with self._stepping, scratch_scope(self._spark):
             for last in self._ledger.batch_ids()[-1:]:
                 self._complete(last, time.monotonic())
-                if not self._waiting([last]).isEmpty():
+                if self._waiting([last]).agg(F.bool_and(self._due(None) | force)).first()[0]:
                     self._step(last + 1, no_rows(self._spark, _ARRIVAL), flushing=True)
 
     def drain(self, requests: DataFrame) -> None:

@@ -45,10 +45,10 @@ class TopicConsumers:
         streams = {topic: read_request_stream(self._topics, topic) for topic in self._active}
         return [consumer.start(streams[topic], trigger) for topic, consumer in self._active.items()]
 
-    def flush(self) -> None:
-        """Make the attempts that wait for the main topic to reach their time."""
+    def flush(self, force: bool = True) -> None:
+        """Make the attempts that wait for the main topic. Without ``force``, only if it has passed them."""
         for consumer in self._active.values():
-            consumer.flush()
+            consumer.flush(force)
 
     def drain(self) -> None:
         """Work off the topics of the mode, the main topic first, until no message is left on them."""
