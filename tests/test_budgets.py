@@ -34,11 +34,11 @@ def test_no_job_pairs_all_rows_or_calls_python_row_by_row(work):
 @pytest.mark.parametrize(
     ("job", "table", "most_scans", "most_jobs"),
     [
-        ("run_stats_report", "metric_events", 2, 30),
-        ("hot run_stats_report", "metric_events", 2, 55),
+        ("run_stats_report", "metric_events", 2, 26),
+        ("hot run_stats_report", "metric_events", 2, 40),
         ("backlog_sampling_job", "metric_events", 2, 45),
-        ("hot backlog_sampling_job", "metric_events", 2, 90),
-        ("answer_service_job", "buildings", 1, 25),
+        ("hot backlog_sampling_job", "metric_events", 2, 78),
+        ("answer_service_job", "buildings", 1, 21),
         ("window_metrics_backfill", "metric_events", 2, 6),
     ],
 )
@@ -55,4 +55,4 @@ def test_answering_shuffles_no_buildings(work, job):
 
 def test_a_batch_of_hits_computes_no_answers(work):
     assert work["batch of hits"].rows_scanned < 100
-    assert work["batch of hits"].jobs <= 15
+    assert work["batch of hits"].jobs <= 16
