@@ -1,17 +1,15 @@
 """Encoding blocks of texts with the ``tokenizers`` library inside a task."""
 
-import os
 import re
+import string
 from array import array
-from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from zonepulse.llm.texts import PieceMemo
-
-_PIECES_PER_CALL = 1024
+_WORDS_IN_MEMORY = 600_000
 # A word with the white space before it. Unlike Python, Unicode does not count U+001C to U+001F as white space.
 _SPACED_WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 
@@ -28,36 +26,62 @@ class LibraryEncoder:
 
         Bytes that are not UTF-8 are read as the replacement character.
         """
-        decoded = [text.decode(errors="replace") for text in texts]
-        if self._word_memo is None:
-            return [ids + self._end for ids in self._encode_pieces(decoded)]
-        words = [_SPACED_WORD.findall(text) for text in decoded]
-        return [b"".join(parts) + self._end for parts in self._word_memo.look_up(words)]
+        decoded = (text.decode(errors="replace") for text in texts)
+        if self._word_ids is None:
+            return [_packed_ids(self._tokenizer, text) + self._end for text in decoded]
+        return [b"".join(map(self._word_ids.__getitem__, _SPACED_WORD.findall(text))) + self._end for text in decoded]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # Spark gives each task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
     @cached_property
-    def _word_memo(self) -> PieceMemo | None:
+    def _word_ids(self) -> "_WordIds | None":
         """A memo of words, if this is a tokenizer under which words encode apart as they do together."""
         splitting, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
         words_stand_alone = (
             self._tokenizer.normalizer is None
-            and isinstance(splitting, pre_tokenizers.ByteLevel)
+            and isinstance(splitting, ByteLevel)
             and splitting.use_regex
             and not splitting.add_prefix_space
             and not any(token.lstrip or token.rstrip or re.search(r"\s", token.content) for token in added)
         )
-        return PieceMemo(self._encode_pieces) if words_stand_alone else None
+        return _WordIds(self._tokenizer) if words_stand_alone else None
+
+
+class _WordIds(dict[str, bytes]):
+    """The packed ids of words under a byte-level tokenizer, each worked out when it is first asked for.
+
+    Most words are letters, perhaps followed by punctuation. The letters are then one pre-token, which goes to
+    the tokenizer's model directly, at a third of the cost of the whole pipeline.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        added = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+        self._added_token = re.compile("|".join(added) or "(?!)")
+        # The model spells the bytes that are not printable with the characters from U+0100 on.
+        unprintable = sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet())))
+        self._spelling = [256 + unprintable.index(byte) if byte in unprintable else byte for byte in range(256)]
+
+    def __missing__(self, word: str) -> bytes:
+        letters = word.rstrip(string.punctuation)
+        if not letters.removeprefix(" ").isalpha() or self._added_token.search(word):
+            ids = _packed_ids(self._tokenizer, word)
+        elif letters != word:
+            ids = self[letters] + self[word[len(letters) :]]
+        else:
+            tokens = self._model.tokenize(word.encode().decode("latin-1").translate(self._spelling))
+            ids = array("I", [token.id for token in tokens]).tobytes()
+        if len(self) >= _WORDS_IN_MEMORY:
+            self.clear()
+        self[word] = ids
+        return ids
+
 
-    def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(pieces), _PIECES_PER_CALL):
-            some = pieces[start : start + _PIECES_PER_CALL]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
+def _packed_ids(tokenizer: Tokenizer, text: str) -> bytes:
+    return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
