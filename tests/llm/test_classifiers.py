@@ -15,6 +15,8 @@ from zonepulse.llm.quality import fit_quality
 from zonepulse.llm.toxicity import drop_toxic, fit_toxicity
 from zonepulse.llm.word_inputs import WINDOW_STRIDE, Windows
 
+pytestmark = pytest.mark.side_by_side
+
 INSULTS = ("grubwit", "snarklout", "dölpel")
 
 

@@ -11,6 +11,8 @@ from zonepulse.llm.mixing import plan_mix, repeat_rows
 from zonepulse.llm.queries import standard_weights
 from zonepulse.schemas import DOUBLE, LONG, TEXT, record
 
+pytestmark = pytest.mark.side_by_side
+
 SIZED = record(doc_id=LONG, source=TEXT, size=LONG)
 WEIGHT = record(source=TEXT, weight=DOUBLE)
 

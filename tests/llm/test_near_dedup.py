@@ -17,6 +17,8 @@ from zonepulse.llm.minhash import Sketcher
 from zonepulse.llm.near_dedup import drop_near_duplicates, near_duplicates
 from zonepulse.schemas import LONG, record
 
+pytestmark = pytest.mark.side_by_side
+
 
 def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
     labels = {node: node for node in nodes}
@@ -47,13 +49,17 @@ def families() -> list[str]:
     return [" ".join(text) for text in draw.sample(texts, len(texts))]
 
 
-@pytest.mark.parametrize(("session", "block_bytes"), [("spark", group_links.BLOCK_BYTES), ("splitting_spark", 8000)])
-def test_components_are_those_of_all_similar_pairs(request, session, block_bytes):
+@pytest.mark.parametrize(
+    ("either_spark", "block_bytes"),
+    [("spark", group_links.BLOCK_BYTES), ("splitting_spark", 8000)],
+    indirect=["either_spark"],
+)
+def test_components_are_those_of_all_similar_pairs(either_spark, block_bytes):
     texts = families()
     sets = [shingles(text, 3) for text in texts]
     links = [(m, n) for (m, a), (n, b) in combinations(enumerate(sets), 2) if a and 100 * len(a & b) >= 85 * len(a | b)]
     expected = [(n, len(sets[n]), low, n == low) for n, low in smallest_reachable(range(len(texts)), links).items()]
-    docs = documents(request.getfixturevalue(session), enumerate(texts))
+    docs = documents(either_spark, enumerate(texts))
     assert tuples(near_duplicates(docs, Sketcher(3, 0.85), block_bytes=block_bytes)) == expected
 
 

@@ -21,6 +21,8 @@ from zonepulse.llm.__main__ import main
 from zonepulse.plans import equivalent_sql
 from zonepulse.workspace import materialize
 
+pytestmark = pytest.mark.side_by_side
+
 COLUMNS = {
     queries.near_duplicate_groups: "doc_id:bigint,n_shingles:bigint,component_id:bigint,kept:boolean",
     queries.exact_duplicate_groups: "doc_id:bigint,keep_id:bigint,group_size:bigint,kept:boolean,text_sha256:string",

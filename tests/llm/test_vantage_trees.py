@@ -12,6 +12,8 @@ from zonepulse.llm import queries
 from zonepulse.llm.vantage_trees import build_index, search
 from zonepulse.schemas import DOUBLE, LONG, record
 
+pytestmark = pytest.mark.side_by_side
+
 EMBEDDING = record(vec_id=LONG, embedding=ArrayType(DOUBLE))
 
 
