@@ -43,6 +43,10 @@ UNUSUAL = {
 }
 
 
+def pytest_configure(config: pytest.Config) -> None:
+    config.pluginmanager.import_plugin("tests.side_by_side")
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     session = build_session("zonepulse-tests", "local[*]", TINY_JOBS)

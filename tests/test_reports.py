@@ -4,6 +4,8 @@ import csv
 import json
 from pathlib import Path
 
+import pytest
+
 from tests.rows import T0, at, event, frame, lag_samples, tuples, window_write
 from zonepulse import schemas
 from zonepulse.jobs import reports
@@ -11,6 +13,8 @@ from zonepulse.jobs.metrics import backfill_windows
 from zonepulse.sources.reports import read_scenario_files
 from zonepulse.sources.summary_files import SUMMARY, write_summary_files
 
+pytestmark = pytest.mark.side_by_side
+
 RUNS = [
     {"run_id": 1, "scenario": "steady", "started_at": at(0)},
     {"run_id": 2, "scenario": "burst", "started_at": at(0)},
