@@ -86,6 +86,15 @@ def test_times_are_read_alike_in_any_session_time_zone(either_spark):
         "2023-12-31T21:00:01.000001-03:00": (at(1.000001), at(1.000001)),
         "2024-01-01T01:01+0100": (at(60), at(60)),
         "2024-01-01T00:00:01.5 or so": (None, at(1)),
+        "2024-01-01T00:01": (at(60), at(60)),
+        "2024-01-01T00:00:02": (at(2), at(2)),
+        "2024-01-01T02:00:01,25+02": (at(1.25), at(1.25)),
+        "20240101T000003Z": (at(3), at(3)),
+        "20231231T210001,5-0300": (at(1.5), at(1.5)),
+        "20240101T0001": (at(60), at(60)),
+        "20240101T00:00:03Z": (None, None),
+        "2024-01-01T00:00:01,Z": (None, at(1)),
+        "20240230T000000Z": (None, None),
         "2024-02-30T00:00:00Z": (None, None),
         "2024": (None, None),
         "now": (None, None),

@@ -7,9 +7,14 @@ from zonepulse.functions.numbers import as_column
 
 MICROS_PER_SECOND = 1_000_000
 
-_TO_MINUTES = r"^\d{4}-\d\d-\d\dT\d\d:\d\d"
-_SECONDS = r"(?::\d\d(?:\.\d+)?)"
-_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_TO_SECONDS = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
+_OFFSET = r"(Z|[+-]\d\d(?::?\d\d)?)"
+
+# ISO-8601's extended and basic formats. The groups are year, month, day, hour, minute, second, fraction and offset.
+_ISO_FORMATS = (
+    rf"^(\d{{4}})-(\d\d)-(\d\d)T(\d\d):(\d\d)(?::(\d\d)(?:[.,](\d+))?)?{_OFFSET}?\z",
+    rf"^(\d{{4}})(\d\d)(\d\d)T(\d\d)(\d\d)(?:(\d\d)(?:[.,](\d+))?)?{_OFFSET}?\z",
+)
 
 
 def to_micros(seconds: float) -> int:
@@ -63,18 +68,18 @@ def iso_text(instant: Column | str) -> Column:
 def parse_iso(text: Column | str) -> Column:
     """An ISO-8601 date and time, taken as UTC if it has no offset; null for any other text.
 
-    Only the extended format with a decimal point is read: neither ``20250303T180000Z`` nor a decimal comma.
+    Calendar dates are read in the extended and the basic format (``20250303T180000Z``). Seconds may be absent, and
+    their fraction may follow a point or a comma.
     """
     text = as_column(text)
-    complete = (
-        F.when(text.rlike(rf"{_TO_MINUTES}{_SECONDS}{_OFFSET}\z"), text)
-        .when(text.rlike(rf"{_TO_MINUTES}{_SECONDS}\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"{_TO_MINUTES}{_OFFSET}\z"), F.regexp_replace(text, _TO_MINUTES, "$0:00"))
-        .when(text.rlike(rf"{_TO_MINUTES}\z"), F.concat(text, F.lit(":00Z")))
-    )
+    complete = F.when(text.rlike(rf"{_TO_SECONDS}(\.\d+)?{_OFFSET}\z"), text)
+    for pattern in _ISO_FORMATS:
+        extended = F.regexp_replace(text, pattern, "$1-$2-$3T$4:$5:$6.$7$8")
+        with_seconds = F.replace(extended, F.lit(":."), F.lit(":00."))
+        complete = complete.when(text.rlike(pattern), F.regexp_replace(with_seconds, r"\.\d*\z", "$0Z"))
     return complete.try_cast("timestamp")
 
 
 def parse_iso_leniently(text: Column | str) -> Column:
     """Like ``parse_iso``, but text that only starts with ``yyyy-MM-ddTHH:mm:ss`` is read that far, in UTC."""
-    return F.coalesce(parse_iso(text), parse_iso(F.regexp_extract(text, rf"{_TO_MINUTES}:\d\d", 0)))
+    return F.coalesce(parse_iso(text), parse_iso(F.regexp_extract(text, _TO_SECONDS, 0)))
