@@ -13,10 +13,11 @@ from pyspark.sql import DataFrameWriter
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import odd_tables
-from tests.rows import T0, Feed, at, dicts, event, forget_last_commit, frame, lag_samples, tuples, window_write
+from tests.rows import T0, Feed, at, dicts, event, forget_last_commit, frame, lag_samples, request, tuples, window_write
 from zonepulse.plans import catalog, equivalent_sql
 from zonepulse.plans.windows import RECORDING_CLOCK, live_visibility_latency
 from zonepulse.session import PARTITIONS_SETTING
+from zonepulse.sources.batch_tables import BatchLog
 from zonepulse.sources.search_index import SearchIndex
 from zonepulse.sources.tables import read_table
 from zonepulse.sources.topics import FileTopics
@@ -105,6 +106,19 @@ def test_requests_meet_their_events_whichever_comes_first(spark, tmp_path, odd_d
     assert_same_rows(tracker.read().toArrow(), all_at_once("stream_request_completion", odd_dir))
 
 
+def test_a_late_event_opens_only_the_batches_of_its_own_time(spark, tmp_path, monkeypatch):
+    requests, events = Feed(spark, tmp_path, "requests"), Feed(spark, tmp_path, "metric_events")
+    for hour in range(3):
+        tracker = CompletionTracker(spark, str(tmp_path))
+        tracker.start(requests.deliver([request(hour, 3600 * hour)]), events.deliver([])).awaitTermination()
+
+    opened, read = set(), BatchLog.read
+    monkeypatch.setattr(BatchLog, "read", lambda log, batch_ids: opened.update(batch_ids) or read(log, batch_ids))
+    tracker.start(requests.stream(), events.deliver([event(1, 3660)])).awaitTermination()
+    assert opened == {1, 3}
+    assert tuples(tracker.read(), "msg_id", "outcome") == [(0, "overdue"), (1, "hit"), (2, "overdue")]
+
+
 def test_no_copy_gets_through_with_the_state_store_of_a_cluster(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "is_local", lambda session: False)
     deduplicator, feed = EventDeduplicator(spark, str(tmp_path)), Feed(spark, tmp_path, "metric_events")

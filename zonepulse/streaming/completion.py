@@ -11,7 +11,7 @@ from zonepulse.functions.times import epoch_seconds
 from zonepulse.parallel.joins import look_up
 from zonepulse.parallel.running import latest, running
 from zonepulse.schemas import DOUBLE, LONG, TEXT
-from zonepulse.sources.batch_tables import BatchLog, KeyedTable
+from zonepulse.sources.batch_tables import BATCH, BatchLog, KeyedTable
 from zonepulse.streaming.runner import start_batches
 
 OVERDUE = "overdue"
@@ -28,12 +28,14 @@ class CompletionTracker:
 
     Either side may be delivered first and arbitrarily late, which rules out a watermarked join. Both are
     logged instead, and each batch is matched with the logged rows of its own requests and stretch of time.
+    Only batches that reach into that stretch are opened; after a restart, one pass finds their spans again.
     Among the states written for a message, the one with the earliest event counts.
     """
 
     def __init__(self, spark: SparkSession, target: str, deadline_s: float = 60):
         self._checkpoint, self._deadline_s = f"{target}/checkpoint", deadline_s
         self._sightings = BatchLog(spark, f"{target}/sightings", _SIGHTING)
+        self._spans: dict[int, tuple[float, float]] = {}
         earliest_wins = [-F.col("event_ts"), -F.col("event_seq")]
         self.table = KeyedTable(spark, f"{target}/states", _STATE, ["msg_id"], earliest_wins)
 
@@ -71,11 +73,21 @@ class CompletionTracker:
         fresh = self._sightings.read([batch_id])
         if self._sightings.batch_ids()[0] == batch_id:
             return fresh
-        first, last = fresh.agg(F.min("time"), F.max("time")).first()
-        reach = self._deadline_s + 1
-        nearby = self._sightings.read_before(batch_id).where(F.col("time").between(first - reach, last + reach))
+        self._measure_new_batches()
+        (first, last), reach = self._spans[batch_id], self._deadline_s + 1
+        start, end = first - reach, last + reach
+        within = [old for old, (low, high) in self._spans.items() if old < batch_id and low <= end and high >= start]
+        if not within:
+            return fresh
+        nearby = self._sightings.read(within).where(F.col("time").between(start, end))
         return fresh.unionByName(look_up(nearby, fresh.select(_REQUEST).distinct(), _REQUEST, ["msg_id", "seq"]))
 
+    def _measure_new_batches(self) -> None:
+        """Note the first and last time of each logged batch that has not been seen yet."""
+        unseen = self._sightings.read([logged for logged in self._sightings.batch_ids() if logged not in self._spans])
+        spans = unseen.groupBy(BATCH).agg(F.min("time"), F.max("time"))
+        self._spans |= {logged: (first, last) for logged, first, last in spans.collect()}
+
     def read(self) -> DataFrame:
         """The current state of every message."""
         return self.table.read().drop("event_ts")
