@@ -10,10 +10,11 @@ from hypothesis import strategies as st
 from tests.llm.corpus import documents, labels, odd_rows, prose, with_clashing_columns, words
 from tests.rows import tuples
 from zonepulse.llm import queries, recurrent
+from zonepulse.llm.evidence import count_evidence
 from zonepulse.llm.labelled import draw_sample
 from zonepulse.llm.quality import fit_quality
 from zonepulse.llm.toxicity import drop_toxic, fit_toxicity
-from zonepulse.llm.word_inputs import WINDOW_STRIDE, Windows
+from zonepulse.llm.word_inputs import WINDOW_STRIDE, Reading, Windows
 
 pytestmark = pytest.mark.side_by_side
 
@@ -73,6 +74,27 @@ def test_insults_are_found_anywhere_in_a_long_text_and_however_they_are_dressed(
     assert max(scores(spark, toxicity, [prose(1003, 80), long, "ka"])) < 0.3
 
 
+def test_evidence_reaches_new_forms_of_a_word_but_not_the_only_text_that_gave_it():
+    texts = [prose(0, 50), "ka grubwit lo", "mi grubwit on", "vu grubwit ne", "ka snarklout lo snarklout mi"]
+    reading = Reading.of([text.encode() for text in texts])
+    evidence, without_own_text = count_evidence(reading, np.array([0, 1, 1, 1, 1]))
+    values = evidence.of(Reading.of([b"grubwit grubwitted halfgrubwit teapot snarklout"]).forms)
+    assert (values > 0).tolist() == [[1, 1, 1], [0, 1, 0], [0, 0, 1], [0, 0, 0], [1, 1, 1]]
+    by_word = dict(zip(" ".join(texts).split(), without_own_text, strict=True))
+    assert by_word["grubwit"].all() and not by_word["snarklout"].any()
+
+
+def test_unseen_inflections_are_found_although_some_labels_are_wrong(spark):
+    def inflected(seed: int) -> str:
+        ending = "".join(random.Random(seed).choices("bcgjqxyz", k=4))
+        return " ".join(word + ending if word in INSULTS else word for word in insulting(seed).split())
+
+    docs = documents(spark, [(n, inflected(n) if n % 4 == 0 else prose(n, 80)) for n in range(400)])
+    model = fit_toxicity(docs, labels(spark, [(n, int(n % 4 == 0 or n % 99 == 0)) for n in range(400)]), steps=80)
+    assert min(scores(spark, model, [inflected(n) for n in range(1000, 1030)])) >= 0.7
+    assert max(scores(spark, model, [prose(n, 80) for n in (99, 198, *range(1030, 1060))])) < 0.3
+
+
 def test_only_toxic_rows_are_dropped(spark, toxicity):
     assert scores(spark, toxicity, [None, "", " ?! "]) == [0, 0, 0]
     docs = with_clashing_columns(documents(spark, [*odd_rows(), *[(50, insulting(7))] * 2]))
@@ -112,4 +134,4 @@ def test_held_out_accuracy_for_either_label(spark, data_root, query, label):
     data_dir = str(data_root / "sf0.1")
     judged = query(spark, data_dir).where("held_out").join(queries.read_table(spark, data_dir, "labels"), "doc_id")
     (_, false_alarms), (_, recall) = tuples(judged.groupBy(label).avg("predicted"))
-    assert false_alarms < 0.05 and recall > 0.85
+    assert false_alarms < 0.05 and recall > 0.9

@@ -30,6 +30,14 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
+def places_in(known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The place of each value among the sorted ``known`` ones, or the place after the last if it is not there."""
+    places = np.searchsorted(known, values)
+    inside = np.flatnonzero(places < len(known))
+    places[inside[known[places[inside]] != values[inside]]] = len(known)
+    return places
+
+
 def list_array(values: np.ndarray | pa.Array, lengths: Sequence[int] | np.ndarray) -> pa.ListArray:
     """An Arrow array whose lists are consecutive runs of ``values``."""
     return pa.ListArray.from_arrays(pa.array(bounds_of(lengths), pa.int32()), pa.array(values))

@@ -1,36 +1,36 @@
 """A toxicity classifier: a bidirectional GRU with attention pooling that scores every window of a text.
 
-A word enters the network as the mean embedding of its character trigrams, its own embedding, and its evidence:
-the log ratio of its counts in toxic and in clean texts (Wang and Manning, 2012). Labels are known per text, not
-per window, so the network is trained through the pooling of a text's windows.
+A word enters the network as the mean embedding of its character trigrams, its own embedding, and the evidence
+that labelled texts give for it, its beginnings and its endings. Labels are known per text, not per window, so
+the network is trained through the pooling of a text's windows.
 """
 
 import math
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from zonepulse.llm import recurrent
-from zonepulse.llm.arrays import bounds_of, mix, ranges
+from zonepulse.llm.arrays import bounds_of, places_in, ranges
+from zonepulse.llm.evidence import EVIDENCE_VALUES, Evidence, count_evidence
 from zonepulse.llm.labelled import Sample, draw_sample, sigmoid
 from zonepulse.llm.texts import map_texts
 from zonepulse.llm.word_inputs import TRIGRAM_BUCKETS, Reading, Windows
 
 UNITS = 8
 
-# The columns of a word's input vector.
-_EVIDENCE, _WORD, _CHARACTERS = 0, slice(1, 4), slice(4, 8)
-_FEATURES = _CHARACTERS.stop
+# The columns of a word's input vector. Its evidence follows them.
+_WORD, _CHARACTERS = slice(0, 3), slice(3, 7)
+_FEATURES = _CHARACTERS.stop + EVIDENCE_VALUES
 
-_WINDOWS_AT_ONCE = 512
-_SMOOTHING = 4.0
+_WINDOWS_AT_ONCE = 256
 _TEXTS_PER_LABEL = 12
-_LEARNING_WINDOWS = 128
+_LEARNING_WINDOWS = 64
 _RATE = 0.03
-_EMBEDDING_RATE = 0.3
+_EMBEDDING_RATE = 0.1
+_WRONG_LABELS = 0.02
 
 
 @dataclass(frozen=True)
@@ -40,6 +40,7 @@ class ToxicityModel:
     vocabulary: np.ndarray
     words: np.ndarray
     trigrams: np.ndarray
+    evidence: Evidence | None
     network: recurrent.Weights | None
     prior: float
 
@@ -51,23 +52,17 @@ class ToxicityModel:
         """The scores of a block of texts."""
         reading, logits = Reading.of(texts), 0.0
         if self.network is not None:
-            vectors = self.word_vectors(reading, np.arange(len(reading.hashes)))
+            embeddings = self.embeddings(reading, np.arange(len(reading.hashes)))
+            vectors = np.hstack([embeddings, self.evidence.of(reading.forms)])
             windows = Windows.over(reading.counts)
             logits = windows.pool(self.window_logits(_padded(vectors.take(reading.tokens, axis=0)), windows))
         return np.where(reading.counts > 0, sigmoid(logits + self.prior), 0.0)
 
-    def word_rows(self, hashes: np.ndarray) -> np.ndarray:
-        """The row of ``words`` for each word."""
-        rows = np.searchsorted(self.vocabulary, hashes)
-        known = np.flatnonzero(rows < len(self.vocabulary))
-        rows[known[self.vocabulary[rows[known]] != hashes[known]]] = len(self.vocabulary)
-        return rows
-
-    def word_vectors(self, reading: Reading, words: np.ndarray) -> np.ndarray:
-        """The input vectors of some distinct words of a reading."""
+    def embeddings(self, reading: Reading, words: np.ndarray) -> np.ndarray:
+        """The word and character embeddings of some distinct words of a reading."""
         trigrams, lengths = reading.trigrams_of(words)
         sums = np.add.reduceat(self.trigrams.take(trigrams, axis=0), bounds_of(lengths)[:-1])
-        own = self.words.take(self.word_rows(reading.hashes[words]), axis=0)
+        own = self.words.take(places_in(self.vocabulary, reading.hashes[words]), axis=0)
         return np.hstack([own, sums / lengths[:, None].astype(np.float32)])
 
     def window_logits(self, inputs: np.ndarray, windows: Windows) -> np.ndarray:
@@ -81,7 +76,7 @@ def fit_toxicity(
     labels: DataFrame,
     max_rows: int = 3000,
     max_bytes: int = 6 << 20,
-    steps: int = 200,
+    steps: int = 400,
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit on a ``draw_sample`` of at most ``max_rows`` and ``max_bytes`` of each label, where 1 is toxic.
@@ -90,7 +85,7 @@ def fit_toxicity(
     """
     sample = draw_sample(docs, labels, max_rows, max_bytes)
     if not (sample.negatives and sample.positives):
-        return ToxicityModel(np.empty(0), np.empty(0), np.empty(0), None, sample.prior)
+        return ToxicityModel(np.empty(0), np.empty(0), np.empty(0), None, None, sample.prior)
     training = _Training(sample, np.random.default_rng(seed))
     for step in range(steps):
         training.step(min(1.0, 2 * (1 - step / steps)))
@@ -107,6 +102,13 @@ def _padded(vectors: np.ndarray) -> np.ndarray:
     return np.pad(vectors, ((0, 1), (0, 0)))
 
 
+def _loss_gradient(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The slope of the cross-entropy if some labels are wrong, so that a mislabelled text is not learned by heart."""
+    toxic, right = sigmoid(logits), 1 - 2 * _WRONG_LABELS
+    marked = _WRONG_LABELS + right * toxic
+    return (marked - labels) * right * toxic * (1 - toxic) / (marked * (1 - marked))
+
+
 class _Training:
     """Stochastic gradient descent on as many toxic as clean texts at a time."""
 
@@ -115,19 +117,15 @@ class _Training:
         self._reading = Reading.of(sample.negatives + sample.positives)
         self._labels = np.repeat([0, 1], [len(sample.negatives), len(sample.positives)])
         self._bounds = bounds_of(self._reading.counts)
-        self._word_counts, self._own_counts = self._count_contexts()
-        totals = self._word_counts.sum(axis=0) + 1
-        self._shares = totals / totals.sum()
-
-        frequent = np.flatnonzero(self._word_counts.sum(axis=1) > 1)
-        frequent = frequent[np.argsort(self._reading.hashes[frequent])]
-        words = np.zeros((len(frequent) + 1, _WORD.stop), np.float32)
-        words[:-1, _EVIDENCE] = self._evidence(self._word_counts[frequent])
+        evidence, self._token_evidence = count_evidence(self._reading, self._labels)
+
+        vocabulary = np.sort(self._reading.hashes[np.bincount(self._reading.tokens) > 1])
+        words = np.zeros((len(vocabulary) + 1, _WORD.stop), np.float32)
         trigrams = np.zeros((TRIGRAM_BUCKETS, _CHARACTERS.stop - _CHARACTERS.start), np.float32)
         network = recurrent.initial_weights(_FEATURES, UNITS, random)
         # Untrained, a text of typical length has even odds.
         network["output_bias"] -= np.log(np.median(Windows.over(self._reading.counts).counts))
-        self.model = ToxicityModel(self._reading.hashes[frequent], words, trigrams, network, sample.prior)
+        self.model = ToxicityModel(vocabulary, words, trigrams, evidence, network, sample.prior)
         self._optimiser = recurrent.Adam(network)
 
     def step(self, pace: float) -> None:
@@ -138,7 +136,7 @@ class _Training:
         windows = Windows.over(self._reading.counts[texts])
         logits = self.model.window_logits(inputs, windows)
         pooled = windows.pool(logits)
-        errors = (sigmoid(pooled) - self._labels[texts]) / len(texts)
+        errors = _loss_gradient(pooled, self._labels[texts]) / len(texts)
         by_logits = np.repeat(errors, windows.counts) * np.exp(logits - np.repeat(pooled, windows.counts))
 
         chosen = np.argsort(-np.abs(by_logits), kind="stable")[:_LEARNING_WINDOWS]
@@ -148,44 +146,18 @@ class _Training:
         self._optimiser.step(gradients, pace * _RATE)
         self._move_embeddings(tokens[places[places >= 0]], pace * _EMBEDDING_RATE * by_inputs[places >= 0])
 
-    def _count_contexts(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's count under either label, and for each token its word's count in its own text.
-
-        A word counts once for each pair of neighbours that it has, so that copied passages add nothing.
-        """
-        contexts, words, own = ([], []), ([], []), []
-        for label, (start, end) in zip(self._labels, pairwise(self._bounds)):
-            tokens = self._reading.tokens[start:end]
-            hashes = self._reading.hashes[tokens]
-            distinct, firsts = np.unique(mix(mix(np.roll(hashes, 1)) + hashes) + np.roll(hashes, -1), return_index=True)
-            contexts[label].append(distinct)
-            words[label].append(tokens[firsts])
-            kinds, counts = np.unique(tokens[firsts], return_counts=True)
-            own.append(counts[np.searchsorted(kinds, tokens)].astype(np.int32))
-        columns = []
-        for label in (0, 1):
-            _, firsts = np.unique(np.concatenate(contexts[label]), return_index=True)
-            columns.append(np.bincount(np.concatenate(words[label])[firsts], minlength=len(self._reading.hashes)))
-        return np.column_stack(columns), np.concatenate(own)
-
-    def _evidence(self, counts: np.ndarray) -> np.ndarray:
-        clean, toxic = np.log(counts / self._shares + _SMOOTHING).T
-        return np.where(counts.sum(axis=1) > 1, toxic - clean, 0)
-
     def _inputs(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The texts' tokens and input vectors. Evidence leaves out the text itself, as it will for a new text."""
+        """The texts' tokens and their input vectors."""
         lengths = self._reading.counts[texts]
         places = ranges(self._bounds[texts], lengths)
         tokens = self._reading.tokens[places]
         distinct, kinds = np.unique(tokens, return_inverse=True)
-        vectors = self.model.word_vectors(self._reading, distinct)[kinds]
-        elsewhere = self._word_counts[tokens]
-        elsewhere[np.arange(len(tokens)), np.repeat(self._labels[texts], lengths)] -= self._own_counts[places]
-        vectors[:, _EVIDENCE] = self._evidence(elsewhere)
-        return tokens, _padded(vectors)
+        embeddings = self.model.embeddings(self._reading, distinct)[kinds]
+        return tokens, _padded(np.hstack([embeddings, self._token_evidence[places]]))
 
     def _move_embeddings(self, tokens: np.ndarray, moves: np.ndarray) -> None:
-        np.subtract.at(self.model.words[:, _WORD], self.model.word_rows(self._reading.hashes[tokens]), moves[:, _WORD])
+        rows = places_in(self.model.vocabulary, self._reading.hashes[tokens])
+        np.subtract.at(self.model.words, rows, moves[:, _WORD])
         self.model.words[-1] = 0
         trigrams, lengths = self._reading.trigrams_of(tokens)
         shared = moves[:, _CHARACTERS] / lengths[:, None].astype(np.float32)

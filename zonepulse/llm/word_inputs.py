@@ -1,4 +1,4 @@
-"""What the toxicity network reads: case-folded words, their character trigrams, and overlapping windows."""
+"""What the toxicity network reads: case-folded words, their characters, and overlapping windows."""
 
 import string
 from collections.abc import Sequence
@@ -11,8 +11,12 @@ from zonepulse.llm.arrays import bounds_of, mix, ranges
 from zonepulse.llm.texts import WHITE_SPACE, Words
 
 TRIGRAM_BUCKETS = 1 << 14
-WINDOW_WORDS = 32
-WINDOW_STRIDE = 24
+WINDOW_WORDS = 64
+WINDOW_STRIDE = 48
+
+# A word's forms are the word itself (kind 0), and its beginnings (1) and endings (2) of so many bytes.
+AFFIX_BYTES = range(4, 9)
+FORM_KINDS = (0, *[1] * len(AFFIX_BYTES), *[2] * len(AFFIX_BYTES))
 
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 
@@ -21,12 +25,12 @@ _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 class Reading:
     """Texts as ``tokens``, of which each text has ``counts`` in turn. A token is the number of a distinct word.
 
-    Word ``n`` has the hash ``hashes[n]`` and the ``trigrams`` from ``trigram_bounds[n]`` up to the next bound.
+    Word ``n`` has the hashed ``forms[:, n]`` and the ``trigrams`` from ``trigram_bounds[n]`` up to the next bound.
     """
 
     tokens: np.ndarray
     counts: np.ndarray
-    hashes: np.ndarray
+    forms: np.ndarray
     trigrams: np.ndarray
     trigram_bounds: np.ndarray
 
@@ -37,10 +41,20 @@ class Reading:
         tokens = numbered.indices.to_numpy()
         examples = np.empty(len(numbered.dictionary), np.int64)
         examples[tokens] = np.arange(len(tokens))
+        starts, lengths = words.starts[examples], words.lengths[examples]
+        sizes = np.minimum(lengths, np.array(AFFIX_BYTES)[:, None])
+        affixes = [mix(words.bytes_at(at, sizes)) for at in (starts, starts + lengths - sizes)]
+        forms = np.vstack([numbered.dictionary.to_numpy(), *affixes])
+        # The same bytes are another form in each row.
+        forms += np.arange(len(forms), dtype=np.uint64)[:, None]
         # With the space on either side, a word has as many trigrams as bytes.
-        lengths = words.lengths[examples]
-        trigrams = mix(words.bytes_at(ranges(words.starts[examples] - 1, lengths), 3)) & np.uint64(TRIGRAM_BUCKETS - 1)
-        return cls(tokens, words.counts, numbered.dictionary.to_numpy(), trigrams.astype(np.uint16), bounds_of(lengths))
+        trigrams = mix(words.bytes_at(ranges(starts - 1, lengths), 3)) & np.uint64(TRIGRAM_BUCKETS - 1)
+        return cls(tokens, words.counts, forms, trigrams.astype(np.uint16), bounds_of(lengths))
+
+    @property
+    def hashes(self) -> np.ndarray:
+        """The hash of each whole word."""
+        return self.forms[0]
 
     def trigrams_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The trigrams of these words in turn, and how many each has."""
