@@ -1,10 +1,11 @@
-"""Splitting blocks of text into words."""
+"""Handing texts to tasks, and splitting blocks of them into words."""
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, odd_rows
 from tests.rows import tuples
+from zonepulse.llm.steps import on_all_cores
 from zonepulse.llm.texts import PieceMemo, Words, word_count
 
 TEXTS = st.lists(st.lists(st.sampled_from([b"a", b"abcdefgh", b"\0", b"\xff", b" ", b"\n", b"\x1c"])).map(b"".join))
@@ -24,6 +25,13 @@ def test_only_ascii_white_space_separates_words(spark):
     assert all(count == len((text or "").encode().split()) for text, count in tuples(counted))
 
 
+def test_only_a_table_of_few_splits_is_dealt_anew(spark):
+    docs = documents(spark, odd_rows()).coalesce(1)
+    dealt = on_all_cores(docs)
+    assert dealt.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert tuples(dealt) == tuples(docs) and on_all_cores(dealt) is dealt
+
+
 def test_a_memo_computes_a_piece_again_only_after_it_has_overflowed():
     asked = []
     memo = PieceMemo(lambda pieces: asked.extend(pieces) or map(str.upper, pieces), capacity=2)

@@ -20,6 +20,7 @@ from zonepulse.llm.minhash import Sketcher
 from zonepulse.llm.mixing import plan_mix
 from zonepulse.llm.near_dedup import near_duplicates
 from zonepulse.llm.quality import fit_quality
+from zonepulse.llm.steps import on_all_cores
 from zonepulse.llm.texts import word_count
 from zonepulse.llm.token_files import read_token_files, write_token_files
 from zonepulse.llm.toxicity import fit_toxicity
@@ -43,7 +44,8 @@ _HELD_OUT = {"quality": (4, 2), "toxic": (3, 1)}
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: shingles of three words, and a similarity of 0.85 or more."""
-    return near_duplicates(read_table(spark, data_dir, "documents"), Sketcher(shingle_words=3, threshold=0.85))
+    docs = on_all_cores(read_table(spark, data_dir, "documents"))
+    return near_duplicates(docs, Sketcher(shingle_words=3, threshold=0.85))
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +63,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of the bytes that they decode to."""
-    return encode_documents(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+    return encode_documents(on_all_cores(read_table(spark, data_dir, "documents")), tokenizer_dir).drop("ids")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,15 +77,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page, and its length in code points."""
-    extracted = extract_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    extracted = extract_text(on_all_cores(read_table(spark, data_dir, "pages")).select("page_id", "url", "html"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def word_piece_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's words, its tokens under greedy longest-match word pieces, and its unknown words."""
     pieces = WordPieces.from_sentencepiece(_vocabulary(tokenizer_dir, "piece_bpe_32k.model"))
-    counted = read_table(spark, data_dir, "documents").select("doc_id", pieces.count("text").alias("counts"))
-    return counted.select("doc_id", "counts.*")
+    docs = on_all_cores(read_table(spark, data_dir, "documents"))
+    return docs.select("doc_id", pieces.count("text").alias("counts")).select("doc_id", "counts.*")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,5 +151,5 @@ def _held_out(label: str) -> Column:
 
 
 def _decisions(docs: DataFrame, label: str, score: Column) -> DataFrame:
-    scored = docs.select("doc_id", _held_out(label).alias("held_out"), score.alias("score"))
+    scored = on_all_cores(docs).select("doc_id", _held_out(label).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= DECISION_THRESHOLD).cast("int"))

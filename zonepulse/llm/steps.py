@@ -18,6 +18,15 @@ def attach(
     return join_salted(rows, table, HotGroups.find(rows, on), spread_by, how)
 
 
+def on_all_cores(table: DataFrame) -> DataFrame:
+    """Deal a stored table's rows to all cores, if its splits would leave at least half of them idle.
+
+    This pays before costly work per row. A table with more splits is not moved, so the shuffle stays small.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if 2 * table.rdd.getNumPartitions() <= cores else table
+
+
 def packed(rows: DataFrame, **columns: Column) -> DataFrame:
     """The caller's columns in one struct ``row``, where no working column can clash with them, and ``columns``."""
     return rows.select(F.struct("*").alias("row"), *[column.alias(name) for name, column in columns.items()])
