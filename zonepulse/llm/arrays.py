@@ -32,7 +32,9 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
 
 def places_in(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The place of each value among the sorted ``known`` ones, or the place after the last if it is not there."""
-    places = np.searchsorted(known, values)
+    # Searching in ascending order stays within the processor's cache.
+    places, order = np.empty(len(values), np.intp), np.argsort(values)
+    places[order] = np.searchsorted(known, values[order])
     inside = np.flatnonzero(places < len(known))
     places[inside[known[places[inside]] != values[inside]]] = len(known)
     return places
