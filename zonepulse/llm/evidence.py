@@ -16,6 +16,7 @@ from zonepulse.llm.word_inputs import FORM_KINDS, Reading
 EVIDENCE_VALUES = max(FORM_KINDS) + 1
 
 _SMOOTHING = 4.0
+_LEAST_COUNT = 2
 
 
 @dataclass(frozen=True)
@@ -27,71 +28,68 @@ class Evidence:
 
     def of(self, forms: np.ndarray) -> np.ndarray:
         """The values of some words, shaped (word, value), from their forms, shaped (form, word)."""
-        values = np.zeros((EVIDENCE_VALUES, forms.shape[1]), np.float32)
-        for kind, row in zip(FORM_KINDS, forms):
-            np.maximum(values[kind], self.ratios[places_in(self.forms, row)], out=values[kind])
-        return values.T
+        return _most_telling(np.array([self.ratios[places_in(self.forms, row)] for row in forms]))
 
 
 def count_evidence(reading: Reading, labels: np.ndarray) -> tuple[Evidence, np.ndarray]:
     """The evidence of labelled texts, and each token's values without its own text, as a new text gets them."""
-    word_counts, uses = _count_contexts(reading, labels)
-    totals = word_counts.sum(axis=1, keepdims=True) + 1
+    word_counts, counted = _count_contexts(reading, labels)
+    totals = word_counts.sum(axis=1) + 1
     shares = (totals / totals.sum()).astype(np.float32)
+    forms, counts = _count_forms(reading, word_counts)
+    places = np.array([places_in(forms, row).astype(np.int32) for row in reading.forms])
 
-    def ratio(counts: np.ndarray) -> np.ndarray:
-        zeros, ones = np.log(counts / shares + _SMOOTHING)
-        return np.where(counts[1] > 1, np.maximum(ones - zeros, 0), 0)
-
-    telling, ratios = [], []
-    values = np.zeros((EVIDENCE_VALUES, len(uses.words)), np.float32)
-    for kind, row in zip(FORM_KINDS, reading.forms):
-        forms, form_of = np.unique(row, return_inverse=True)
-        counts = np.array([np.bincount(form_of, of_label) for of_label in word_counts], np.float32)
-        overall = ratio(counts)
-        telling.append(forms[overall > 0])
-        ratios.append(overall[overall > 0])
-
-        used = form_of[uses.words]
-        _, in_text = np.unique(uses.texts * len(forms) + used, return_inverse=True)
+    values = np.empty((len(reading.tokens), EVIDENCE_VALUES), np.float32)
+    for label, own_words, (start, end) in zip(labels, counted, pairwise(bounds_of(reading.counts))):
+        words, own_counts = np.unique(own_words, return_counts=True)
+        used, use_of = np.unique(places[:, words].ravel(), return_inverse=True)
         elsewhere = counts[:, used]
-        elsewhere[labels[uses.texts], np.arange(len(used))] -= np.bincount(in_text, uses.counts)[in_text]
-        np.maximum(values[kind], ratio(elsewhere), out=values[kind])
+        elsewhere[label] -= np.bincount(use_of, np.tile(own_counts, len(places)))
+        ratios = _ratios(np.maximum(elsewhere, 0), shares)[use_of].reshape(len(places), len(words))
+        values[start:end] = _most_telling(ratios)[np.searchsorted(words, reading.tokens[start:end])]
 
-    forms, firsts = np.unique(np.concatenate(telling), return_index=True)
-    return Evidence(forms, np.pad(np.concatenate(ratios)[firsts], (0, 1))), values.T[uses.of_tokens]
+    overall = _ratios(counts[:, :-1], shares)
+    return Evidence(forms[overall > 0], np.pad(overall[overall > 0], (0, 1))), values
 
 
-@dataclass(frozen=True)
-class _Uses:
-    """Each distinct pair of a text and a word, with the word's count there, and the pair of every token."""
+def _ratios(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    zeros, ones = np.log(counts / shares[:, None] + _SMOOTHING)
+    return np.where(counts[1] >= _LEAST_COUNT, np.maximum(ones - zeros, 0), 0)
+
 
-    texts: np.ndarray
-    words: np.ndarray
-    counts: np.ndarray
-    of_tokens: np.ndarray
+def _most_telling(ratios: np.ndarray) -> np.ndarray:
+    """The highest ratio of each kind of form, shaped (word, value), from ratios shaped (form, word)."""
+    return np.column_stack([ratios[np.equal(FORM_KINDS, kind)].max(axis=0) for kind in range(EVIDENCE_VALUES)])
 
 
-def _count_contexts(reading: Reading, labels: np.ndarray) -> tuple[np.ndarray, _Uses]:
-    """Each word's count under either label, shaped (label, word), and in each text.
+def _count_contexts(reading: Reading, labels: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each word's count under either label, shaped (label, word), and the words that count in each text.
 
     A word counts once for each pair of neighbours that it has, so that copied passages add nothing.
     """
-    contexts, centres, per_text = ([], []), ([], []), []
-    for label, (start, end) in zip(labels, pairwise(bounds_of(reading.counts))):
+    contexts, counted = [], []
+    for start, end in pairwise(bounds_of(reading.counts)):
         tokens = reading.tokens[start:end]
         hashes = reading.hashes[tokens]
         distinct, firsts = np.unique(mix(mix(np.roll(hashes, 1)) + hashes) + np.roll(hashes, -1), return_index=True)
-        contexts[label].append(distinct)
-        centres[label].append(tokens[firsts])
-        words, counts = np.unique(tokens[firsts], return_counts=True)
-        per_text.append((words, counts.astype(np.int32), np.searchsorted(words, tokens).astype(np.int32)))
+        contexts.append(distinct)
+        counted.append(tokens[firsts])
 
     word_counts = []
-    for label in (0, 1):
-        _, firsts = np.unique(np.concatenate(contexts[label]), return_index=True)
-        word_counts.append(np.bincount(np.concatenate(centres[label])[firsts], minlength=len(reading.hashes)))
-    sizes = [len(words) for words, _, _ in per_text]
-    words, counts, places = map(np.concatenate, zip(*per_text))
-    of_tokens = places + np.repeat(bounds_of(sizes)[:-1].astype(np.int32), reading.counts)
-    return np.array(word_counts), _Uses(np.repeat(np.arange(len(sizes)), sizes), words, counts, of_tokens)
+    for texts in (np.flatnonzero(labels == label) for label in (0, 1)):
+        _, firsts = np.unique(np.concatenate([contexts[text] for text in texts]), return_index=True)
+        words = np.concatenate([counted[text] for text in texts])[firsts]
+        word_counts.append(np.bincount(words, minlength=len(reading.hashes)))
+    return np.array(word_counts), counted
+
+
+def _count_forms(reading: Reading, word_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted forms that may speak for label 1, and their counts, with a last column of zeros for all others."""
+    forms, counts = [], []
+    for row in reading.forms:
+        distinct, form_of = np.unique(row, return_inverse=True)
+        tally = np.array([np.bincount(form_of, of_label) for of_label in word_counts], np.float32)
+        forms.append(distinct[tally[1] >= _LEAST_COUNT])
+        counts.append(tally[:, tally[1] >= _LEAST_COUNT])
+    in_order, firsts = np.unique(np.concatenate(forms), return_index=True)
+    return in_order, np.pad(np.hstack(counts)[:, firsts], ((0, 0), (0, 1)))
