@@ -63,6 +63,21 @@ def alone(html: str) -> str:
     return main_text(parse_page(html), wrapper_of([html]))
 
 
+def stored_wrapper_of(pages: list[str], tasks: int = 1) -> Term:
+    partial = [Term.from_json(wrapper_of(pages[task::tasks]).to_json()) for task in range(tasks)]
+    return Term.from_json(reduce(lambda wrapper, term: wrapper.absorb(term) or wrapper, partial).to_json())
+
+
+def together(pages: list[str], tasks: int = 1) -> list[str]:
+    wrapper = stored_wrapper_of(pages, tasks)
+    return [main_text(parse_page(html), wrapper) for html in pages]
+
+
+def name(number: int) -> str:
+    """A class name of its own for each number."""
+    return "x" + "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
 def test_mismatches_become_slots_options_and_repeats():
     pages = ["<h2>Books</h2><p>Ann<dl><dt>A<dd>1", "<h2>Books</h2><pre>new</pre><p>Bo<dl><dt>B<dd>2<dt>C<dd>3"]
     expected = "<body><h2>#fixed</>(<pre>#fixed</>)?<p>#text</><dl>(<dt>#text</><dd>#text</>)+</></>"
@@ -85,6 +100,40 @@ def test_a_wrapper_stays_small_on_a_site_without_a_template():
     assert len(list(Term.from_json(wrapper_of(pages).to_json()).walk())) <= 600
 
 
+LINK_LISTS = "".join(f"<ul>{f'<li><a href=/{n}>Topic {n}</a>' * 31}</ul>" for n in range(10))
+LARGE_PARTS = {
+    "menu": f"<nav>{LINK_LISTS}</nav>",
+    "unmarked menu": f"<div>{LINK_LISTS}</div>",
+    "long list": f"<div class=z><ul>{''.join(f'<li>{prose(n, 4)}' for n in range(400))}</ul></div>",
+    "named boxes": "".join(f"<div class={name(n)}><p>{prose(n, 9)}</div>" for n in range(1200)),
+}
+
+
+@pytest.mark.parametrize("tasks", [1, 12])
+@pytest.mark.parametrize("template", TEMPLATES)
+@pytest.mark.parametrize("part", LARGE_PARTS)
+def test_a_large_template_is_recognised_in_full(part, template, tasks):
+    pages, articles = zip(*site(TEMPLATES[template].replace(">", f">{LARGE_PARTS[part]}", 1)))
+    assert together(pages, tasks) == list(articles)
+
+
+def test_a_long_run_of_like_template_elements_is_recognised_beside_an_optional_one():
+    boxes = "".join(f"<div><p>{prose(n, 9)}</div>" for n in range(300))
+    pages, articles = zip(*site(boxes + TEMPLATES["tags"]))
+    assert together(["<div class=ad>Buy</div>" * (n % 2) + html for n, html in enumerate(pages)], 3) == list(articles)
+
+
+@pytest.mark.parametrize("tasks", [1, 4])
+def test_rare_terms_are_generalised_and_a_template_that_comes_late_is_learned(tasks):
+    odd = ["".join(f"<div class={name(30 * page + n)}>x</div>" for n in range(30)) for page in range(100)]
+    pages, articles = zip(*site(TEMPLATES["tags"], 120))
+    wrapper, trees = stored_wrapper_of([*odd, *pages], tasks), list(map(parse_page, [*odd, *pages]))
+    assert len(list(wrapper.walk())) <= 600
+    assert all(wrappers._match(wrapper.children, [block.label for block in tree.children]) for tree in trees)
+    assert sum(term.plain_chars for term in wrapper.walk()) == sum(tree.plain_chars for tree in trees)
+    assert [main_text(tree, wrapper) for tree in trees] == ["\n".join("x" * 30)] * 100 + list(articles)
+
+
 def test_every_site_gives_its_articles(either_spark):
     made = [(host, *page) for host, template in TEMPLATES.items() for page in site(template)]
     rows = [{"page_id": n, "url": f"//{host}.example/{n}", "html": html} for n, (host, html, _) in enumerate(made)]

@@ -4,6 +4,9 @@ The first page is a wrapper that matches only itself. Each further page is align
 mismatch generalises it. Texts that differ become a slot. Surplus tags that repeat their neighbours become a
 repeated group, and all others become optional. Two wrappers are aligned in the same way, so a site's pages can
 be folded in any number of tasks.
+
+A wrapper is kept small only by making it more general. Furniture is a single term whatever it contains, and in
+a large wrapper the rarest terms are folded into wildcards. What many pages share stays, however much that is.
 """
 
 import json
@@ -11,15 +14,20 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from itertools import takewhile
+from operator import eq, itemgetter
 
 from zonepulse.llm.html_tree import TEXT, Block
 
 GROUP = "()"
+ANY = "*"
 
 _LONGEST_GROUP = 4
-# Beyond these sizes a wrapper is made more general, so that it stays small however varied a site is.
+# Beyond these sizes a wrapper is made more general, so that it grows with a site's pages but not with their number.
 _MAX_TERMS = 48
 _MAX_NODES = 600
+# A term is rare if it is seen less than once in so many pages.
+_RARE_ONE_IN = 20
 
 
 @dataclass(slots=True)
@@ -27,7 +35,7 @@ class Term:
     """An element, a text or a group of terms, with what has been seen of it.
 
     ``digest`` identifies a text that has been the same every time, and is None for a slot. A repeated group all
-    of whose terms are optional matches them in any order.
+    of whose terms are optional matches them in any order. The label ``ANY`` matches any block with all in it.
     """
 
     label: str
@@ -37,13 +45,17 @@ class Term:
     repeated: bool = False
     seen: int = 1
     plain_chars: int = 0
+    # How many pages the wrapper had when this term joined it. They do not count towards its being rare.
+    since: int = 0
 
     @classmethod
     def of(cls, block: Block) -> "Term":
         """The term that matches just this block."""
         if block.tag == TEXT:
             return cls(TEXT, digest=text_digest(block.text), plain_chars=block.plain_chars)
-        return cls(block.label, _bounded([cls.of(child) for child in block.children]))
+        if block.furniture:
+            return cls(block.label)
+        return cls(block.label, [cls.of(child) for child in block.children])
 
     @classmethod
     def from_json(cls, text: str) -> "Term":
@@ -53,12 +65,13 @@ class Term:
         return build(*json.loads(text))
 
     def to_json(self) -> str:
-        """The wrapper as text. Of a very large one, the rarest terms are left out."""
-        counts = sorted((term.seen for term in self.walk()), reverse=True)
-        too_rare = counts[_MAX_NODES] if len(counts) > _MAX_NODES else 0
+        """The wrapper as text. A very large one is first generalised, in place."""
+        for term in self.walk():
+            term.since = 0
+        self._compact()
 
         def fields(term: Term) -> list:
-            children = [fields(child) for child in term.children if child.seen > too_rare]
+            children = [fields(child) for child in term.children]
             return [term.label, children, term.digest, term.optional, term.repeated, term.seen, term.plain_chars]
 
         return json.dumps(fields(self), separators=(",", ":"))
@@ -79,7 +92,16 @@ class Term:
         return f"({inner}){quantifier}" if quantifier else inner
 
     def absorb(self, other: "Term") -> None:
-        """Generalise this term until it also matches all that ``other`` does, which is used up by that."""
+        """Generalise this wrapper until it also matches all that ``other`` does, which is used up by that."""
+        before = self.seen
+        for term in other.walk():
+            term.since = before
+        self._merge(other)
+        if self.seen // _RARE_ONE_IN > before // _RARE_ONE_IN:
+            self._compact()
+
+    def _merge(self, other: "Term") -> None:
+        self.since = min(self.since, other.since)
         self.seen += other.seen
         self.plain_chars += other.plain_chars
         self.optional |= other.optional
@@ -87,14 +109,46 @@ class Term:
         if self.digest != other.digest:
             self.digest = None
         if self.children or other.children:
-            self.children = _bounded(_align(self.children, other.children))
+            aligned = _align(self.children, other.children)
+            self.children = aligned if self.label == GROUP else _bounded(aligned)
+
+    def _compact(self) -> None:
+        """Fold rare terms into wildcards, the rarest first. A large template does not use up all the room for them."""
+        most_seen = 1
+        while len(terms := list(self.walk())) > _MAX_NODES:
+            if sum(term.label != ANY and term._is_rare(self.seen) for term in terms) <= _MAX_NODES // 2:
+                break
+            self._fold_rare(most_seen, self.seen)
+            most_seen *= 2
+
+    def _is_rare(self, site_pages: int) -> bool:
+        return self.seen * _RARE_ONE_IN < site_pages - self.since
+
+    def _fold_rare(self, most_seen: int, site_pages: int) -> None:
+        children, wildcard, in_any_order = [], None, _is_unordered([self])
+        for child in self.children:
+            if child.label == ANY or (child.seen <= most_seen and child._is_rare(site_pages)):
+                if wildcard is None:
+                    children.append(wildcard := Term(ANY, optional=True, repeated=True, seen=0, since=child.since))
+                wildcard.seen += child.seen
+                wildcard.plain_chars += sum(term.plain_chars for term in child.walk())
+            else:
+                child._fold_rare(most_seen, site_pages)
+                children.append(child)
+                wildcard = wildcard if in_any_order else None
+        self.children = children
 
     def match(self, blocks: list[Block]) -> list["Term | None"]:
-        """The child term that each block matches; None where the wrapper does not provide for it."""
+        """The child term that each block matches; None where the wrapper has no more than a wildcard for it."""
         labels = [block.label for block in blocks]
         if labels == [term.label for term in self.children]:
             return self.children
-        return _match(self.children, labels) or _match_loosely(self.children, blocks)
+        if len(self.children) == 1 and len(_members(self.children[0])) > _MAX_TERMS:
+            # So large a group is unordered, and has each label once.
+            return _match_loosely(self.children, blocks)
+        if matched := _match(self.children, labels):
+            return [None if term.label == ANY else term for term in matched]
+        return _match_loosely(self.children, blocks)
 
 
 def text_digest(text: str) -> int:
@@ -121,10 +175,12 @@ def _align(ours: list[Term], theirs: list[Term]) -> list[Term]:
         for body in dict.fromkeys(_body(term) for term in ours + theirs if term.repeated):
             ours, theirs = _fold(ours, body), _fold(theirs, body)
     while body := _find_square(rows := _pair_up(ours, theirs)):
+        if sum(not (mine and other) for mine, other in rows) > 2 * _MAX_TERMS:
+            return [_unordered(ours + theirs)]
         ours, theirs = _fold(ours, body), _fold(theirs, body)
     for mine, other in rows:
         if mine and other:
-            mine.absorb(other)
+            mine._merge(other)
         else:
             (mine or other).optional = True
     return [mine or other for mine, other in rows]
@@ -135,6 +191,14 @@ def _pair_up(ours: list[Term], theirs: list[Term]) -> list[tuple[Term | None, Te
     our_keys, their_keys = list(map(_key, ours)), list(map(_key, theirs))
     if our_keys == their_keys:
         return list(zip(ours, theirs))
+    if max(len(ours), len(theirs)) > _MAX_TERMS:
+        # The matcher overlooks long runs of one label, so the ends that agree are paired without it.
+        head = _common_length(our_keys, their_keys)
+        tail = _common_length(our_keys[head:][::-1], their_keys[head:][::-1])
+        if head or tail:
+            end, their_end = len(ours) - tail, len(theirs) - tail
+            middle = _pair_up(ours[head:end], theirs[head:their_end])
+            return [*zip(ours[:head], theirs), *middle, *zip(ours[end:], theirs[their_end:])]
     rows = []
     for verdict, start, end, their_start, their_end in SequenceMatcher(None, our_keys, their_keys).get_opcodes():
         if verdict == "equal":
@@ -145,6 +209,10 @@ def _pair_up(ours: list[Term], theirs: list[Term]) -> list[tuple[Term | None, Te
     return rows
 
 
+def _common_length(ours: list[str], theirs: list[str]) -> int:
+    return sum(takewhile(bool, map(eq, ours, theirs)))
+
+
 def _find_square(rows: list[tuple[Term | None, Term | None]]) -> tuple[str, ...] | None:
     """The labels of the shortest run that a side has twice in a row, with a term that lacks a partner in it."""
     if all(mine and other for mine, other in rows):
@@ -172,10 +240,10 @@ def _fold(terms: list[Term], body: tuple[str, ...]) -> list[Term]:
         term, taken = terms[position], 1
         if labels[position : position + len(body)] == body:
             run, taken = terms[position : position + len(body)], len(body)
-            term = Term(GROUP, run, seen=max(member.seen for member in run)) if taken > 1 else term
+            term = _group(run) if taken > 1 else term
             term.repeated = True
         if folded and term.repeated and _body(folded[-1]) == _body(term) == body:
-            folded[-1].absorb(term)
+            folded[-1]._merge(term)
         else:
             folded.append(term)
         position += taken
@@ -183,18 +251,23 @@ def _fold(terms: list[Term], body: tuple[str, ...]) -> list[Term]:
 
 
 def _bounded(terms: list[Term]) -> list[Term]:
-    return terms if len(terms) <= _MAX_TERMS else [_unordered(terms)]
+    """Terms that every page has keep their places, since they cannot be more than those of one page."""
+    return terms if sum(term.optional for term in terms) <= _MAX_TERMS else [_unordered(terms)]
 
 
 def _unordered(terms: list[Term]) -> Term:
-    """The group ``(a? b? ...)+`` of the most frequent labels."""
+    """The group ``(a? b? ...)+`` of all the labels."""
     by_label: dict[str, Term] = {}
     for member in (member for term in terms for member in _members(term)):
         member.optional = True
         if (first := by_label.setdefault(member.label, member)) is not member:
-            first.absorb(member)
-    members = sorted(by_label.values(), key=lambda member: -member.seen)[:_MAX_TERMS]
-    return Term(GROUP, members, repeated=True, seen=max((member.seen for member in members), default=1))
+            first._merge(member)
+    return _group(sorted(by_label.values(), key=lambda member: -member.seen))
+
+
+def _group(members: list[Term]) -> Term:
+    seen, since = max(member.seen for member in members), max(member.since for member in members)
+    return Term(GROUP, members, repeated=True, seen=seen, since=since)
 
 
 def _match(terms: list[Term], labels: list[str]) -> list[Term] | None:
@@ -213,20 +286,25 @@ def _match(terms: list[Term], labels: list[str]) -> list[Term] | None:
                 nexts[number].append(first)
         first = end
 
-    def reach(states: list[int], path: tuple | None, found: dict[int, tuple | None]) -> dict[int, tuple | None]:
+    def reach(states: list[int], path: tuple, found: dict[int, tuple]) -> dict[int, tuple]:
         for state in states:
             if state not in found:
                 found[state] = path
                 reach(leaps[state], path, found)
         return found
 
-    alive = reach([0], None, {})
+    # Of the paths to a state, the one that has left the fewest labels to wildcards is kept.
+    alive = reach([0], (0, None), {})
     for label in labels:
-        before, alive = alive, {}
-        for state, path in before.items():
-            if state < len(members) and members[state].label == label:
-                reach(nexts[state], (members[state], path), alive)
-    matched, path = [], alive.get(len(members))
+        steps = [
+            (wild + (members[state].label == ANY), state, path)
+            for state, (wild, path) in alive.items()
+            if state < len(members) and members[state].label in (label, ANY)
+        ]
+        alive = {}
+        for wild, state, path in sorted(steps, key=itemgetter(0)):
+            reach(nexts[state], (wild, (members[state], path)), alive)
+    matched, (_, path) = [], alive.get(len(members), (0, None))
     while path:
         member, path = path
         matched.append(member)
