@@ -1,5 +1,6 @@
 """Wrappers and the articles read with them. All pages, including the broken ones, are made up."""
 
+import json
 import random
 from functools import reduce
 
@@ -151,6 +152,84 @@ def test_copies_of_one_page_keep_their_article():
     assert main_text(parse_page(html), wrapper_of([html] * 9)) == "Title\nBody"
 
 
+@pytest.mark.parametrize("block", ["<blockquote>{}</blockquote>", "<pre>{}</pre>", "<table><tr><td>{}</table>"])
+@pytest.mark.parametrize(("copies", "others"), [(3, 40), (3, 4), (40, 4)])
+@pytest.mark.parametrize("exact", [True, False])
+def test_copies_among_other_pages_keep_a_block_that_only_they_have(block, copies, others, exact):
+    made = site(TEMPLATES["tags"], others)
+    for number in range(copies):
+        texts = [prose(1, 40), prose(2, 40), prose(3, 30), prose(4 if exact else 4 + number, 20)]
+        body = f"<p>{{}}<p>{{}}{block}<p>{{}}".format(*texts)
+        html = TEMPLATES["tags"].format(title="Title", body=body, advert=prose(number, 9), links="", comments="")
+        made.append((html, "\n".join(["Title", *texts])))
+    pages, articles = zip(*made)
+    assert together(pages) == together(pages, 3) == list(articles)
+
+
+def test_a_text_that_few_articles_share_is_kept_however_often_they_repeat_it():
+    made = site(TEMPLATES["tags"], 40)
+    for number, (html, article) in enumerate(made[:3]):
+        made[number] = html.replace("</article>", "<pre>Chorus</pre>" * 9 + "</article>"), article + "\nChorus" * 9
+    pages, articles = zip(*made)
+    assert together(pages, 3) == list(articles)
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div>Welcome</div><article><h1>Title</h1>{body}</article><div>Imprint</div>",
+        "<div class=a>{advert}</div><div class=b><h1>Title</h1>{body}</div><div>Imprint</div>",
+        "<div class=a><h1>Title</h1></div><div class=b>{body}</div><div>Imprint</div>",
+    ],
+    ids=["article", "advert", "headline apart"],
+)
+@pytest.mark.parametrize("paragraph", ["<p>{}</p>", "<div><p>{}</p></div>"])
+@pytest.mark.parametrize("copies", [3, 30])
+def test_a_site_of_near_copies_keeps_the_shared_paragraphs(layout, paragraph, copies):
+    texts = [[prose(1, 40), prose(2, 40), prose(9 + number, 40), prose(3, 40)] for number in range(copies)]
+    pages = [layout.format(body="".join(map(paragraph.format, own)), advert=prose(n, 9)) for n, own in enumerate(texts)]
+    assert together(pages, 3) == ["\n".join(["Title", *own]) for own in texts]
+
+
+@pytest.mark.parametrize(
+    "texts",
+    [
+        [[prose(1, 40), prose(9 + page, 40)] for page in range(6)],
+        [[prose(1, 20), prose(2, 20), prose(3, 20), prose(9 + page, 90)] for page in range(6)],
+        [[prose(9 + page if place == page else place, 40) for place in range(6)] for page in range(5)],
+    ],
+    ids=["half changes", "most changes", "each changes another"],
+)
+def test_versions_under_one_headline_keep_what_they_share(texts):
+    pages = ["<p>".join(["<article><h1>Title</h1>", *own]) for own in texts]
+    assert together(pages, 2) == ["\n".join(["Title", *own]) for own in texts]
+
+
+def test_different_articles_under_one_headline_lose_their_template():
+    pages, articles = zip(*site(TEMPLATES["tags"].replace("{title}", "News")))
+    assert together(pages) == ["News\n" + article.partition("\n")[2] for article in articles]
+
+
+@pytest.mark.parametrize("template", TEMPLATES)
+def test_a_template_that_is_longer_than_the_articles_is_left_out(template):
+    pages, articles = zip(*site(TEMPLATES[template].replace(">", f"><div class=z><p>{prose(5, 900)}</div>", 1)))
+    assert together(pages, 3) == list(articles)
+
+
+def test_each_of_a_sites_layouts_loses_its_template():
+    pages, articles = zip(*site(TEMPLATES["tags"], 20)[:12], *site(TEMPLATES["bare"], 20)[12:])
+    assert together(pages, 3) == list(articles)
+
+
+def test_a_wrapper_that_was_stored_without_page_counts_is_still_read():
+    def shortened(label, children, *rest):
+        return [label, [shortened(*child) for child in children], *rest[:5]]
+
+    pages, articles = zip(*site(TEMPLATES["tags"]))
+    wrapper = Term.from_json(json.dumps(shortened(*json.loads(wrapper_of(pages).to_json()))))
+    assert [main_text(parse_page(html), wrapper) for html in pages] == list(articles)
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [

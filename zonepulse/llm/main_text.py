@@ -3,17 +3,21 @@
 The wrapper tells which texts belong to the template, and how much text each slot holds on the site's average
 page. The article is the smallest region that has most of that slot text, so a short article is still found
 beside a long advert or a long discussion.
+
+A text that never changes is not yet template, because copies of an article repeat their texts too. It must also
+stand on a large share of the site's pages and beside different articles, and leave most of the article to slots.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 
-from zonepulse.llm.html_tree import PROSE, TEXT, Block
-from zonepulse.llm.wrappers import Term, text_digest
+from zonepulse.llm.html_tree import HEADINGS, PROSE, TEXT, Block
+from zonepulse.llm.wrappers import GROUP, Term, beside_both, text_digest
 
-# A text is part of the template once it has been the same this many times, on a site with as many pages.
+# A text can be part of the template once it has been the same on this many pages, and on this share of the site's.
 MIN_TEMPLATE_SUPPORT = 3
+MIN_TEMPLATE_SHARE = 0.3
 
 _DOMINANT_SHARE = 0.6
 _LANDMARK_BONUS = 4
@@ -24,6 +28,7 @@ class _Part:
     """A block that is neither furniture nor template, with the ``weight`` of slot text that such a block has."""
 
     block: Block
+    term: Term | None
     parts: list["_Part"]
     weight: float
     one_of_many: bool = False
@@ -32,30 +37,107 @@ class _Part:
 
 def main_text(page: Block, wrapper: Term) -> str:
     """The article's blocks in page order, one per line."""
-    root = _weigh(page, wrapper, template_weight=None) if wrapper.seen >= MIN_TEMPLATE_SUPPORT else None
-    if root is None or not root.weight:
-        # Too few pages, or pages that all carry the same article, do not show what the template is.
-        root = _weigh(page, wrapper, template_weight=1)
-    return "\n".join(text for part in _article(root) for text in _texts(part)) if root else ""
-
-
-def _weigh(block: Block, term: Term | None, template_weight: float | None) -> _Part | None:
-    """Template texts are left out, unless they are given a weight per character."""
+    whole = _weigh(page, wrapper, ())
+    if whole is None:
+        return ""
+    return "\n".join(text for part in _without_template(whole) or _article(whole) for text in _texts(part))
+
+
+def _without_template(whole: _Part) -> list[_Part] | None:
+    """The article, or None if the site shows no template: it has too few pages, or they all carry the same article."""
+    common = _common_texts(whole.term)
+    fixed = {
+        id(leaf.block): common[leaf.term.digest]
+        for leaf in (_leaves(whole) if common else ())
+        if leaf.term and leaf.term.digest in common and leaf.term.digest == text_digest(leaf.block.text)
+    }
+    varying = _weigh(whole.block, whole.term, fixed) if fixed else None
+    if varying is None or not varying.weight:
+        return None
+    article = _article(varying)
+
+    # A text that has never been seen without most of this article, or without its headline, belongs to it.
+    own = {text_digest(leaf.block.text): leaf.block.plain_chars for leaf in _leaves(article[-1], but=fixed)}
+    title = {text_digest(leaf.block.text) for h1 in _headlines(article[0]) for leaf in _leaves(h1, but=fixed)}
+    of_copies = {
+        beside
+        for beside in set(fixed.values())
+        if (title and title <= beside) or 2 * sum(own[digest] for digest in own.keys() & beside) > sum(own.values())
+    }
+    template = {block for block, beside in fixed.items() if beside not in of_copies}
+    if of_copies:
+        article = _article(_weigh(whole.block, whole.term, template))
+
+    with_fixed = _with_fixed_texts(article, whole, template)
+    return with_fixed if _is_near_copy(with_fixed, template, common) else article
+
+
+def _common_texts(wrapper: Term) -> dict[int, frozenset[int]]:
+    """The digest of each fixed text that enough pages have, and those of the texts that always stood beside it."""
+    places: dict[tuple[str, int], list[Term]] = {}
+    waiting = [(wrapper, "")]
+    while waiting:
+        term, parent = waiting.pop()
+        if term.digest:
+            places.setdefault((parent, term.digest), []).append(term)
+        waiting += [(child, parent if term.label == GROUP else term.label) for child in term.children]
+    common, enough = {}, max(MIN_TEMPLATE_SUPPORT, MIN_TEMPLATE_SHARE * wrapper.seen)
+    for (_, digest), terms in places.items():
+        if sum(term.pages for term in terms) >= enough:
+            for term in terms:
+                common[digest] = beside_both(common[digest], term.beside) if digest in common else term.beside
+    return {digest: beside or frozenset() for digest, beside in common.items()}
+
+
+def _with_fixed_texts(article: list[_Part], whole: _Part, fixed: Container[int]) -> list[_Part]:
+    """The article as it is if the fixed texts belong to it, and the slots are only where its copies differ."""
+    region = next(part for part in _walk(whole) if part.block is article[-1].block)
+    if region.block.tag != "article" and not _has_own_title(article, fixed):
+        # With no title of their own, the slots may be a corner of the article, or an advert outside it.
+        *_, other = widened = _article(whole)
+        if other.block.tag in ("article", "main") or other.has_headline or any(part is region for part in _walk(other)):
+            return widened
+    return [*article[:-1], region]
+
+
+def _is_near_copy(article: list[_Part], fixed: Container[int], common: Container[int]) -> bool:
+    """Whether the article's fixed texts outweigh its slots, both on this page and on the site's average one.
+
+    Under a headline that never changes, it is enough that they are more than a short notice: half a slot's text.
+    """
+    region = article[-1]
+    slot_chars = sum(leaf.block.plain_chars for leaf in _leaves(region, but=fixed))
+    fixed_chars = region.block.plain_chars - slot_chars
+    if not fixed_chars or region.term is None:
+        return False
+    slots = [term for term in region.term.walk() if term.plain_chars and term.digest not in common]
+    all_slot_chars = sum(term.plain_chars for term in slots)
+    if fixed_chars > max(slot_chars, all_slot_chars / region.term.seen):
+        return True
+    if not article[0].has_headline or _has_own_title(article, fixed):
+        return False
+    fixed_chars -= sum(headline.block.plain_chars for headline in _headlines(region))
+    return 2 * fixed_chars * sum(term.seen for term in slots) > all_slot_chars
+
+
+def _has_own_title(article: list[_Part], fixed: Container[int]) -> bool:
+    return any(_leaves(part, but=fixed) for found in article for part in _walk(found) if part.block.tag in HEADINGS)
+
+
+def _weigh(block: Block, term: Term | None, template: Container[int], within: tuple[str, ...] = ()) -> _Part | None:
+    """The text blocks whose ``id`` is in ``template`` are left out. ``within`` has the tags around the block."""
     if block.furniture:
         return None
     if block.tag == TEXT:
-        if term is None:
-            return _Part(block, [], block.plain_chars)
-        if term.digest and term.seen >= MIN_TEMPLATE_SUPPORT and term.digest == text_digest(block.text):
-            return None if template_weight is None else _Part(block, [], template_weight * block.plain_chars)
-        return _Part(block, [], term.plain_chars / term.seen)
+        if id(block) in template:
+            # An article keeps its headline even if all articles of the site have the same one.
+            return _Part(block, term, [], 0) if "article" in within and "h1" in within else None
+        return _Part(block, term, [], term.plain_chars / term.seen if term else block.plain_chars)
 
     terms = term.match(block.children) if term else [None] * len(block.children)
-    parts = []
+    parts, within = [], (*within, block.tag)
     for child, child_term in zip(block.children, terms):
-        # An article keeps its headline even if all articles of the site have the same one.
-        spared = template_weight is None and child.tag == "h1" and block.tag == "article"
-        if part := _weigh(child, child_term, 0 if spared else template_weight):
+        if part := _weigh(child, child_term, template, within):
             part.one_of_many = bool(child_term and child_term.repeated)
             parts.append(part)
     if not parts:
@@ -66,7 +148,17 @@ def _weigh(block: Block, term: Term | None, template_weight: float | None) -> _P
         for part in records:
             part.weight /= counts[part.block.label]
     has_headline = block.tag == "h1" or any(part.has_headline for part in parts)
-    return _Part(block, parts, sum(part.weight for part in parts), has_headline=has_headline)
+    return _Part(block, term, parts, sum(part.weight for part in parts), has_headline=has_headline)
+
+
+def _walk(part: _Part) -> Iterator[_Part]:
+    yield part
+    for inner in part.parts:
+        yield from _walk(inner)
+
+
+def _leaves(part: _Part, but: Container[int] = ()) -> list[_Part]:
+    return [leaf for leaf in _walk(part) if leaf.block.tag == TEXT and id(leaf.block) not in but]
 
 
 def _is_record(block: Block) -> bool:

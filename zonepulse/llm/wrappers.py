@@ -14,6 +14,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from functools import lru_cache
 from itertools import takewhile
 from operator import eq, itemgetter
 
@@ -30,6 +31,15 @@ _MAX_NODES = 600
 _RARE_ONE_IN = 20
 
 
+class Digests(frozenset[int]):
+    """Digests of texts. Many terms share one such set, so it is compared by identity, which takes constant time."""
+
+    __hash__ = object.__hash__
+
+    def __eq__(self, other: object) -> bool:
+        return self is other
+
+
 @dataclass(slots=True)
 class Term:
     """An element, a text or a group of terms, with what has been seen of it.
@@ -45,22 +55,50 @@ class Term:
     repeated: bool = False
     seen: int = 1
     plain_chars: int = 0
+    # The pages on which a fixed text stood. A page that has it in several like elements counts at the first.
+    pages: int = 0
+    # The digests of the texts that stood beside a fixed text every time. None if that is not known.
+    beside: Digests | None = None
     # How many pages the wrapper had when this term joined it. They do not count towards its being rare.
     since: int = 0
 
     @classmethod
-    def of(cls, block: Block) -> "Term":
-        """The term that matches just this block."""
-        if block.tag == TEXT:
-            return cls(TEXT, digest=text_digest(block.text), plain_chars=block.plain_chars)
-        if block.furniture:
-            return cls(block.label)
-        return cls(block.label, [cls.of(child) for child in block.children])
+    def of(cls, page: Block) -> "Term":
+        """The wrapper that matches just this page."""
+        texts: list[Term] = []
+        counted: set[tuple[str, int]] = set()
+
+        def build(block: Block, parent: str) -> Term:
+            if block.tag == TEXT:
+                digest = text_digest(block.text)
+                is_first = (parent, digest) not in counted
+                counted.add((parent, digest))
+                texts.append(cls(TEXT, digest=digest, plain_chars=block.plain_chars, pages=int(is_first)))
+                return texts[-1]
+            if block.furniture:
+                return cls(block.label)
+            return cls(block.label, [build(child, block.label) for child in block.children])
+
+        wrapper = build(page, "")
+        digests = Digests(digest for _, digest in counted)
+        for term in texts:
+            term.beside = digests
+        return wrapper
 
     @classmethod
     def from_json(cls, text: str) -> "Term":
+        sets: list[Digests | None] = [None]
+
         def build(label: str, children: list, *rest: object) -> Term:
-            return cls(label, [build(*child) for child in children], *rest)
+            term = cls(label, [build(*child) for child in children], *rest[:5])
+            if term.digest:
+                # Wrappers that were stored without these two fields can still be read.
+                term.pages, beside = rest[5:] or (term.seen, 0)
+                if isinstance(beside, list):
+                    sets.append(Digests(beside))
+                    beside = -1
+                term.beside = sets[beside]
+            return term
 
         return build(*json.loads(text))
 
@@ -69,10 +107,17 @@ class Term:
         for term in self.walk():
             term.since = 0
         self._compact()
+        # Many texts stand beside the same others, so a set is written once and then referred to by its number.
+        numbers: dict[Digests | None, int] = {None: 0}
 
         def fields(term: Term) -> list:
             children = [fields(child) for child in term.children]
-            return [term.label, children, term.digest, term.optional, term.repeated, term.seen, term.plain_chars]
+            written = [term.label, children, term.digest, term.optional, term.repeated, term.seen, term.plain_chars]
+            if term.digest:
+                beside = None if term._is_rare(self.seen) else term.beside
+                written += [term.pages, numbers[beside] if beside in numbers else sorted(beside)]
+                numbers.setdefault(beside, len(numbers))
+            return written
 
         return json.dumps(fields(self), separators=(",", ":"))
 
@@ -107,7 +152,10 @@ class Term:
         self.optional |= other.optional
         self.repeated |= other.repeated
         if self.digest != other.digest:
-            self.digest = None
+            self.digest = self.beside = None
+        elif self.digest:
+            self.pages += other.pages
+            self.beside = beside_both(self.beside, other.beside)
         if self.children or other.children:
             aligned = _align(self.children, other.children)
             self.children = aligned if self.label == GROUP else _bounded(aligned)
@@ -155,6 +203,14 @@ def text_digest(text: str) -> int:
     return len(text) << 32 | zlib.crc32(text.encode(errors="replace"))
 
 
+@lru_cache(64)
+def beside_both(ours: Digests | None, theirs: Digests | None) -> Digests | None:
+    """The texts that two ``Term.beside`` share. Cached, because all texts of a template ask for the same."""
+    if ours is None or theirs is None:
+        return ours or theirs
+    return ours if ours <= theirs else Digests(ours & theirs)
+
+
 def _key(term: Term) -> str:
     return f"({' '.join(child.label for child in term.children)})" if term.label == GROUP else term.label
 
