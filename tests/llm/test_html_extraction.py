@@ -248,6 +248,28 @@ def test_markup_is_read_leniently(html, text):
     assert alone(html) == text
 
 
+@pytest.mark.parametrize("depth", [58, 59, 60, 70, 5000])
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<nav>{divs}Home</nav><article><h1>Title</h1><p>Body</article>",
+        "{divs}<h1>Title</h1><div class=ad><p>Buy</div><p>Body<div id=comments><p>First</div><footer>Imprint</footer>",
+        "{divs}<article><header><h1>Title</h1></header><aside></section></li>More</aside><p hidden>No<p>Body",
+        "{divs}<form><h1>Title</h1><ul><li class=ad>Buy<li>Body</ul><nav>Home</nav></form>",
+    ],
+    ids=["unclosed menu", "furniture", "stray and implied ends", "frame"],
+)
+def test_tags_close_and_furniture_is_left_out_at_any_depth(html, depth):
+    assert alone(html.format(divs="<div>" * depth)) == "Title\nBody"
+
+
+@pytest.mark.parametrize("depth", [70, 500])
+@pytest.mark.parametrize("template", TEMPLATES)
+def test_a_deeply_nested_site_gives_its_articles(template, depth):
+    pages, articles = zip(*site("<div>" * depth + TEMPLATES[template]))
+    assert together(pages, 3) == list(articles)
+
+
 def test_odd_rows_each_get_a_text_also_from_stored_wrappers(spark):
     long = [prose(n, 50) for n in range(3000)]
     rows = [(1, None, None), (2, "", ""), (3, "no url", "<p>x"), (3, "no url", "<p>x")]

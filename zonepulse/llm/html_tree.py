@@ -6,7 +6,8 @@ that it is page furniture.
 """
 
 import re
-from collections.abc import Container
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -43,6 +44,7 @@ _FURNITURE_WORDS = frozenset(
 _STATE_WORDS = frozenset("category has no tag with without".split())
 
 _MAX_DEPTH = 60
+_INNERMOST_LEVELS = 20
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)"""
     r"|!--(?:-?>|.*?(?:-->|\Z))|[!?/][^>]*+(?:>|\Z))",
@@ -65,10 +67,16 @@ class Block:
     # The characters in and below this block that are neither in links nor in furniture further down.
     plain_chars: int = 0
     has_headline: bool = False
+    # The levels of markup inside this block.
+    height: int = 0
 
 
 def parse_page(html: str) -> Block:
-    """The tree of a whole page, however broken. Elements nested more than 60 deep lose their place, not their text."""
+    """The tree of a whole page, however broken.
+
+    Tags are closed and furniture is recognised alike at any depth. An element that is more than 60 deep and has
+    more than 20 levels inside it then gives its place to its content, so that the tree can be walked recursively.
+    """
     builder, position = _TreeBuilder(), 0
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
@@ -93,8 +101,11 @@ class _TreeBuilder:
         self._open = [Block("body", "body")]
         self._run: list[str] = []
         self._in_link, self._link_chars = False, 0
-        self._too_deep = 0
-        self._doubtful: list[list[Block]] = []
+        # Where each tag is open, so that no tag has to search through a deep page.
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        self._parents: dict[int, Block] = {}
+        self._doubtful: list[Block] = []
+        self._deepest: list[Block] = []
 
     def add_text(self, text: str) -> None:
         self._run.append(text := unescape(text))
@@ -118,10 +129,7 @@ class _TreeBuilder:
         if tag in _BLOCKS:
             self._end_run()
             self._in_link = False
-            if self._too_deep:
-                self._too_deep -= 1
-            else:
-                self._close_nearest(HEADINGS if tag in HEADINGS else (tag,), ())
+            self._close_nearest(HEADINGS if tag in HEADINGS else (tag,), ())
         elif tag == "a":
             self._in_link = False
 
@@ -129,23 +137,21 @@ class _TreeBuilder:
         """End the page. Supposed furniture that has the headline and most of the text is the page's frame."""
         self._end_run()
         self._close_from(1)
-        for *ancestors, block in self._doubtful:
+        for block in self._doubtful:
             if block.plain_chars > self._open[0].plain_chars:
-                block.furniture = False
-                for ancestor in reversed(ancestors):
+                block.furniture, ancestor = False, block
+                while not ancestor.furniture and (ancestor := self._parents.get(id(ancestor))):
                     _add_up(ancestor, block)
-                    if ancestor.furniture:
-                        break
+        for block in self._deepest:
+            block.children = _flattened(block)
         return self._open[0]
 
     def _begin(self, tag: str, attributes: str) -> None:
-        if len(self._open) > _MAX_DEPTH:
-            self._too_deep += 1
-            return
         name, marks = _read_attributes(attributes) if attributes else ("", set())
         marks |= _FURNITURE & {tag}
-        if "header" in marks and any(block.tag in ("article", "main") for block in self._open):
+        if "header" in marks and self._nearest(("article", "main")):
             marks.remove("header")
+        self._depths[tag].append(len(self._open))
         self._open.append(Block(tag, f"{tag}.{name}" if name else tag, bool(marks)))
 
     def _end_run(self) -> None:
@@ -154,30 +160,48 @@ class _TreeBuilder:
                 self._attach(Block(TEXT, TEXT, text=text, plain_chars=max(len(text) - self._link_chars, 0)))
             self._run, self._link_chars = [], 0
 
-    def _close_nearest(self, tags: Container[str], barriers: Container[str]) -> None:
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in tags:
-                self._close_from(depth)
-                return
-            if self._open[depth].tag in barriers:
-                return
+    def _nearest(self, tags: Iterable[str]) -> int:
+        """The depth of the innermost open element with one of these tags, or 0."""
+        return max([depths[-1] for tag in tags if (depths := self._depths[tag])], default=0)
+
+    def _close_nearest(self, tags: Iterable[str], barriers: Iterable[str]) -> None:
+        if (depth := self._nearest(tags)) > self._nearest(barriers):
+            self._close_from(depth)
 
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
             block = self._open.pop()
+            self._depths[block.tag].pop()
             if not block.children:
                 continue
+            self._parents[id(block)] = self._open[-1]
+            if len(self._open) == _MAX_DEPTH:
+                self._deepest.append(block)
             if block.furniture and block.has_headline and block.tag != "header":
-                self._doubtful.append([*self._open, block])
+                self._doubtful.append(block)
             # Containers without a name are told apart by the token that follows their start tag.
             if block.label in ("div", "section", "td"):
                 block.label += f">{block.children[0].tag}" if block.plain_chars else ">a"
             self._attach(block)
 
     def _attach(self, block: Block) -> None:
-        self._open[-1].children.append(block)
+        parent = self._open[-1]
+        parent.children.append(block)
+        parent.height = max(parent.height, block.height + 1)
         if not block.furniture:
-            _add_up(self._open[-1], block)
+            _add_up(parent, block)
+
+
+def _flattened(top: Block) -> list[Block]:
+    """The block's children in page order, with each tall one replaced by its content unless it is furniture."""
+    flat, waiting = [], top.children[::-1]
+    while waiting:
+        block = waiting.pop()
+        if block.height <= _INNERMOST_LEVELS:
+            flat.append(block)
+        elif not block.furniture:
+            waiting += block.children[::-1]
+    return flat
 
 
 def _single_spaced(text: str) -> str:
